@@ -18,6 +18,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Objects are read as a struct of the marker's key alone, so their content is checked but not converted.
 _END_KEY = "end of text"
 _END_OBJECT = f'{{"{_END_KEY}":"!"}}'
+_END_ARRAY = f"[{_END_OBJECT}]"
 _SKIPPED_OBJECT = f"struct<`{_END_KEY}`:string>"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -26,13 +27,15 @@ _STRING_TAG = "s"
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one valid JSON object and nothing else. Never null."""
-    expected = _with_marker(F.lit("{}"), _END_OBJECT, _SKIPPED_OBJECT)
-    return _with_marker(text, _END_OBJECT, _SKIPPED_OBJECT).eqNullSafe(expected)
+    return _sole_value(text, _SKIPPED_OBJECT, _END_OBJECT).isNotNull()
 
 
 def json_array_size(text: Column) -> Column:
     """The number of elements if the text is one valid JSON array and nothing else, otherwise null."""
-    return F.coalesce(_size_as(text, f"array<{_SKIPPED_OBJECT}>"), _size_as(text, "array<string>"))
+    of_objects, of_anything = (
+        F.array_size(_sole_value(text, f"array<{element}>", _END_ARRAY)) for element in (_SKIPPED_OBJECT, "string")
+    )
+    return F.coalesce(of_objects, of_anything)
 
 
 def json_array_objects(text: Column, schema: StructType) -> Column:
@@ -88,17 +91,11 @@ def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, _JSON_STRING, f'"{_STRING_TAG}$1"')
 
 
-def _with_marker(text: Column, marker: str, value_type: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{value_type}>", STRICT_JSON)
-
-
-def _size_as(text: Column, array_type: str) -> Column:
-    marker = f"[{_END_OBJECT}]"
-    expected_rest = F.array(F.from_json(F.lit(marker), array_type))
-    return _bind(
-        _with_marker(text, marker, array_type),
-        lambda parsed: F.when(F.slice(parsed, 2, 2) == expected_rest, F.array_size(F.get(parsed, 0))),
-    )
+def _sole_value(text: Column, value_type: str, marker: str) -> Column:
+    """The text as ``value_type`` if it is exactly one such value, otherwise null. The marker has that type too."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{value_type}>", STRICT_JSON)
+    only_marker = F.array(F.from_json(F.lit(marker), value_type))
+    return _bind(parsed, lambda values: F.when(F.slice(values, 2, 2) == only_marker, F.get(values, 0)))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

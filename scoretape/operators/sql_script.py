@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,10 @@ def split_statements(script: str) -> list[str]:
     return [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
 
 
-def run_script(spark: SparkSession, script: str, parameters: Mapping[str, Any] | None = None) -> list[DataFrame]:
-    """Run the statements in order and return each one's result. ``:name`` takes a value from ``parameters``."""
-    return [spark.sql(statement, args=dict(parameters or {})) for statement in split_statements(script)]
+def run_script(spark: SparkSession, script: str, parameters: Mapping[str, Any] | None = None) -> Iterator[DataFrame]:
+    """Yield each statement's result in order; a statement runs only once the caller has taken the result before.
+
+    ``:name`` in a statement takes its value from ``parameters``.
+    """
+    for statement in split_statements(script):
+        yield spark.sql(statement, args=dict(parameters or {}))

@@ -18,10 +18,10 @@ SELECT * FROM IDENTIFIER(:table) LIMIT :rows;
 def check_table(warehouse: Warehouse, table: str, rows: int = 10) -> DataFrame:
     """Fail unless the schema lists the table, and return any ``rows`` of its rows."""
     parameters = {"schema": warehouse.quoted_schema, "table": warehouse.qualified(table), "rows": rows}
-    listing, preview = run_script(warehouse.spark, LIST_AND_PREVIEW, parameters)
-    if not any(row.tableName.lower() == table.lower() and not row.isTemporary for row in listing.collect()):
+    results = run_script(warehouse.spark, LIST_AND_PREVIEW, parameters)
+    if not any(row.tableName.lower() == table.lower() and not row.isTemporary for row in next(results).collect()):
         raise MissingTableError(f"schema {warehouse.schema} does not list {table}")
-    return preview
+    return next(results)
 
 
 def table_check_sql(spark: SparkSession, data_dir: str) -> DataFrame:

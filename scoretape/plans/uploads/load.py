@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 STUDENT_TABLE = "students"
 REJECTED_FILES_TABLE = "students_rejected_files"
+COLLIDING_FILES_TABLE = "students_colliding_files"
 LOAD_SUMMARY_TABLE = "students_load_summary"
 BAD_LINES_TABLE = "students_bad_lines"
 
@@ -94,14 +95,9 @@ def load_csv_by_name(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
         name: F.nullif(F.try_element_at("cells", F.col("positions")[at]), F.lit(""))
         for at, name in enumerate(STUDENT_SCHEMA.names)
     }
-    return warehouse.overwrite_all(
-        {
-            STUDENT_TABLE: lines.withColumns(cells).select("file_id", *typed_student_columns()),
-            REJECTED_FILES_TABLE: judged.where(F.size("colliding_names") > 0).select(
-                "file_id", "file_name", "colliding_names"
-            ),
-        }
-    )
+    students = lines.withColumns(cells).select("file_id", *typed_student_columns())
+    rejected = judged.where(F.size("colliding_names") > 0).select("file_id", "file_name", "colliding_names")
+    return warehouse.overwrite_all({STUDENT_TABLE: students, COLLIDING_FILES_TABLE: rejected})
 
 
 def load_json(uploads: Uploads, warehouse: Warehouse) -> dict[str, int]:

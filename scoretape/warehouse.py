@@ -160,7 +160,10 @@ class Warehouse:
         """Take up a table that an in-memory catalog forgot when its application ended."""
         folder = f"{self.folder()}/{table.lower()}"
         try:
-            self._require_columns(table, self.spark.read.format(self.table_format).load(folder).schema, columns)
+            found = self.spark.read.format(self.table_format).load(folder).schema
+            # Folder names do not record a partition column's type.
+            typed = [columns[field.name] if field.name == partition_by else field for field in found]
+            self._require_columns(table, StructType(typed), columns)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
