@@ -47,8 +47,9 @@ def typed_cell(cell: Column, data_type: DataType) -> Column:
 
 def narrowest_type(cell: Column) -> Column:
     """The position in ``CELL_TYPES`` of the first type that holds the cell."""
+    starts_with_letter = cell >= "A"
     return (
-        F.when(~cell.rlike(_DECIMAL_NUMBER), CELL_TYPES.index("string"))
+        F.when(starts_with_letter | ~cell.rlike(_DECIMAL_NUMBER), CELL_TYPES.index("string"))
         .when(cell.contains("."), CELL_TYPES.index("double"))
         .when(cell.try_cast("int").isNotNull(), CELL_TYPES.index("int"))
         .when(cell.try_cast("bigint").isNotNull(), CELL_TYPES.index("bigint"))

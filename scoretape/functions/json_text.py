@@ -6,12 +6,12 @@ cannot tell a broken document from one with a value of the wrong type. These exp
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from scoretape.functions.arrays import bind
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A text is exactly one JSON value if "[text, marker]" parses to two elements, the second being the marker.
@@ -32,10 +32,9 @@ def is_json_object(text: Column) -> Column:
 
 def json_array_size(text: Column) -> Column:
     """The number of elements if the text is one valid JSON array and nothing else, otherwise null."""
-    of_objects, of_anything = (
-        F.array_size(_sole_value(text, f"array<{element}>", _END_ARRAY)) for element in (_SKIPPED_OBJECT, "string")
-    )
-    return F.coalesce(of_objects, of_anything)
+    of_objects = _sole_value(text, f"array<{_SKIPPED_OBJECT}>", _END_ARRAY)
+    of_anything = _sole_value(text, "array<string>", _END_ARRAY)
+    return F.coalesce(F.array_size(of_objects), F.array_size(of_anything))
 
 
 def json_array_objects(text: Column, schema: StructType) -> Column:
@@ -54,27 +53,26 @@ def json_integer(value: Column, data_type: DataType) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint").try_cast(data_type))
 
 
-def json_fields(text: Column) -> Column:
-    """The top-level keys of a valid JSON object as structs of ``field_name`` and ``kind``.
+def tagged_members(text: Column) -> Column:
+    """The top-level ``key`` and ``value`` pairs of a valid JSON object, for ``member_name`` and ``value_kind``.
 
     Of a key that is repeated, only the last value is listed.
     """
 
-    def describe(members: Column) -> Column:
-        return _bind(F.map_keys(members), lambda keys: F.transform(last_entries(members, keys), as_field))
+    def last_per_key(members: Column) -> Column:
+        keys, size = members["key"], F.size(members)
+        last = F.filter(members, lambda member, at: ~F.array_contains(F.slice(keys, at + 2, size), member["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == size, members).otherwise(last)
 
-    def last_entries(members: Column, keys: Column) -> Column:
-        entries = F.map_entries(members)
-        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
+    return bind(F.map_entries(F.from_json(_tag_strings(text), "map<string,string>", STRICT_JSON)), last_per_key)
 
-    def as_field(entry: Column) -> Column:
-        return F.struct(F.substr(entry.key, F.lit(2)).alias("field_name"), _kind(entry.value).alias("kind"))
 
-    return _bind(F.from_json(_tag_strings(text), "map<string,string>", STRICT_JSON), describe)
+def member_name(tagged_key: Column) -> Column:
+    return F.substr(tagged_key, F.lit(len(_STRING_TAG) + 1))
 
 
-def _kind(tagged_value: Column) -> Column:
+def value_kind(tagged_value: Column) -> Column:
+    """The JSON type of a value, with numbers told apart as ``integer`` or ``fraction`` by how they are written."""
     return (
         F.when(tagged_value.isNull(), "null")
         .when(tagged_value.startswith(_STRING_TAG), "string")
@@ -95,9 +93,4 @@ def _sole_value(text: Column, value_type: str, marker: str) -> Column:
     """The text as ``value_type`` if it is exactly one such value, otherwise null. The marker has that type too."""
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{value_type}>", STRICT_JSON)
     only_marker = F.array(F.from_json(F.lit(marker), value_type))
-    return _bind(parsed, lambda values: F.when(F.slice(values, 2, 2) == only_marker, F.get(values, 0)))
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return bind(parsed, lambda values: F.when(F.slice(values, 2, 2) == only_marker, F.get(values, 0)))

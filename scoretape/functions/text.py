@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LINE_END = r"\r?\n"
-_FIRST_FILLED_LINE = r"\A(?: *+\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_FIRST_FILLED_LINE = r"\A(?: *+\r?\n)*+(?! *+\z)((?:[^\r\n]++|\r(?!\n))++)"
 
 
 def filled_lines(text: Column) -> Column:
@@ -16,8 +16,7 @@ def filled_lines(text: Column) -> Column:
 
 def first_filled_line(text: Column) -> Column:
     """The first of ``filled_lines`` or null, found without splitting the text."""
-    line = F.regexp_extract(text, _FIRST_FILLED_LINE, 1)
-    return F.when(F.trim(line) != "", line)
+    return F.get(F.regexp_extract_all(text, F.lit(_FIRST_FILLED_LINE), 1), 0)
 
 
 def tidy_label(label: Column) -> Column:

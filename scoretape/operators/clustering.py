@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoretape.functions.numbers import total
+from scoretape.functions.names import quoted
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +54,13 @@ def settle_clusters(
 
 def _nearest(centres: Centres) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``label``."""
-
-    def distance(centre: dict[str, float]) -> Column:
-        offsets = [F.col(axis) - position for axis, position in centre.items()]
-        return total(offset * offset for offset in offsets)
-
-    choices = [F.struct(distance(at).alias("distance"), F.lit(label).alias("label")) for label, at in centres.items()]
-    return F.array_min(F.array(*choices))
+    # Written as SQL text, because building it call by call would take longer than running a step.
+    choices = []
+    for label, centre in centres.items():
+        offsets = [f"({quoted(axis)} - {position!r}D)" for axis, position in centre.items()]
+        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        choices.append(f"struct({distance} AS distance, {label} AS label)")
+    return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
 def _reassign(points: DataFrame, axes: Sequence[str], before: Column, after: Column) -> tuple[Centres, float]:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from scoretape.functions.numbers import total
 from scoretape.session import materialize
 
 log = logging.getLogger(__name__)
@@ -23,34 +24,6 @@ FEWEST_EXAMPLES_PER_VALUE = 20
 _RIDGE = 1e-5
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """The expressions that a model sees. Numbers must not be null; a null category is a value of its own."""
-
-    numbers: Sequence[Column] = ()
-    categories: Sequence[Column] = ()
-
-    def columns(self) -> dict[str, Column]:
-        tokens = [F.concat_ws("=", F.lit(str(number)), value) for number, value in enumerate(self.categories)]
-        numbers = {f"_number_{number}": value.cast("double") for number, value in enumerate(self.numbers)}
-        return numbers | {"_tokens": F.array(*tokens).cast("array<string>")}
-
-
-@dataclass(frozen=True)
-class Model:
-    """A fitted pipeline, or just a ``constant`` where there was nothing to learn from."""
-
-    inputs: Inputs
-    pipeline: PipelineModel | None = None
-    constant: float | None = None
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with a ``prediction`` column."""
-        if self.pipeline is None:
-            return rows.withColumn("prediction", F.lit(self.constant))
-        return self.pipeline.transform(rows.withColumns(self.inputs.columns())).select(*rows.columns, "prediction")
-
-
 @dataclass(frozen=True)
 class Evaluation:
     """Predictions for held-out rows, and their errors by name."""
@@ -59,29 +32,42 @@ class Evaluation:
     errors: Mapping[str, float | None]
 
 
-def fit_model(examples: DataFrame, inputs: Inputs, family: str, fallback: float) -> Model:
-    """Fit ``gaussian`` or ``binomial`` to examples with a ``label`` and a ``weight``; without any, say ``fallback``.
+def fit_model(
+    examples: DataFrame,
+    numbers: Sequence[Column] = (),
+    categories: Sequence[Column] = (),
+    logistic: bool = False,
+    fallback: float = 0.0,
+) -> Column:
+    """Fit examples that have a ``label`` and a ``weight``, and return the expression that predicts from the inputs.
 
-    Equal inputs may come as one example, with their mean label and their number as weight. Examples are read
-    several times. A category value gets a coefficient only if it is common, so free text cannot blow up the
+    Numbers must not be null; a null category is a value of its own. Equal inputs may come as one example, with
+    their mean label and their number as weight. Examples are read several times, and without any the prediction
+    is ``fallback``. A category value gets a coefficient only if it is common, so free text cannot blow up the
     model; rare and unseen values are predicted from the other inputs.
     """
-    columns = inputs.columns()
-    prepared = examples.withColumns(columns)
-    features = [name for name in columns if name != "_tokens"]
-    stages = []
-    if inputs.categories and (vocabulary := _common_tokens(prepared)):
-        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators"))
-        features.append("_indicators")
-    elif not features or examples.isEmpty():
+    tokens = [F.concat_ws("=", F.lit(str(number)), value) for number, value in enumerate(categories)]
+    features = {f"number_{number}": value for number, value in enumerate(numbers)}
+    prepared = examples.withColumns(features | {"tokens": F.array(*tokens)}).select("label", "weight", "tokens", *features)
+    vocabulary = _common_tokens(prepared) if tokens else []
+    if vocabulary:
+        prepared = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators").transform(prepared)
+    elif not numbers or examples.isEmpty():
         mean = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
-        return Model(inputs, constant=float(fallback if mean is None else mean))
-
-    stages.append(VectorAssembler(inputCols=features, outputCol="_features"))
-    learner = GeneralizedLinearRegression(
-        family=family, featuresCol="_features", weightCol="weight", regParam=_RIDGE, tol=1e-3
-    )
-    return Model(inputs, PipelineModel([*stages, learner.fit(PipelineModel(stages).transform(prepared))]))
+        return F.lit(float(fallback if mean is None else mean))
+
+    assembler = VectorAssembler(inputCols=[*features, *(["indicators"] if vocabulary else [])], outputCol="features")
+    family = "binomial" if logistic else "gaussian"
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3)
+    model = learner.fit(assembler.transform(prepared))
+
+    # As a plain expression the model runs in generated code and builds no vector per row.
+    coefficients = model.coefficients.toArray().tolist()
+    terms = [F.lit(model.intercept), *(value * slope for value, slope in zip(numbers, coefficients))]
+    if vocabulary:
+        offsets = F.from_json(F.lit(json.dumps(dict(zip(vocabulary, coefficients[len(numbers) :])))), "map<string,double>")
+        terms += [F.zeroifnull(F.try_element_at(offsets, token)) for token in tokens]
+    return 1 / (1 + F.exp(-total(terms))) if logistic else total(terms)
 
 
 def evaluate(

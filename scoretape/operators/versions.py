@@ -6,9 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from scoretape.operators.joins import join_dimension
+from scoretape.session import materialize
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,35 +54,32 @@ class VersionedTable:
     def merge(self, batch: DataFrame) -> MergeReport:
         """Insert new keys and replace older versions, rewriting only the partitions that change.
 
-        The outcome does not depend on how batches are cut or ordered, and a replayed batch writes nothing.
+        Only keys and versions of the stored rows are shuffled to find the changes. The rows that stay are copied
+        as they lie, as long as the replaced keys fit a broadcast. The outcome does not depend on how batches
+        are cut or ordered, and a replayed batch leaves the table's files untouched.
         """
         batch = batch.select(*batch.drop(self.partition).columns, self.partition)
+        offered = latest_per_key(batch, self.keys, self.version)
         if self.warehouse.ensure_table(self.name, batch.schema, self.partition):
-            return MergeReport(inserted=self._write(batch), replaced=0)
-
-        stored = self.warehouse.read(self.name)
-        changes = self._changes_per_partition(stored, batch).collect()
-        if changes:
-            is_changed = F.col(self.partition).isin([change[self.partition] for change in changes])
-            self._write(stored.unionByName(batch).where(is_changed))
-        report = MergeReport(sum(row.inserted for row in changes), sum(row.replaced for row in changes))
+            return MergeReport(self.warehouse.replace_partitions(self.name, offered, self.partition), replaced=0)
+
+        touched = batch.agg(F.collect_set(self.partition)).first()[0]
+        stored = self.warehouse.read(self.name).where(F.col(self.partition).isin(touched))
+        version, held = F.struct(*self.version), F.col("_held")
+        compared = offered.join(stored.select(*self.keys, version.alias("_held")), list(self.keys), "left")
+        observed = Observation()
+        changes = materialize(
+            compared.where(held.isNull() | (version > held)).observe(
+                observed,
+                F.count_if(held.isNull()).alias("inserted"),
+                F.count(held).alias("replaced"),
+                F.collect_set(self.partition).alias("partitions"),
+            )
+        )
+        report = MergeReport(observed.get["inserted"], observed.get["replaced"])
+        if changed := observed.get["partitions"]:
+            replaced = changes.where(held.isNotNull()).select(*self.keys)
+            kept = join_dimension(stored.where(F.col(self.partition).isin(changed)), replaced, self.keys, "left_anti")
+            self.warehouse.replace_partitions(self.name, changes.select(batch.columns).unionByName(kept), self.partition)
         log.info("merged into %s: %s", self.name, report)
         return report
-
-    def _changes_per_partition(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
-        version = F.struct(*self.version)
-        held = stored.where(F.col(self.partition).isin(touched)).select(*self.keys, version.alias("held"))
-        offered = batch.groupBy(*self.keys).agg(
-            F.max(version).alias("offered"), F.first(self.partition).alias(self.partition)
-        )
-        return (
-            offered.join(held, list(self.keys), "left")
-            .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
-            .groupBy(self.partition)
-            .agg(F.count_if(F.col("held").isNull()).alias("inserted"), F.count("held").alias("replaced"))
-        )
-
-    def _write(self, rows: DataFrame) -> int:
-        newest = latest_per_key(rows, [self.partition, *self.keys], self.version)
-        return self.warehouse.replace_partitions(self.name, newest, self.partition)

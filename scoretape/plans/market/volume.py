@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoretape.operators.regression import Evaluation, Inputs, evaluate, fit_model
+from scoretape.operators.regression import Evaluation, evaluate, fit_model
 from scoretape.plans.market.bars import BAR_KEY, latest_values, settled_bars, ticker_history
 from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
@@ -50,8 +50,8 @@ def forecast_volumes(feed: DataFrame, held_out_from: date) -> Evaluation:
 
     is_later = F.col("trade_date") >= F.lit(held_out_from)
     examples = days.where(~is_later).withColumns({"label": log_volume - week_mean, "weight": F.lit(1.0)})
-    model = fit_model(examples, Inputs([F.col(name) - week_mean for name in signals]), "gaussian", fallback=0.0)
-    forecasts = model.predict(days.where(is_later)).withColumn("predicted_log_volume", week_mean + F.col("prediction"))
+    departure = fit_model(examples, [F.col(name) - week_mean for name in signals])
+    forecasts = days.where(is_later).withColumn("predicted_log_volume", week_mean + departure)
 
     compared = {"mae": "predicted_log_volume", "mae_previous_day": "previous", "mae_week_mean": "week_mean"}
     errors = {name: F.avg(F.abs(F.col(guess) - log_volume)) for name, guess in compared.items()}

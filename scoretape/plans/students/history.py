@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scoretape.functions.dates import start_of_day
 from scoretape.operators.versions import MergeReport, VersionedTable
+from scoretape.session import side_by_side
 from scoretape.sources.datasets import read_dataset
 from scoretape.warehouse import Warehouse
 
@@ -30,8 +31,13 @@ def merge_results(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> Me
     """
     has_key = F.col("student_id").isNotNull() & F.col("exam_date").isNotNull()
     keyless = batch.where(~has_key).distinct().withColumn("batch_name", F.lit(batch_name))
-    warehouse.replace_partitions(KEYLESS_TABLE, keyless, "batch_name")
-    return result_history(warehouse).merge(batch.where(has_key).withColumn("month", F.trunc("exam_date", "month")))
+    keyed = batch.where(has_key).withColumn("month", F.trunc("exam_date", "month"))
+    report, _ = side_by_side(
+        warehouse.spark,
+        lambda: result_history(warehouse).merge(keyed),
+        lambda: warehouse.replace_partitions(KEYLESS_TABLE, keyless, "batch_name"),
+    )
+    return report
 
 
 def students_upsert(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoretape.functions.dates import start_of_day
 from scoretape.functions.text import tidy_label
 from scoretape.operators.joins import join_dimension
-from scoretape.operators.regression import Evaluation, Inputs, evaluate, fit_model
+from scoretape.operators.regression import Evaluation, evaluate, fit_model
 from scoretape.plans.students.columns import (
     HIGH_SCORE,
     HIGHEST_SCORE,
@@ -34,7 +34,7 @@ def _split_by_upload(results: DataFrame, held_out_from: date, *columns: str | Co
     return distinct_records(earlier, *columns), distinct_records(results.where(is_later), *columns)
 
 
-def _math_inputs() -> Inputs:
+def _fit_math(examples: DataFrame) -> Column:
     """A linear model of its own for each pattern of known reading and writing scores, so none is imputed."""
     reading, writing = F.col("reading_score"), F.col("writing_score")
     pattern = F.concat_ws("+", F.when(reading.isNotNull(), "reading"), F.when(writing.isNotNull(), "writing"))
@@ -43,7 +43,8 @@ def _math_inputs() -> Inputs:
         for score, other in ((reading, writing), (writing, reading))
         for alone in (False, True)
     ]
-    return Inputs(scores, [pattern, *(F.concat_ws(":", pattern, tidy_label(F.col(name))) for name in LABELS)])
+    labels = [F.concat_ws(":", pattern, tidy_label(F.col(name))) for name in LABELS]
+    return fit_model(examples, scores, [pattern, *labels], fallback=HIGHEST_SCORE / 2)
 
 
 def predict_math_scores(results: DataFrame, held_out_from: date) -> Evaluation:
@@ -52,11 +53,8 @@ def predict_math_scores(results: DataFrame, held_out_from: date) -> Evaluation:
     examples = earlier.groupBy(*LABELS, "reading_score", "writing_score").agg(
         F.avg("math_score").alias("label"), F.count("*").alias("weight")
     )
-    model = fit_model(materialize(examples), _math_inputs(), "gaussian", fallback=HIGHEST_SCORE / 2)
-    in_range = F.greatest(F.least("prediction", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
-    predictions = model.predict(later).select(
-        "record_id", F.col("math_score").alias("actual_math"), in_range.alias("predicted_math")
-    )
+    in_range = F.greatest(F.least(_fit_math(materialize(examples)), F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
+    predictions = later.select("record_id", F.col("math_score").alias("actual_math"), in_range.alias("predicted_math"))
     miss = F.col("predicted_math") - F.col("actual_math")
     return evaluate("math score model", predictions, {"rmse": F.sqrt(F.avg(miss * miss)), "mae": F.avg(F.abs(miss))})
 
@@ -72,15 +70,15 @@ def predict_high_scorers(results: DataFrame, held_out_from: date, prior_weight:
     earlier, later = _split_by_upload(results, held_out_from, *LABELS, is_high)
     share = F.avg(F.col("high_scorer").cast("int"))
     backgrounds = materialize(earlier.groupBy(*LABELS).agg(share.alias("label"), F.count("*").alias("weight")))
-    prior = fit_model(backgrounds, Inputs(categories=[tidy_label(F.col(name)) for name in LABELS]), "binomial", 0.5)
+    tidied = [tidy_label(F.col(name)) for name in LABELS]
+    prior = fit_model(backgrounds, categories=tidied, logistic=True, fallback=0.5)
+    blended = (F.col("weight") * F.col("label") + prior_weight * prior) / (F.col("weight") + prior_weight)
 
     # A struct key lets null labels match each other.
     background = F.struct(*LABELS).alias("background")
-    seen = backgrounds.select(background, "label", "weight")
+    seen = backgrounds.select(background, blended.alias("blended"))
     matched = join_dimension(later.select("*", background), seen, ["background"], "left", spread_by=["record_id"])
-    trust = F.zeroifnull(F.col("weight") / (F.col("weight") + prior_weight))
-    probability = trust * F.zeroifnull("label") + (1 - trust) * F.col("prediction")
-    predictions = prior.predict(matched).select("record_id", "high_scorer", probability.alias("probability"))
+    predictions = matched.select("record_id", "high_scorer", F.coalesce("blended", prior).alias("probability"))
     miss = F.col("probability") - F.col("high_scorer").cast("int")
     return evaluate("high scorer model", predictions, {"brier": F.avg(miss * miss)})
 

@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from scoretape.functions.arrays import repeated_values
 from scoretape.functions.csv_text import CELL_TYPES, narrowest_type, split_cells, typed_cell
-from scoretape.functions.json_text import is_json_object, json_fields
-from scoretape.functions.names import clean_name, match_key, safe_name, underscored
+from scoretape.functions.json_text import is_json_object, member_name, tagged_members, value_kind
+from scoretape.functions.names import clean_name, safe_name, underscored
 from scoretape.operators.joins import join_dimension
 from scoretape.plans.students.columns import SCORES
 from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
-from scoretape.sources.uploads import UploadTable, explode_lines, header_cells
+from scoretape.sources.uploads import UploadTable, explode_lines, header_cells, header_keys
 
 
 def clean_headers(files: DataFrame) -> DataFrame:
     """Per file and header cell: its raw, clean and safe name, and whether the safe one clashes with another."""
-    safe_keys = F.transform("names", lambda name: F.lower(safe_name(name)))
-    repeats = F.filter("keys", lambda key, at: F.array_position("keys", key) <= at)
-    headers = files.select("file_id", header_cells(F.col("file_text")).alias("names")).withColumn("keys", safe_keys)
-    cells = headers.withColumn("repeats", repeats).select(
-        "file_id", "repeats", F.posexplode("names").alias("position", "raw_name")
-    )
+    repeats = repeated_values(F.transform("names", lambda name: F.lower(safe_name(name))))
+    headers = files.select("file_id", header_cells(F.col("file_text")).alias("names")).withColumn("repeats", repeats)
+    cells = headers.select("file_id", "repeats", F.posexplode("names").alias("position", "raw_name"))
     raw_name = F.col("raw_name")
     return cells.select(
         "file_id",
@@ -64,7 +62,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digest, so none is shuffled to find its copies.
     """
-    headed = files.withColumn("names", F.transform(header_cells(F.col("file_text")), match_key))
+    headed = files.withColumn("names", header_keys(F.col("file_text")))
     described = headed.select(
         "file_id",
         "school_id",
@@ -107,14 +105,11 @@ def _line_faults(headed: DataFrame) -> DataFrame:
 def list_json_fields(files: DataFrame) -> DataFrame:
     """Per top-level key and kind of value: in how many valid lines and in how many files it occurs."""
     line = F.col("line")
-    fields = UploadTable(files).lines().where(is_json_object(line)).select("file_id", F.inline(json_fields(line)))
-    return (
-        fields.groupBy("field_name", "kind")
-        .agg(
-            underscored(F.col("field_name")).alias("clean_name"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("file_id").alias("file_count"),
-        )
+    members = UploadTable(files).lines().where(is_json_object(line)).select("file_id", F.inline(tagged_members(line)))
+    per_file = members.groupBy("file_id", "key", value_kind(F.col("value")).alias("kind")).count()
+    name = member_name(F.col("key"))
+    return per_file.groupBy(name.alias("field_name"), "kind", underscored(name).alias("clean_name")).agg(
+        F.sum("count").alias("line_count"), F.count("*").alias("file_count")
     )
 
 

@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType, VariantType
 
+from scoretape.functions.arrays import repeated_values
 from scoretape.functions.csv_text import split_cells, typed_cell
 from scoretape.functions.json_text import STRICT_JSON, is_json_object, json_integer
-from scoretape.functions.names import clean_column_names, match_key
+from scoretape.functions.names import clean_column_names
 from scoretape.functions.numbers import count_true
 from scoretape.operators.joins import require_unique
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA
 from scoretape.plans.students.reports import rank_regions
+from scoretape.session import side_by_side
 from scoretape.sources.datasets import SCHEMAS, read_dataset
 from scoretape.sources.literals import literal_rows
-from scoretape.sources.uploads import Uploads, explode_lines, header_cells, open_uploads
+from scoretape.sources.uploads import Uploads, explode_lines, header_keys, open_uploads
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,9 +68,12 @@ def load_csv(uploads: Uploads, warehouse: Warehouse, audit: Warehouse | None = N
     students = scan.cells.select(*typed, unparsable.alias("unparsable"))
     students = students.observe(observed, F.sum("unparsable").alias("cells")).drop("unparsable")
 
-    loaded_rows = warehouse.overwrite(STUDENT_TABLE, students)
+    loaded_rows, rejected_files = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.overwrite(STUDENT_TABLE, students),
+        lambda: audit.overwrite(REJECTED_FILES_TABLE, scan.rejected) if audit else scan.rejected.count(),
+    )
     warehouse.require_listed(STUDENT_TABLE)
-    rejected_files = audit.overwrite(REJECTED_FILES_TABLE, scan.rejected) if audit else scan.rejected.count()
     report = CsvLoadReport(loaded_rows, rejected_files, observed.get["cells"] or 0)
     if audit:
         summary = "loaded_rows bigint, rejected_files bigint, unparsable_cells bigint"
@@ -84,9 +89,8 @@ def load_csv_by_name(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     looked up once per file, so all layouts are read in one scan. Returns the rows written per table.
     """
     names = F.col("names")
-    repeats = F.array_distinct(F.filter(names, lambda name, at: F.array_position(names, name) <= at))
-    judged = files.withColumn("names", F.transform(header_cells(F.col("file_text")), match_key))
-    judged = judged.withColumn("colliding_names", repeats)
+    judged = files.withColumn("names", header_keys(F.col("file_text")))
+    judged = judged.withColumn("colliding_names", repeated_values(names))
 
     positions = F.array(*(F.nullifzero(F.array_position(names, name).cast("int")) for name in STUDENT_SCHEMA.names))
     accepted = judged.where(F.size("colliding_names") == 0).select("file_id", positions.alias("positions"), "file_text")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoretape.functions.arrays import bind
 from scoretape.functions.csv_text import CSV_OPTIONS, as_text, declared_cells, split_cells
 from scoretape.functions.names import match_key
 from scoretape.functions.text import filled_lines, first_filled_line
@@ -100,7 +101,12 @@ def open_uploads(spark: SparkSession, input_dir: str, dataset: str) -> Uploads:
 
 def header_cells(file_text: Column) -> Column:
     """The cells of a file's first non-blank line, or null if it has none."""
-    return split_cells(first_filled_line(file_text))
+    return bind(first_filled_line(file_text), split_cells)
+
+
+def header_keys(file_text: Column) -> Column:
+    """The header's cells in the form in which they are compared with declared columns."""
+    return bind(match_key(first_filled_line(file_text)), split_cells)
 
 
 def explode_lines(files: DataFrame, skip: int = 0) -> DataFrame:
@@ -119,4 +125,7 @@ def explode_lines(files: DataFrame, skip: int = 0) -> DataFrame:
 
 def _rejection_reason(header: Column, schema: StructType) -> Column:
     declared = F.lit([name.lower() for name in schema.names])
-    return F.when(header.isNull(), "no_header").when(split_cells(match_key(header)) != declared, "unexpected_header")
+    return bind(
+        match_key(header),
+        lambda key: F.when(key.isNull(), "no_header").when(split_cells(key) != declared, "unexpected_header"),
+    )

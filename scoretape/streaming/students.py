@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from scoretape.operators.joins import join_lookup
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA, valid_score
 from scoretape.plans.students.reports import compare_regions, score_totals
 from scoretape.plans.uploads.load import typed_student_columns
+from scoretape.session import side_by_side
 from scoretape.sources.literals import literal_rows
 from scoretape.sources.uploads import UploadTable
 from scoretape.streaming.runner import StreamRunner
@@ -38,8 +41,8 @@ def ingest_csv_uploads(files: DataFrame, runner: StreamRunner) -> StreamingQuery
         }
 
     def append(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        for table, rows in contents(batch, batch_id).items():
-            warehouse.replace_partitions(table, rows, "batch_id")
+        tables = contents(batch, batch_id).items()
+        side_by_side(warehouse.spark, *(partial(warehouse.replace_partitions, *table, "batch_id") for table in tables))
 
     for table, rows in contents(literal_rows(files.sparkSession, [], files.schema), 0).items():
         runner.warehouse.ensure_table(table, rows.schema, "batch_id")

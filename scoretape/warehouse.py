@@ -6,17 +6,16 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoretape.functions.names import quoted
-from scoretape.session import new_work_path
+from scoretape.session import new_work_path, side_by_side
 from scoretape.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -124,12 +123,8 @@ class Warehouse:
     def overwrite_all(self, contents: Mapping[str, DataFrame]) -> dict[str, int]:
         """Overwrite several independent tables side by side, and return their row counts."""
         self.create_schema()
-        with ThreadPoolExecutor(len(contents)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.overwrite), table, rows)
-                for table, rows in contents.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+        writes = [partial(self.overwrite, table, rows) for table, rows in contents.items()]
+        return dict(zip(contents, side_by_side(self.spark, *writes)))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> int:
         """Replace the partitions that ``rows`` fall into and keep the others. ``rows`` may read the table."""
