@@ -82,6 +82,6 @@ def evaluate(
 
 
 def _common_tokens(prepared: DataFrame) -> list[str]:
-    weights = prepared.select(F.explode("_tokens").alias("token"), "weight").groupBy("token").sum("weight")
+    weights = prepared.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
     common = weights.toDF("token", "weight").where(F.col("weight") >= FEWEST_EXAMPLES_PER_VALUE)
     return [row.token for row in common.orderBy(F.desc("weight"), "token").take(MOST_CATEGORY_VALUES)]
