@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from scoretape.functions.arrays import bind
 
@@ -21,6 +21,7 @@ _END_OBJECT = f'{{"{_END_KEY}":"!"}}'
 _END_ARRAY = f"[{_END_OBJECT}]"
 _SKIPPED_OBJECT = f"struct<`{_END_KEY}`:string>"
 
+_FAULT = "_faulty_text"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 
@@ -30,6 +31,19 @@ def is_json_object(text: Column) -> Column:
     return _sole_value(text, _SKIPPED_OBJECT, _END_OBJECT).isNotNull()
 
 
+def json_object_fields(text: Column, schema: StructType) -> Column:
+    """The declared fields as a struct if the text is one valid JSON object and nothing else, otherwise null."""
+    # Most texts need no second look: if they parse without a fault, their only closing brace ends the object.
+    ends_at_only_brace = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+
+    def if_valid(parsed: Column) -> Column:
+        is_valid = (parsed[_FAULT].isNull() & ends_at_only_brace) | is_json_object(text)
+        return F.when(is_valid, parsed.dropFields(_FAULT))
+
+    with_fault = StructType([*schema, StructField(_FAULT, StringType())])
+    return bind(F.from_json(text, with_fault, STRICT_JSON | {"columnNameOfCorruptRecord": _FAULT}), if_valid)
+
+
 def json_array_size(text: Column) -> Column:
     """The number of elements if the text is one valid JSON array and nothing else, otherwise null."""
     of_objects = _sole_value(text, f"array<{_SKIPPED_OBJECT}>", _END_ARRAY)

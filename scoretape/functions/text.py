@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_END = r"\r?\n"
-_FIRST_FILLED_LINE = r"\A(?: *+\r?\n)*+(?! *+\z)((?:[^\r\n]++|\r(?!\n))++)"
+_BLANK_LINES = r"\A(?: *+\r?\n)*+"
 
 
-def filled_lines(text: Column) -> Column:
-    """The lines of a text that hold more than spaces. Lines end in LF or CRLF."""
-    return F.filter(F.split(text, _LINE_END), lambda line: F.trim(line) != "")
+def split_lines(text: Column) -> Column:
+    """All lines of a text, which end in LF or CRLF."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def is_filled(line: Column) -> Column:
+    """Whether a line holds more than spaces."""
+    return F.trim(line) != ""
 
 
 def first_filled_line(text: Column) -> Column:
-    """The first of ``filled_lines`` or null, found without splitting the text."""
-    return F.get(F.regexp_extract_all(text, F.lit(_FIRST_FILLED_LINE), 1), 0)
+    """The first filled line or null, found without splitting the text."""
+    pattern = _BLANK_LINES + r"(?! *+\z)((?:[^\r\n]++|\r(?!\n))++)"
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def after_first_filled_line(text: Column) -> Column:
+    """What is left of a text below its first filled line."""
+    return F.regexp_replace(text, _BLANK_LINES + r"[^\n]*+", "")
 
 
 def tidy_label(label: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.functions.names import quoted
+from scoretape.session import cached
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,7 @@ Centres = dict[int, dict[str, float]]
 def settle_clusters(
     points: DataFrame,
     axes: Sequence[str],
+    grid: Sequence[Column],
     start: Column,
     clusters: int,
     restless_share: float = 0.005,
@@ -30,14 +32,15 @@ def settle_clusters(
     Clusters are numbered from 1 by the sum of their centre's coordinates. At most ``restless_share`` of the
     weight is nearer to another cluster's mean than to its own, and the squared error is never above that of
     the split ``start``, whose labels count from 0. Spark's own k-means takes no starting split and promises
-    neither. Each step is one aggregate to at most ``clusters`` squared rows.
+    neither. Each step is one aggregate to at most ``clusters`` squared rows. A head start on the cells of
+    ``grid``, which must have a small fixed number of them, saves most of the steps.
     """
-    points = points.persist()
-    try:
-        split = start
-        means, _ = _reassign(points, axes, split, split)
-        if not means:
+    with cached(points):
+        centres = _centres_on_grid(points, axes, grid, start, max_steps)
+        if not centres:
             return F.lit(None).cast("int")
+        split = _nearest(centres).label
+        means, _ = _reassign(points, axes, split, split)
         for step in range(max_steps):
             centres = _reseed_empty_clusters(points, axes, means, clusters)
             proposal = _nearest(centres).label
@@ -47,9 +50,29 @@ def settle_clusters(
                 ascending = sorted(means, key=lambda label: sum(means[label].values()))
                 return F.array_position(F.lit(ascending), split).cast("int")
             split, means = proposal, proposal_means
-        raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
-    finally:
-        points.unpersist()
+    raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
+
+
+def _centres_on_grid(
+    points: DataFrame, axes: Sequence[str], grid: Sequence[Column], start: Column, max_steps: int
+) -> Centres:
+    """Improve the starting split by moving whole cells of the grid, which can only lower its error."""
+    cells = points.groupBy(*grid, start).agg(*_weighted_sums(axes)).collect()
+    if not cells:
+        return {}
+    table = np.array(sorted(map(tuple, cells)), dtype=float)[:, len(grid) :]
+    labels, weights, sums = table[:, 0], table[:, 1:2], table[:, 2:]
+    for _ in range(max_steps):
+        means = np.array([sums[labels == label].sum(0) / weights[labels == label].sum() for label in np.unique(labels)])
+        nearest = np.linalg.norm((sums / weights)[:, None] - means, axis=2).argmin(axis=1)
+        if np.array_equal(nearest, labels):
+            break
+        labels = nearest
+    return {label: dict(zip(axes, mean)) for label, mean in enumerate(means.tolist())}
+
+
+def _weighted_sums(axes: Sequence[str]) -> list[Column]:
+    return [F.sum("weight"), *(F.sum(F.col("weight") * F.col(axis)) for axis in axes)]
 
 
 def _nearest(centres: Centres) -> Column:
@@ -65,8 +88,7 @@ def _nearest(centres: Centres) -> Column:
 
 def _reassign(points: DataFrame, axes: Sequence[str], before: Column, after: Column) -> tuple[Centres, float]:
     """The cluster means under the split ``after``, and the share of the weight that it moves."""
-    sums = [F.sum(F.col("weight") * F.col(axis)) for axis in axes]
-    moves = points.groupBy(before.alias("before"), after.alias("after")).agg(F.sum("weight"), *sums).collect()
+    moves = points.groupBy(before.alias("before"), after.alias("after")).agg(*_weighted_sums(axes)).collect()
     totals = defaultdict(lambda: np.zeros(1 + len(axes)))
     moved = 0.0
     for old, new, *amounts in moves:

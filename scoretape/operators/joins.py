@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from scoretape.session import materialize
 
 _HASH_TABLE_BYTES_PER_ROW = 64
+_FEW_ROWS = 1_000
 
 
 class DuplicateKeyError(ValueError):
@@ -21,7 +23,8 @@ class DuplicateKeyError(ValueError):
 class JoinLimits:
     """A dimension is broadcast up to ``broadcast_bytes``.
 
-    Beyond that, each of the ``hot_keys`` most frequent keys is split into parts of ``rows_per_part`` rows.
+    Beyond that, each of the ``hot_keys`` most frequent keys is split into parts of ``rows_per_part`` rows, and
+    the other keys are joined as they are.
     """
 
     broadcast_bytes: int = 64 * 2**20
@@ -29,37 +32,57 @@ class JoinLimits:
     rows_per_part: int = 200_000
 
 
+DEFAULT_LIMITS = JoinLimits()
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", limits: JoinLimits = JoinLimits()
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", limits: JoinLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Join a hand-kept lookup, after checking that it does not repeat a key."""
     return _join(rows, lookup, require_unique(lookup, key), [key], how, rows.columns, limits)
 
 
-def require_unique(lookup: DataFrame, key: str) -> int:
-    """Fail if the lookup repeats a key; otherwise return its size in bytes, measured in the same pass."""
-    per_key = lookup.groupBy(key).agg(F.count(key).alias("uses"), F.sum(_row_bytes(lookup)).alias("bytes"))
-    size, repeated = per_key.agg(F.sum("bytes"), F.min(F.when(F.col("uses") > 1, F.col(key)))).first()
-    if repeated is not None:
-        raise DuplicateKeyError(f"the lookup repeats the {key} {repeated!r}")
-    return size or 0
-
-
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
-    limits: JoinLimits = JoinLimits(),
+    limits: JoinLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Inner, left, semi or anti join to a dimension that is known to have one row per key.
 
     The dimension is measured first, so it should be cheap to read twice. If it is too large to broadcast,
     the rows of hot keys are salted by the columns ``spread_by`` (by default all).
     """
-    size = dimension.agg(F.sum(_row_bytes(dimension))).first()[0]
-    return _join(rows, dimension, size or 0, list(keys), how, spread_by or rows.columns, limits)
+    return _join(rows, dimension, _measure(dimension), list(keys), how, spread_by or rows.columns, limits)
+
+
+def broadcast_if_small(side: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Measure one side of a join that has no hot keys, and mark it for broadcast if it fits."""
+    return F.broadcast(side) if _measure(side) <= limits.broadcast_bytes else side
+
+
+def require_unique(lookup: DataFrame, key: str) -> int:
+    """Fail if the lookup repeats a key; otherwise return its size in bytes, measured in the same pass.
+
+    The usual lookup of a few rows is checked without a shuffle.
+    """
+    sized = lookup.select(F.col(key).alias("key"), _row_bytes(lookup).alias("size"))
+    few = sized.take(_FEW_ROWS + 1)
+    if len(few) <= _FEW_ROWS:
+        uses = Counter(row.key for row in few if row.key is not None)
+        size, repeated = sum(row.size for row in few), min((value for value in uses if uses[value] > 1), default=None)
+    else:
+        per_key = sized.groupBy("key").agg(F.count("key").alias("uses"), F.sum("size").alias("size"))
+        size, repeated = per_key.agg(F.sum("size"), F.min(F.when(F.col("uses") > 1, F.col("key")))).first()
+    if repeated is not None:
+        raise DuplicateKeyError(f"the lookup repeats the {key} {repeated!r}")
+    return size
+
+
+def _measure(dimension: DataFrame) -> int:
+    return dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
 
 
 def _row_bytes(dimension: DataFrame) -> Column:

@@ -1,15 +1,18 @@
-"""Keeping all cores busy when costly work follows the scan of only a few files."""
+"""Keeping all cores busy when costly parsing follows the scan of long texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# With more tasks per core than this, uneven tasks even each other out.
+_BALANCED_WAVES = 4
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all cores if they come from fewer files than there are cores.
 
-    A Parquet file of long texts often has a single row group, which only one task can read. An input of
-    many files is already parallel and is not shuffled.
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Hash the rows over all cores if their ``scan``, by default the rows themselves, has only a few tasks per core.
+
+    Texts compress so well that a few row groups may hold most of the work. A large input is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    tasks = (scan or rows).select().rdd.getNumPartitions()
+    return rows if tasks > _BALANCED_WAVES * cores else rows.repartition(max(cores, tasks), *keys)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scoretape.operators.joins import join_dimension
+from scoretape.operators.joins import broadcast_if_small
 from scoretape.session import materialize
 from scoretape.warehouse import Warehouse
 
@@ -21,8 +21,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
     This is an aggregate, so a key with very many versions is reduced in each task before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_newest"))
+    others = [name for name in rows.columns if name not in (*keys, *version)]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("_newest"))
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
@@ -64,22 +64,29 @@ class VersionedTable:
             return MergeReport(self.warehouse.replace_partitions(self.name, offered, self.partition), replaced=0)
 
         touched = batch.agg(F.collect_set(self.partition)).first()[0]
-        stored = self.warehouse.read(self.name).where(F.col(self.partition).isin(touched))
+        changes, changed, report = self._find_changes(offered, self._stored(touched))
+        if changed:
+            replaced = broadcast_if_small(changes.where("_replaces").select(*self.keys))
+            kept = self._stored(changed).join(replaced, list(self.keys), "left_anti")
+            merged = changes.select(batch.columns).unionByName(kept)
+            self.warehouse.replace_partitions(self.name, merged, self.partition)
+        log.info("merged into %s: %s", self.name, report)
+        return report
+
+    def _stored(self, partitions: list) -> DataFrame:
+        return self.warehouse.read(self.name).where(F.col(self.partition).isin(partitions))
+
+    def _find_changes(self, offered: DataFrame, stored: DataFrame) -> tuple[DataFrame, list, MergeReport]:
+        """The offered rows that are new or newer, the partitions that they fall into, and their counts."""
         version, held = F.struct(*self.version), F.col("_held")
         compared = offered.join(stored.select(*self.keys, version.alias("_held")), list(self.keys), "left")
+        winners = compared.where(held.isNull() | (version > held)).withColumn("_replaces", held.isNotNull())
         observed = Observation()
-        changes = materialize(
-            compared.where(held.isNull() | (version > held)).observe(
-                observed,
-                F.count_if(held.isNull()).alias("inserted"),
-                F.count(held).alias("replaced"),
-                F.collect_set(self.partition).alias("partitions"),
-            )
+        measures = (
+            F.collect_set(self.partition).alias("partitions"),
+            F.count_if(~F.col("_replaces")).alias("inserted"),
+            F.count_if("_replaces").alias("replaced"),
         )
-        report = MergeReport(observed.get["inserted"], observed.get["replaced"])
-        if changed := observed.get["partitions"]:
-            replaced = changes.where(held.isNotNull()).select(*self.keys)
-            kept = join_dimension(stored.where(F.col(self.partition).isin(changed)), replaced, self.keys, "left_anti")
-            self.warehouse.replace_partitions(self.name, changes.select(batch.columns).unionByName(kept), self.partition)
-        log.info("merged into %s: %s", self.name, report)
-        return report
+        changes = materialize(winners.drop("_held").observe(observed, *measures))
+        found = observed.get
+        return changes, found["partitions"], MergeReport(found["inserted"], found["replaced"])

@@ -16,13 +16,16 @@ from scoretape.operators.partitioning import spread
 from scoretape.operators.reshape import drop_all_missing, wide_to_long
 from scoretape.operators.versions import latest_per_key
 from scoretape.plans.market.bars import DEFAULT_AS_OF
+from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
+from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.prices import PriceSource, RecordedPrices, bars_received, response_bars
 from scoretape.warehouse import EmptyResultError, Warehouse
 
 log = logging.getLogger(__name__)
 
 MARKET_TABLE = "global_market_data"
+FETCH_OUTCOMES_TABLE = "market_fetch_outcomes"
 MARKET_VALUES = ("Open", "High", "Low", "Close", "Adj_Close", "Volume")
 
 DOWNLOAD_TICKERS = ("ZORVA", "QELUM", "VUNTO", "KYBRA", "MOXEL", "DRAVU", "NULVO")
@@ -55,17 +58,41 @@ def refresh_market(
     """
     window = DayRange.year_to_date(as_of)
     requested = tickers.select("ticker").distinct()
-    rows = market_rows(source.fetch(requested, window), window)
+    return _replace_market(market_rows(source.fetch(requested, window), window), requested, warehouse, table)
+
+
+def refresh_live(
+    tickers: DataFrame, source: LivePrices, warehouse: Warehouse, today: date | None = None, table: str = MARKET_TABLE
+) -> RefreshReport:
+    """Refresh the table up to today from the live API, and store beside it how each ticker's calls went.
+
+    A ticker whose every attempt failed keeps the bars of this year that the table already holds, so a bad
+    hour of the API costs a day's prices and not a ticker's history.
+    """
+    window = DayRange.year_to_date(today or date.today())
+    requested = tickers.select("ticker").distinct()
+    responses = source.fetch(requested, window)
+    warehouse.overwrite(FETCH_OUTCOMES_TABLE, fetch_outcomes(requested, responses))
+    rows = market_rows(responses, window)
+    if warehouse.exists(table):
+        failed = warehouse.read(FETCH_OUTCOMES_TABLE).where(F.col("outcome") == "failed")
+        this_year = warehouse.read(table).where(window.contains(F.to_date("Date")))
+        rows = rows.unionByName(materialize(this_year.join(failed, "Ticker", "left_semi")))
+    return _replace_market(rows, requested, warehouse, table)
+
+
+def _replace_market(rows: DataFrame, requested: DataFrame, warehouse: Warehouse, table: str) -> RefreshReport:
     try:
         rows_written = warehouse.overwrite(table, rows, allow_empty=False)
     except EmptyResultError:
-        log.warning("no ticker has bars from %s up to %s; %s is left as it was", window.start, window.end, table)
+        log.warning("no ticker has bars of this year; %s is left as it was", table)
         return RefreshReport(0, warehouse.read(table) if warehouse.exists(table) else rows.limit(0), requested)
 
     stored = warehouse.read(table)
     skipped = requested.join(stored.select("ticker").distinct(), "ticker", "left_anti")
-    if skipped_count := skipped.count():
-        log.warning("%d requested tickers have no bars and were skipped", skipped_count)
+    skipped_count, example = skipped.agg(F.count("*"), F.min("ticker")).first()
+    if skipped_count:
+        log.warning("%d requested tickers, such as %r, have no bars and were skipped", skipped_count, example)
     return RefreshReport(rows_written, stored, skipped)
 
 

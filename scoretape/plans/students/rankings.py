@@ -11,10 +11,20 @@ from scoretape.functions.numbers import count_true, total
 from scoretape.operators.clustering import settle_clusters
 from scoretape.operators.effects import shrunken_group_effects
 from scoretape.operators.ranking import mid_percentile, top_per_group
-from scoretape.plans.students.columns import LEVEL, SCORES, distinct_records, has_valid_scores, is_valid_score
+from scoretape.plans.students.columns import (
+    HIGHEST_SCORE,
+    LEVEL,
+    LOWEST_SCORE,
+    SCORES,
+    distinct_records,
+    has_valid_scores,
+    is_valid_score,
+)
 from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
 
+_POINT_PARTITIONS = 8
+
 
 def best_students(results: DataFrame, places: int = 10) -> DataFrame:
     """Each school's best students by their best total of three valid scores; ties go to the lower id."""
@@ -31,22 +41,21 @@ def percentile_ranks(results: DataFrame, score: str) -> DataFrame:
     """Each record with a valid ``score``, and its percentile among all records and within its school.
 
     Percentiles are worked out on histograms of at most 101 scores and joined back, so no school, however
-    large, is sorted in one task.
+    large, is sorted in one task. The overall histogram's 101 rows bound its broadcast.
     """
     records = distinct_records(results.where(is_valid_score(score)), "school_id", score)
     per_school = records.groupBy("school_id", score).agg(F.count("*").alias("uses"))
     overall = per_school.groupBy(score).agg(F.sum("uses").alias("uses"))
     overall = overall.select(score, mid_percentile(score, "uses", []).alias("overall_percentile"))
-
-    # A struct key lets the records without a school find their overall percentile too.
-    cell = F.struct("school_id", score).alias("cell")
-    within_school = F.when(F.col("school_id").isNotNull(), mid_percentile(score, "uses", ["school_id"]))
-    percentiles = (
-        per_school.withColumn("school_percentile", within_school)
-        .join(F.broadcast(overall), score)
-        .select(cell, "overall_percentile", "school_percentile")
+    within_school = per_school.select(
+        F.col("school_id").alias("cell_school"),
+        F.col(score).alias("cell_score"),
+        F.when(F.col("school_id").isNotNull(), mid_percentile(score, "uses", ["school_id"])).alias("school_percentile"),
     )
-    return records.select("*", cell).join(percentiles, "cell", "left").drop("cell")
+    # A null-safe match adds no filter to the histogram's side, so both sides share one shuffle of the results.
+    same_cell = F.col("school_id").eqNullSafe(F.col("cell_school")) & (F.col(score) == F.col("cell_score"))
+    ranked = records.join(within_school.hint("shuffle_hash"), same_cell, "left").join(F.broadcast(overall), score)
+    return ranked.select(*records.columns, "overall_percentile", "school_percentile")
 
 
 def adjust_school_means(results: DataFrame, score: str, shrinkage: float = 10.0) -> DataFrame:
@@ -71,9 +80,13 @@ def score_profiles(results: DataFrame, starting_cuts: Sequence[int] = (150, 200,
     on the distinct score triples, of which there are about a million at most.
     """
     records = materialize(distinct_records(results.where(has_valid_scores()), *SCORES))
-    points = records.groupBy(*SCORES).agg(F.count("*").alias("weight"))
-    band = count_true(total(map(F.col, SCORES)) >= cut for cut in starting_cuts)
-    return records.withColumn("profile", settle_clusters(points, SCORES, band, len(starting_cuts) + 1))
+    points = records.groupBy(*SCORES).agg(F.count("*").alias("weight")).coalesce(_POINT_PARTITIONS)
+    total_score = total(map(F.col, SCORES))
+    band = count_true(total_score >= cut for cut in starting_cuts)
+    # Fewer than 20,000 cells, finest along the total, in which profiles differ most.
+    grid = [total_score, F.floor(F.col("math_score") / 8), F.floor(F.col("reading_score") / 8)]
+    profile = settle_clusters(points, SCORES, grid, band, len(starting_cuts) + 1)
+    return records.withColumn("profile", profile)
 
 
 def school_top_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from scoretape.operators.joins import join_dimension
 from scoretape.plans.students.columns import SCORES
 from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
-from scoretape.sources.uploads import UploadTable, explode_lines, header_cells, header_keys
+from scoretape.sources.uploads import UploadTable, explode_data_lines, header_cells, header_keys
 
 
 def clean_headers(files: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     names = F.posexplode(header_cells(F.col("file_text"))).alias("position", "raw_name")
     cells = F.posexplode(split_cells(F.col("line"))).alias("position", "cell")
     found = (
-        explode_lines(files.select("file_id", "file_text"), skip=1)
+        explode_data_lines(files.select("file_id", "file_text"))
         .select("file_id", cells)
         .where(F.col("cell") != "")
         .groupBy("file_id", "position")
@@ -88,7 +88,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 def _line_faults(headed: DataFrame) -> DataFrame:
     score_positions = F.array_compact(F.transform("names", lambda name, at: F.when(name.isin(*SCORES), at)))
     layouts = headed.select("file_id", F.size("names").alias("width"), score_positions.alias("scored"), "file_text")
-    lines = explode_lines(layouts, skip=1).withColumn("cells", split_cells(F.col("line")))
+    lines = explode_data_lines(layouts).withColumn("cells", split_cells(F.col("line")))
     scores = F.transform("scored", lambda at: F.get("cells", at))
     bad_scores = F.filter(scores, lambda cell: (cell != "") & typed_cell(cell, IntegerType()).isNull())
     faults = lines.select(

@@ -12,16 +12,16 @@ from pyspark.sql.types import IntegralType, StructField, StructType, VariantType
 
 from scoretape.functions.arrays import repeated_values
 from scoretape.functions.csv_text import split_cells, typed_cell
-from scoretape.functions.json_text import STRICT_JSON, is_json_object, json_integer
+from scoretape.functions.json_text import json_integer, json_object_fields
 from scoretape.functions.names import clean_column_names
 from scoretape.functions.numbers import count_true
 from scoretape.operators.joins import require_unique
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA
 from scoretape.plans.students.reports import rank_regions
-from scoretape.session import side_by_side
+from scoretape.session import cached, side_by_side
 from scoretape.sources.datasets import SCHEMAS, read_dataset
 from scoretape.sources.literals import literal_rows
-from scoretape.sources.uploads import Uploads, explode_lines, header_keys, open_uploads
+from scoretape.sources.uploads import Uploads, explode_data_lines, header_keys, open_uploads
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ def load_csv_by_name(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
 
     positions = F.array(*(F.nullifzero(F.array_position(names, name).cast("int")) for name in STUDENT_SCHEMA.names))
     accepted = judged.where(F.size("colliding_names") == 0).select("file_id", positions.alias("positions"), "file_text")
-    lines = explode_lines(accepted, skip=1).withColumn("cells", split_cells(F.col("line")))
+    lines = explode_data_lines(accepted).withColumn("cells", split_cells(F.col("line")))
     cells = {
         name: F.nullif(F.try_element_at("cells", F.col("positions")[at]), F.lit(""))
         for at, name in enumerate(STUDENT_SCHEMA.names)
@@ -117,13 +117,13 @@ def load_json(uploads: Uploads, warehouse: Warehouse) -> dict[str, int]:
             for field in STUDENT_SCHEMA
         ]
     )
-    lines = uploads.lines()
-    is_record = is_json_object(F.col("line"))
-    records = lines.where(is_record).select(F.from_json("line", as_uploaded, STRICT_JSON).alias("record"))
-    students = clean_column_names(records.select("record.*")).withColumns(
-        {name: json_integer(F.col(name), data_type) for name, data_type in integers.items()}
-    )
-    return warehouse.overwrite_all({STUDENT_TABLE: students, BAD_LINES_TABLE: lines.where(~is_record)})
+    parsed = uploads.lines().withColumn("record", json_object_fields(F.col("line"), as_uploaded))
+    flat = parsed.withColumn("line", F.when(F.col("record").isNull(), F.col("line"))).select("*", "record.*")
+    typed = {name: json_integer(F.col(name), data_type) for name, data_type in integers.items()}
+    with cached(clean_column_names(flat.drop("record")).withColumns(typed)) as judged:
+        students = judged.where(F.col("line").isNull()).select(STUDENT_SCHEMA.names)
+        bad_lines = judged.where(F.col("line").isNotNull()).drop(*STUDENT_SCHEMA.names)
+        return warehouse.overwrite_all({STUDENT_TABLE: students, BAD_LINES_TABLE: bad_lines})
 
 
 def report_from_uploads(input_dir: str, warehouse: Warehouse, demographics: Sequence[tuple]) -> DataFrame:

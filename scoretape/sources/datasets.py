@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+FILES_PER_BATCH = 1_000
 
 _UPLOADED_FILES = "file_id bigint, school_id bigint, file_name string, uploaded_at timestamp_ntz, file_text string"
 
@@ -25,15 +28,25 @@ SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files that hold rows of the named dataset.
 
     A dataset without declared columns, such as a download with one column per ticker, has those of its files.
     """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(path)
 
 
-def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files of a dataset as a stream, in the order in which they arrive in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_parquet(spark, folder, SCHEMAS[name], files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """The Parquet files that arrive in a folder and its subfolders, as a stream of the declared columns."""
+    reader = spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)

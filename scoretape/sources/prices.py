@@ -42,7 +42,8 @@ class RecordedPrices:
     responses: DataFrame
 
     def fetch(self, tickers: DataFrame, window: DayRange) -> DataFrame:
-        return join_dimension(self.responses, tickers, ["ticker"], "left_semi", spread_by=["response_id"])
+        responses = spread(self.responses, "response_id")
+        return join_dimension(responses, tickers, ["ticker"], "left_semi", spread_by=["response_id"])
 
 
 def bars_received() -> Column:
@@ -55,7 +56,7 @@ def response_bars(responses: DataFrame) -> DataFrame:
 
     ``Date`` is the day at the bar's own exchange, or null if the bar names no real day.
     """
-    answered = spread(responses.where(F.col("http_status") == OK), "response_id")
+    answered = responses.where(F.col("http_status") == OK)
     bars = F.posexplode(json_array_objects(F.col("payload"), API_BAR)).alias("position", "bar")
     flat = answered.select("response_id", "ticker", "fetched_at", bars).select("*", "bar.*").drop("bar")
     return clean_column_names(flat).withColumn("Date", written_day(F.col("Date")))

@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from scoretape.functions.arrays import bind
 from scoretape.functions.csv_text import CSV_OPTIONS, as_text, declared_cells, split_cells
 from scoretape.functions.names import match_key
-from scoretape.functions.text import filled_lines, first_filled_line
+from scoretape.functions.text import after_first_filled_line, first_filled_line, is_filled, split_lines
 from scoretape.operators.joins import join_dimension
 from scoretape.operators.partitioning import spread
 from scoretape.session import materialize
-from scoretape.sources.datasets import read_dataset
+from scoretape.sources.datasets import FILES_PER_BATCH, read_dataset
 
 LINES_PER_BLOCK = 2_000
 
@@ -57,7 +57,7 @@ class UploadTable:
         accepted = judged.where(F.col("reason").isNull()).select("file_id", "file_text")
         cells = declared_cells(F.col("line"), schema).alias("cells")
         return CsvScan(
-            cells=explode_lines(accepted, skip=1).select("file_id", cells).select("file_id", "cells.*"),
+            cells=explode_data_lines(accepted).select("file_id", cells).select("file_id", "cells.*"),
             rejected=judged.where(F.col("reason").isNotNull()).select("file_id", "file_name", "header", "reason"),
         )
 
@@ -70,10 +70,10 @@ class UploadFolder:
     path: str
 
     def lines(self) -> DataFrame:
-        return self._all_lines().where(F.trim("line") != "").select("file_path", "line")
+        return self._all_lines().where(is_filled(F.col("line"))).select("file_path", "line")
 
     def read_csv(self, schema: StructType) -> CsvScan:
-        first_filled = F.min_by("line", F.when(F.trim("line") != "", F.col("position")))
+        first_filled = F.min_by("line", F.when(is_filled(F.col("line")), F.col("position")))
         headers = self._all_lines().groupBy("file_path").agg(first_filled.alias("header"))
         judged = materialize(headers.withColumn("reason", _rejection_reason(F.col("header"), schema)))
         accepted = judged.where(F.col("reason").isNull()).select("file_path")
@@ -99,6 +99,14 @@ def open_uploads(spark: SparkSession, input_dir: str, dataset: str) -> Uploads:
     return UploadFolder(spark, input_dir)
 
 
+def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The text files that arrive in a folder, as a stream of rows for ``UploadTable``. A file's path gives its id."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"), "_metadata.file_name", F.col("value").alias("file_text")
+    )
+
+
 def header_cells(file_text: Column) -> Column:
     """The cells of a file's first non-blank line, or null if it has none."""
     return bind(first_filled_line(file_text), split_cells)
@@ -109,18 +117,23 @@ def header_keys(file_text: Column) -> Column:
     return bind(match_key(first_filled_line(file_text)), split_cells)
 
 
-def explode_lines(files: DataFrame, skip: int = 0) -> DataFrame:
-    """Replace ``file_text`` by one row per non-blank ``line``, leaving out each file's first ``skip``.
+def explode_lines(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` by one row per non-blank ``line``.
 
     Lines travel in blocks, so that one very long file can be parsed by many tasks.
     """
     kept = [name for name in files.columns if name != "file_text"]
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(skip + 1), F.greatest(F.size(lines), F.lit(skip + 1)), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
-    split = files.select(*kept, filled_lines(F.col("file_text")).alias("lines"))
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    split = files.select(*kept, split_lines(F.col("file_text")).alias("lines"))
     in_blocks = split.select(*kept, F.posexplode(blocks).alias("block_no", "block"))
-    return spread(in_blocks, "file_id", "block_no").select(*kept, F.explode("block").alias("line"))
+    lines = spread(in_blocks, "file_id", "block_no", scan=files).select(*kept, F.explode("block").alias("line"))
+    return lines.where(is_filled(F.col("line")))
+
+
+def explode_data_lines(files: DataFrame) -> DataFrame:
+    """Like ``explode_lines``, without each file's header."""
+    return explode_lines(files.withColumn("file_text", after_first_filled_line(F.col("file_text"))))
 
 
 def _rejection_reason(header: Column, schema: StructType) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +11,10 @@ from scoretape.functions.numbers import is_finite_positive, relative_change
 from scoretape.operators.ranking import top_per_group
 from scoretape.operators.versions import latest_per_key
 from scoretape.plans.market.bars import BAR_KEY, BAR_VERSION
+from scoretape.sources.datasets import read_dataset
 from scoretape.sources.http_client import OK, TOO_MANY_REQUESTS
 from scoretape.sources.prices import bars_received
+from scoretape.streaming.replay import replay
 from scoretape.streaming.runner import StreamRunner
 from scoretape.warehouse import Warehouse
 
@@ -82,3 +84,18 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 def follow_api_health(responses: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep the stored ``hourly_health`` of the price API current. The state has one row per hour."""
     return runner.start_report(HEALTH_TABLE, hourly_health(responses))
+
+
+def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all bars into the quote board, with a stop and a restart on the way, and return it."""
+    warehouse = Warehouse.fresh(spark, "quote_stream")
+    replay(read_dataset(spark, data_dir, "market_bars").select("ticker", *_QUOTE), follow_latest_quotes, warehouse)
+    return quote_board(warehouse)
+
+
+def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all API responses into the hourly counts, with a stop and a restart on the way, and return them."""
+    responses = read_dataset(spark, data_dir, "market_responses").select("fetched_at", "http_status", "payload")
+    warehouse = Warehouse.fresh(spark, "health_stream")
+    replay(responses, follow_api_health, warehouse)
+    return warehouse.read(HEALTH_TABLE)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoretape.operators.joins import join_lookup
-from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA, valid_score
+from scoretape.plans.students.columns import LEVEL, SCORES, STUDENT_SCHEMA, valid_score
 from scoretape.plans.students.reports import compare_regions, score_totals
 from scoretape.plans.uploads.load import typed_student_columns
 from scoretape.session import side_by_side
+from scoretape.sources.datasets import read_dataset
 from scoretape.sources.literals import literal_rows
 from scoretape.sources.uploads import UploadTable
+from scoretape.streaming.replay import replay
 from scoretape.streaming.runner import StreamRunner
 from scoretape.streaming.state import add_to_running_totals, first_sightings, large_state_settings
 from scoretape.warehouse import Warehouse
@@ -98,3 +100,28 @@ def _week_totals(records: DataFrame) -> DataFrame:
 def _week_summary(totals: DataFrame) -> DataFrame:
     avg_math = F.try_divide("math_sum", "math_count").alias("avg_math")
     return totals.select("week_start", "result_count", "late_count", avg_math)
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all CSV uploads into a new student table, with a stop and a restart on the way, and return it."""
+    files = read_dataset(spark, data_dir, "student_csv_files").select("file_id", "file_name", "file_text")
+    warehouse = Warehouse.fresh(spark, "upload_stream")
+    replay(files, ingest_csv_uploads, warehouse)
+    return ingested_students(warehouse)
+
+
+def stream_regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all exam results into the regional report, with a stop and a restart on the way, and return it."""
+    results = read_dataset(spark, data_dir, "student_results").select(LEVEL, *SCORES)
+    demographics = read_dataset(spark, data_dir, "parent_demographics")
+    warehouse = Warehouse.fresh(spark, "region_stream")
+    replay(results, lambda arrivals, runner: follow_regional_report(arrivals, demographics, runner), warehouse)
+    return warehouse.read(REGIONAL_TABLE)
+
+
+def stream_weekly_exam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all exam results into the weekly summary, with a stop and a restart on the way, and return it."""
+    results = read_dataset(spark, data_dir, "student_results")
+    warehouse = Warehouse.fresh(spark, "week_stream")
+    replay(results.select("record_id", "math_score", "exam_date", "uploaded_at"), follow_exam_weeks, warehouse)
+    return warehouse.read(WEEKLY_TABLE)

@@ -1,21 +1,15 @@
 """Every query that has a SQL statement beside its code must return what DuckDB returns for it."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
 
-import scoretape.plans
+import scoretape
+from scoretape.jobs import find_jobs
 from tests.helpers import assert_matches_sql
 
-STATEMENTS = {file.stem: file for file in sorted(Path(scoretape.plans.__file__).parent.rglob("*.sql"))}
-QUERIES = {
-    name: function
-    for module in pkgutil.walk_packages(scoretape.plans.__path__, "scoretape.plans.")
-    for name, function in vars(importlib.import_module(module.name)).items()
-    if name in STATEMENTS
-}
+STATEMENTS = {file.stem: file for file in sorted(Path(scoretape.__file__).parent.rglob("*.sql"))}
+QUERIES = find_jobs()
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
