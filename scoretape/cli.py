@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from scoretape.jobs import find_jobs, purpose
 from scoretape.operators.sql_script import run_script
+from scoretape.plans.file_import import READERS, import_files
 from scoretape.plans.full_run import run_loads
 from scoretape.plans.market.history import merge_bars
 from scoretape.plans.market.refresh import refresh_live
@@ -21,7 +22,6 @@ from scoretape.plans.table_check import check_table
 from scoretape.plans.uploads.load import POLISH_DEMOGRAPHICS, STUDENT_TABLE, load_csv, load_json
 from scoretape.session import build_session
 from scoretape.sources.datasets import SCHEMAS, read_files, stream_dataset
-from scoretape.sources.files import read_csv, read_json
 from scoretape.sources.literals import literal_rows
 from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.uploads import open_uploads, stream_upload_folder
@@ -58,8 +58,7 @@ def _run(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _import_files(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Replace a table with any CSV or JSON-lines files, under clean column names."""
-    read = {"csv": read_csv, "json": read_json}[options.file_format]
-    warehouse.overwrite(options.table, read(warehouse.spark, options.path, options.columns), allow_empty=False)
+    import_files(options.path, options.file_format, warehouse, options.table, options.columns)
     return check_table(warehouse, options.table, options.show)
 
 
@@ -152,7 +151,7 @@ def _parser() -> ArgumentParser:
     dated, placed, formatted = (ArgumentParser(add_help=False) for _ in range(3))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the first day to leave out")
     placed.add_argument("--lookup", help="Parquet files that replace the built-in parent demographics")
-    formatted.add_argument("file_format", choices=["csv", "json"])
+    formatted.add_argument("file_format", choices=READERS)
 
     def add(name: str, command: Command, *positionals: str, shared: Sequence[ArgumentParser] = ()) -> ArgumentParser:
         added = commands.add_parser(name, help=purpose(command), description=purpose(command), parents=shared)

@@ -58,9 +58,14 @@ def join_dimension(
     return _join(rows, dimension, _measure(dimension), list(keys), how, spread_by or rows.columns, limits)
 
 
-def broadcast_if_small(side: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Measure one side of a join that has no hot keys, and mark it for broadcast if it fits."""
-    return F.broadcast(side) if _measure(side) <= limits.broadcast_bytes else side
+def broadcast_if_small(side: DataFrame, size: int, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Mark one side of a join without hot keys for broadcast if ``size``, the sum of its ``row_bytes``, fits."""
+    return F.broadcast(side) if size <= limits.broadcast_bytes else side
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About how much room a row of these columns takes in a broadcast."""
+    return F.octet_length(F.struct(*columns).cast("string")) + _HASH_TABLE_BYTES_PER_ROW
 
 
 def require_unique(lookup: DataFrame, key: str) -> int:
@@ -68,7 +73,7 @@ def require_unique(lookup: DataFrame, key: str) -> int:
 
     The usual lookup of a few rows is checked without a shuffle.
     """
-    sized = lookup.select(F.col(key).alias("key"), _row_bytes(lookup).alias("size"))
+    sized = lookup.select(F.col(key).alias("key"), row_bytes(lookup.columns).alias("size"))
     few = sized.take(_FEW_ROWS + 1)
     if len(few) <= _FEW_ROWS:
         uses = Counter(row.key for row in few if row.key is not None)
@@ -82,11 +87,7 @@ def require_unique(lookup: DataFrame, key: str) -> int:
 
 
 def _measure(dimension: DataFrame) -> int:
-    return dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
-
-
-def _row_bytes(dimension: DataFrame) -> Column:
-    return F.octet_length(F.struct(*dimension.columns).cast("string")) + _HASH_TABLE_BYTES_PER_ROW
+    return dimension.agg(F.sum(row_bytes(dimension.columns))).first()[0] or 0
 
 
 def _join(
@@ -104,7 +105,13 @@ def _join(
         return rows.join(F.broadcast(dimension), keys, how)
     if rows.isStreaming:
         return rows.join(dimension, keys, how)
+    return _salted_join(rows, dimension, keys, how, spread_by, limits)
+
 
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], limits: JoinLimits
+) -> DataFrame:
+    """Deal each hot key's rows into parts, and give every part a copy of the key's dimension row."""
     parts = F.ceil(F.count("*") / limits.rows_per_part).alias("_parts")
     frequent = rows.groupBy(*keys).agg(parts).where(F.col("_parts") > 1)
     hot = F.broadcast(materialize(frequent.orderBy(F.desc("_parts")).limit(limits.hot_keys)))

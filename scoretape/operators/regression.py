@@ -9,11 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.functions.numbers import total
-from scoretape.session import materialize
+from scoretape.session import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def fit_model(
     """
     tokens = [F.concat_ws("=", F.lit(str(number)), value) for number, value in enumerate(categories)]
     features = {f"number_{number}": value for number, value in enumerate(numbers)}
-    prepared = examples.withColumns(features | {"tokens": F.array(*tokens)}).select("label", "weight", "tokens", *features)
+    prepared = examples.withColumns(features).select("label", "weight", F.array(*tokens).alias("tokens"), *features)
     vocabulary = _common_tokens(prepared) if tokens else []
     if vocabulary:
         prepared = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators").transform(prepared)
@@ -65,7 +65,7 @@ def fit_model(
     coefficients = model.coefficients.toArray().tolist()
     terms = [F.lit(model.intercept), *(value * slope for value, slope in zip(numbers, coefficients))]
     if vocabulary:
-        offsets = F.from_json(F.lit(json.dumps(dict(zip(vocabulary, coefficients[len(numbers) :])))), "map<string,double>")
+        offsets = _literal_map(dict(zip(vocabulary, coefficients[len(numbers) :])))
         terms += [F.zeroifnull(F.try_element_at(offsets, token)) for token in tokens]
     return 1 / (1 + F.exp(-total(terms))) if logistic else total(terms)
 
@@ -74,9 +74,7 @@ def evaluate(
     name: str, predictions: DataFrame, errors: Mapping[str, Column], keep: Sequence[str] = ("*",)
 ) -> Evaluation:
     """Compute the predictions' ``keep`` columns once, measuring and logging the aggregates ``errors`` on the way."""
-    observed = Observation()
-    measured = predictions.observe(observed, *(error.alias(key) for key, error in errors.items()))
-    evaluation = Evaluation(materialize(measured.select(*keep)), observed.get)
+    evaluation = Evaluation(*materialize_and_measure(predictions, errors, keep))
     log.info("%s on held-out rows: %s", name, evaluation.errors)
     return evaluation
 
@@ -85,3 +83,8 @@ def _common_tokens(prepared: DataFrame) -> list[str]:
     weights = prepared.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
     common = weights.toDF("token", "weight").where(F.col("weight") >= FEWEST_EXAMPLES_PER_VALUE)
     return [row.token for row in common.orderBy(F.desc("weight"), "token").take(MOST_CATEGORY_VALUES)]
+
+
+def _literal_map(numbers: Mapping[str, float]) -> Column:
+    """The optimiser folds this into one constant, which is far quicker to build than a literal per entry."""
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string,double>")

@@ -6,11 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoretape.operators.joins import broadcast_if_small
-from scoretape.session import materialize
+from scoretape.operators.joins import broadcast_if_small, row_bytes
+from scoretape.session import materialize_and_measure
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,16 @@ class MergeReport:
     replaced: int
 
 
+@dataclass(frozen=True)
+class _Changes:
+    """The rows of a batch that are new or newer, the stored keys that they replace, and where they belong."""
+
+    rows: DataFrame
+    replaced_keys: DataFrame
+    partitions: list
+    report: MergeReport
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A stored table that holds the newest version of each key.
@@ -64,29 +74,27 @@ class VersionedTable:
             return MergeReport(self.warehouse.replace_partitions(self.name, offered, self.partition), replaced=0)
 
         touched = batch.agg(F.collect_set(self.partition)).first()[0]
-        changes, changed, report = self._find_changes(offered, self._stored(touched))
-        if changed:
-            replaced = broadcast_if_small(changes.where("_replaces").select(*self.keys))
-            kept = self._stored(changed).join(replaced, list(self.keys), "left_anti")
-            merged = changes.select(batch.columns).unionByName(kept)
+        changes = self._find_changes(offered, self._stored(touched))
+        if changes.partitions:
+            kept = self._stored(changes.partitions).join(changes.replaced_keys, list(self.keys), "left_anti")
+            merged = changes.rows.select(batch.columns).unionByName(kept)
             self.warehouse.replace_partitions(self.name, merged, self.partition)
-        log.info("merged into %s: %s", self.name, report)
-        return report
+        log.info("merged into %s: %s", self.name, changes.report)
+        return changes.report
 
     def _stored(self, partitions: list) -> DataFrame:
         return self.warehouse.read(self.name).where(F.col(self.partition).isin(partitions))
 
-    def _find_changes(self, offered: DataFrame, stored: DataFrame) -> tuple[DataFrame, list, MergeReport]:
-        """The offered rows that are new or newer, the partitions that they fall into, and their counts."""
-        version, held = F.struct(*self.version), F.col("_held")
+    def _find_changes(self, offered: DataFrame, stored: DataFrame) -> _Changes:
+        version, held, replaces = F.struct(*self.version), F.col("_held"), F.col("_replaces")
         compared = offered.join(stored.select(*self.keys, version.alias("_held")), list(self.keys), "left")
         winners = compared.where(held.isNull() | (version > held)).withColumn("_replaces", held.isNotNull())
-        observed = Observation()
-        measures = (
-            F.collect_set(self.partition).alias("partitions"),
-            F.count_if(~F.col("_replaces")).alias("inserted"),
-            F.count_if("_replaces").alias("replaced"),
-        )
-        changes = materialize(winners.drop("_held").observe(observed, *measures))
-        found = observed.get
-        return changes, found["partitions"], MergeReport(found["inserted"], found["replaced"])
+        measures = {
+            "partitions": F.collect_set(self.partition),
+            "inserted": F.count_if(~replaces),
+            "replaced": F.count_if(replaces),
+            "key_bytes": F.sum(F.when(replaces, row_bytes(self.keys))),
+        }
+        rows, found = materialize_and_measure(winners.drop("_held"), measures)
+        replaced_keys = broadcast_if_small(rows.where(replaces).select(*self.keys), found["key_bytes"] or 0)
+        return _Changes(rows, replaced_keys, found["partitions"], MergeReport(found["inserted"], found["replaced"]))

@@ -44,9 +44,14 @@ def run_loads(
     this_run = f"{as_of} {data_dir}"
     warehouse.create_schema()
     for table in tables:
-        if warehouse.get_property(table, FINISHED_RUN) == this_run:
+        finished_run = warehouse.get_property(table, FINISHED_RUN)
+        if finished_run == this_run:
             log.info("%s is already built for this run", table)
-        elif builders[table]():
+            continue
+        if finished_run:
+            # Otherwise the old stamp would vouch for a table whose rebuild was cut off.
+            warehouse.set_property(table, FINISHED_RUN, "")
+        if builders[table]():
             warehouse.set_property(table, FINISHED_RUN, this_run)
     log.info("schemas in the catalog: %s", warehouse.schemas())
     return warehouse.row_counts()

@@ -44,7 +44,7 @@ def refresh_year_to_date(feed: DataFrame, as_of: date, warehouse: Warehouse) ->
     """Replace the year-to-date table with the bars known on ``as_of``. With no bars, keep it and return False."""
     known = filled_versions(feed).where(known_on(DayRange.year_to_date(as_of)))
     try:
-        warehouse.overwrite(YEAR_TO_DATE_TABLE, latest_per_key(known, BAR_KEY, BAR_VERSION), allow_empty=False)
+        warehouse.refresh(YEAR_TO_DATE_TABLE, latest_per_key(known, BAR_KEY, BAR_VERSION))
     except EmptyResultError:
         log.warning("no bars of this year are known on %s; the table is left as it was", as_of)
         return False

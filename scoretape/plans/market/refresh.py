@@ -16,7 +16,6 @@ from scoretape.operators.partitioning import spread
 from scoretape.operators.reshape import drop_all_missing, wide_to_long
 from scoretape.operators.versions import latest_per_key
 from scoretape.plans.market.bars import DEFAULT_AS_OF
-from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
 from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.prices import PriceSource, RecordedPrices, bars_received, response_bars
@@ -77,13 +76,13 @@ def refresh_live(
     if warehouse.exists(table):
         failed = warehouse.read(FETCH_OUTCOMES_TABLE).where(F.col("outcome") == "failed")
         this_year = warehouse.read(table).where(window.contains(F.to_date("Date")))
-        rows = rows.unionByName(materialize(this_year.join(failed, "Ticker", "left_semi")))
+        rows = rows.unionByName(this_year.join(failed, "Ticker", "left_semi"))
     return _replace_market(rows, requested, warehouse, table)
 
 
 def _replace_market(rows: DataFrame, requested: DataFrame, warehouse: Warehouse, table: str) -> RefreshReport:
     try:
-        rows_written = warehouse.overwrite(table, rows, allow_empty=False)
+        rows_written = warehouse.refresh(table, rows)
     except EmptyResultError:
         log.warning("no ticker has bars of this year; %s is left as it was", table)
         return RefreshReport(0, warehouse.read(table) if warehouse.exists(table) else rows.limit(0), requested)
@@ -115,11 +114,11 @@ def fetch_outcomes(tickers: DataFrame, responses: DataFrame) -> DataFrame:
     return requested.fillna(0, ["calls", "failed_calls", "bars_received"]).withColumn("outcome", outcome)
 
 
-def flatten_downloads(downloads: DataFrame, tickers: Sequence[str]) -> DataFrame:
+def flatten_downloads(downloads: DataFrame, tickers: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """From ``<ticker>_<field>`` columns to one row per download, day and ticker that has any value that day."""
     dated = downloads.withColumn("Date", day_text(F.col("bar_time")))
     prefixes = {ticker.upper(): f"{ticker}_" for ticker in tickers}
-    return wide_to_long(dated, ["download_id", "Date"], prefixes, StructType.fromDDL(DOWNLOAD_FIELDS), "Ticker")
+    return wide_to_long(dated, [*keep, "Date"], prefixes, StructType.fromDDL(DOWNLOAD_FIELDS), "Ticker")
 
 
 def market_ytd_refresh(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -136,4 +135,4 @@ def market_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side downloads as one row per ticker and day, without the days that have no data."""
-    return flatten_downloads(read_dataset(spark, data_dir, "market_wide"), DOWNLOAD_TICKERS)
+    return flatten_downloads(read_dataset(spark, data_dir, "market_wide"), DOWNLOAD_TICKERS, keep=["download_id"])

@@ -8,7 +8,8 @@ WITH versions AS (
     SELECT *, (open_price, high_price, low_price, close_price, volume) AS bar
     FROM (VALUES (DATE '2024-04-01'), (DATE '2024-05-01')) days (as_of)
     JOIN versions ON fetched_at < as_of AND trade_date < as_of
-    WHERE trade_date >= DATE '2024-01-01' AND coalesce(open_price, high_price, low_price, close_price, volume) IS NOT NULL
+    WHERE trade_date >= DATE '2024-01-01'
+        AND coalesce(open_price, high_price, low_price, close_price, volume) IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY as_of, ticker, trade_date ORDER BY fetched_at DESC, bar_id DESC) = 1
 )
 SELECT

@@ -12,9 +12,14 @@ LABELS = ("gender", "lunch", LEVEL, PREPARATION)
 SUBJECTS = ("math", "reading", "writing")
 SCORES = tuple(f"{subject}_score" for subject in SUBJECTS)
 
+# A correction is a later version of the same sitting; a resit is another sitting of the same student.
+SITTING = ("student_id", "exam_date")
+RESULT_VERSION = ("uploaded_at", "record_id")
+
 LOWEST_SCORE = 0
 HIGHEST_SCORE = 100
 HIGH_SCORE = 80
+LATE_AFTER_DAYS = 14
 
 STUDENT_SCHEMA = StructType(
     [
@@ -39,6 +44,11 @@ def has_valid_scores() -> Column:
     return math & reading & writing
 
 
+def upload_delay() -> Column:
+    """The days from the exam to the upload of its result."""
+    return F.datediff(F.col("uploaded_at").cast("date"), "exam_date")
+
+
 def distinct_records(results: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per ``record_id``. Redelivered rows are exact copies, so only the wanted columns are shuffled."""
     return results.select("record_id", *columns).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scoretape.functions.dates import start_of_day
 from scoretape.operators.versions import MergeReport, VersionedTable
+from scoretape.plans.students.columns import RESULT_VERSION, SITTING
 from scoretape.session import side_by_side
 from scoretape.sources.datasets import read_dataset
 from scoretape.warehouse import Warehouse
@@ -18,9 +19,7 @@ KEYLESS_TABLE = "results_without_key"
 
 def result_history(warehouse: Warehouse) -> VersionedTable:
     """The table with the newest result per student and exam day, partitioned by exam month."""
-    return VersionedTable(
-        warehouse, "results", keys=("student_id", "exam_date"), version=("uploaded_at", "record_id"), partition="month"
-    )
+    return VersionedTable(warehouse, "results", SITTING, RESULT_VERSION, partition="month")
 
 
 def merge_results(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> MergeReport:

@@ -28,10 +28,13 @@ HELD_OUT_FROM = date(2024, 5, 1)
 
 
 def _split_by_upload(results: DataFrame, held_out_from: date, *columns: str | Column) -> tuple[DataFrame, DataFrame]:
-    """The earlier records that have a valid math score, and all later records."""
+    """The distinct earlier records that have a valid math score, and all later rows.
+
+    The later rows still have their copies, which are cheaper to drop once the labels have become a prediction.
+    """
     is_later = F.col("uploaded_at") >= start_of_day(held_out_from)
     earlier = results.where(~is_later & is_valid_score("math_score"))
-    return distinct_records(earlier, *columns), distinct_records(results.where(is_later), *columns)
+    return distinct_records(earlier, *columns), results.where(is_later).select("record_id", *columns)
 
 
 def _fit_math(examples: DataFrame) -> Column:
@@ -54,7 +57,7 @@ def predict_math_scores(results: DataFrame, held_out_from: date) -> Evaluation:
         F.avg("math_score").alias("label"), F.count("*").alias("weight")
     )
     in_range = F.greatest(F.least(_fit_math(materialize(examples)), F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
-    predictions = later.select("record_id", F.col("math_score").alias("actual_math"), in_range.alias("predicted_math"))
+    predictions = distinct_records(later, F.col("math_score").alias("actual_math"), in_range.alias("predicted_math"))
     miss = F.col("predicted_math") - F.col("actual_math")
     return evaluate("math score model", predictions, {"rmse": F.sqrt(F.avg(miss * miss)), "mae": F.avg(F.abs(miss))})
 
@@ -78,7 +81,7 @@ def predict_high_scorers(results: DataFrame, held_out_from: date, prior_weight:
     background = F.struct(*LABELS).alias("background")
     seen = backgrounds.select(background, blended.alias("blended"))
     matched = join_dimension(later.select("*", background), seen, ["background"], "left", spread_by=["record_id"])
-    predictions = matched.select("record_id", "high_scorer", F.coalesce("blended", prior).alias("probability"))
+    predictions = distinct_records(matched, "high_scorer", F.coalesce("blended", prior).alias("probability"))
     miss = F.col("probability") - F.col("high_scorer").cast("int")
     return evaluate("high scorer model", predictions, {"brier": F.avg(miss * miss)})
 

@@ -9,7 +9,8 @@ from scoretape.functions.numbers import count_true
 from scoretape.functions.text import tidy_label
 from scoretape.operators.joins import join_lookup
 from scoretape.operators.summaries import profile_columns
-from scoretape.plans.students.columns import LABELS, LEVEL, SCORES, is_valid_score
+from scoretape.plans.students.columns import LABELS, LEVEL, SCORES, distinct_records, is_valid_score
+from scoretape.session import side_by_side
 from scoretape.sources.datasets import read_dataset
 from scoretape.warehouse import Warehouse
 
@@ -33,6 +34,14 @@ def level_coverage(results: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
+def untidy_spellings(results: DataFrame) -> DataFrame:
+    """Per label column, each ``spelling`` that tidying changes, what it becomes, and how many rows have it."""
+    cells = results.unpivot([], list(LABELS), "column_name", "spelling")
+    spellings = cells.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
+    tidied = spellings.select("column_name", "spelling", tidy_label(F.col("spelling")).alias("tidied"), "row_count")
+    return tidied.where(~F.col("spelling").eqNullSafe(F.col("tidied")))
+
+
 def find_problems(results: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each result with tidied labels and its ``problems``, comma-separated and empty if it is clean."""
     columns = ["record_id", "student_id", *LABELS, *SCORES]
@@ -64,15 +73,16 @@ def validate_results(results: DataFrame, demographics: DataFrame, warehouse: War
 
 
 def require_each_record_once(delivered: DataFrame, stored: DataFrame) -> None:
-    """Fail unless ``stored`` has exactly one row for each ``record_id`` of ``delivered`` and no others."""
-    is_stored = F.col("is_stored")
-    sightings = delivered.select("record_id", F.lit(False).alias("is_stored")).union(
-        stored.select("record_id", F.lit(True))
+    """Fail unless ``stored`` has exactly one row for each ``record_id`` of ``delivered`` and no others.
+
+    The two are compared by their counts and a 64-bit checksum of the ids, so the stored rows need no shuffle.
+    """
+    control = F.count("*").alias("records"), F.bit_xor(F.xxhash64("record_id")).alias("checksum")
+    due, found = side_by_side(
+        stored.sparkSession, distinct_records(delivered).agg(*control).first, stored.agg(*control).first
     )
-    is_sound = (F.count_if(is_stored) == 1) & (F.count_if(~is_stored) > 0)
-    astray = sightings.groupBy("record_id").agg(is_sound.alias("is_sound")).where(~F.col("is_sound")).count()
-    if astray:
-        raise LostRecordsError(f"{astray} records are missing, repeated or unknown in the stored tables")
+    if found != due:
+        raise LostRecordsError(f"the {found.records} stored rows are not the {due.records} delivered records")
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +91,11 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_coverage(results, read_dataset(spark, data_dir, "parent_demographics"))
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-typed variants of each label, which split the reports' groups until they are tidied."""
+    return untidy_spellings(read_dataset(spark, data_dir, "student_results"))
+
+
 def students_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the four labels and three scores, in place of looking through all rows."""
     return profile_columns(read_dataset(spark, data_dir, "student_results"), [*LABELS, *SCORES])

@@ -11,15 +11,7 @@ from scoretape.functions.numbers import count_true, total
 from scoretape.operators.clustering import settle_clusters
 from scoretape.operators.effects import shrunken_group_effects
 from scoretape.operators.ranking import mid_percentile, top_per_group
-from scoretape.plans.students.columns import (
-    HIGHEST_SCORE,
-    LEVEL,
-    LOWEST_SCORE,
-    SCORES,
-    distinct_records,
-    has_valid_scores,
-    is_valid_score,
-)
+from scoretape.plans.students.columns import LEVEL, SCORES, distinct_records, has_valid_scores, is_valid_score
 from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
 
@@ -80,7 +72,7 @@ def score_profiles(results: DataFrame, starting_cuts: Sequence[int] = (150, 200,
     on the distinct score triples, of which there are about a million at most.
     """
     records = materialize(distinct_records(results.where(has_valid_scores()), *SCORES))
-    points = records.groupBy(*SCORES).agg(F.count("*").alias("weight")).coalesce(_POINT_PARTITIONS)
+    points = records.groupBy(*SCORES).agg(F.count("*").alias("weight")).repartition(_POINT_PARTITIONS)
     total_score = total(map(F.col, SCORES))
     band = count_true(total_score >= cut for cut in starting_cuts)
     # Fewer than 20,000 cells, finest along the total, in which profiles differ most.

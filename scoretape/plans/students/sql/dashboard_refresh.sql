@@ -40,5 +40,6 @@ FROM salaries
 UNION ALL
 SELECT
     'regional_report', voivodeship, city,
-    unnest(['Avg_Math_Score', 'Avg_Salary_PLN', 'Student_Count']), unnest([Avg_Math_Score, Avg_Salary_PLN, Student_Count])
+    unnest(['Avg_Math_Score', 'Avg_Salary_PLN', 'Student_Count']),
+    unnest([Avg_Math_Score, Avg_Salary_PLN, Student_Count])
 FROM regions

@@ -13,8 +13,7 @@ from scoretape.functions.names import clean_name, safe_name, underscored
 from scoretape.operators.joins import join_dimension
 from scoretape.plans.students.columns import SCORES
 from scoretape.session import materialize
-from scoretape.sources.datasets import read_dataset
-from scoretape.sources.uploads import UploadTable, explode_data_lines, header_cells, header_keys
+from scoretape.sources.uploads import UploadTable, explode_data_lines, header_cells, header_keys, open_uploads
 
 
 def clean_headers(files: DataFrame) -> DataFrame:
@@ -115,19 +114,19 @@ def list_json_fields(files: DataFrame) -> DataFrame:
 
 def csv_header_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded column name mapped to one that a table accepts, with the names that then collide."""
-    return clean_headers(read_dataset(spark, data_dir, "student_csv_files"))
+    return clean_headers(open_uploads(spark, data_dir, "student_csv_files").files)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV upload's column types, to see which files would load with an unexpected schema."""
-    return infer_column_types(read_dataset(spark, data_dir, "student_csv_files"))
+    return infer_column_types(open_uploads(spark, data_dir, "student_csv_files").files)
 
 
 def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to tell each sender about a CSV upload: ragged lines, unparsable scores, or a repeated file."""
-    return audit_files(read_dataset(spark, data_dir, "student_csv_files"))
+    return audit_files(open_uploads(spark, data_dir, "student_csv_files").files)
 
 
 def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that the JSON uploads really have: every key, the kinds of value it holds, and how often."""
-    return list_json_fields(read_dataset(spark, data_dir, "student_json_files"))
+    return list_json_fields(open_uploads(spark, data_dir, "student_json_files").files)

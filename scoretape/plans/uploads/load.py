@@ -19,7 +19,7 @@ from scoretape.operators.joins import require_unique
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA
 from scoretape.plans.students.reports import rank_regions
 from scoretape.session import cached, side_by_side
-from scoretape.sources.datasets import SCHEMAS, read_dataset
+from scoretape.sources.datasets import SCHEMAS
 from scoretape.sources.literals import literal_rows
 from scoretape.sources.uploads import Uploads, explode_data_lines, header_keys, open_uploads
 from scoretape.warehouse import Warehouse
@@ -155,7 +155,7 @@ def students_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append CSV uploads with reordered, missing or extra columns into one table, and return it."""
     warehouse = Warehouse.for_job(spark, "csv_by_name", data_dir)
-    load_csv_by_name(read_dataset(spark, data_dir, "student_csv_files"), warehouse)
+    load_csv_by_name(open_uploads(spark, data_dir, "student_csv_files").files, warehouse)
     return warehouse.read(STUDENT_TABLE)
 
 

@@ -15,7 +15,9 @@ WITH files AS (
     WHERE names = ['student_id', 'gender', 'lunch', 'parental_level_of_education', 'test_preparation_course',
                    'math_score', 'reading_score', 'writing_score']
 ), scores AS (
-    SELECT cells[4] AS parental_level_of_education, try_cast(regexp_extract(cells[6], '^[+-]?[0-9]+$') AS INTEGER) AS math_score
+    SELECT
+        cells[4] AS parental_level_of_education,
+        try_cast(regexp_extract(cells[6], '^[+-]?[0-9]+$') AS INTEGER) AS math_score
     FROM students
 ), lookup (parental_level_of_education, city, voivodeship, avg_salary_pln) AS (
     VALUES

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MOST_JOBS_AT_ONCE = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session that works in UTC. Everything else is left to the cluster's settings."""
@@ -47,6 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(
+    rows: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ("*",)
+) -> tuple[DataFrame, dict]:
+    """``materialize`` the columns ``keep``, and take the aggregates ``measures`` of all columns in the same pass."""
+    observed = Observation()
+    measured = rows.observe(observed, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(measured.select(*keep)), observed.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lineage stays, so lost parts are computed again."""
@@ -58,7 +69,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

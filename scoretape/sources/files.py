@@ -10,19 +10,20 @@ from scoretape.functions.json_text import STRICT_JSON
 from scoretape.functions.names import clean_column_names
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """Read CSV files that share a header. Without a schema, types are inferred at the cost of a second pass.
 
     A file whose header differs, or a line that does not fit, fails the job rather than loading wrong values.
+    ``options`` are those of Spark's CSV reader.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS).options(**options)
     return clean_column_names(reader.csv(path, schema=schema, inferSchema=schema is None), safe=True)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """Read JSON-lines files. Without a schema, keys and types are inferred at the cost of a second pass.
 
-    A line that does not fit fails the job.
+    A line that does not fit fails the job. ``options`` are those of Spark's JSON reader.
     """
-    reader = spark.read.options(mode="FAILFAST", **STRICT_JSON)
+    reader = spark.read.options(mode="FAILFAST", **STRICT_JSON).options(**options)
     return clean_column_names(reader.json(path, schema=schema), safe=True)

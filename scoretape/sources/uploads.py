@@ -1,7 +1,7 @@
 """Uploaded text files, either held as rows of a table or lying in a folder.
 
-Both kinds of source answer the same two questions, so every loader works on either. A file is identified
-by ``file_id`` in a table and by ``file_path`` in a folder.
+Both kinds of source answer the same questions, so every job works on either. Lines and rejections name their
+file by ``file_id`` in a table and by ``file_path`` in a folder.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ class CsvScan:
 
 
 class Uploads(Protocol):
+    @property
+    def files(self) -> DataFrame:
+        """One row per file with its whole text, in the columns of the ``student_csv_files`` dataset."""
+
     def lines(self) -> DataFrame:
         """Every non-blank ``line`` with the file that it came from."""
 
@@ -69,6 +73,10 @@ class UploadFolder:
     spark: SparkSession
     path: str
 
+    @property
+    def files(self) -> DataFrame:
+        return _as_file_rows(self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
+
     def lines(self) -> DataFrame:
         return self._all_lines().where(is_filled(F.col("line"))).select("file_path", "line")
 
@@ -100,11 +108,9 @@ def open_uploads(spark: SparkSession, input_dir: str, dataset: str) -> Uploads:
 
 
 def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The text files that arrive in a folder, as a stream of rows for ``UploadTable``. A file's path gives its id."""
+    """The text files that arrive in a folder, as a stream of rows for ``UploadTable``."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"), "_metadata.file_name", F.col("value").alias("file_text")
-    )
+    return _as_file_rows(reader.text(folder, wholetext=True, recursiveFileLookup=True))
 
 
 def header_cells(file_text: Column) -> Column:
@@ -136,6 +142,17 @@ def explode_data_lines(files: DataFrame) -> DataFrame:
     return explode_lines(files.withColumn("file_text", after_first_filled_line(F.col("file_text"))))
 
 
+def _as_file_rows(whole_texts: DataFrame) -> DataFrame:
+    """A file's path gives its id and name, and its last change the time of upload. Its sender is not known."""
+    return whole_texts.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(None).cast("bigint").alias("school_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "").alias("file_text"),
+    )
+
+
 def _rejection_reason(header: Column, schema: StructType) -> Column:
     declared = F.lit([name.lower() for name in schema.names])
     return bind(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoretape.operators.joins import join_lookup
-from scoretape.plans.students.columns import LEVEL, SCORES, STUDENT_SCHEMA, valid_score
+from scoretape.plans.students.columns import LATE_AFTER_DAYS, LEVEL, SCORES, STUDENT_SCHEMA, upload_delay, valid_score
 from scoretape.plans.students.reports import compare_regions, score_totals
 from scoretape.plans.uploads.load import typed_student_columns
 from scoretape.session import side_by_side
@@ -65,7 +65,9 @@ def follow_regional_report(results: DataFrame, demographics: DataFrame, runner:
     return runner.start_report(REGIONAL_TABLE, totals, compare_regions)
 
 
-def follow_exam_weeks(results: DataFrame, runner: StreamRunner, late_after_days: int = 14) -> StreamingQuery:
+def follow_exam_weeks(
+    results: DataFrame, runner: StreamRunner, late_after_days: int = LATE_AFTER_DAYS
+) -> StreamingQuery:
     """Keep a stored summary per exam week: its results, how many were uploaded late, and the mean math score.
 
     A redelivered result counts once however long after it comes, so the state keeps a small row per result.
@@ -74,7 +76,7 @@ def follow_exam_weeks(results: DataFrame, runner: StreamRunner, late_after_days:
     records = results.where(exam_date.isNotNull()).select(
         "record_id",
         F.date_sub(exam_date, F.weekday(exam_date)).alias("week_start"),
-        (F.datediff(F.col("uploaded_at").cast("date"), exam_date) > late_after_days).alias("is_late"),
+        (upload_delay() > late_after_days).alias("is_late"),
         valid_score("math_score").alias("math"),
     )
 

@@ -9,13 +9,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoretape.functions.names import quoted
-from scoretape.session import new_work_path, side_by_side
+from scoretape.session import materialize, new_work_path, side_by_side
 from scoretape.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -85,8 +85,9 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """One row per table of the schema: ``table_name`` and ``row_count``."""
-        counts = [(table, self.read(table).count()) for table in self.tables()]
-        return literal_rows(self.spark, counts, "table_name string, row_count bigint")
+        tables = self.tables()
+        counts = side_by_side(self.spark, *(self.read(table).count for table in tables))
+        return literal_rows(self.spark, zip(tables, counts), "table_name string, row_count bigint")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -109,17 +110,26 @@ class Warehouse:
     def set_property(self, table: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
 
-    def overwrite(self, table: str, rows: DataFrame, allow_empty: bool = True) -> int:
+    def overwrite(self, table: str, rows: DataFrame) -> int:
         """Replace all rows of a table, creating it if need be, and return how many were written.
 
-        Rows with other columns than the table's are refused, and so are no rows at all unless
-        ``allow_empty``. In both cases the table stays as it was.
+        Rows with other columns than the table's are refused, and the table stays as it was.
         """
-        if not allow_empty and rows.isEmpty():
-            raise EmptyResultError(f"refusing to overwrite {self.schema}.{table} with no rows")
         self.ensure_table(table, rows.schema)
         return self._insert_overwrite(table, rows)
 
+    def refresh(self, table: str, rows: DataFrame) -> int:
+        """Like ``overwrite``, for a table that must not be lost to a source that fails or delivers nothing.
+
+        Plain file formats clear a table before they write to it, so the rows that replace a stored table are
+        computed into the shared folder first. They may therefore read that table.
+        """
+        if self.exists(table):
+            rows = materialize(rows)
+        if rows.isEmpty():
+            raise EmptyResultError(f"refusing to overwrite {self.schema}.{table} with no rows")
+        return self.overwrite(table, rows)
+
     def overwrite_all(self, contents: Mapping[str, DataFrame]) -> dict[str, int]:
         """Overwrite several independent tables side by side, and return their row counts."""
         self.create_schema()
@@ -143,10 +153,10 @@ class Warehouse:
             return False
         self.create_schema()
         try:
-            self._create_table(table, columns, partition_by)
+            self._create_table(table, columns, partition_by, folder=None)
             return True
-        except Exception as error:
-            if "LOCATION_ALREADY_EXISTS" not in str(error):
+        except SparkRuntimeException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
         self._register_again(table, columns, partition_by)
         return False
@@ -166,7 +176,7 @@ class Warehouse:
         if partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
-    def _create_table(self, table: str, columns: StructType, partition_by: str | None, folder: str | None = None):
+    def _create_table(self, table: str, columns: StructType, partition_by: str | None, folder: str | None) -> None:
         layout = ""
         if partition_by:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})"

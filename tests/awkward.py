@@ -10,6 +10,7 @@ HEADER = (
 )
 LEVELS = ["high school", "master's degree", "bachelor's degree", "some college"]
 ODD_LEVELS = [None, "", " ", "HIGH SCHOOL\N{NO-BREAK SPACE}", "master’s degree", "ŻŁOBEK", "\tsome college", "😀" * 900]
+EXAM_DATES = [None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 15), date(2024, 4, 16)]
 
 
 def datasets():
@@ -42,13 +43,15 @@ def student_results(chance):
             "math_score": score(),
             "reading_score": score(),
             "writing_score": score(),
-            "exam_date": chance.choice([None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 15), date(2024, 4, 16)]),
+            "exam_date": chance.choice(EXAM_DATES),
             "uploaded_at": datetime(2024, chance.choice([1, 3, 5, 6]), 1) - timedelta(microseconds=chance.randrange(2)),
         }
         for record_id in range(-5, 600)
     ]
     upload = {"uploaded_at": datetime(2024, 2, 1), "parental_level_of_education": "tied"}
-    records += [upload | {"record_id": 700 + at, "math_score": -(at == 0), "reading_score": 3 * (at == 0)} for at in range(20)]
+    records += [
+        upload | {"record_id": 700 + at, "math_score": -(at == 0), "reading_score": 3 * (at == 0)} for at in range(20)
+    ]
     records.append(upload | {"record_id": 800, "parental_level_of_education": "unscored"})
     return records + chance.choices(records, k=80)
 
@@ -79,7 +82,8 @@ def as_files(texts):
 
 
 def csv_texts():
-    numbers = ["+81", "-0", "007", " 64", "64 ", "72.5", "72.", ".5", "1e2", "absent", "+", "٣", '"61,5"', '"55"', '""', ""]
+    numbers = ["+81", "-0", "007", " 64", "64 ", "72.5", "72.", ".5", "1e2", "absent", "+", "٣"]
+    numbers += ['"61,5"', '"55"', '""', ""]
     numbers += ["2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "0" * 30 + "1"]
     good = "1,female,packed,high school,none,50,60,70"
     lines = [f"{cell},male,,some college,none,{cell},1,{cell}" for cell in numbers]
@@ -118,7 +122,8 @@ def json_texts():
         r'{"math score": 5, "Math Score": 6, "math_score": 7, "": 8, "a.b": 9, "room": {"math score": 10}}',
         '{"end of text": "!", "reading score": 3}',
     ]
-    lines += ["17", "null", "[]", '[{"gender": "f"}]', '"text"', "export resumed", "\t", '{"gender": "cut', '{"lunch": "x"']
+    lines += ["17", "null", "[]", '[{"gender": "f"}]', '"text"', "export resumed", "\t"]
+    lines += ['{"gender": "cut', '{"lunch": "x"']
     lines += ['{"lunch": "x"} junk', '{"lunch": "x"}{"lunch": "y"}', '{"lunch": "x"},{"lunch": "y"}', '{"lunch": "x"}]']
     lines += ["{'lunch': 'x'}", '{"math score": 01}', '{"math score": [1,,2]}', r'{"note": "\q"}', '{"note": "a\tb"}']
     return [None, "", " \n", "\n".join(lines), "\r\n".join([*lines, "", *lines[:5], ""])]
@@ -142,13 +147,15 @@ def market_responses():
         bar("2024-03-04", **{"Adj Close": 1e-7, "close": 3}),
         {"Date": 20240305, "Close": 1},
     ]
-    mixed = [1, None, "text", json.dumps(bar("2024-04-02", Close=9)), [bar("2024-04-03", Close=9)], bar("2024-04-01", Low=4)]
+    mixed = [1, None, "text", json.dumps(bar("2024-04-02", Close=9))]
+    mixed += [[bar("2024-04-03", Close=9)], bar("2024-04-01", Low=4)]
     twice = [bar("2024-01-01", Close=5, Open=5), bar("2024-01-01", Close=6), bar("2024-01-01", Close=None)]
     one = json.dumps([bar("2024-05-01", Close=1)])
     answers = [("A", 200, json.dumps(bars)) for bars in ([bar(day, Close=1.25) for day in days], wrong_types, twice)]
     answers += [("B", 200, json.dumps(mixed + wrong_types)), ("B", 200, f" \n{one} "), ("UNLISTED", 200, one)]
     answers += [("VOID", 200, "[]"), ("VOID", 429, one), ("DOWN", None, one), ("DOWN", 500, ""), ("C", 200, "[[],{}]")]
-    broken = [None, "", "null", one[:-1], one[1:-1], one + "]", one + one, f"{one},{one}", one.replace('"', "'"), '"[]"']
+    broken = [None, "", "null", one[:-1], one[1:-1], one + "]", one + one, f"{one},{one}"]
+    broken += [one.replace('"', "'"), '"[]"']
     answers += [("DOWN", 200, payload) for payload in broken]
     return [
         {

@@ -127,7 +127,8 @@ def test_adjusted_school_means_minimise_the_penalised_error(spark, data_dirs, da
     design = np.hstack([schools, levels])
     penalty = np.diag([10.0] * schools.shape[1] + [0.0] * levels.shape[1])
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ used.math_score)[: schools.shape[1]]
-    expected = used.groupby("school_id").math_score.agg(["size", "mean"]).assign(adjusted=used.math_score.mean() + effects)
+    expected = used.groupby("school_id").math_score.agg(["size", "mean"])
+    expected["adjusted"] = used.math_score.mean() + effects
 
     found = rows(rankings.school_adjusted_scores(spark, data_dirs[data]))
     assert found == [pytest.approx(tuple(row), abs=1e-8) for row in expected.itertuples()]
@@ -197,9 +198,8 @@ class TestStudentModels:
     def test_every_later_record_is_predicted_without_its_math_score(self, spark, data_dirs, predict, highest):
         results = read_dataset(spark, data_dirs["awkward"], "student_results")
         hidden = F.when(F.col("uploaded_at") < F.lit(HELD_OUT_FROM), F.col("math_score")).otherwise(0)
-        predicted, blind = (
-            rows(predict(frame, HELD_OUT_FROM).predictions) for frame in (results, results.withColumn("math_score", hidden))
-        )
+        predicted = rows(predict(results, HELD_OUT_FROM).predictions)
+        blind = rows(predict(results.withColumn("math_score", hidden), HELD_OUT_FROM).predictions)
         assert [row[0] for row in predicted] == list(records(data_dirs["awkward"]).query("is_later").index)
         assert all(0 <= row[2] <= highest for row in predicted)
         assert [row[2] for row in blind] == pytest.approx([row[2] for row in predicted])

@@ -7,11 +7,14 @@ import urllib.error
 import urllib.request
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from scoretape.functions.dates import DayRange
-from scoretape.plans.market.refresh import MARKET_TABLE, refresh_market
+from scoretape.plans.market.refresh import FETCH_OUTCOMES_TABLE, MARKET_TABLE, refresh_live, refresh_market
 from scoretape.sources import http_client
+from scoretape.sources.client_prices import client_prices
 from scoretape.sources.http_client import PatientClient, Reply, http_get
 from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.prices import RecordedPrices
@@ -71,6 +74,44 @@ def test_live_source_records_every_attempt_and_never_calls_twice(spark, tmp_path
     assert responses.select("response_id").distinct().count() == len(list(tmp_path.iterdir())) == 4
 
 
+def test_a_ticker_whose_calls_all_fail_keeps_its_stored_bars(spark, warehouse):
+    def refreshed_closes(replies, today=AS_OF):
+        client = PatientClient(first_backoff=0, attempts=2, send=lambda url, timeout: replies[url])
+        source = LivePrices("{ticker}", 1000, client=client)
+        return rows(refresh_live(watchlist(spark, *replies), source, warehouse, today).table.select("Ticker", "Close"))
+
+    delivered = Reply(200, PAYLOAD)
+    assert refreshed_closes({"A": delivered, "B": delivered, "C": delivered}) == [("A", 1.5), ("B", 1.5), ("C", 1.5)]
+    revised = Reply(200, PAYLOAD.replace("1.5", "2.5"))
+    assert refreshed_closes({"A": revised, "B": Reply(503)}) == [("A", 2.5), ("B", 1.5)]
+    outcomes = warehouse.read(FETCH_OUTCOMES_TABLE).select("ticker", "calls", "outcome")
+    assert rows(outcomes) == [("A", 1, "delivered"), ("B", 2, "failed")]
+    next_year = Reply(200, PAYLOAD.replace("2024", "2025"))
+    assert refreshed_closes({"A": next_year, "B": Reply(503)}, date(2025, 2, 1)) == [("A", 1.5)]
+
+
+def test_a_python_client_serves_as_the_source_whatever_its_column_labels(spark, warehouse):
+    def download(ticker, start, end):
+        if ticker == "DOWN":
+            raise TimeoutError
+        days = pd.date_range(start, periods=3, tz="Asia/Tokyo")
+        bars = pd.DataFrame({"Close": [1 / 3, None, 2], "Volume": [2**40, None, None], "Note": "x"}, index=days)
+        by_ticker = pd.concat({ticker: bars}, axis=1)
+        return {"A/B C": bars, "D": by_ticker, "E": by_ticker.swaplevel(axis=1)}.get(ticker, pd.DataFrame())
+
+    source = client_prices(download, calls_per_second=1000, client=PatientClient(first_backoff=0))
+    report = refresh_live(watchlist(spark, "A/B C", "D", "E", "DOWN", "UNKNOWN"), source, warehouse, AS_OF)
+    bars = [("2024-01-01", 1 / 3, 2**40), ("2024-01-03", 2.0, None)]
+    stored = report.table.select("Ticker", "Date", "Close", "Volume")
+    assert rows(stored) == [(ticker, *bar) for ticker in ("A/B C", "D", "E") for bar in bars]
+    assert rows(report.skipped_tickers) == [("DOWN",), ("UNKNOWN",)]
+
+
+def test_a_fault_in_the_python_client_fails_the_job(spark, warehouse):
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        refresh_live(watchlist(spark, "A"), client_prices(lambda *request: 1 / 0), warehouse, AS_OF)
+
+
 class FakeClock:
     def __init__(self):
         self.now = 100.0

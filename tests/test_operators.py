@@ -26,12 +26,13 @@ def test_names_are_cleaned_and_clashes_refused(spark):
 
 
 def test_appending_matches_columns_by_name_and_keeps_repeats(spark):
-    first, second = literal_rows(spark, [(1, "x")], "a int, b string"), literal_rows(spark, [(2.5, 3)], "c double, a int")
+    first = literal_rows(spark, [(1, "x")], "a int, b string")
+    second = literal_rows(spark, [(2.5, 3)], "c double, a int")
     assert rows(append_by_name([first, second, first])) == [(1, "x", None), (1, "x", None), (3, None, 2.5)]
 
 
 def test_nan_counts_as_missing(spark):
-    frame = literal_rows(spark, [(1, float("nan"), None), (2, float("nan"), 0), (3, None, None)], "k int, x double, n int")
+    frame = literal_rows(spark, [(1, np.nan, None), (2, np.nan, 0), (3, None, None)], "k int, x double, n int")
     assert rows(drop_all_missing(frame, ["x", "n"])) == [(2, None, 0)]
 
 

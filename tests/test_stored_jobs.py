@@ -47,9 +47,9 @@ def test_validation_keeps_problems_out_of_the_clean_table(results, demographics,
     assert quarantine.where("problems = ''").isEmpty()
 
 
-@pytest.mark.parametrize("stored_ids", [[1], [1, 2, 2], [1, 2, 3], [1, 3]])
+@pytest.mark.parametrize("stored_ids", [[1], [1, 1], [1, 2, 2], [1, 2, 3], [1, 3], [1, 2, 3, 3]])
 def test_a_lost_doubled_or_invented_record_is_noticed(spark, stored_ids):
-    delivered, stored = (spark.range(1).select(F.explode(F.lit(ids)).alias("record_id")) for ids in ([1, 1, 2], stored_ids))
+    delivered, stored = (spark.tvf.explode(F.lit(ids)).toDF("record_id") for ids in ([1, 1, 2], stored_ids))
     with pytest.raises(quality.LostRecordsError):
         quality.require_each_record_once(delivered, stored)
 
@@ -95,3 +95,15 @@ def test_a_restarted_run_skips_the_finished_table_and_builds_the_rest(spark, dat
 def test_a_table_whose_write_was_cut_off_is_built_again(data_dirs, warehouse):
     warehouse.ensure_table("students", STUDENT_SCHEMA)
     assert all(row_count > 0 for _, row_count in rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF)))
+
+
+def test_a_rebuild_that_was_cut_off_is_not_taken_for_the_earlier_run(spark, data_dirs, warehouse, monkeypatch):
+    def clear_the_table_and_stop(*arguments):
+        warehouse.overwrite("students", spark.createDataFrame([], STUDENT_SCHEMA))
+        raise KeyboardInterrupt
+
+    finished = rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF, ["students"]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(full_run, "load_csv", clear_the_table_and_stop)
+        full_run.run_loads(data_dirs["sf0.001"], warehouse, date(2024, 6, 18), ["students"])
+    assert rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF, ["students"])) == finished

@@ -4,12 +4,13 @@ import pytest
 
 from scoretape import Warehouse
 from scoretape.operators.joins import DuplicateKeyError
-from scoretape.plans.uploads import load
+from scoretape.plans.file_import import import_files
+from scoretape.plans.uploads import inspection, load
 from scoretape.session import scoped_settings
 from scoretape.sources.files import read_csv, read_json
 from scoretape.sources.uploads import UploadFolder, UploadTable
 from tests.awkward import HEADER, as_files
-from tests.helpers import dataset, rows, run_sql
+from tests.helpers import dataset, rows, run_sql, write_datasets
 
 # These uploads, the broken ones too, are made up for the tests.
 CSV_TEXTS = [
@@ -62,6 +63,16 @@ def test_files_split_among_tasks_load_like_the_table_that_holds_them(spark, data
     assert from_folder == rows(query(spark, data_dirs["sf0.01"]))
 
 
+@pytest.mark.parametrize(
+    "query", [inspection.csv_header_cleaning, inspection.csv_type_inference, inspection.csv_upload_audit]
+)
+def test_a_folder_is_inspected_like_the_table_that_holds_its_files(spark, tmp_path_factory, query):
+    folder = write_files(tmp_path_factory.mktemp("files"), ["\N{BYTE ORDER MARK}" + text for text in CSV_TEXTS])
+    table = write_datasets(tmp_path_factory.mktemp("table"), {"student_csv_files": as_files(CSV_TEXTS)})
+    from_folder, from_table = (rows(query(spark, source).drop("file_id", "school_id")) for source in (folder, table))
+    assert from_folder == from_table
+
+
 def test_files_with_colliding_names_are_recorded_with_the_names(spark, warehouse):
     written = load.load_csv_by_name(uploaded(spark, CSV_TEXTS), warehouse)
     assert written == {load.STUDENT_TABLE: 3, load.COLLIDING_FILES_TABLE: 1}
@@ -98,3 +109,12 @@ def test_any_json_is_read_with_inferred_or_declared_types(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"math score": 7, "gender": "male"}\n')
     assert read_json(spark, str(tmp_path)).dtypes == [("gender", "string"), ("math_score", "bigint")]
     assert rows(read_json(spark, str(tmp_path), "`math score` int")) == [(7,)]
+
+
+def test_importing_a_malformed_file_leaves_the_table_as_it_was(warehouse, tmp_path):
+    (tmp_path / "good.csv").write_text("math score\n7\n")
+    (tmp_path / "bad.csv").write_text("math score\n8\n9,10\n")
+    assert import_files(str(tmp_path / "good.csv"), "csv", warehouse, "scores").dtypes == [("math_score", "int")]
+    with pytest.raises(Exception, match="bad.csv"):
+        import_files(str(tmp_path / "bad.csv"), "csv", warehouse, "scores")
+    assert rows(warehouse.read("scores")) == [(7,)]

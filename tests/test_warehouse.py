@@ -23,13 +23,21 @@ def test_overwrite_replaces_rows_and_counts_them(spark, warehouse):
 def test_refused_overwrites_leave_the_table_alone(spark, warehouse):
     warehouse.overwrite("numbers", spark.range(2))
     with pytest.raises(EmptyResultError):
-        warehouse.overwrite("numbers", spark.range(0), allow_empty=False)
+        warehouse.refresh("numbers", spark.range(0))
     for other in (spark.range(3).toDF("other"), spark.range(3).select(F.col("id").cast("string"))):
         with pytest.raises(ColumnMismatchError):
             warehouse.overwrite("numbers", other)
     assert rows(warehouse.read("numbers")) == [(0,), (1,)]
 
 
+def test_a_refresh_that_fails_keeps_the_table_and_one_that_reads_it_works(spark, warehouse):
+    warehouse.refresh("numbers", spark.range(3))
+    with pytest.raises(Exception, match="made-up fault"):
+        warehouse.refresh("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up fault").isNull()))
+    assert warehouse.refresh("numbers", warehouse.read("numbers").where("id > 0")) == 2
+    assert rows(warehouse.read("numbers")) == [(1,), (2,)]
+
+
 def test_replacing_partitions_keeps_the_others_and_may_read_the_table(spark, warehouse):
     warehouse.replace_partitions("numbers", spark.range(4).withColumn("part", F.col("id") % 2), "part")
     odd = warehouse.read("numbers").where("part = 1")
