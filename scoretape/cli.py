@@ -41,7 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scoretape").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), options.schema, options.location, options.table_format)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    warehouse = Warehouse(spark, options.schema, options.location, options.table_format)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and "." not in options.schema:
+        warehouse.recover_tables()
     result = options.command(warehouse, options)
     if result is not None:
         result.show(options.show, truncate=40)
@@ -144,6 +147,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--schema", default="scoretape", help="the target schema, as NAME or CATALOG.NAME")
     parser.add_argument("--location", help="where to keep the schema's tables if it has to be created")
     parser.add_argument("--table-format", default="parquet", help="any table provider that the cluster has")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the jobs that run can start.").set_defaults(command=None)

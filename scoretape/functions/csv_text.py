@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
+from scoretape.functions.arrays import bind
+
 _MAX_PARSED_CELLS = 20_480
 CSV_OPTIONS = {"escape": '"', "maxColumns": str(_MAX_PARSED_CELLS)}
 
@@ -32,10 +34,20 @@ def as_text(schema: StructType) -> StructType:
 
 def declared_cells(line: Column, schema: StructType) -> Column:
     """A struct of the line's cells under the declared names. Empty and missing cells are null."""
-    # Spark's parser fails on a line of too many cells, so surplus cells are shed first where that could happen.
-    leading_cells = F.regexp_extract(F.concat(line, F.lit(",")), rf"\A{_CELL_AND_COMMA}{{1,{len(schema)}}}", 0)
-    parseable = F.when(F.octet_length(line) < _MAX_PARSED_CELLS, line).otherwise(leading_cells)
-    return F.from_csv(parseable, F.lit(as_text(schema).toDDL()), CSV_OPTIONS)
+
+    def by_position(cells: Column) -> Column:
+        return F.struct(*(filled_cell(cells, F.lit(at)).alias(name) for at, name in enumerate(schema.names)))
+
+    # Spark's parser is the faster, but it fails on very many cells and loses NUL characters inside quotes.
+    is_ordinary = (F.octet_length(line) < _MAX_PARSED_CELLS) & ~(line.contains('"') & line.contains("\0"))
+    parsed = F.from_csv(line, F.lit(as_text(schema).toDDL()), CSV_OPTIONS)
+    return F.when(is_ordinary, parsed).otherwise(bind(split_cells(line), by_position))
+
+
+def filled_cell(cells: Column, position: Column) -> Column:
+    """The cell at a position counted from 0, or null if it is empty or there is none."""
+    cell = F.get(cells, position)
+    return F.when(cell != "", cell)
 
 
 def typed_cell(cell: Column, data_type: DataType) -> Column:
@@ -48,10 +60,12 @@ def typed_cell(cell: Column, data_type: DataType) -> Column:
 def narrowest_type(cell: Column) -> Column:
     """The position in ``CELL_TYPES`` of the first type that holds the cell."""
     starts_with_letter = cell >= "A"
+    # A cast that fails costs an exception, so the 32-bit range is tested rather than tried.
+    number = cell.try_cast("bigint")
     return (
         F.when(starts_with_letter | ~cell.rlike(_DECIMAL_NUMBER), CELL_TYPES.index("string"))
         .when(cell.contains("."), CELL_TYPES.index("double"))
-        .when(cell.try_cast("int").isNotNull(), CELL_TYPES.index("int"))
-        .when(cell.try_cast("bigint").isNotNull(), CELL_TYPES.index("bigint"))
+        .when(number.between(-(2**31), 2**31 - 1), CELL_TYPES.index("int"))
+        .when(number.isNotNull(), CELL_TYPES.index("bigint"))
         .otherwise(CELL_TYPES.index("double"))
     )

@@ -5,6 +5,9 @@ vectors into cells by the random direction that they follow most closely (Andoni
 Optimal LSH for Angular Distance", 2015), and each vector takes the best peer in its cell. A fixed-size
 audit sample gets its true best peer from one linear scan, and tables are added until the hashing does well
 enough on that sample, so accuracy is measured on the data rather than assumed.
+
+Every table shuffles every series, so the tables carry sketches of one byte per day. Only the chosen pairs are
+worked out again from the full vectors.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ log = logging.getLogger(__name__)
 _MATCH = "id string, peer string, correlation double"
 _FEWEST_CELLS = 4
 _MOST_CELLS_PER_DIGIT = 512
+_LARGEST_BYTE = 127
 
 
 @dataclass(frozen=True)
@@ -105,7 +109,7 @@ def _scan_against(vectors: DataFrame, audited: pa.Table) -> DataFrame:
             return pa.record_batch(best | {"is_exact": np.full(len(ids), is_exact)})
 
         for batch in batches:
-            scores = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1) @ audited_vectors.T
+            scores = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1) @ audited_vectors.T
             own_column = pc.index_in(batch["id"], audited_ids).fill_null(-1).to_numpy()
             scores[own_column >= 0, own_column[own_column >= 0]] = -np.inf
             yield best_of(batch["id"], audited_ids, scores, False)
@@ -129,12 +133,12 @@ def _search_until_accurate(
         hits = found.join(F.broadcast(good_enough), "id").where(F.col("correlation") >= F.col("floor")).count()
         log.info("%d hash tables find a good peer for %d of %d audited series", tables.stop, hits, search.audit_size)
         if hits >= search.recall * search.audit_size:
-            return found
+            return _with_exact_correlation(found, vectors)
         tables = range(tables.stop, 2 * tables.stop)
 
 
 def _hash_into_cells(vectors: DataFrame, centre: np.ndarray, cell_count: int, tables: range) -> DataFrame:
-    """One row per vector and table, with its ``cell``.
+    """One row per vector and table, with its ``sketch`` and its ``cell``.
 
     The centre is taken off first, because a trend that all series share would crowd a few cells. A large
     cell number is made of several digits, each from its own few directions.
@@ -142,21 +146,27 @@ def _hash_into_cells(vectors: DataFrame, centre: np.ndarray, cell_count: int, ta
     digits = math.ceil(math.log(cell_count, _MOST_CELLS_PER_DIGIT))
     directions = math.ceil(cell_count ** (1 / digits) / 2)
 
-    @F.arrow_udf("array<bigint>")
-    def cells_of(batch: pa.Array) -> pa.Array:
-        offsets = (batch.flatten().to_numpy().reshape(len(batch), -1) - centre).astype(np.float32)
-        cells = np.tile(np.array(tables), (len(batch), 1))
+    def cells_of(matrix: np.ndarray) -> pa.Array:
+        offsets = (matrix - centre).astype(np.float32)
+        cells = np.tile(np.array(tables), (len(matrix), 1))
         for column, table in enumerate(tables):
             for axes in np.random.default_rng(table).standard_normal((digits, len(centre), directions), np.float32):
                 along = offsets @ (axes / np.linalg.norm(axes, axis=0))
                 cells[:, column] = cells[:, column] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), len(tables)).cast(pa.list_(pa.int64()))
 
-    return vectors.withColumn("cell", F.explode_outer(cells_of("vector")))
+    def sketch_and_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1)
+            rounded = np.rint(matrix * _LARGEST_BYTE / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+            yield pa.record_batch({"id": batch["id"], "sketch": list(map(bytes, rounded)), "cell": cells_of(matrix)})
+
+    hashed = vectors.mapInArrow(sketch_and_hash, "id string, sketch binary, cell array<bigint>")
+    return hashed.withColumn("cell", F.explode("cell"))
 
 
 def _match_within_cells(hashed: DataFrame, cell_size: int) -> DataFrame:
-    """Each member's best peer within its cell. A crowded cell is dealt into parts first."""
+    """Each member's best peer within its cell, judged by the sketches. A crowded cell is dealt into parts first."""
     sizes = hashed.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
     crowded = materialize(sizes.where(F.col("parts") > 2))
     part = F.pmod(F.xxhash64("id", "cell"), F.coalesce("parts", F.lit(1)))
@@ -164,12 +174,19 @@ def _match_within_cells(hashed: DataFrame, cell_size: int) -> DataFrame:
 
     def match(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
-        exact = members["vector"].combine_chunks().flatten().to_numpy().reshape(members.num_rows, -1)
-        rough = exact.astype(np.float32)
-        scores = rough @ rough.T
+        rounded = np.frombuffer(b"".join(members["sketch"].to_numpy()), np.int8).reshape(members.num_rows, -1)
+        sketches = rounded.astype(np.float32)
+        sketches /= np.linalg.norm(sketches, axis=1, keepdims=True)
+        scores = sketches @ sketches.T
         np.fill_diagonal(scores, -np.inf)
-        best = scores.argmax(axis=1)
-        correlation = np.einsum("ij,ij->i", exact, exact[best])
-        return pa.table({"id": members["id"], "peer": members["id"].take(best), "correlation": correlation})
+        peers = members["id"].take(scores.argmax(axis=1))
+        return pa.table({"id": members["id"], "peer": peers, "correlation": scores.max(axis=1).astype(float)})
 
     return dealt.drop("parts").groupBy("cell", "part").applyInArrow(match, _MATCH).where(F.col("id") != F.col("peer"))
+
+
+def _with_exact_correlation(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """No peer is a hot key, because only the members of its own few cells can have chosen it."""
+    both = pairs.join(vectors.toDF("peer", "peer_vector"), "peer").join(vectors, "id")
+    dot_product = F.aggregate(F.zip_with("vector", "peer_vector", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    return both.select("id", "peer", dot_product.alias("correlation"))

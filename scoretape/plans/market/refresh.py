@@ -76,7 +76,7 @@ def refresh_live(
     if warehouse.exists(table):
         failed = warehouse.read(FETCH_OUTCOMES_TABLE).where(F.col("outcome") == "failed")
         this_year = warehouse.read(table).where(window.contains(F.to_date("Date")))
-        rows = rows.unionByName(this_year.join(failed, "Ticker", "left_semi"))
+        rows = rows.unionByName(this_year.join(failed, this_year.Ticker == failed.ticker, "left_semi"))
     return _replace_market(rows, requested, warehouse, table)
 
 
@@ -88,7 +88,7 @@ def _replace_market(rows: DataFrame, requested: DataFrame, warehouse: Warehouse,
         return RefreshReport(0, warehouse.read(table) if warehouse.exists(table) else rows.limit(0), requested)
 
     stored = warehouse.read(table)
-    skipped = requested.join(stored.select("ticker").distinct(), "ticker", "left_anti")
+    skipped = requested.join(stored.select(stored.Ticker.alias("ticker")).distinct(), "ticker", "left_anti")
     skipped_count, example = skipped.agg(F.count("*"), F.min("ticker")).first()
     if skipped_count:
         log.warning("%d requested tickers, such as %r, have no bars and were skipped", skipped_count, example)

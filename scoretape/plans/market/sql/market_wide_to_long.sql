@@ -21,4 +21,5 @@ SELECT
     Volume,
     Ticker
 FROM stacked
-WHERE coalesce(Open, High, Low, Close, Volume) IS NOT NULL
+-- A plain null test may be answered from the files' statistics, which leave out NaN.
+WHERE list_count([Open, High, Low, Close, Volume]) > 0

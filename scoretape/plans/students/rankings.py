@@ -33,7 +33,8 @@ def percentile_ranks(results: DataFrame, score: str) -> DataFrame:
     """Each record with a valid ``score``, and its percentile among all records and within its school.
 
     Percentiles are worked out on histograms of at most 101 scores and joined back, so no school, however
-    large, is sorted in one task. The overall histogram's 101 rows bound its broadcast.
+    large, is sorted in one task. The join deals a school out by score, and adaptive execution splits a score that
+    is still hot. The overall histogram's 101 rows bound its broadcast.
     """
     records = distinct_records(results.where(is_valid_score(score)), "school_id", score)
     per_school = records.groupBy("school_id", score).agg(F.count("*").alias("uses"))

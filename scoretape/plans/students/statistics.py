@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoretape.functions.dates import day_text
 from scoretape.operators.joins import join_lookup
 from scoretape.operators.summaries import pairwise_fits
-from scoretape.plans.students.columns import LEVEL, PREPARATION, SCORES, subject_scores, valid_score
+from scoretape.plans.students.columns import LEVEL, PREPARATION, SCORES, SITTING, subject_scores, valid_score
 from scoretape.sources.datasets import read_dataset
 
 # 2**15 registers give a standard error of 0.6% in a sketch of at most 32 kB.
@@ -41,17 +41,17 @@ def salary_correlations(results: DataFrame, demographics: DataFrame) -> DataFram
 def estimate_students(results: DataFrame, demographics: DataFrame) -> DataFrame:
     """Per voivodeship, the exact rows and the estimated distinct students of each month and of ``all`` months.
 
-    Each level and month is sketched once; voivodeships and the overall figure are unions of those sketches.
+    Each month is sketched once, and the overall figure is the union of those sketches.
     """
+    sittings = results.select(LEVEL, *SITTING).dropna(subset=SITTING)
     sketches = (
-        results.dropna(subset=["student_id", "exam_date"])
-        .groupBy(LEVEL, F.trunc("exam_date", "month").alias("month"))
+        join_lookup(sittings, demographics, LEVEL)
+        .groupBy("voivodeship", F.trunc("exam_date", "month").alias("month"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("student_id", _SKETCH_BITS).alias("students"))
     )
     periods = F.array(F.substring_index(day_text(F.col("month")), "-", 2), F.lit("all"))
     return (
-        join_lookup(sketches, demographics, LEVEL)
-        .withColumn("exam_month", F.explode(periods))
+        sketches.withColumn("exam_month", F.explode(periods))
         .groupBy("voivodeship", "exam_month")
         .agg(
             F.sum("rows").alias("row_count"),

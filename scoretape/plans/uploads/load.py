@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType, VariantType
 
 from scoretape.functions.arrays import repeated_values
-from scoretape.functions.csv_text import split_cells, typed_cell
+from scoretape.functions.csv_text import filled_cell, split_cells, typed_cell
 from scoretape.functions.json_text import json_integer, json_object_fields
 from scoretape.functions.names import clean_column_names
 from scoretape.functions.numbers import count_true
@@ -92,13 +92,10 @@ def load_csv_by_name(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     judged = files.withColumn("names", header_keys(F.col("file_text")))
     judged = judged.withColumn("colliding_names", repeated_values(names))
 
-    positions = F.array(*(F.nullifzero(F.array_position(names, name).cast("int")) for name in STUDENT_SCHEMA.names))
+    positions = F.array(*(F.array_position(names, name).cast("int") - 1 for name in STUDENT_SCHEMA.names))
     accepted = judged.where(F.size("colliding_names") == 0).select("file_id", positions.alias("positions"), "file_text")
     lines = explode_data_lines(accepted).withColumn("cells", split_cells(F.col("line")))
-    cells = {
-        name: F.nullif(F.try_element_at("cells", F.col("positions")[at]), F.lit(""))
-        for at, name in enumerate(STUDENT_SCHEMA.names)
-    }
+    cells = {name: filled_cell(F.col("cells"), F.col("positions")[at]) for at, name in enumerate(STUDENT_SCHEMA.names)}
     students = lines.withColumns(cells).select("file_id", *typed_student_columns())
     rejected = judged.where(F.size("colliding_names") > 0).select("file_id", "file_name", "colliding_names")
     return warehouse.overwrite_all({STUDENT_TABLE: students, COLLIDING_FILES_TABLE: rejected})

@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 _MOST_JOBS_AT_ONCE = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session that works in UTC. Everything else is left to the cluster's settings."""
-    builder = SparkSession.builder.appName("scoretape").config("spark.sql.session.timeZone", "UTC")
+    """Start or join a session. Unless ``settings`` say otherwise, it works in UTC and serves no web page."""
+    builder = SparkSession.builder.appName("scoretape")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:

@@ -25,6 +25,10 @@ TOO_MANY_REQUESTS = 429
 FIRST_SERVER_ERROR = 500
 
 
+class ApiDownError(RuntimeError):
+    """So many addresses in a row failed that the rest are not worth trying."""
+
+
 @dataclass(frozen=True)
 class Reply:
     """``status`` is None if no answer came. ``retry_after`` is the pause in seconds that the server asked for."""
@@ -60,8 +64,9 @@ class PatientClient:
     """Leaves ``pause`` seconds between calls, and tries each address up to ``attempts`` times.
 
     The wait after a failure doubles from ``first_backoff``, with jitter so that tasks fall out of step. A longer
-    wait that the server asks for is honoured up to ``longest_wait``. ``send`` makes one call; replace it to
-    sign requests or to convert another provider's answers.
+    wait that the server asks for is honoured up to ``longest_wait``. Once ``give_up_after`` addresses in a row
+    have used up their attempts, the API counts as down. ``send`` makes one call; replace it to sign requests or
+    to convert another provider's answers.
     """
 
     pause: float = 0.0
@@ -69,8 +74,10 @@ class PatientClient:
     attempts: int = 5
     first_backoff: float = 1.0
     longest_wait: float = 120.0
+    give_up_after: int = 20
     send: Callable[[str, float], Reply] = http_get
     _next_call_at: float = field(default=0.0, init=False, repr=False)
+    _failed_in_a_row: int = field(default=0, init=False, repr=False)
 
     def get(self, url: str) -> Iterator[Reply]:
         """Every reply to the address, up to the first that is final."""
@@ -80,10 +87,14 @@ class PatientClient:
             reply = self.send(url, self.timeout)
             yield reply
             if not reply.is_worth_retrying():
+                self._failed_in_a_row = 0
                 return
             backoff = self.first_backoff * 2**attempt * random.uniform(1.0, 1.5)
             wait = min(max(backoff, reply.retry_after), self.longest_wait)
             self._next_call_at = max(self._next_call_at, time.monotonic() + wait)
+        self._failed_in_a_row += 1
+        if self._failed_in_a_row >= self.give_up_after:
+            raise ApiDownError(f"{self._failed_in_a_row} requests in a row failed on every attempt")
 
 
 def _is_json(body: str | None) -> bool:

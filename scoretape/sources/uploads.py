@@ -78,12 +78,10 @@ class UploadFolder:
         return _as_file_rows(self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
 
     def lines(self) -> DataFrame:
-        return self._all_lines().where(is_filled(F.col("line"))).select("file_path", "line")
+        return self._all_lines().where(is_filled(F.col("line"))).drop("file_block_start")
 
     def read_csv(self, schema: StructType) -> CsvScan:
-        first_filled = F.min_by("line", F.when(is_filled(F.col("line")), F.col("position")))
-        headers = self._all_lines().groupBy("file_path").agg(first_filled.alias("header"))
-        judged = materialize(headers.withColumn("reason", _rejection_reason(F.col("header"), schema)))
+        judged = materialize(self._headers().withColumn("reason", _rejection_reason(F.col("header"), schema)))
         accepted = judged.where(F.col("reason").isNull()).select("file_path")
 
         reader = self.spark.read.schema(as_text(schema)).options(header=True, recursiveFileLookup=True, **CSV_OPTIONS)
@@ -91,10 +89,16 @@ class UploadFolder:
         cells = join_dimension(cells, accepted, ["file_path"], "left_semi", spread_by=["file_block_start"])
         return CsvScan(cells.drop("file_block_start"), judged.where(F.col("reason").isNotNull()))
 
+    def _headers(self) -> DataFrame:
+        """Each file's ``header``. Like Spark's CSV reader, this looks for it in the file's first split."""
+        first_filled = F.min_by("line", F.when(is_filled(F.col("line")), F.col("position")))
+        beginnings = self._all_lines().where(F.col("file_block_start") == 0)
+        numbered = beginnings.withColumn("position", F.monotonically_increasing_id())
+        return numbered.groupBy("file_path").agg(first_filled.alias("header"))
+
     def _all_lines(self) -> DataFrame:
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         text = self.spark.read.text(self.path, recursiveFileLookup=True)
-        return text.select("_metadata.file_path", position.alias("position"), F.col("value").alias("line"))
+        return text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
 
 
 def open_uploads(spark: SparkSession, input_dir: str, dataset: str) -> Uploads:

@@ -43,10 +43,10 @@ def add_to_running_totals(
     Even and odd batches write to partitions of their own, each reading the other's. A batch that is cut off or
     replayed therefore always finds its predecessor's sums untouched.
     """
-    earlier = batch_totals.limit(0)
-    if batch_id > 0:
-        earlier = warehouse.read(table).where(F.col("parity") != batch_id % 2).drop("parity")
+    parity = F.lit(batch_id % 2)
+    warehouse.ensure_table(table, batch_totals.withColumn("parity", parity).schema, "parity")
+    earlier = warehouse.read(table).where((F.col("parity") != parity) & F.lit(batch_id > 0)).drop("parity")
     sums = [F.sum(name).alias(name) for name in batch_totals.columns if name not in keys]
     totals = earlier.unionByName(batch_totals).groupBy(*keys).agg(*sums)
-    warehouse.replace_partitions(table, totals.withColumn("parity", F.lit(batch_id % 2)), "parity")
-    return warehouse.read(table).where(F.col("parity") == batch_id % 2).drop("parity")
+    warehouse.replace_partitions(table, totals.withColumn("parity", parity), "parity")
+    return warehouse.read(table).where(F.col("parity") == parity).drop("parity")

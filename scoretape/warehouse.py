@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +20,8 @@ from scoretape.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
+_PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
 
 class EmptyResultError(ValueError):
     """A refresh produced no rows, so the stored table was left as it was."""
@@ -116,7 +118,7 @@ class Warehouse:
         Rows with other columns than the table's are refused, and the table stays as it was.
         """
         self.ensure_table(table, rows.schema)
-        return self._insert_overwrite(table, rows)
+        return self._write(table, rows, _overwrite_whole_table)
 
     def refresh(self, table: str, rows: DataFrame) -> int:
         """Like ``overwrite``, for a table that must not be lost to a source that fails or delivers nothing.
@@ -140,7 +142,8 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall into and keep the others. ``rows`` may read the table."""
         rows = rows.select(*(quoted(name) for name in rows.columns if name != partition_by), partition_by)
         self.ensure_table(table, rows.schema, partition_by)
-        return self._insert_overwrite(table, rows)
+        is_plain = self.table_format.lower() in _PLAIN_FILE_FORMATS
+        return self._write(table, rows, _overwrite_partition_folders if is_plain else _overwrite_provider_partitions)
 
     def ensure_table(self, table: str, columns: StructType, partition_by: str | None = None) -> bool:
         """Make sure that the table exists with these columns. Returns whether it is new and empty.
@@ -161,6 +164,22 @@ class Warehouse:
         self._register_again(table, columns, partition_by)
         return False
 
+    def recover_tables(self) -> None:
+        """Register the unpartitioned tables in the schema's folder, which an in-memory catalog forgets at each stop.
+
+        Partitioned ones are taken up by the next job that writes to them, as only it knows the partition's type.
+        """
+        self.create_schema()
+        try:
+            files = self.spark.read.format("binaryFile").load(f"{self.folder()}/*/part-*").inputFiles()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            files = []
+        found = {file.split("/")[-2] for file in files if file.endswith(f".{self.table_format}")}
+        for table in found - set(self.tables()):
+            self.spark.catalog.createTable(self.qualified(table), f"{self.folder()}/{table}", self.table_format)
+
     def _register_again(self, table: str, columns: StructType, partition_by: str | None) -> None:
         """Take up a table that an in-memory catalog forgot when its application ended."""
         folder = f"{self.folder()}/{table.lower()}"
@@ -177,9 +196,7 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
     def _create_table(self, table: str, columns: StructType, partition_by: str | None, folder: str | None) -> None:
-        layout = ""
-        if partition_by:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})"
+        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns.toNullable().toDDL()}) "
             f"USING {self.table_format} {layout} {_location_clause(folder)}"
@@ -191,14 +208,28 @@ class Warehouse:
                 f"{self.schema}.{table} holds {stored.simpleString()}, not {offered.simpleString()}"
             )
 
-    def _insert_overwrite(self, table: str, rows: DataFrame) -> int:
+    def _write(self, table: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> int:
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.insertInto(self.qualified(table), overwrite=True)
+        write(rows.observe(written, F.count("*").alias("rows")), self.qualified(table))
         row_count = written.get["rows"]
         log.info("wrote %d rows to %s.%s", row_count, self.schema, table)
         return row_count
 
 
+def _overwrite_whole_table(rows: DataFrame, table: str) -> None:
+    rows.write.insertInto(table, overwrite=True)
+
+
+def _overwrite_partition_folders(rows: DataFrame, table: str) -> None:
+    """The mode is given in SQL because ``insertInto`` ignores it as an option, and would clear the whole table."""
+    statement = "INSERT OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {rows}"
+    rows.sparkSession.sql(statement, {"table": table}, rows=rows)
+
+
+def _overwrite_provider_partitions(rows: DataFrame, table: str) -> None:
+    rows.writeTo(table).overwritePartitions()
+
+
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -41,5 +41,6 @@ def data_dirs(tmp_path_factory):
         "sf0.01": str(samples / "sf0.01"),
         "sf0.1": str(samples / "sf0.1"),
         "awkward": write_datasets(tmp_path_factory.mktemp("awkward"), awkward.datasets()),
+        "awkward copy": write_datasets(tmp_path_factory.mktemp("awkward"), awkward.datasets()),
         "empty": write_datasets(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -51,6 +51,13 @@ def test_uploads_feed_the_dashboard(command, warehouse, tmp_path):
     assert rows(warehouse.read("regional_report")) == [("Wielkopolskie", "Poznań", 50.0, 6400.0, 1)]
 
 
+def test_a_new_application_finds_the_tables_that_an_earlier_one_stored(command, warehouse, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(UPLOAD)
+    command("load-students", "csv", tmp_path)
+    main(["--schema", f"{warehouse.schema}_unknown", "--location", warehouse.location, "refresh-dashboard"])
+    assert "Poznań" in capsys.readouterr().out
+
+
 def test_market_refresh_calls_the_given_address(command, warehouse, tmp_path):
     (tmp_path / "A").write_text(json.dumps([{"Date": day, "Close": 1.5} for day in ("2024-01-02", "2024-01-03")]))
     command("refresh-market", tmp_path.as_uri() + "/{ticker}", "--as-of", "2024-01-03", "--tickers", "A")

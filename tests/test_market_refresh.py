@@ -15,7 +15,7 @@ from scoretape.functions.dates import DayRange
 from scoretape.plans.market.refresh import FETCH_OUTCOMES_TABLE, MARKET_TABLE, refresh_live, refresh_market
 from scoretape.sources import http_client
 from scoretape.sources.client_prices import client_prices
-from scoretape.sources.http_client import PatientClient, Reply, http_get
+from scoretape.sources.http_client import ApiDownError, PatientClient, Reply, http_get
 from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.prices import RecordedPrices
 from tests.helpers import dataset, rows
@@ -152,6 +152,13 @@ def test_the_pause_that_the_server_asks_for_is_honoured_within_a_limit(monkeypat
     assert gaps_between_calls(monkeypatch, replies, longest_wait=60) == [30, 60]
 
 
+def test_only_an_unbroken_run_of_failures_means_that_the_api_is_down(monkeypatch):
+    failed, answered = Reply(503), Reply(404)
+    gaps_between_calls(monkeypatch, [failed, answered, failed], addresses=3, attempts=1, give_up_after=2)
+    with pytest.raises(ApiDownError):
+        gaps_between_calls(monkeypatch, [answered, failed, failed], addresses=3, attempts=1, give_up_after=2)
+
+
 @pytest.mark.parametrize(("header", "seconds"), [("7", 7), ("Mon, 01 Jan 2001 00:00:00 GMT", 0), ("soon", 0)])
 def test_refusals_and_time_outs_become_replies(monkeypatch, header, seconds):
     headers = email.message.Message()

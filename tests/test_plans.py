@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoretape.plans.market import comparison, refresh, trends
 from scoretape.plans.students import rankings, reports
 from scoretape.plans.uploads import inspection
+from scoretape.session import scoped_settings
 from tests.helpers import plan_text
 
 
@@ -60,3 +62,23 @@ def test_each_task_sends_only_its_best_rows_of_a_group(plan_of, job):
 )
 def test_parsing_stays_in_the_jvm(plan_of, job):
     assert not re.search("Python|Arrow|Pandas", plan_of(job))
+
+
+def test_a_school_with_a_third_of_all_results_on_one_score_is_ranked_in_parts(spark):
+    is_hot = F.col("id") % 3 == 0
+    results = spark.range(90_000).select(
+        F.col("id").alias("record_id"),
+        F.when(is_hot, -1).otherwise(F.col("id") % 1_000).alias("school_id"),
+        F.when(is_hot, 50).otherwise(F.col("id") % 101).alias("math_score"),
+    )
+    in_miniature = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20kb",
+    }
+    with scoped_settings(spark, in_miniature):
+        ranked = rankings.percentile_ranks(results, "math_score")
+        assert {row.school_percentile for row in ranked.collect() if row.school_id == -1} == {50.0}
+    assert "skew=true" in plan_text(ranked)

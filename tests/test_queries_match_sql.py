@@ -1,5 +1,6 @@
 """Every query that has a SQL statement beside its code must return what DuckDB returns for it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,37 @@ from tests.helpers import assert_matches_sql
 STATEMENTS = {file.stem: file for file in sorted(Path(scoretape.__file__).parent.rglob("*.sql"))}
 QUERIES = find_jobs()
 
+SETTINGS = {
+    "usual": {},
+    "unusual": {
+        "spark.sql.session.timeZone": "Europe/Warsaw",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.caseSensitive": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+}
+# Runs of a job on the same folder share its tables, so no folder is used twice.
+RUNS = [("sf0.01", "usual"), ("awkward", "usual"), ("awkward copy", "unusual"), ("empty", "usual")]
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """The selected cases, started side by side in sessions of their own, as one alone leaves most cores idle."""
+
+    def compare(name, data, settings):
+        session = spark.newSession()
+        for key, value in SETTINGS[settings].items():
+            session.conf.set(key, value)
+        sql = STATEMENTS[name].read_text(encoding="utf-8")
+        assert_matches_sql(QUERIES[name](session, data_dirs[data]), data_dirs[data], sql)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"], case["settings"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "settings"), RUNS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dirs, name, data):
-    sql = STATEMENTS[name].read_text(encoding="utf-8")
-    assert_matches_sql(QUERIES[name](spark, data_dirs[data]), data_dirs[data], sql)
+def test_query_matches_its_sql(comparisons, name, data, settings):
+    comparisons[name, data, settings].result()

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from math import inf
 from statistics import fmean
@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scoretape import Warehouse
 from scoretape.plans.students.reports import regional_report
 from scoretape.plans.uploads.load import students_csv_load
 from scoretape.sources.datasets import read_dataset, stream_dataset
@@ -107,7 +108,7 @@ def test_streamed_api_health_equals_the_batch_counts(spark, data_dirs, warehouse
     assert [sum(counts) for counts in list(zip(*health))[1:]] == [21, 8, 10, 1, 2]
 
 
-@pytest.mark.parametrize(
+for_each_stream = pytest.mark.parametrize(
     ("name", "job", "table"),
     [
         ("student_csv_files", students.ingest_csv_uploads, students.INGESTED_TABLE),
@@ -116,6 +117,20 @@ def test_streamed_api_health_equals_the_batch_counts(spark, data_dirs, warehouse
         ("market_responses", market.follow_api_health, market.HEALTH_TABLE),
     ],
 )
+
+
+@for_each_stream
+def test_a_stream_resumes_although_the_catalog_forgot_its_tables(spark, warehouse, tmp_path, name, job, table):
+    location = Warehouse.fresh(spark, "forgetful").location
+    for part in range(2):
+        pq.write_table(arrow_dataset(name, RECORDS[name][part::2]), tmp_path / f"{part}.parquet")
+        restarted = replace(Warehouse.fresh(spark, "restarted"), location=location)
+        for target in (warehouse, restarted):
+            job(stream_dataset(spark, str(tmp_path), name), StreamRunner(target)).awaitTermination()
+    assert rows(restarted.read(table)) == rows(warehouse.read(table))
+
+
+@for_each_stream
 def test_no_input_and_an_empty_batch_both_leave_an_empty_table(spark, warehouse, tmp_path, name, job, table):
     for _ in range(2):
         job(stream_dataset(spark, str(tmp_path), name), StreamRunner(warehouse)).awaitTermination()

@@ -45,6 +45,13 @@ def test_replacing_partitions_keeps_the_others_and_may_read_the_table(spark, war
     assert rows(warehouse.read("numbers")) == [(0, 0), (2, 0), (10, 1), (30, 1)]
 
 
+def test_replacing_partitions_of_a_table_made_elsewhere_keeps_the_others(spark, warehouse):
+    warehouse.create_schema()
+    spark.range(2).withColumn("part", F.col("id")).write.saveAsTable(warehouse.qualified("numbers"), partitionBy="part")
+    assert warehouse.replace_partitions("numbers", spark.range(7, 8).withColumn("part", F.col("id") - 6), "part") == 1
+    assert rows(warehouse.read("numbers")) == [(0, 0), (7, 1)]
+
+
 def test_listing_shows_tables_but_no_temporary_views(spark, warehouse):
     spark.range(1).createOrReplaceTempView("passing_view")
     warehouse.create_schema()
