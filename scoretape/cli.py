@@ -18,8 +18,9 @@ from scoretape.plans.market.history import merge_bars
 from scoretape.plans.market.refresh import refresh_live
 from scoretape.plans.students.dashboard import refresh_summaries, summary_cells
 from scoretape.plans.students.history import merge_results
+from scoretape.plans.students.quality import validate_results
 from scoretape.plans.table_check import check_table
-from scoretape.plans.uploads.load import POLISH_DEMOGRAPHICS, STUDENT_TABLE, load_csv, load_json
+from scoretape.plans.uploads.load import POLISH_DEMOGRAPHICS, STUDENT_TABLE, load_csv, load_csv_by_name, load_json
 from scoretape.session import build_session
 from scoretape.sources.datasets import SCHEMAS, read_files, stream_dataset
 from scoretape.sources.literals import literal_rows
@@ -75,6 +76,18 @@ def _load_students(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return check_table(warehouse, STUDENT_TABLE, options.show)
 
 
+def _load_by_name(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Replace the student table with a folder's CSV uploads of any layout, matching their columns by name."""
+    load_csv_by_name(open_uploads(warehouse.spark, options.folder, "student_csv_files").files, warehouse)
+    return check_table(warehouse, STUDENT_TABLE, options.show)
+
+
+def _validate(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Split a stored table of exam results into a clean table and a quarantine, and count the problems."""
+    judged = validate_results(warehouse.read(options.table), _demographics(warehouse, options), warehouse)
+    return judged.groupBy("problems").count().orderBy("count", ascending=False)
+
+
 def _refresh_dashboard(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Rebuild the dashboard's summary tables from a stored table of exam results."""
     refresh_summaries(warehouse.read(options.table), _demographics(warehouse, options), warehouse)
@@ -172,6 +185,8 @@ def _parser() -> ArgumentParser:
     importing = add("import", _import_files, "path", "table", shared=[formatted])
     importing.add_argument("--columns", help="the files' columns in DDL; without it they are inferred")
     add("load-students", _load_students, "folder", shared=[formatted])
+    add("load-by-name", _load_by_name, "folder")
+    add("validate", _validate, "table", shared=[placed])
     add("refresh-dashboard", _refresh_dashboard, shared=[placed]).add_argument("--table", default=STUDENT_TABLE)
 
     live = add("refresh-market", _refresh_market, shared=[dated])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
@@ -22,43 +22,48 @@ log = logging.getLogger(__name__)
 FINISHED_RUN = "scoretape.finished_run"
 
 
-def run_loads(
-    data_dir: str, warehouse: Warehouse, as_of: date, tables: Sequence[str] = (STUDENT_TABLE, MARKET_TABLE)
-) -> DataFrame:
-    """Build the tables in turn, and return the schema's listing with row counts.
+def run_loads(data_dir: str, warehouse: Warehouse, as_of: date, stop_after: str | None = None) -> DataFrame:
+    """Build the student table and then the market table, and return the schema's listing with row counts.
 
     A finished table is stamped in the catalog with its input and ``as_of``. That stamp is the only record of
-    progress, so a run that starts again skips what is done and rebuilds, whole, whatever was cut off.
+    progress, so a run that starts again skips what is done and rebuilds, whole, whatever was cut off. A run
+    that reaches its end takes the stamps off, so the next one reads its input afresh. ``stop_after`` names a
+    table at which to leave the run unfinished.
     """
     spark = warehouse.spark
 
-    def build_students() -> bool:
+    def build_students() -> None:
         load_csv(open_uploads(spark, data_dir, "student_csv_files"), warehouse)
-        return True
 
-    def build_market() -> bool:
+    def build_market() -> None:
         source = RecordedPrices(read_dataset(spark, data_dir, "market_responses"))
-        return refresh_market(read_dataset(spark, data_dir, "watchlist"), as_of, source, warehouse).rows_written > 0
+        refresh_market(read_dataset(spark, data_dir, "watchlist"), as_of, source, warehouse)
 
     builders = {STUDENT_TABLE: build_students, MARKET_TABLE: build_market}
-    this_run = f"{as_of} {data_dir}"
     warehouse.create_schema()
-    for table in tables:
-        finished_run = warehouse.get_property(table, FINISHED_RUN)
-        if finished_run == this_run:
-            log.info("%s is already built for this run", table)
-            continue
-        if finished_run:
-            # Otherwise the old stamp would vouch for a table whose rebuild was cut off.
-            warehouse.set_property(table, FINISHED_RUN, "")
-        if builders[table]():
-            warehouse.set_property(table, FINISHED_RUN, this_run)
+    for table, build in builders.items():
+        _build_unless_finished(warehouse, table, build, this_run=f"{as_of} {data_dir}")
+        if table == stop_after:
+            return warehouse.row_counts()
+    for table in builders:
+        warehouse.unset_property(table, FINISHED_RUN)
     log.info("schemas in the catalog: %s", warehouse.schemas())
     return warehouse.row_counts()
 
 
+def _build_unless_finished(warehouse: Warehouse, table: str, build: Callable[[], None], this_run: str) -> None:
+    if warehouse.get_property(table, FINISHED_RUN) == this_run:
+        log.info("%s is already built for this run", table)
+        return
+    # Another run's stamp must not vouch for the table if this build is cut off.
+    warehouse.unset_property(table, FINISHED_RUN)
+    build()
+    if warehouse.exists(table):
+        warehouse.set_property(table, FINISHED_RUN, this_run)
+
+
 def full_run_restart(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rehearse a cluster stop: build the student table, stop, run everything from a new session, list the tables."""
+    """Rehearse a cluster stop: build the student table, stop, run everything from another session, list the tables."""
     warehouse = Warehouse.fresh(spark, "full_run")
-    run_loads(data_dir, replace(warehouse, spark=spark.newSession()), as_of, tables=[STUDENT_TABLE])
+    run_loads(data_dir, replace(warehouse, spark=spark.newSession()), as_of, stop_after=STUDENT_TABLE)
     return run_loads(data_dir, warehouse, as_of)

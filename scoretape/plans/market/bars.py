@@ -21,6 +21,7 @@ BAR_VERSION = ("fetched_at", "bar_id")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "volume")
 
+# The jobs on stored datasets report as of a fixed day, so that their results do not change with the clock.
 DEFAULT_AS_OF = date(2024, 6, 17)
 
 

@@ -27,6 +27,7 @@ MARKET_TABLE = "global_market_data"
 FETCH_OUTCOMES_TABLE = "market_fetch_outcomes"
 MARKET_VALUES = ("Open", "High", "Low", "Close", "Adj_Close", "Volume")
 
+# The tickers that a side-by-side download asks for, and the fields that it has for each one that it gets.
 DOWNLOAD_TICKERS = ("ZORVA", "QELUM", "VUNTO", "KYBRA", "MOXEL", "DRAVU", "NULVO")
 DOWNLOAD_FIELDS = "Open double, High double, Low double, Close double, Volume bigint"
 

@@ -18,6 +18,8 @@ RESULT_VERSION = ("uploaded_at", "record_id")
 
 LOWEST_SCORE = 0
 HIGHEST_SCORE = 100
+
+# A score above this is high, and an upload more than this many days after the exam is late.
 HIGH_SCORE = 80
 LATE_AFTER_DAYS = 14
 

@@ -15,6 +15,7 @@ from scoretape.operators.joins import join_lookup
 from scoretape.plans.students.columns import HIGH_SCORE, LABELS, LEVEL, PREPARATION, SCORES, SUBJECTS
 from scoretape.sources.datasets import read_dataset
 
+# The parental levels that count as higher education.
 HIGHER_DEGREES = ("bachelor's degree", "master's degree")
 
 

@@ -112,6 +112,10 @@ class Warehouse:
     def set_property(self, table: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
 
+    def unset_property(self, table: str, key: str) -> None:
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} UNSET TBLPROPERTIES IF EXISTS ({_text(key)})")
+
     def overwrite(self, table: str, rows: DataFrame) -> int:
         """Replace all rows of a table, creating it if need be, and return how many were written.
 

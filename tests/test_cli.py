@@ -74,6 +74,20 @@ def test_full_run_and_merges_share_a_schema(command, warehouse, data_dirs):
     assert all(row_counts.values())
 
 
+def test_uploads_of_any_layout_are_loaded_by_name(command, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text(UPLOAD)
+    (tmp_path / "b.csv").write_text("Math Score,student id\n90,2")
+    command("load-by-name", tmp_path)
+    assert rows(warehouse.read("students").select("student_id", "math_score")) == [(1, 50), (2, 90)]
+
+
+def test_merged_results_can_be_validated(command, warehouse, data_dirs):
+    command("merge-results", f"{data_dirs['awkward']}/student_results.parquet", "first")
+    command("validate", "results", "--lookup", f"{data_dirs['awkward']}/parent_demographics.parquet")
+    row_counts = dict(rows(warehouse.row_counts()))
+    assert 0 < row_counts["results_clean"] == row_counts["results"] - row_counts["results_quarantine"]
+
+
 def test_following_uploads_takes_each_file_once(command, warehouse, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text(UPLOAD)

@@ -12,6 +12,7 @@ import pytest
 from scoretape.plans.market.refresh import fetch_outcomes
 from scoretape.plans.students.columns import SCORES, STUDENT_SCHEMA
 from scoretape.plans.uploads import inspection, load
+from scoretape.sources.prices import response_bars
 from scoretape.sources.uploads import UploadTable
 from tests.awkward import HEADER, as_files
 from tests.helpers import dataset, rows
@@ -110,10 +111,36 @@ def test_json_keys_and_kinds_are_those_that_the_json_module_finds(spark, json_li
     assert {(row.field_name, row.kind): row.line_count for row in found} == expected
 
 
-def test_a_payload_is_usable_if_the_json_module_reads_it_as_an_array(spark, chance):
-    payloads = sorted({garbled(chance, chance.choices(JSON_VALUES, k=chance.randrange(4))) for _ in range(5_000)})
+def as_responses(spark, payloads):
+    """Each payload as the only answer for a ticker that is named after it."""
     call = {"fetched_at": datetime(2024, 1, 1), "http_status": 200}
     calls = [call | {"response_id": at, "ticker": text, "payload": text} for at, text in enumerate(payloads)]
-    responses = dataset(spark, "market_responses", calls)
+    return dataset(spark, "market_responses", calls)
+
+
+def test_a_payload_is_usable_if_the_json_module_reads_it_as_an_array(spark, chance):
+    payloads = sorted({garbled(chance, chance.choices(JSON_VALUES, k=chance.randrange(4))) for _ in range(5_000)})
+    responses = as_responses(spark, payloads)
     expected = [(text, int(parsed(text, list) is None), len(parsed(text, list) or [])) for text in payloads]
     assert rows(fetch_outcomes(responses, responses).select("ticker", "failed_calls", "bars_received")) == expected
+
+
+def test_a_wrong_value_in_a_payload_costs_only_itself(spark, chance):
+    def element():
+        keys = chance.sample(["Date", "Close", "Volume", "Note"], 3)
+        bar = {key: chance.choice([*JSON_VALUES, "NaN", "Infinity", {"Close": 1}, [{"Close": 1}]]) for key in keys}
+        return bar if chance.random() < 0.9 else chance.choice(JSON_VALUES)
+
+    def price(value):
+        return float(value) if type(value) in (int, float) else None
+
+    payloads = sorted({garbled(chance, [element() for _ in range(3)]) for _ in range(5_000)})
+    expected = [
+        (text, position, price(bar.get("Close")), if_fitting(bar.get("Volume"), 64))
+        for text in payloads
+        for position, bar in enumerate(parsed(text, list) or [])
+        if isinstance(bar, dict)
+    ]
+    bars = response_bars(as_responses(spark, payloads)).dropna("all", subset=["Close", "Volume"])
+    filled = Counter(bar for bar in expected if bar[2:] != (None, None))
+    assert counted(bars.select("ticker", "position", "Close", "Volume")) == filled

@@ -102,8 +102,15 @@ def test_a_rebuild_that_was_cut_off_is_not_taken_for_the_earlier_run(spark, data
         warehouse.overwrite("students", spark.createDataFrame([], STUDENT_SCHEMA))
         raise KeyboardInterrupt
 
-    finished = rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF, ["students"]))
+    finished = rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF, stop_after="students"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(full_run, "load_csv", clear_the_table_and_stop)
-        full_run.run_loads(data_dirs["sf0.001"], warehouse, date(2024, 6, 18), ["students"])
-    assert rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF, ["students"])) == finished
+        full_run.run_loads(data_dirs["sf0.001"], warehouse, date(2024, 6, 18), stop_after="students")
+    assert rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF, stop_after="students")) == finished
+
+
+def test_a_run_that_reached_its_end_does_not_make_the_next_one_skip(data_dirs, warehouse):
+    listing = rows(full_run.run_loads(data_dirs["awkward"], warehouse, AS_OF))
+    student_files = warehouse.read("students").inputFiles()
+    assert rows(full_run.run_loads(data_dirs["awkward"], warehouse, AS_OF)) == listing
+    assert warehouse.read("students").inputFiles() != student_files

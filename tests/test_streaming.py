@@ -136,3 +136,19 @@ def test_no_input_and_an_empty_batch_both_leave_an_empty_table(spark, warehouse,
         job(stream_dataset(spark, str(tmp_path), name), StreamRunner(warehouse)).awaitTermination()
         assert warehouse.read(table).isEmpty()
         pq.write_table(arrow_dataset(name, []), tmp_path / "empty.parquet")
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    responses, runner = RECORDS["market_responses"], StreamRunner(warehouse, interval="100 milliseconds")
+    query = market.follow_api_health(stream_dataset(spark, str(tmp_path), "market_responses"), runner)
+    try:
+        for delivered in (1, 2):
+            # A file that is still being written must not be seen, so it gets its name last.
+            pq.write_table(arrow_dataset("market_responses", responses), tmp_path / "_unfinished")
+            (tmp_path / "_unfinished").rename(tmp_path / f"{delivered}.parquet")
+            # The first wait may end with a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(warehouse.read(market.HEALTH_TABLE).groupBy().sum("calls")) == [(delivered * len(responses),)]
+    finally:
+        query.stop()
