@@ -23,7 +23,7 @@ SUMMARY_KEYS = {
 
 def refresh_summaries(results: DataFrame, demographics: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Overwrite the four summary tables from a single scan of the results, and return their row counts."""
-    totals = materialize(reports.score_totals(results, LEVEL, "gender").drop("writing_sum", "writing_count"))
+    totals = materialize(reports.score_totals(results, LEVEL, "gender", subjects=["math", "reading"]))
     placed = join_lookup(totals, demographics, LEVEL)
     return warehouse.overwrite_all(
         {

@@ -31,7 +31,7 @@ def unprepared_high_scorers(results: DataFrame, genders: Sequence[str], above: i
     )
 
 
-def score_totals(results: DataFrame, *keys: str) -> DataFrame:
+def score_totals(results: DataFrame, *keys: str, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
     """Per group, ``row_count`` and each subject's ``<subject>_sum`` and ``<subject>_count``.
 
     These add up, so every report below can be made from totals at its own or any finer grain. The lookup is
@@ -39,8 +39,8 @@ def score_totals(results: DataFrame, *keys: str) -> DataFrame:
     """
     return results.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
-        *(F.sum(score).alias(f"{subject}_sum") for subject, score in zip(SUBJECTS, SCORES)),
-        *(F.count(score).alias(f"{subject}_count") for subject, score in zip(SUBJECTS, SCORES)),
+        *(F.sum(f"{subject}_score").alias(f"{subject}_sum") for subject in subjects),
+        *(F.count(f"{subject}_score").alias(f"{subject}_count") for subject in subjects),
     )
 
 

@@ -10,15 +10,15 @@ from scoretape.warehouse import MissingTableError, Warehouse
 
 LIST_AND_PREVIEW = """
 -- The catalog must list the table; then a few rows show that it can be read.
-SHOW TABLES IN IDENTIFIER(:schema);
-SELECT * FROM IDENTIFIER(:table) LIMIT :rows;
+SHOW TABLES IN {schema};
+SELECT * FROM {table} LIMIT {rows:d};
 """
 
 
 def check_table(warehouse: Warehouse, table: str, rows: int = 10) -> DataFrame:
     """Fail unless the schema lists the table, and return any ``rows`` of its rows."""
-    parameters = {"schema": warehouse.quoted_schema, "table": warehouse.qualified(table), "rows": rows}
-    results = run_script(warehouse.spark, LIST_AND_PREVIEW, parameters)
+    script = LIST_AND_PREVIEW.format(schema=warehouse.quoted_schema, table=warehouse.qualified(table), rows=rows)
+    results = run_script(warehouse.spark, script)
     if not any(row.tableName.lower() == table.lower() and not row.isTemporary for row in next(results).collect()):
         raise MissingTableError(f"schema {warehouse.schema} does not list {table}")
     return next(results)

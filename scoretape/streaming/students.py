@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoretape.operators.joins import join_lookup
-from scoretape.plans.students.columns import LATE_AFTER_DAYS, LEVEL, SCORES, STUDENT_SCHEMA, upload_delay, valid_score
+from scoretape.plans.students.columns import LATE_AFTER_DAYS, LEVEL, STUDENT_SCHEMA, upload_delay, valid_score
 from scoretape.plans.students.reports import compare_regions, score_totals
 from scoretape.plans.uploads.load import typed_student_columns
 from scoretape.session import side_by_side
@@ -61,7 +61,8 @@ def follow_regional_report(results: DataFrame, demographics: DataFrame, runner:
 
     The join comes before the aggregate, so the state has no more rows than the lookup.
     """
-    totals = score_totals(join_lookup(results, demographics, LEVEL), "voivodeship", "city", "avg_salary_pln")
+    placed = join_lookup(results, demographics, LEVEL)
+    totals = score_totals(placed, "voivodeship", "city", "avg_salary_pln", subjects=["math"])
     return runner.start_report(REGIONAL_TABLE, totals, compare_regions)
 
 
@@ -114,7 +115,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all exam results into the regional report, with a stop and a restart on the way, and return it."""
-    results = read_dataset(spark, data_dir, "student_results").select(LEVEL, *SCORES)
+    results = read_dataset(spark, data_dir, "student_results").select(LEVEL, "math_score")
     demographics = read_dataset(spark, data_dir, "parent_demographics")
     warehouse = Warehouse.fresh(spark, "region_stream")
     replay(results, lambda arrivals, runner: follow_regional_report(arrivals, demographics, runner), warehouse)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,7 +73,7 @@ class Warehouse:
 
     def folder(self) -> str:
         """Where the catalog keeps the schema's tables."""
-        return self.spark.catalog.getDatabase(self.quoted_schema).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.quoted_schema).locationUri)
 
     def schemas(self) -> list[str]:
         """The names of all schemas in this schema's catalog."""
@@ -226,8 +227,8 @@ def _overwrite_whole_table(rows: DataFrame, table: str) -> None:
 
 def _overwrite_partition_folders(rows: DataFrame, table: str) -> None:
     """The mode is given in SQL because ``insertInto`` ignores it as an option, and would clear the whole table."""
-    statement = "INSERT OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {rows}"
-    rows.sparkSession.sql(statement, {"table": table}, rows=rows)
+    statement = f"INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}"
+    rows.sparkSession.sql(statement, rows=rows)
 
 
 def _overwrite_provider_partitions(rows: DataFrame, table: str) -> None:

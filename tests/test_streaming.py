@@ -121,7 +121,7 @@ for_each_stream = pytest.mark.parametrize(
 
 @for_each_stream
 def test_a_stream_resumes_although_the_catalog_forgot_its_tables(spark, warehouse, tmp_path, name, job, table):
-    location = Warehouse.fresh(spark, "forgetful").location
+    location = Warehouse.fresh(spark, "forgetful").location + " with spaces"
     for part in range(2):
         pq.write_table(arrow_dataset(name, RECORDS[name][part::2]), tmp_path / f"{part}.parquet")
         restarted = replace(Warehouse.fresh(spark, "restarted"), location=location)
