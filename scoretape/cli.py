@@ -34,6 +34,7 @@ Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, by default the one on the process's command line, and print the start of its result."""
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, job in find_jobs().items():

@@ -82,6 +82,7 @@ def tagged_members(text: Column) -> Column:
 
 
 def member_name(tagged_key: Column) -> Column:
+    """The decoded key of one of the ``tagged_members``."""
     return F.substr(tagged_key, F.lit(len(_STRING_TAG) + 1))
 
 

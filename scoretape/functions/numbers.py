@@ -35,4 +35,5 @@ def rounded_mean(value_sum: Column, value_count: Column, decimals: int) -> Colum
 
 
 def relative_change(later: Column, earlier: Column) -> Column:
+    """The change as a share of the earlier value, or null if that is zero."""
     return F.try_divide(later, earlier) - 1

@@ -32,14 +32,14 @@ def wide_to_long(
     The result has the columns ``keep``, the fields, and the item's name as ``label``. A field without a
     column is null, and items whose fields are all missing give no row.
     """
+    if not prefixes:
+        raise ValueError("name at least one item to reshape")
     available = {name.lower(): name for name in wide.columns}
 
     def value(prefix: str, field: StructField) -> Column:
         name = available.get((prefix + field.name).lower())
         return (F.col(quoted(name)) if name else F.lit(None)).cast(field.dataType).alias(field.name)
 
-    if not prefixes:
-        raise ValueError("name at least one item to reshape")
     items = [
         F.struct(*(value(prefix, field) for field in fields), F.lit(item).alias(label))
         for item, prefix in prefixes.items()

@@ -26,6 +26,7 @@ DEFAULT_AS_OF = date(2024, 6, 17)
 
 
 def ticker_history() -> WindowSpec:
+    """A ticker's days in order. Use it only on rows that are one per ticker and day."""
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 

@@ -50,10 +50,12 @@ def mean_score(subject: str) -> Column:
 
 
 def count_levels(totals: DataFrame) -> DataFrame:
+    """The number of results per level, from ``score_totals``."""
     return totals.groupBy(LEVEL).agg(F.sum("row_count").alias("count"))
 
 
 def total_math(totals: DataFrame) -> DataFrame:
+    """The sum of math scores per level and gender, from ``score_totals``."""
     return totals.groupBy(LEVEL, "gender").agg(F.sum("math_sum").alias("Total_Math"))
 
 

@@ -45,6 +45,8 @@ POLISH_DEMOGRAPHICS = (
 
 @dataclass(frozen=True)
 class CsvLoadReport:
+    """What a CSV load took in, and what it could not."""
+
     loaded_rows: int
     rejected_files: int
     unparsable_cells: int

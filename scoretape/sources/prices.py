@@ -27,6 +27,8 @@ API_BAR = StructType(
 
 
 class PriceSource(Protocol):
+    """Where the market refresh gets its bars: recorded responses, the live API or a provider's client."""
+
     def fetch(self, tickers: DataFrame, window: DayRange) -> DataFrame:
         """Ask for the window's bars of each distinct ``ticker``.
 

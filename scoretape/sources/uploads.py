@@ -35,6 +35,8 @@ class CsvScan:
 
 
 class Uploads(Protocol):
+    """A set of uploaded files, read whole, line by line or as CSV."""
+
     @property
     def files(self) -> DataFrame:
         """One row per file with its whole text, in the columns of the ``student_csv_files`` dataset."""
