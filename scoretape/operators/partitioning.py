@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# With more tasks per core than this, uneven tasks even each other out.
-_BALANCED_WAVES = 4
+from scoretape.session import shuffle_partitions
+
+_FEW_FILES = 4
 
 
 def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
-    """Hash the rows over all cores if their ``scan``, by default the rows themselves, has only a few tasks per core.
+    """Deal the rows over the cluster if their ``scan``, by default the rows themselves, reads only a few files.
 
-    Texts compress so well that a few row groups may hold most of the work. A large input is not shuffled.
+    Texts compress so well that one row group may hold most of the work. An input of many files is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = (scan or rows).select().rdd.getNumPartitions()
-    return rows if tasks > _BALANCED_WAVES * cores else rows.repartition(max(cores, tasks), *keys)
+    if len((scan or rows).inputFiles()) > _FEW_FILES:
+        return rows
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 _MOST_JOBS_AT_ONCE = 8
+_USUAL_SHUFFLE_PARTITIONS = 200
+_RUN = f"run-{uuid.uuid4().hex}"
+_INTERMEDIATE = "intermediate"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,38 +32,99 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=_DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session deals a shuffle, which stands for the size of the cluster."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else _USUAL_SHUFFLE_PARTITIONS
+
+
 def new_work_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the folder that ``spark.checkpoint.dir`` names."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
-    return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this run's part of the folder that ``spark.checkpoint.dir`` names."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
 
+def _run_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark.conf.get("spark.master", ""))
+    return f"{shared.rstrip('/')}/{_RUN}"
 
+
+@cache
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="scoretape-")
+    return f"file:{tempfile.mkdtemp(prefix='scoretape-')}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
-    The result survives the loss of executors, has no lineage, and gives the optimiser a true size.
+    The result survives the loss of executors, has no lineage, and gives the optimiser a true size. Its files stay
+    until ``release_intermediates``.
     """
-    spark = rows.sparkSession
-    path = new_work_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def materialize_and_measure(
     rows: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ("*",)
 ) -> tuple[DataFrame, dict]:
     """``materialize`` the columns ``keep``, and take the aggregates ``measures`` of all columns in the same pass."""
-    observed = Observation()
-    measured = rows.observe(observed, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(measured.select(*keep)), observed.get
+    return Scratch(rows.sparkSession).store_and_measure(rows, measures, keep)
+
+
+def release_intermediates(spark: SparkSession) -> None:
+    """Free the files of all intermediate results of this run. DataFrames that read them cannot be used afterwards."""
+    _empty_own_folder(spark, f"{_run_folder(spark)}/{_INTERMEDIATE}")
+
+
+class Scratch:
+    """Intermediate results in the shared folder. As a context manager, it frees them when the block ends.
+
+    ``settings`` apply to the session while a result is computed.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None) -> None:
+        self._spark = spark
+        self._settings = settings or {}
+        self._folder = new_work_path(spark, f"{_INTERMEDIATE}/rows")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _empty_own_folder(self._spark, self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back."""
+        path = self._new_path()
+        with scoped_settings(self._spark, self._settings):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def store_and_measure(
+        self, rows: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ("*",)
+    ) -> tuple[DataFrame, dict]:
+        """``store`` the columns ``keep``, and take the aggregates ``measures`` of all columns in the same pass."""
+        observed = Observation()
+        measured = rows.observe(observed, *(measure.alias(name) for name, measure in measures.items()))
+        return self.store(measured.select(*keep)), observed.get
+
+    def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """``store`` the rows so that a join on ``key`` does not shuffle them. Each task should hold few keys."""
+        table = f"bucketed_{uuid.uuid4().hex}"
+        with scoped_settings(self._spark, self._settings):
+            rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=self._new_path())
+        stored = self._spark.table(table)
+        # The catalog entry only served to describe the buckets; an external table's files outlive it.
+        self._spark.sql(f"DROP TABLE {table}")
+        return stored
+
+    def _new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+
+def _empty_own_folder(spark: SparkSession, folder: str) -> None:
+    """Overwriting with no rows works on every file system and needs no access to the JVM."""
+    spark.range(0, numPartitions=1).write.parquet(folder, mode="overwrite")
 
 
 @contextmanager

@@ -1,4 +1,6 @@
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from scoretape.operators.sql_script import run_script, split_statements
 from scoretape.plans.table_check import check_table, table_check_sql
 from scoretape.sources.datasets import read_dataset
 from scoretape.warehouse import ColumnMismatchError, EmptyResultError, MissingTableError
-from tests.helpers import rows
+from tests.helpers import plan_text, rows
 
 
 def test_overwrite_replaces_rows_and_counts_them(spark, warehouse):
@@ -93,8 +95,24 @@ def test_tables_that_the_catalog_forgot_are_taken_up_again(spark, warehouse):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
-    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    assert files and all(shared in file for file in files)
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_scratch_results_are_freed_when_their_block_ends(spark):
+    lasting = session.materialize(spark.range(2))
+    with session.Scratch(spark) as scratch:
+        files = [Path(urlparse(file).path) for file in scratch.store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 2
+
+
+def test_bucketed_rows_are_joined_where_they_lie(spark):
+    with session.Scratch(spark) as scratch:
+        joined = scratch.store_bucketed(spark.range(20), "id", 8).join(spark.range(5, 50).hint("merge"), "id")
+        assert len(joined.collect()) == 15
+        assert plan_text(joined).count("Exchange hashpartitioning") == 1
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("bucketed_")]
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
