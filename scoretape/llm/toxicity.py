@@ -3,7 +3,7 @@
 Tokens are scored by log-odds under Dirichlet priors (Monroe, Colaresi and Quinn, 2008). One linear scan finds all
 maximal segments (Ruzzo and Tompa, 1999). In clean text their scores follow an extreme-value law (Karlin and
 Altschul, 1990), which tells how surprising a segment is in a document of its length. The surprises of a document's
-significant segments add up to its evidence, and a logistic curve turns that into a probability.
+segments add up to its evidence, and a logistic curve turns that into a probability.
 """
 
 from __future__ import annotations
@@ -21,21 +21,27 @@ from pyspark.sql import functions as F
 
 from scoretape.llm.examples import sample_examples
 from scoretape.llm.tables import INPUT_ROW, input_row, new_scratch, text_or_empty, with_input_columns
-from scoretape.llm.words import Words, first_bytes, in_groups, offsets_of
+from scoretape.llm.words import Words, first_bytes, in_groups, mix, offsets_of
 from scoretape.operators.partitioning import spread
 from scoretape.session import Scratch
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # In UTF-8: Latin-1 signs such as the no-break space, and general punctuation such as curly quotes and dashes.
 _WIDE_SEPARATORS = {re.compile(rb"\xc2[\x80-\xbf]"): b"  ", re.compile(rb"\xe2[\x80\x81][\x80-\xbf]"): b"   "}
-_STEM_BYTES = 4
 
-# A term gets a score of its own if it leans this far to one side, and if the G-test gives that a chance of 1e-5.
+# A token is scored as a whole word if that stands out, and otherwise by its first six or four bytes.
+_STEM_BYTES = {"long_stem": 6, "short_stem": 4}
+_LEVELS = ("word", *_STEM_BYTES)
+
+# A term stands out if it leans this far to one side, and if the Bayesian information criterion allows it a score.
 _LEAST_LOG_ODDS = 1.5
-_LEAST_G = 19.5
 _LEAST_DRIFT = 0.005
 
-_COUNTS = ["toxic", "clean", "toxic_docs", "clean_docs"]
+# Significance rests on witnesses, not uses: a text gives a word one, and a stem one for each of a few different words.
+_WITNESSES_PER_STEM = 3
+
+_KINDS = ("toxic", "clean")
+_COUNTS = (*_KINDS, *(f"{kind}_{level}_witnesses" for level in _LEVELS for kind in _KINDS))
 _PASSAGE = "struct<start: long, end: long, log_odds: double, p_value: double>"
 
 Segment = tuple[int, int, float]
@@ -43,16 +49,15 @@ Segment = tuple[int, int, float]
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Log-odds by word hash; for other words by their first four bytes; and for all the rest ``default``."""
+    """The log-odds of words, long stems and short stems, by their keys, and the ``default`` for all other tokens."""
 
-    words: dict[int, float] = field(default_factory=dict)
-    stems: dict[int, float] = field(default_factory=dict)
+    tables: tuple[dict[int, float], ...] = ()
     default: float = -_LEAST_DRIFT
 
     def segments(self, tokens: Words) -> list[list[Segment]]:
         """The maximal segments of each text."""
         scores = np.full(len(tokens.starts), self.default)
-        for table, keys in ((self.stems, _stems(tokens)), (self.words, tokens.hashes().view(np.int64))):
+        for table, keys in reversed(list(zip(self.tables, _keys(tokens)))):
             entries = pc.index_in(keys, pa.array(list(table), pa.int64())).fill_null(-1).to_numpy()
             scores[entries >= 0] = np.fromiter(table.values(), float)[entries[entries >= 0]]
         return [maximal_segments(scores[first:past]) for first, past in zip(tokens.bounds, tokens.bounds[1:])]
@@ -74,28 +79,27 @@ class ToxicityModel:
     slope: float = 0.0
 
     def surprise(self, log_odds: float, n_tokens: int) -> float:
-        """Minus the logarithm of a segment's Gumbel p-value; 0 unless the segment is significant."""
+        """Minus the logarithm of a segment's Gumbel p-value."""
         log_expected = math.log(self.rate * n_tokens) - self.decay * log_odds
-        log_p = log_expected if log_expected < -30 else math.log(-math.expm1(-math.exp(log_expected)))
-        return -log_p if log_p <= math.log(self.significance) else 0.0
+        return -log_expected if log_expected < -30 else -math.log(-math.expm1(-math.exp(log_expected)))
 
     def probability(self, evidence: float) -> float:
         return (1 + math.tanh((self.intercept + self.slope * math.log1p(evidence)) / 2)) / 2
 
     def judge(self, texts: list[bytes]) -> Iterator[dict]:
         """The ``score`` and significant ``passages`` of each text."""
-        tokens = _tokens(texts)
+        tokens, least_surprise = _tokens(texts), -math.log(self.significance)
         for index, (segments, n_tokens) in enumerate(zip(self.lexicon.segments(tokens), tokens.counts().tolist())):
             surprises = [self.surprise(log_odds, n_tokens) for _, _, log_odds in segments]
             passages = []
-            if any(surprises):
+            if any(surprise >= least_surprise for surprise in surprises):
                 own = slice(tokens.bounds[index], tokens.bounds[index + 1])
                 chars = offsets_of(np.frombuffer(texts[index], np.uint8) & 0xC0 != 0x80)
                 starts, ends = (chars[edge[own] - tokens.text_starts[index]] for edge in (tokens.starts, tokens.ends))
                 passages = [
                     {"start": starts[first], "end": ends[past - 1], "log_odds": odds, "p_value": math.exp(-surprise)}
                     for (first, past, odds), surprise in zip(segments, surprises)
-                    if surprise
+                    if surprise >= least_surprise
                 ]
             yield {"score": self.probability(sum(surprises)), "passages": passages}
 
@@ -167,54 +171,76 @@ def _tokens(texts: list[bytes]) -> Words:
     return Words.of([text.lower() for text in texts], _SEPARATORS)
 
 
-def _stems(tokens: Words) -> np.ndarray:
-    return first_bytes(tokens.data, tokens.starts, np.minimum(tokens.ends - tokens.starts, _STEM_BYTES)).view(np.int64)
+def _keys(tokens: Words) -> list[np.ndarray]:
+    """Each token's key at every level."""
+    lengths = tokens.ends - tokens.starts
+    stems = (first_bytes(tokens.data, tokens.starts, np.minimum(lengths, size)) for size in _STEM_BYTES.values())
+    return [keys.view(np.int64) for keys in (tokens.hashes(), *stems)]
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's number in order of first appearance, and whether it is that first appearance."""
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return numbers, np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+
+def _witnesses(keys: np.ndarray, owners: np.ndarray, among: np.ndarray, most: int) -> np.ndarray:
+    """Of the tokens ``among``, the first ``most`` with each key in each text."""
+    found = []
+    for _ in range(most):
+        is_first = _numbered(mix(keys[among].view(np.uint64)) + owners[among].view(np.uint64))[1]
+        found.append(among[is_first])
+        among = among[~is_first]
+    return np.concatenate(found)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a group of texts, its uses in toxic and in clean texts, and how many of each have it."""
+    """For each word of a group of texts: its uses, and how often it is a witness for each of its keys."""
     for batch in batches:
         for rows, group in in_groups(batch["text"]):
             tokens = _tokens(group)
-            hashes = tokens.hashes().view(np.int64)
-            order = np.argsort(hashes, kind="stable")
-            hashes, owners = hashes[order], tokens.owners()[order]
-            is_new_word = np.diff(hashes, prepend=~hashes[:1]) != 0
-            is_new_text = is_new_word | (np.diff(owners, prepend=-1) != 0)
-            toxic, firsts = batch["label"][rows].to_numpy()[owners] == 1, np.flatnonzero(is_new_word)
-            marks = (toxic, ~toxic, toxic & is_new_text, ~toxic & is_new_text)
-            counts = [np.add.reduceat(mark, firsts, dtype=np.int64) for mark in marks]
-            yield pa.record_batch([hashes[firsts], _stems(tokens)[order[firsts]], *counts], ["word", "stem", *_COUNTS])
+            levels, owners, uses = _keys(tokens), tokens.owners(), np.arange(len(tokens.starts))
+            words, is_new_word = _numbered(levels[0])
+            labels = batch["label"][rows].to_numpy()[owners]
+            of_words = _witnesses(levels[0], owners, uses, 1)
+            of_stems = (_witnesses(stems, owners, of_words, _WITNESSES_PER_STEM) for stems in levels[1:])
+            counts = [
+                np.bincount(words[counted[labels[counted] == label]], minlength=is_new_word.sum())
+                for counted in (uses, of_words, *of_stems)
+                for label in (1, 0)
+            ]
+            yield pa.record_batch([*(keys[is_new_word] for keys in levels), *counts], [*_LEVELS, *_COUNTS])
 
 
 def _fit_lexicon(examples: DataFrame, prior_tokens: float, scratch: Scratch) -> Lexicon | None:
     sums = {name: F.sum(name).alias(name) for name in _COUNTS}
-    counted = examples.mapInArrow(_count_words, ", ".join(f"{name} long" for name in ["word", "stem", *_COUNTS]))
-    words, totals = scratch.store_and_measure(counted.groupBy("word", "stem").agg(*sums.values()), sums)
+    counted = examples.mapInArrow(_count_words, ", ".join(f"{name} long" for name in (*_LEVELS, *_COUNTS)))
+    terms, totals = scratch.store_and_measure(counted.groupBy(*_LEVELS).agg(*sums.values()), sums)
     if not (totals["toxic"] and totals["clean"]):
         return None
-    prior = prior_tokens / (totals["toxic"] + totals["clean"])
+    n_tokens = totals["toxic"] + totals["clean"]
+    prior = prior_tokens / n_tokens
 
     def odds(toxic, clean):
         return (toxic / totals["toxic"] + prior) / (clean / totals["clean"] + prior)
 
-    log_odds = F.log(odds(F.col("toxic"), F.col("clean")))
-    stands_out = (F.abs(log_odds) >= _LEAST_LOG_ODDS) & (_g_statistic(totals) >= _LEAST_G)
-    stems = words.where(~stands_out).groupBy("stem").agg(*sums.values())
-    known_words, known_stems = (
-        terms.where(stands_out).select(F.col(key).alias("key"), log_odds.alias("score"), "toxic", "clean").collect()
-        for terms, key in ((words, "word"), (stems, "stem"))
-    )
-    others = [totals[kind] - sum(term[kind] for term in known_words + known_stems) for kind in ("toxic", "clean")]
-    tables = [dict(sorted((term.key, term.score) for term in terms)) for terms in (known_words, known_stems)]
-    return Lexicon(*tables, default=min(math.log(odds(*others)), -_LEAST_DRIFT))
-
-
-def _g_statistic(totals: dict) -> Column:
-    """How badly chance explains the split of a term's documents. Counting documents disarms a word said 100 times."""
-    kinds = ("toxic_docs", "clean_docs")
-    share = (F.col(kinds[0]) + F.col(kinds[1])) / sum(totals[kind] for kind in kinds)
-    parts = [F.coalesce(F.col(kind) * F.log(F.col(kind) / (share * totals[kind])), F.lit(0.0)) for kind in kinds]
+    log_odds, known = F.log(odds(*map(F.col, _KINDS))), []
+    for depth, level in enumerate(_LEVELS):
+        if depth:
+            terms = terms.groupBy(*_LEVELS[depth:]).agg(*sums.values())
+        stands_out = (F.abs(log_odds) >= _LEAST_LOG_ODDS) & (_g_statistic(level, totals) >= math.log(n_tokens))
+        known.append(sorted(terms.where(stands_out).select(level, log_odds, *_KINDS).collect()))
+        terms = terms.where(~stands_out)
+    others = (totals[kind] - sum(term[kind] for table in known for term in table) for kind in _KINDS)
+    tables = tuple(dict(term[:2] for term in table) for table in known)
+    return Lexicon(tables, default=min(math.log(odds(*others)), -_LEAST_DRIFT))
+
+
+def _g_statistic(level: str, totals: dict) -> Column:
+    """How badly chance explains the split of a term's witnesses between toxic and clean texts."""
+    counts = [f"{kind}_{level}_witnesses" for kind in _KINDS]
+    share = (F.col(counts[0]) + F.col(counts[1])) / sum(totals[name] for name in counts)
+    parts = [F.coalesce(F.col(name) * F.log(F.col(name) / (share * totals[name])), F.lit(0.0)) for name in counts]
     return 2 * (parts[0] + parts[1])
 
 
