@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from scoretape.functions.names import quoted
 from scoretape.llm.packing import pack_lists, pack_numbers, pack_strings, unpack_lists, unpack_numbers, unpack_strings
 from scoretape.llm.tables import INPUT_ROW, new_scratch, text_or_empty, with_input_columns
 from scoretape.llm.words import hash_spans, mix, offsets_of
@@ -35,10 +36,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # A word takes the white space before it. No byte-level token reaches from other text on into white space.
 _WORD = r"(?U)\s*+\S++|\s++"
 
+_BLOCK = "block long, doc_ids array<long>, lengths binary, slots binary, words binary, n_distinct long"
 _WORDS_PER_PART = 500_000
 _WORDS_AT_ONCE = 2**17
 _ENCODED_AT_ONCE = 2**12
 _MOST_BUCKETS = 100_000
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXXXX"}
 
 
 @dataclass(frozen=True)
@@ -90,41 +94,46 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, with_bytes: bool =
     spark = docs.sparkSession
     texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
-    blocks = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", words).mapInArrow(
-        _to_blocks, "block long, doc_ids array<long>, lengths binary, slots binary, words binary, n_distinct long"
-    )
+    split = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", words)
+    blocks = _mapped(split, _BLOCK, _to_blocks)
     blocks = new_scratch(spark).store_bucketed(blocks, "block", min(shuffle_partitions(spark), _MOST_BUCKETS))
     n_blocks, n_listed = blocks.agg(F.count("*"), F.sum("n_distinct")).first()
     parts = max(1, min(n_blocks, shuffle_partitions(spark)), math.ceil((n_listed or 0) / _WORDS_PER_PART))
 
-    asked = blocks.select("block", "words").mapInArrow(
-        lambda batches: _deal_words(batches, parts), "block long, part int, words binary"
-    )
-    answered = asked.repartitionById(parts, "part").mapInArrow(
-        lambda batches: _look_up_words(batches, vocabulary), "block long, part int, ids binary"
-    )
+    asked = _mapped(blocks.select("block", "words"), "block long, part int, words binary", _deal_words, parts)
+    in_parts = asked.repartitionById(parts, "part")
+    answered = _mapped(in_parts, "block long, part int, ids binary", _look_up_words, vocabulary)
     answers = answered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("answers"))
-    return blocks.join(answers.hint("merge"), "block", "left").mapInArrow(
-        lambda batches: _place_ids(batches, parts, with_bytes),
-        "doc_id long, ids array<int>" + (", id_bytes binary" if with_bytes else ""),
-    )
+    columns = "doc_id long, ids array<int>" + (", id_bytes binary" if with_bytes else "")
+    return _mapped(blocks.join(answers.hint("merge"), "block", "left"), columns, _place_ids, parts, with_bytes)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row of ``encoded`` with ``text`` in place of ``ids`` and of any earlier ``text``.
 
     Special tokens are spelled out, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
-    A null or empty list gives an empty text.
+    A null or empty list gives an empty text. The other columns pass through as JSON, so maps need text keys.
     """
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    # The struct always has a field, and only a document's first piece carries it.
-    rows = encoded.withColumn("text", F.lit(True)).select(F.struct("*").dropFields("ids").alias(INPUT_ROW), "ids")
-    tokens = rows.select(INPUT_ROW, F.posexplode_outer("ids").alias("position", "id"))
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col(INPUT_ROW)).alias(INPUT_ROW)
+    others = encoded.drop("ids", "text").schema
+    # Only a document's first piece carries its other columns. As one flat value they cost the rest next to nothing.
+    packed = F.to_json(F.struct(*map(quoted, others.names)), _EXACT_JSON).alias("opening")
+    tokens = encoded.select(packed, "ids").select("opening", F.posexplode_outer("ids").alias("position", "id"))
+    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("opening")).alias("opening")
     # A broadcast join streams its rows in order, so the pieces need neither a shuffle nor a sort.
     spelled = tokens.join(pieces, "id", "left").select(opening, "piece")
-    schema = spelled.select(INPUT_ROW, F.col("piece").cast("string").alias("text")).schema
-    return with_input_columns(spelled.mapInArrow(_join_pieces, schema), ["text"])
+    texts = spelled.mapInArrow(_join_pieces, "opening string, text string")
+    return with_input_columns(texts.withColumn(INPUT_ROW, F.from_json("opening", others, _EXACT_JSON)), ["text"])
+
+
+def _mapped(rows: DataFrame, schema: str, step: Callable[..., Iterator[pa.RecordBatch]], *settings: object) -> DataFrame:
+    """``mapInArrow`` that hands its memory back at the end, as Arrow would keep it while the worker lies idle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches, *settings)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,12 +194,18 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
         yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
+def _ids_by_slot(block: pa.StructScalar, parts: int) -> pa.ListArray:
+    """The answers of all parts, put back into the order of the block's list of words."""
+    dealt_order = np.argsort(_part_of(unpack_strings(block["words"].as_py()), parts), kind="stable")
+    answers = [unpack_lists(answer["ids"]) for answer in block["answers"].as_py() or []]
+    return pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks().take(np.argsort(dealt_order))
+
+
 def _place_ids(batches: Iterator[pa.RecordBatch], parts: int, with_bytes: bool) -> Iterator[pa.RecordBatch]:
     """Put the ids of each block's words at the positions of those words, a few documents at a time."""
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
-        answers = [unpack_lists(answer["ids"]) for answer in block["answers"].as_py() or []]
-        dealt_order = np.argsort(_part_of(unpack_strings(block["words"].as_py()), parts), kind="stable")
-        ids_by_slot = pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks().take(np.argsort(dealt_order))
+        ids_by_slot = _ids_by_slot(block, parts)
+        pa.default_memory_pool().release_unused()
         slots, bounds = unpack_numbers(block["slots"].as_py()), offsets_of(unpack_numbers(block["lengths"].as_py()))
         firsts = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_AT_ONCE, prepend=-1))
         for first, past in pairwise([*firsts, len(bounds) - 1]):
@@ -210,10 +225,10 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def finished() -> pa.RecordBatch:
         decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch({INPUT_ROW: pa.concat_arrays(rows), "text": decoded})
+        return pa.record_batch({"opening": pa.concat_arrays(rows), "text": decoded})
 
     for batch in batches:
-        openings = pc.indices_nonzero(batch[INPUT_ROW].is_valid()).to_numpy()
+        openings = pc.indices_nonzero(batch["opening"].is_valid()).to_numpy()
         runs = pa.ListArray.from_arrays([0, *openings.tolist(), len(batch)], batch["piece"].fill_null(b""))
         continued, *opened = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
         if texts:
@@ -221,7 +236,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if opened and size >= _WORDS_AT_ONCE:
             yield finished()
             rows, texts, size = [], [], 0
-        rows.append(batch[INPUT_ROW].take(openings))
+        rows.append(batch["opening"].take(openings))
         texts += map(bytearray, opened)
         size += len(batch)
     if texts:
