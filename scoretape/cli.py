@@ -10,22 +10,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from scoretape.functions.csv_text import Dialect
 from scoretape.jobs import find_jobs, purpose
 from scoretape.operators.sql_script import run_script
 from scoretape.plans.file_import import READERS, import_files
-from scoretape.plans.full_run import run_loads
+from scoretape.plans.full_run import run_everything, run_loads
 from scoretape.plans.market.history import merge_bars
-from scoretape.plans.market.refresh import refresh_live
+from scoretape.plans.market.refresh import FETCH_OUTCOMES_TABLE, refresh_live
 from scoretape.plans.students.dashboard import refresh_summaries, summary_cells
 from scoretape.plans.students.history import merge_results
 from scoretape.plans.students.quality import validate_results
 from scoretape.plans.table_check import check_table
 from scoretape.plans.uploads.load import POLISH_DEMOGRAPHICS, STUDENT_TABLE, load_csv, load_csv_by_name, load_json
-from scoretape.session import build_session
+from scoretape.plans.uploads.tolerant import import_tolerantly
+from scoretape.session import build_session, release_intermediates
 from scoretape.sources.datasets import SCHEMAS, read_files, stream_dataset
 from scoretape.sources.literals import literal_rows
 from scoretape.sources.live_prices import LivePrices
-from scoretape.sources.uploads import open_uploads, stream_upload_folder
+from scoretape.sources.uploads import UploadFolder, open_uploads, stream_upload_folder
 from scoretape.streaming import market, students
 from scoretape.streaming.runner import StreamRunner
 from scoretape.warehouse import Warehouse
@@ -43,13 +45,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scoretape").setLevel(logging.INFO)
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    spark = build_session(settings=dict(options.conf))
     warehouse = Warehouse(spark, options.schema, options.location, options.table_format)
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and "." not in options.schema:
         warehouse.recover_tables()
-    result = options.command(warehouse, options)
-    if result is not None:
-        result.show(options.show, truncate=40)
+    try:
+        result = options.command(warehouse, options)
+        if result is not None:
+            result.show(options.show, truncate=40)
+    finally:
+        release_intermediates(spark)
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -63,7 +68,13 @@ def _run(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _import_files(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Replace a table with any CSV or JSON-lines files, under clean column names."""
-    import_files(options.path, options.file_format, warehouse, options.table, options.columns)
+    path, table, reading, may_change = options.path, options.table, dict(options.option), options.allow_changed_columns
+    if not options.tolerant:
+        import_files(path, options.file_format, warehouse, table, options.columns, may_change, **reading)
+    elif options.file_format == "csv" and not options.columns and reading.keys() <= {"sep", "quote"}:
+        import_tolerantly(path, warehouse, table, Dialect(**reading), may_change)
+    else:
+        raise SystemExit("--tolerant reads CSV, infers its columns, and takes only the options sep and quote")
     return check_table(warehouse, options.table, options.show)
 
 
@@ -79,7 +90,7 @@ def _load_students(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _load_by_name(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Replace the student table with a folder's CSV uploads of any layout, matching their columns by name."""
-    load_csv_by_name(open_uploads(warehouse.spark, options.folder, "student_csv_files").files, warehouse)
+    load_csv_by_name(open_uploads(warehouse.spark, options.folder, "student_csv_files"), warehouse)
     return check_table(warehouse, STUDENT_TABLE, options.show)
 
 
@@ -102,12 +113,16 @@ def _refresh_market(warehouse: Warehouse, options: Namespace) -> DataFrame:
     else:
         tickers = literal_rows(warehouse.spark, [(ticker,) for ticker in options.tickers], "ticker string")
     source = LivePrices(options.url, options.calls_per_second, options.connections)
-    return refresh_live(tickers, source, warehouse, options.as_of).table
+    report = refresh_live(tickers, source, warehouse, options.as_of)
+    failed = warehouse.read(FETCH_OUTCOMES_TABLE).where("outcome = 'failed'").count()
+    if failed and not report.fresh_tickers:
+        raise SystemExit(f"nothing was written: no ticker delivered bars, and every call failed for {failed}")
+    return report.table
 
 
 def _full_run(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Build the student and market tables from a folder of datasets, skipping what an earlier try finished."""
-    return run_loads(options.data_dir, warehouse, options.as_of)
+    return (run_everything if options.reports else run_loads)(options.data_dir, warehouse, options.as_of)
 
 
 def _merge_results(warehouse: Warehouse, options: Namespace) -> None:
@@ -129,7 +144,8 @@ def _follow(warehouse: Warehouse, options: Namespace) -> None:
 
     match options.stream:
         case "uploads":
-            query = students.ingest_csv_uploads(stream_upload_folder(warehouse.spark, options.folder), runner)
+            lines = stream_upload_folder(warehouse.spark, options.folder)
+            query = students.ingest_csv_uploads(lines, runner, UploadFolder.of_batch)
         case "regions":
             lookup = _demographics(warehouse, options)
             query = students.follow_regional_report(arriving("student_results"), lookup, runner)
@@ -156,12 +172,18 @@ def _demographics(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return literal_rows(warehouse.spark, POLISH_DEMOGRAPHICS, SCHEMAS["parent_demographics"])
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="scoretape", description="Load, check and report on exam results and market prices.")
     parser.add_argument("--schema", default="scoretape", help="the target schema, as NAME or CATALOG.NAME")
     parser.add_argument("--location", help="where to keep the schema's tables if it has to be created")
     parser.add_argument("--table-format", default="parquet", help="any table provider that the cluster has")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    pairs = {"action": "append", "type": _key_and_value, "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting", **pairs)
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the jobs that run can start.").set_defaults(command=None)
@@ -185,6 +207,9 @@ def _parser() -> ArgumentParser:
 
     importing = add("import", _import_files, "path", "table", shared=[formatted])
     importing.add_argument("--columns", help="the files' columns in DDL; without it they are inferred")
+    importing.add_argument("--option", help="an option of the reader, such as sep=;", **pairs)
+    importing.add_argument("--tolerant", action="store_true", help="load and count short and long lines of any layout")
+    importing.add_argument("--allow-changed-columns", action="store_true", help="replace a table of other columns")
     add("load-students", _load_students, "folder", shared=[formatted])
     add("load-by-name", _load_by_name, "folder")
     add("validate", _validate, "table", shared=[placed])
@@ -198,7 +223,8 @@ def _parser() -> ArgumentParser:
     live.add_argument("--calls-per-second", type=float, default=LivePrices.calls_per_second)
     live.add_argument("--connections", type=int, default=LivePrices.connections)
 
-    add("full-run", _full_run, "data_dir", shared=[dated])
+    full = add("full-run", _full_run, "data_dir", shared=[dated])
+    full.add_argument("--reports", action="store_true", help="also store every report and the dashboard's summaries")
     add("merge-results", _merge_results, "path", "batch_name")
     add("merge-bars", _merge_bars, "path")
 

@@ -1,47 +1,44 @@
-"""Cells of CSV lines: comma-separated, untrimmed and optionally double-quoted."""
+"""Cells of CSV lines: separated, untrimmed and optionally quoted."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
-
-from scoretape.functions.arrays import bind
-
-_MAX_PARSED_CELLS = 20_480
-CSV_OPTIONS = {"escape": '"', "maxColumns": str(_MAX_PARSED_CELLS)}
+from pyspark.sql.types import DataType, IntegralType
 
 # From narrowest to widest: each type can hold every cell that the ones before it can.
 CELL_TYPES = ("int", "bigint", "double", "string")
 
-_CELL_AND_COMMA = r'(?:"((?:[^"]++|"")*+)",|([^,]*+),)'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 
-def split_cells(line: Column) -> Column:
-    """All cells of a line as an array, however many there are; an empty cell is the empty string."""
-    # A line holds no line feed, so one can stand in for each comma that separates cells.
-    separated = F.regexp_replace(F.concat(line, F.lit(",")), _CELL_AND_COMMA, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
-
+@dataclass(frozen=True)
+class Dialect:
+    """The character between cells, and the one that may enclose a cell and is doubled to stand for itself."""
 
-def as_text(schema: StructType) -> StructType:
-    """The same columns as strings, so that cells can be judged before they are typed."""
-    return StructType([StructField(field.name, StringType()) for field in schema])
+    sep: str = ","
+    quote: str = '"'
 
+    def __post_init__(self) -> None:
+        if len(self.sep) != 1 or len(self.quote) != 1 or len({self.sep, self.quote, "\n"}) < 3:
+            raise ValueError("separator and quote must be two different characters, and no line feed")
 
-def declared_cells(line: Column, schema: StructType) -> Column:
-    """A struct of the line's cells under the declared names. Empty and missing cells are null."""
+    def split(self, line: Column) -> Column:
+        """All cells of a line as an array, however many there are; an empty cell is the empty string."""
+        sep, quote = (sign if sign.isalnum() else f"\\{sign}" for sign in (self.sep, self.quote))
+        cell = f"(?:{quote}((?:[^{quote}]++|{quote}{quote})*+){quote}{sep}|([^{sep}]*+){sep})"
+        # A line holds no line feed, so one can stand in for each separator between cells.
+        separated = F.regexp_replace(F.concat(line, F.lit(self.sep)), cell, "\n$1$2")
+        unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit(2 * self.quote), F.lit(self.quote))
+        return F.when(line.contains(self.quote), F.split(unquoted, "\n")).otherwise(F.split(line, sep))
 
-    def by_position(cells: Column) -> Column:
-        return F.struct(*(filled_cell(cells, F.lit(at)).alias(name) for at, name in enumerate(schema.names)))
 
-    # Spark's parser is the faster, but it fails on very many cells and loses NUL characters inside quotes.
-    is_ordinary = (F.octet_length(line) < _MAX_PARSED_CELLS) & ~(line.contains('"') & line.contains("\0"))
-    parsed = F.from_csv(line, F.lit(as_text(schema).toDDL()), CSV_OPTIONS)
-    return F.when(is_ordinary, parsed).otherwise(bind(split_cells(line), by_position))
+def split_cells(line: Column) -> Column:
+    """The cells of a comma-separated line with optional double quotes."""
+    return Dialect().split(line)
 
 
 def filled_cell(cells: Column, position: Column) -> Column:

@@ -6,6 +6,8 @@ cannot tell a broken document from one with a value of the wrong type. These exp
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -16,8 +18,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A text is exactly one JSON value if "[text, marker]" parses to two elements, the second being the marker.
 # Objects are read as a struct of the marker's key alone, so their content is checked but not converted.
+# The marker is drawn anew in every run, so that no text can hold it.
 _END_KEY = "end of text"
-_END_OBJECT = f'{{"{_END_KEY}":"!"}}'
+_END_OBJECT = f'{{"{_END_KEY}":"{uuid.uuid4().hex}"}}'
 _END_ARRAY = f"[{_END_OBJECT}]"
 _SKIPPED_OBJECT = f"struct<`{_END_KEY}`:string>"
 

@@ -24,11 +24,6 @@ def first_filled_line(text: Column) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
-def after_first_filled_line(text: Column) -> Column:
-    """What is left of a text below its first filled line."""
-    return F.regexp_replace(text, _BLANK_LINES + r"[^\n]*+", "")
-
-
 def tidy_label(label: Column) -> Column:
     """Plain spaces and apostrophes, no outer spaces, lower case, and null in place of empty text."""
     spaced = F.replace(label, F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))

@@ -2,128 +2,90 @@
 
 The model is ``value = level[category] + effect[group]``, fitted by least squares with a ridge penalty on
 the effects. Given the levels, each effect is its group's summed residual over ``size + shrinkage``. Putting
-that back in leaves one linear system in the levels alone, however many groups there are.
+that back in leaves one linear system in the levels alone, however many groups there are. Conjugate gradients solve
+it on the cluster, with every vector a table of one row per category.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoretape.operators.joins import join_dimension
-from scoretape.session import materialize
-from scoretape.sources.literals import literal_rows
+from scoretape.operators.joins import DimensionJoin, row_bytes
+from scoretape.session import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+_MOST_STEPS = 1_000
+# A category's digest and the solver's four numbers for it, in a broadcast.
+_BYTES_PER_CATEGORY = 160
+
 
 def shrunken_group_effects(
-    rows: DataFrame,
-    group: str,
-    category: str,
-    value: str,
-    shrinkage: float,
-    direct_limit: int = 512,
-    tolerance: float = 1e-12,
+    rows: DataFrame, group: str, category: str, value: str, shrinkage: float, tolerance: float = 1e-10
 ) -> DataFrame:
     """One row per group with its ``size``, ``mean`` and ``effect``, and the ``overall_mean`` of all rows.
 
-    Group and value must not be null; a null category is one of its own. Up to ``direct_limit`` categories the
-    system is solved outright. Beyond that it is refined on the cluster until its residual has shrunk by
-    ``tolerance``.
+    Group and value must not be null; a null category is one of its own. The levels are refined until the residual
+    of their system has shrunk by ``tolerance``.
     """
     if shrinkage <= 0:
         raise ValueError("without a positive shrinkage the effects are not unique")
     # Categories may be free text, so they travel as digests of a fixed length.
-    digest = F.coalesce(F.sha2(F.col(category).cast("string"), 256), F.lit(""))
+    digest = F.coalesce(F.md5(F.col(category).cast("string")), F.lit(""))
     cells = materialize(
         rows.groupBy(group, category)
         .agg(F.count("*").alias("n"), F.sum(value).cast("double").alias("total"))
         .select(F.col(group).alias("group"), digest.alias("category"), "n", "total")
     )
-    categories = cells.groupBy("category").agg(F.sum("n").alias("size"), F.sum("total").alias("total"))
-    few = categories.limit(direct_limit + 1).collect()
-    if len(few) <= direct_limit:
-        levels = _solve_directly(cells, few, shrinkage)
-        fitted = cells.join(F.broadcast(levels), "category")
-        row_count, value_sum = sum(row.size for row in few), sum(row.total for row in few)
-    else:
-        fitted = join_dimension(cells, _solve_by_refinement(cells, shrinkage, tolerance), ["category"])
-        row_count, value_sum = cells.agg(F.sum("n"), F.sum("total")).first()
-
+    groups = cells.groupBy("group").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    group_bytes, row_count, value_sum = groups.agg(F.sum(row_bytes(groups.columns)), F.sum("n"), F.sum("total")).first()
+    fitted = _with_levels(cells, DimensionJoin.plan(cells, ["group"], group_bytes or 0), shrinkage, tolerance)
     return fitted.groupBy(F.col("group").alias(group)).agg(
         F.sum("n").alias("size"),
         (F.sum("total") / F.sum("n")).alias("mean"),
         (F.sum(F.col("total") - F.col("n") * F.col("level")) / (F.sum("n") + shrinkage)).alias("effect"),
-        F.lit(value_sum / max(row_count, 1)).alias("overall_mean"),
-    )
-
-
-def _solve_directly(cells: DataFrame, categories: list, shrinkage: float) -> DataFrame:
-    """Each task adds up its groups' share of the system; only the summed square matrix is collected."""
-    spark, width = cells.sparkSession, len(categories)
-    names = [row.category for row in categories]
-    positions = literal_rows(spark, enumerate(names), "position int, category string")
-    groups = (
-        cells.join(F.broadcast(positions), "category")
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("position", "n")).alias("counts"), F.sum("total").alias("total"))
+        F.lit(value_sum / row_count if row_count else 0.0).alias("overall_mean"),
     )
 
-    def explained_by_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        explained = np.zeros((width, width + 1))
-        for batch in batches:
-            entries = batch["counts"].flatten()
-            owners = np.repeat(np.arange(batch.num_rows), batch["counts"].value_lengths())
-            counts = np.zeros((batch.num_rows, width))
-            counts[owners, entries.field("position")] = entries.field("n")
-            shares = counts / (counts.sum(axis=1, keepdims=True) + shrinkage)
-            explained += shares.T @ np.column_stack([counts, batch["total"]])
-        row, column = explained.nonzero()
-        yield pa.record_batch({"row": row, "column": column, "amount": explained[row, column]})
-
-    system = np.column_stack([np.diag([float(row.size) for row in categories]), [row.total for row in categories]])
-    parts = groups.drop("group").mapInArrow(explained_by_groups, "row bigint, column bigint, amount double")
-    for row, column, amount in parts.groupBy("row", "column").sum("amount").collect():
-        system[row, column] -= amount
-    levels = np.linalg.solve(system[:, :-1], system[:, -1])
-    return literal_rows(spark, zip(names, levels.tolist()), "category string, level double")
 
+def _with_levels(cells: DataFrame, by_group: DimensionJoin, shrinkage: float, tolerance: float) -> DataFrame:
+    """The cells with their category's ``level``. A step is one write, which also takes all the sums that it needs."""
+    n, size, level, residual, direction, image = map(F.col, ("n", "size", "level", "residual", "direction", "image"))
 
-def _solve_by_refinement(cells: DataFrame, shrinkage: float, tolerance: float, max_steps: int = 1000) -> DataFrame:
-    """Conjugate gradients, preconditioned by category size. Every vector is a table of one row per category."""
-    n, size, residual, direction, image = map(F.col, ("n", "size", "residual", "direction", "image"))
+    def unexplained(cells: DataFrame, amount: Column, *kept: str) -> DataFrame:
+        """Per category, the ``image``: what is left of the cells' amount once each group's effect has its share."""
+        effects = cells.groupBy("group").agg((F.sum(amount) / (F.sum(n) + shrinkage)).alias("effect"))
+        sums = [F.sum(n).alias("size"), F.sum(amount - n * F.col("effect")).alias("image")]
+        return by_group(cells, effects).groupBy("category").agg(*sums, *(F.first(name).alias(name) for name in kept))
 
-    def unexplained(amounts: DataFrame) -> DataFrame:
-        """Per category, what is left of the cells' ``amount`` once each group's effect has taken its share."""
-        effects = materialize(amounts.groupBy("group").agg((F.sum("amount") / (F.sum(n) + shrinkage)).alias("effect")))
-        left = F.sum(F.col("amount") - n * F.col("effect")).alias("image")
-        return join_dimension(amounts, effects, ["group"]).groupBy("category").agg(F.sum(n).alias("size"), left)
+    def product(one: Column, other: Column) -> Column:
+        """Dividing by a category's size is the preconditioner."""
+        return F.sum(one * other / size)
 
-    def summed(vectors: DataFrame, term) -> float:
-        return vectors.agg(F.sum(term)).first()[0]
-
-    state = materialize(
-        unexplained(cells.withColumnRenamed("total", "amount")).select(
-            "category", "size", F.lit(0.0).alias("level"), image.alias("residual"), (image / size).alias("direction")
-        )
-    )
-    error = summed(state, residual * residual / size)
+    first = unexplained(cells, F.col("total"))
+    state, sums = materialize_and_measure(first, {"error": product(image, image), "categories": F.count("*")})
+    by_category = DimensionJoin.plan(cells, ["category"], sums["categories"] * _BYTES_PER_CATEGORY)
+    vectors = {"level": F.lit(0.0), "residual": image, "direction": image / size}
+    error = sums["error"] or 0.0
     target = error * tolerance**2
-    for step in range(max_steps):
+    measures = {
+        "error": product(residual, residual),
+        "along": F.sum(direction * image),
+        "mixed": product(residual, image),
+        "images": product(image, image),
+    }
+    for step in range(_MOST_STEPS):
+        joined = by_category(cells, state.select("category", *(vector.alias(name) for name, vector in vectors.items())))
         if error <= target:
             log.info("the levels met the tolerance after %d steps", step)
-            return state.select("category", "level")
-        pushed = join_dimension(cells, state.select("category", "direction"), ["category"])
-        images = unexplained(pushed.select("group", "category", "n", (n * direction).alias("amount")))
-        state = materialize(state.join(images.drop("size"), "category"))
-        stride = error / summed(state, direction * image)
-        state = state.withColumns({"level": F.col("level") + stride * direction, "residual": residual - stride * image})
-        error, earlier_error = summed(state, residual * residual / size), error
-        state = state.withColumn("direction", residual / size + error / earlier_error * direction).drop("image")
-    raise RuntimeError(f"the levels did not meet the tolerance in {max_steps} steps")
+            return joined
+        state, sums = materialize_and_measure(unexplained(joined, n * direction, *vectors), measures)
+        stride = sums["error"] / sums["along"] if sums["error"] > target else 0.0
+        error = sums["error"] - 2 * stride * sums["mixed"] + stride**2 * sums["images"]
+        left = residual - stride * image
+        turn = error / sums["error"] if stride else 0.0
+        vectors = {"level": level + stride * direction, "residual": left, "direction": left / size + turn * direction}
+    raise RuntimeError(f"the levels did not meet the tolerance in {_MOST_STEPS} steps")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from scoretape.session import materialize
 
 _HASH_TABLE_BYTES_PER_ROW = 64
 _FEW_ROWS = 1_000
+# Hot keys are listed by a hash of this many values, which bounds the list's broadcast however many there are.
+_HOT_KEY_SLOTS = 2**19
+# A stream's hot keys cannot be known beforehand, so each of its keys is split into this many parts.
+_STREAM_PARTS = 16
 
 
 class DuplicateKeyError(ValueError):
@@ -23,23 +28,59 @@ class DuplicateKeyError(ValueError):
 class JoinLimits:
     """A dimension is broadcast up to ``broadcast_bytes``.
 
-    Beyond that, each of the ``hot_keys`` most frequent keys is split into parts of ``rows_per_part`` rows, and
-    the other keys are joined as they are.
+    Beyond that, every key with more than ``rows_per_part`` rows is split into parts of that size.
     """
 
     broadcast_bytes: int = 64 * 2**20
-    hot_keys: int = 10_000
     rows_per_part: int = 200_000
 
 
 DEFAULT_LIMITS = JoinLimits()
 
 
+@dataclass(frozen=True)
+class DimensionJoin:
+    """How to join certain rows to a dimension of a known size, settled once for any number of such joins."""
+
+    keys: Sequence[str]
+    is_small: bool
+    hot_slots: DataFrame | None = None
+
+    @classmethod
+    def plan(cls, rows: DataFrame, keys: Sequence[str], size: int, limits: JoinLimits = DEFAULT_LIMITS) -> Self:
+        """``size`` is the sum of the dimension's ``row_bytes``. If it is too large, the rows' keys are counted."""
+        if size <= limits.broadcast_bytes or rows.isStreaming:
+            return cls(keys, size <= limits.broadcast_bytes)
+        counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limits.rows_per_part).alias("_parts"))
+        hot = counted.where(F.col("_parts") > 1).groupBy(_slot(keys)).agg(F.max("_parts").alias("_parts"))
+        return cls(keys, False, materialize(hot))
+
+    def __call__(
+        self, rows: DataFrame, dimension: DataFrame, how: str = "inner", spread_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Broadcast the dimension, or deal each hot key's rows into parts that each get a copy of its dimension row."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a dimension cannot be joined with {how!r}")
+        if self.is_small:
+            return rows.join(F.broadcast(dimension), list(self.keys), how)
+        own_part = F.pmod(F.xxhash64(*(spread_by or rows.columns)), "_parts")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        salted, copied = self._salted(rows, own_part), self._salted(dimension, every_part)
+        return salted.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        if self.hot_slots is None:
+            side = side.withColumn("_parts", F.lit(_STREAM_PARTS).cast("bigint"))
+        else:
+            side = side.select("*", _slot(self.keys)).join(F.broadcast(self.hot_slots), "_slot", "left")
+        return side.fillna(1, ["_parts"]).withColumn("_salt", salt).drop("_slot", "_parts")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", limits: JoinLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Join a hand-kept lookup, after checking that it does not repeat a key."""
-    return _join(rows, lookup, require_unique(lookup, key), [key], how, rows.columns, limits)
+    return DimensionJoin.plan(rows, [key], require_unique(lookup, key), limits)(rows, lookup, how)
 
 
 def join_dimension(
@@ -55,7 +96,7 @@ def join_dimension(
     The dimension is measured first, so it should be cheap to read twice. If it is too large to broadcast,
     the rows of hot keys are salted by the columns ``spread_by`` (by default all).
     """
-    return _join(rows, dimension, _measure(dimension), list(keys), how, spread_by or rows.columns, limits)
+    return DimensionJoin.plan(rows, keys, _measure(dimension), limits)(rows, dimension, how, spread_by)
 
 
 def broadcast_if_small(side: DataFrame, size: int, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -90,32 +131,6 @@ def _measure(dimension: DataFrame) -> int:
     return dimension.agg(F.sum(row_bytes(dimension.columns))).first()[0] or 0
 
 
-def _join(
-    rows: DataFrame,
-    dimension: DataFrame,
-    size: int,
-    keys: list[str],
-    how: str,
-    spread_by: Sequence[str],
-    limits: JoinLimits,
-) -> DataFrame:
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a dimension cannot be joined with {how!r}")
-    if size <= limits.broadcast_bytes:
-        return rows.join(F.broadcast(dimension), keys, how)
-    if rows.isStreaming:
-        return rows.join(dimension, keys, how)
-    return _salted_join(rows, dimension, keys, how, spread_by, limits)
-
-
-def _salted_join(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], limits: JoinLimits
-) -> DataFrame:
-    """Deal each hot key's rows into parts, and give every part a copy of the key's dimension row."""
-    parts = F.ceil(F.count("*") / limits.rows_per_part).alias("_parts")
-    frequent = rows.groupBy(*keys).agg(parts).where(F.col("_parts") > 1)
-    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_parts")).limit(limits.hot_keys)))
-    part_count = F.coalesce("_parts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), part_count))
-    copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), part_count - 1)))
-    return salted.drop("_parts").join(copied.drop("_parts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def _slot(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that an int on one side finds the slot of a bigint on the other."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(_HOT_KEY_SLOTS)).alias("_slot")

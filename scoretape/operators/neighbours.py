@@ -3,8 +3,8 @@
 A centred series of length one is a vector whose dot products are correlations. Each hash table sorts the
 vectors into cells by the random direction that they follow most closely (Andoni et al., "Practical and
 Optimal LSH for Angular Distance", 2015), and each vector takes the best peer in its cell. A fixed-size
-audit sample gets its true best peer from one linear scan, and tables are added until the hashing does well
-enough on that sample, so accuracy is measured on the data rather than assumed.
+audit sample gets its best possible correlation from one linear scan, and tables are added until the hashing does
+well enough on that sample. The audit only measures: every peer, at every size, comes from the same search.
 
 Every table shuffles every series, so the tables carry sketches of one byte per day. Only the chosen pairs are
 worked out again from the full vectors.
@@ -25,21 +25,27 @@ from pyspark.sql import functions as F
 
 from scoretape.operators.joins import join_dimension
 from scoretape.operators.versions import latest_per_key
-from scoretape.session import materialize
+from scoretape.session import materialize, materialize_and_measure
+from scoretape.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
 _MATCH = "id string, peer string, correlation double"
-_FEWEST_CELLS = 4
+_ROUNDS_WITHOUT_GAIN = 3
 _MOST_CELLS_PER_DIGIT = 512
 _LARGEST_BYTE = 127
 
 
+class StalledSearchError(RuntimeError):
+    """More hash tables no longer bring the search nearer to the recall that was asked for."""
+
+
 @dataclass(frozen=True)
 class PeerSearch:
     """The search ends once ``recall`` of the ``audit_size`` audited series have a peer within ``slack`` of their best.
 
-    Cells hold about ``cell_size`` series; one of over twice that size is split.
+    Cells hold about four times the root of the number of series, or ``cell_size`` if that is less. A cell of over
+    twice ``cell_size`` is split.
     """
 
     slack: float = 0.1
@@ -56,16 +62,16 @@ def most_correlated(
     ``rows`` has at most one finite value per key and day. A series covers every day that occurs and holds 0
     where it has no row. Constant series, and those with fewer than ``min_days`` rows, are left out.
     """
-    vectors = _unit_vectors(rows, key, day, value, min_days)
+    measures = {"count": F.count("*"), "first": F.min("id"), "last": F.max("id")}
+    vectors, series = materialize_and_measure(_unit_vectors(rows, key, day, value, min_days), measures)
+    if series["count"] < 2:
+        return literal_rows(rows.sparkSession, [], _MATCH).withColumnRenamed("id", key)
     audited = vectors.orderBy(F.xxhash64("id"), "id").limit(search.audit_size).toArrow()
-    matches = _scan_against(vectors, audited)
-    series_count = vectors.count()
-    if series_count > search.audit_size:
-        matches = materialize(matches)
-        centre = np.stack(audited["vector"].to_numpy()).mean(axis=0)
-        hashed = _search_until_accurate(vectors, series_count, centre, matches.where("is_exact"), search)
-        matches = matches.drop("is_exact").unionByName(hashed)
-    return _best(matches).select(F.col("id").alias(key), "peer", "correlation")
+    found = _search_until_accurate(vectors, series["count"], audited, search)
+    # The rare series that was alone in all its cells is paired with any other.
+    any_other = F.when(F.col("id") == series["first"], series["last"]).otherwise(series["first"])
+    paired = vectors.join(found.select("id", "peer"), "id", "left").withColumn("peer", F.coalesce("peer", any_other))
+    return _with_exact_correlation(paired, vectors).withColumnRenamed("id", key)
 
 
 def _best(matches: DataFrame) -> DataFrame:
@@ -92,49 +98,42 @@ def _unit_vectors(rows: DataFrame, key: str, day: str, value: str, min_days: int
             yield pa.record_batch({"id": batch["id"].filter(usable), "vector": vectors})
 
     long_enough = series.where(F.size("points") >= min_days)
-    return materialize(long_enough.mapInArrow(standardise, "id string, vector array<double>"))
-
+    return long_enough.mapInArrow(standardise, "id string, vector array<double>")
 
-def _scan_against(vectors: DataFrame, audited: pa.Table) -> DataFrame:
-    """Each audited series' true best peer (``is_exact``), and each series' best among the audited.
 
-    The latter leaves nobody without a peer, whatever the hashing does.
-    """
-    audited_ids = audited["id"].combine_chunks()
-    audited_vectors = np.array(list(audited["vector"].to_numpy()))
+def _best_possible(vectors: DataFrame, audited: pa.Table) -> DataFrame:
+    """Each audited series' ``id`` and its ``best`` correlation with any other series."""
+    audited_ids, audited_vectors = audited["id"].combine_chunks(), np.stack(audited["vector"].to_numpy())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def best_of(ids: pa.Array, peers: pa.Array, scores: np.ndarray, is_exact: bool) -> pa.RecordBatch:
-            best = {"id": ids, "peer": peers.take(scores.argmax(axis=1)), "correlation": scores.max(axis=1)}
-            return pa.record_batch(best | {"is_exact": np.full(len(ids), is_exact)})
-
         for batch in batches:
             scores = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1) @ audited_vectors.T
             own_column = pc.index_in(batch["id"], audited_ids).fill_null(-1).to_numpy()
             scores[own_column >= 0, own_column[own_column >= 0]] = -np.inf
-            yield best_of(batch["id"], audited_ids, scores, False)
-            yield best_of(audited_ids, batch["id"], scores.T, True)
+            yield pa.record_batch({"id": audited_ids, "best": scores.max(axis=0)})
 
-    matches = vectors.mapInArrow(compare, f"{_MATCH}, is_exact boolean").where(F.col("id") != F.col("peer"))
-    return latest_per_key(matches, ["id"], ["is_exact", "correlation", "peer"])
+    return vectors.mapInArrow(compare, "id string, best double").groupBy("id").agg(F.max("best").alias("best"))
 
 
-def _search_until_accurate(
-    vectors: DataFrame, series_count: int, centre: np.ndarray, exact: DataFrame, search: PeerSearch
-) -> DataFrame:
-    cell_count = max(_FEWEST_CELLS, math.ceil(series_count / search.cell_size))
+def _search_until_accurate(vectors: DataFrame, series_count: int, audited: pa.Table, search: PeerSearch) -> DataFrame:
+    """Add tables in rounds of equal size. The audited hits must rise, and cannot do so for ever, so the loop ends."""
+    cell_count = math.ceil(series_count / min(search.cell_size, 4 * math.sqrt(series_count)))
     # Two series that correlate at 0.5 share a cell in about one table of the cube root of the cell count.
     tables = range(math.ceil(3 * math.cbrt(cell_count)))
-    good_enough = exact.select("id", (F.col("correlation") - search.slack).alias("floor"))
-    found = None
-    while True:
+    centre = np.stack(audited["vector"].to_numpy()).mean(axis=0)
+    best_possible = F.broadcast(materialize(_best_possible(vectors, audited)))
+    found, hits = None, []
+    while len(hits) <= _ROUNDS_WITHOUT_GAIN or hits[-1] > hits[-1 - _ROUNDS_WITHOUT_GAIN]:
         matches = _match_within_cells(_hash_into_cells(vectors, centre, cell_count, tables), search.cell_size)
-        found = materialize(_best(matches if found is None else matches.unionByName(found)))
-        hits = found.join(F.broadcast(good_enough), "id").where(F.col("correlation") >= F.col("floor")).count()
-        log.info("%d hash tables find a good peer for %d of %d audited series", tables.stop, hits, search.audit_size)
-        if hits >= search.recall * search.audit_size:
-            return _with_exact_correlation(found, vectors)
-        tables = range(tables.stop, 2 * tables.stop)
+        judged = _best(matches if found is None else matches.unionByName(found)).join(best_possible, "id", "left")
+        is_good = F.col("correlation") >= F.col("best") - search.slack
+        found, audit = materialize_and_measure(judged, {"hits": F.count_if(is_good)}, matches.columns)
+        hits.append(audit["hits"])
+        log.info("%d hash tables find a good peer for %d of %d audited series", tables.stop, hits[-1], len(audited))
+        if hits[-1] >= search.recall * len(audited):
+            return found
+        tables = range(tables.stop, tables.stop + len(tables))
+    raise StalledSearchError(f"recall stays at {hits[-1] / len(audited):.2f}; allow larger cells or more slack")
 
 
 def _hash_into_cells(vectors: DataFrame, centre: np.ndarray, cell_count: int, tables: range) -> DataFrame:
@@ -143,8 +142,9 @@ def _hash_into_cells(vectors: DataFrame, centre: np.ndarray, cell_count: int, ta
     The centre is taken off first, because a trend that all series share would crowd a few cells. A large
     cell number is made of several digits, each from its own few directions.
     """
-    digits = math.ceil(math.log(cell_count, _MOST_CELLS_PER_DIGIT))
-    directions = math.ceil(cell_count ** (1 / digits) / 2)
+    digits = max(1, math.ceil(math.log(cell_count, _MOST_CELLS_PER_DIGIT)))
+    base = math.ceil(cell_count ** (1 / digits))
+    directions = math.ceil(base / 2)
 
     def cells_of(matrix: np.ndarray) -> pa.Array:
         offsets = (matrix - centre).astype(np.float32)
@@ -152,7 +152,7 @@ def _hash_into_cells(vectors: DataFrame, centre: np.ndarray, cell_count: int, ta
         for column, table in enumerate(tables):
             for axes in np.random.default_rng(table).standard_normal((digits, len(centre), directions), np.float32):
                 along = offsets @ (axes / np.linalg.norm(axes, axis=0))
-                cells[:, column] = cells[:, column] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
+                cells[:, column] = cells[:, column] * base + np.hstack([along, -along])[:, :base].argmax(axis=1)
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), len(tables)).cast(pa.list_(pa.int64()))
 
     def sketch_and_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +187,6 @@ def _match_within_cells(hashed: DataFrame, cell_size: int) -> DataFrame:
 
 def _with_exact_correlation(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """No peer is a hot key, because only the members of its own few cells can have chosen it."""
-    both = pairs.join(vectors.toDF("peer", "peer_vector"), "peer").join(vectors, "id")
+    both = pairs.join(vectors.toDF("peer", "peer_vector"), "peer")
     dot_product = F.aggregate(F.zip_with("vector", "peer_vector", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
     return both.select("id", "peer", dot_product.alias("correlation"))

@@ -1,27 +1,27 @@
-"""Linear and logistic models over numbers and free-text categories, fitted by Spark ML."""
+"""Linear and logistic models over numbers and free-text categories, fitted by backfitting.
+
+Every value of a category has an effect of its own, held in a table that is joined to the rows, so a model may have
+as many effects as the data has values. Each effect is shrunk towards zero, a rare value's the most.
+"""
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.functions.numbers import total
+from scoretape.operators.joins import DimensionJoin, row_bytes
 from scoretape.session import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-MOST_CATEGORY_VALUES = 1_000
-FEWEST_EXAMPLES_PER_VALUE = 20
-
-# Just enough of a ridge to make the indicator columns, which add up to one, solvable.
-_RIDGE = 1e-5
+# Far from its goal, a Newton step in log-odds overshoots.
+_LONGEST_LOGISTIC_STEP = 2.0
 
 
 @dataclass(frozen=True)
@@ -32,42 +32,73 @@ class Evaluation:
     errors: Mapping[str, float | None]
 
 
+@dataclass(frozen=True)
+class Effects:
+    """``table`` has the ``effect`` for each ``value``, a digest of ``category``, and takes ``size`` bytes."""
+
+    category: Column
+    table: DataFrame
+    size: int
+
+
+@dataclass(frozen=True)
+class Model:
+    """The ``linear`` part plus one effect per category; a value that was not seen has none."""
+
+    linear: Column
+    logistic: bool = False
+    effects: Mapping[str, Effects] = field(default_factory=dict)
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the prediction as one more column."""
+        return self.explain(rows, name).drop(*self.effects)
+
+    def explain(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``predict``, with a column for each category's effect too."""
+        columns = rows.columns
+        for effect, found in self.effects.items():
+            keyed = rows.withColumn("_value", _digest(found.category))
+            join = DimensionJoin.plan(keyed, ["_value"], found.size)
+            rows = join(keyed, found.table.toDF("_value", effect), "left").drop("_value").fillna(0.0, [effect])
+        summed = total([self.linear, *map(F.col, self.effects)])
+        return rows.select(*columns, *self.effects, (1 / (1 + F.exp(-summed)) if self.logistic else summed).alias(name))
+
+
 def fit_model(
     examples: DataFrame,
     numbers: Sequence[Column] = (),
     categories: Sequence[Column] = (),
     logistic: bool = False,
     fallback: float = 0.0,
-) -> Column:
-    """Fit examples that have a ``label`` and a ``weight``, and return the expression that predicts from the inputs.
+    shrinkage: float = 5.0,
+    sweeps: int = 2,
+) -> Model:
+    """Fit examples that have a ``label`` and a ``weight``. They are read several times, so they should be stored.
 
     Numbers must not be null; a null category is a value of its own. Equal inputs may come as one example, with
-    their mean label and their number as weight. Examples are read several times, and without any the prediction
-    is ``fallback``. A category value gets a coefficient only if it is common, so free text cannot blow up the
-    model; rare and unseen values are predicted from the other inputs.
+    their mean label and their number as weight. Each sweep takes a Newton step for the effects of one category after
+    the other, against a penalty of ``shrinkage`` times their squares, and then one for the slopes. Without examples
+    the prediction is ``fallback``.
     """
-    tokens = [F.concat_ws("=", F.lit(str(number)), value) for number, value in enumerate(categories)]
-    features = {f"number_{number}": value for number, value in enumerate(numbers)}
-    prepared = examples.withColumns(features).select("label", "weight", F.array(*tokens).alias("tokens"), *features)
-    vocabulary = _common_tokens(prepared) if tokens else []
-    if vocabulary:
-        prepared = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators").transform(prepared)
-    elif not numbers or examples.isEmpty():
-        mean = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
-        return F.lit(float(fallback if mean is None else mean))
-
-    assembler = VectorAssembler(inputCols=[*features, *(["indicators"] if vocabulary else [])], outputCol="features")
-    family = "binomial" if logistic else "gaussian"
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3)
-    model = learner.fit(assembler.transform(prepared))
-
-    # As a plain expression the model runs in generated code and builds no vector per row.
-    coefficients = model.coefficients.toArray().tolist()
-    terms = [F.lit(model.intercept), *(value * slope for value, slope in zip(numbers, coefficients))]
-    if vocabulary:
-        offsets = _literal_map(dict(zip(vocabulary, coefficients[len(numbers) :])))
-        terms += [F.zeroifnull(F.try_element_at(offsets, token)) for token in tokens]
-    return 1 / (1 + F.exp(-total(terms))) if logistic else total(terms)
+    mean = examples.agg(F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))).first()[0]
+    if mean is None or (logistic and mean in (0, 1)):
+        return Model(F.lit(float(fallback if mean is None else mean)))
+    inputs = [F.lit(1.0), *(number.cast("double") for number in numbers)]
+    slopes = np.array([np.log(mean / (1 - mean)) if logistic else mean, *[0.0] * len(numbers)])
+    model = Model(_linear(inputs, slopes), logistic)
+
+    def with_better_slopes(model: Model) -> Model:
+        slopes[:] += _slope_step(model, examples, inputs)
+        return replace(model, linear=_linear(inputs, slopes))
+
+    if numbers:
+        model = with_better_slopes(model)
+    for _ in range(sweeps if categories else 0):
+        for number, category in enumerate(categories):
+            name = f"_effect_{number}"
+            model = replace(model, effects={**model.effects, name: _refit(model, examples, name, category, shrinkage)})
+        model = with_better_slopes(model)
+    return model
 
 
 def evaluate(
@@ -79,12 +110,37 @@ def evaluate(
     return evaluation
 
 
-def _common_tokens(prepared: DataFrame) -> list[str]:
-    weights = prepared.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
-    common = weights.toDF("token", "weight").where(F.col("weight") >= FEWEST_EXAMPLES_PER_VALUE)
-    return [row.token for row in common.orderBy(F.desc("weight"), "token").take(MOST_CATEGORY_VALUES)]
+def _digest(category: Column) -> Column:
+    """Values may be free text, so they travel as 64-bit digests. That of null is not null."""
+    return F.xxhash64(category)
+
+
+def _linear(inputs: Sequence[Column], slopes: np.ndarray) -> Column:
+    return total(value * slope for value, slope in zip(inputs, slopes.tolist()))
+
+
+def _with_derivatives(model: Model, examples: DataFrame) -> DataFrame:
+    """Each example's ``pull`` on the prediction, and the ``curvature`` of its loss."""
+    fitted, weight = F.col("_fitted"), F.col("weight")
+    curvature = weight * fitted * (1 - fitted) if model.logistic else weight
+    derivatives = {"_pull": weight * (F.col("label") - fitted), "_curvature": curvature}
+    return model.explain(examples, "_fitted").withColumns(derivatives)
+
+
+def _slope_step(model: Model, examples: DataFrame, inputs: Sequence[Column]) -> np.ndarray:
+    pulls = F.array(*(F.sum(F.col("_pull") * value) for value in inputs))
+    curvatures = F.array(*(F.sum(F.col("_curvature") * one * other) for one in inputs for other in inputs))
+    pulls, curvatures = _with_derivatives(model, examples).agg(pulls, curvatures).first()
+    step = np.linalg.lstsq(np.reshape(curvatures, (len(inputs), -1)), pulls, rcond=1e-12)[0]
+    return step.clip(-_LONGEST_LOGISTIC_STEP, _LONGEST_LOGISTIC_STEP) if model.logistic else step
 
 
-def _literal_map(numbers: Mapping[str, float]) -> Column:
-    """The optimiser folds this into one constant, which is far quicker to build than a literal per entry."""
-    return F.from_json(F.lit(json.dumps(numbers)), "map<string,double>")
+def _refit(model: Model, examples: DataFrame, name: str, category: Column, shrinkage: float) -> Effects:
+    so_far = F.first(name) if name in model.effects else F.lit(0.0)
+    step = (F.sum("_pull") - shrinkage * so_far) / (F.sum("_curvature") + shrinkage)
+    if model.logistic:
+        step = F.greatest(F.least(step, F.lit(_LONGEST_LOGISTIC_STEP)), F.lit(-_LONGEST_LOGISTIC_STEP))
+    values = _with_derivatives(model, examples).groupBy(_digest(category).alias("value"))
+    effects = values.agg((so_far + step).alias("effect"))
+    table, found = materialize_and_measure(effects, {"size": F.sum(row_bytes(effects.columns))})
+    return Effects(category, table, found["size"])

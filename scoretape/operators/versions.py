@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.operators.joins import broadcast_if_small, row_bytes
-from scoretape.session import materialize_and_measure
+from scoretape.session import Scratch
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,22 +34,12 @@ class MergeReport:
     replaced: int
 
 
-@dataclass(frozen=True)
-class _Changes:
-    """The rows of a batch that are new or newer, the stored keys that they replace, and where they belong."""
-
-    rows: DataFrame
-    replaced_keys: DataFrame
-    partitions: list
-    report: MergeReport
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A stored table that holds the newest version of each key.
 
-    ``partition`` names a column of the batches. It must follow from the key, so that all versions of a key
-    meet in one partition, and must have few values, as months or hash buckets have.
+    ``partition`` names a column of the batches that is never null. It must follow from the key, so that all versions
+    of a key meet in one partition, and must have few values, as days or hash buckets have.
     """
 
     warehouse: Warehouse
@@ -59,42 +49,57 @@ class VersionedTable:
     partition: str
 
     def read(self) -> DataFrame:
+        self.warehouse.finish_rewrite(self.name)
         return self.warehouse.read(self.name).drop(self.partition)
 
     def merge(self, batch: DataFrame) -> MergeReport:
-        """Insert new keys and replace older versions, rewriting only the partitions that change.
+        """Append new keys, and rewrite only the partitions in which an older version is replaced.
 
-        Only keys and versions of the stored rows are shuffled to find the changes. The rows that stay are copied
-        as they lie, as long as the replaced keys fit a broadcast. The outcome does not depend on how batches
-        are cut or ordered, and a replayed batch leaves the table's files untouched.
+        As long as the batch's keys fit a broadcast, stored rows are compared where they lie. The outcome does not
+        depend on how batches are cut or ordered. A replayed batch leaves the table's files untouched, and a merge
+        that breaks off loses no stored row and can be repeated.
         """
         batch = batch.select(*batch.drop(self.partition).columns, self.partition)
         offered = latest_per_key(batch, self.keys, self.version)
-        if self.warehouse.ensure_table(self.name, batch.schema, self.partition):
-            return MergeReport(self.warehouse.replace_partitions(self.name, offered, self.partition), replaced=0)
-
-        touched = batch.agg(F.collect_set(self.partition)).first()[0]
-        changes = self._find_changes(offered, self._stored(touched))
-        if changes.partitions:
-            kept = self._stored(changes.partitions).join(changes.replaced_keys, list(self.keys), "left_anti")
-            merged = changes.rows.select(batch.columns).unionByName(kept)
-            self.warehouse.replace_partitions(self.name, merged, self.partition)
-        log.info("merged into %s: %s", self.name, changes.report)
-        return changes.report
+        is_new = self.warehouse.ensure_table(self.name, batch.schema, self.partition)
+        if not self.warehouse.finish_rewrite(self.name) and is_new:
+            return MergeReport(self.warehouse.append(self.name, self._by_partition(offered)), replaced=0)
+        with Scratch(self.warehouse.spark) as scratch:
+            report = self._merge_newest(offered, scratch)
+        log.info("merged into %s: %s", self.name, report)
+        return report
+
+    def _merge_newest(self, offered: DataFrame, scratch: Scratch) -> MergeReport:
+        keys, partition, is_replaced = list(self.keys), F.col(self.partition), F.col("_is_replaced")
+        key_bytes = F.sum(row_bytes([*keys, *self.version]))
+        measures = {"rows": F.count("*"), "partitions": F.collect_set(partition), "key_bytes": key_bytes}
+        offered, of_batch = scratch.store_and_measure(offered, measures)
+
+        def sized(some_keys: DataFrame) -> DataFrame:
+            return broadcast_if_small(some_keys, of_batch["key_bytes"] or 0)
+
+        version = F.struct(*self.version)
+        met = self._stored(of_batch["partitions"]).join(sized(offered.select(*keys, version.alias("_offered"))), keys)
+        met = met.select(*keys, partition, (F.col("_offered") > version).alias("_is_replaced"))
+        changed = F.collect_set(F.when(is_replaced, partition))
+        measures = {"rows": F.count("*"), "replaced": F.count_if(is_replaced), "partitions": changed}
+        met, of_met = scratch.store_and_measure(met, measures)
+
+        report = MergeReport(of_batch["rows"] - of_met["rows"], of_met["replaced"])
+        winners = offered.join(sized(met.where(~is_replaced).select(keys)), keys, "left_anti").select(offered.columns)
+        is_rewritten = partition.isin(of_met["partitions"])
+        if report.replaced:
+            replaced_keys = sized(met.where(is_replaced).select(keys))
+            kept = self._stored(of_met["partitions"]).join(replaced_keys, keys, "left_anti")
+            rewritten = self._by_partition(winners.where(is_rewritten)).unionByName(kept)
+            self.warehouse.rewrite_partitions(self.name, rewritten)
+        if report.inserted:
+            self.warehouse.append(self.name, self._by_partition(winners.where(~is_rewritten)))
+        return report
 
     def _stored(self, partitions: list) -> DataFrame:
         return self.warehouse.read(self.name).where(F.col(self.partition).isin(partitions))
 
-    def _find_changes(self, offered: DataFrame, stored: DataFrame) -> _Changes:
-        version, held, replaces = F.struct(*self.version), F.col("_held"), F.col("_replaces")
-        compared = offered.join(stored.select(*self.keys, version.alias("_held")), list(self.keys), "left")
-        winners = compared.where(held.isNull() | (version > held)).withColumn("_replaces", held.isNotNull())
-        measures = {
-            "partitions": F.collect_set(self.partition),
-            "inserted": F.count_if(~replaces),
-            "replaced": F.count_if(replaces),
-            "key_bytes": F.sum(F.when(replaces, row_bytes(self.keys))),
-        }
-        rows, found = materialize_and_measure(winners.drop("_held"), measures)
-        replaced_keys = broadcast_if_small(rows.where(replaces).select(*self.keys), found["key_bytes"] or 0)
-        return _Changes(rows, replaced_keys, found["partitions"], MergeReport(found["inserted"], found["replaced"]))
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few files. Adaptive execution splits a partition that is large."""
+        return rows.hint("rebalance", F.col(self.partition))

@@ -17,12 +17,14 @@ def import_files(
     warehouse: Warehouse,
     table: str,
     schema: StructType | str | None = None,
+    allow_changed_columns: bool = False,
     **options: str,
 ) -> DataFrame:
     """Replace the table with the files' rows under clean column names, and return it.
 
-    Without a ``schema`` the types are inferred. Files that are malformed or empty leave the table as it was.
+    Without a ``schema`` the types are inferred. Files that are malformed or empty leave the table as it was, and so
+    do other columns than the table's unless they are allowed. ``options`` are those of Spark's reader.
     """
-    warehouse.refresh(table, READERS[file_format](warehouse.spark, path, schema, **options))
+    warehouse.refresh(table, READERS[file_format](warehouse.spark, path, schema, **options), allow_changed_columns)
     warehouse.require_listed(table)
     return warehouse.read(table)

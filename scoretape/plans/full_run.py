@@ -1,16 +1,21 @@
-"""Both loads from one entry point, for a cluster that may stop at any time."""
+"""Everything from one entry point, for a shared cluster that may stop at any time."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Callable
+import re
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoretape.markers import find_markers, set_marker
 from scoretape.plans.market.bars import DEFAULT_AS_OF
 from scoretape.plans.market.refresh import MARKET_TABLE, refresh_market
+from scoretape.plans.students import reports
+from scoretape.plans.students.columns import LABELS, SCORES
+from scoretape.plans.students.dashboard import refresh_summaries
 from scoretape.plans.uploads.load import STUDENT_TABLE, load_csv
 from scoretape.sources.datasets import read_dataset
 from scoretape.sources.prices import RecordedPrices
@@ -19,15 +24,15 @@ from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FINISHED_RUN = "scoretape.finished_run"
+_PROGRESS = "_progress/full_run"
 
 
 def run_loads(data_dir: str, warehouse: Warehouse, as_of: date, stop_after: str | None = None) -> DataFrame:
     """Build the student table and then the market table, and return the schema's listing with row counts.
 
-    A finished table is stamped in the catalog with its input and ``as_of``. That stamp is the only record of
-    progress, so a run that starts again skips what is done and rebuilds, whole, whatever was cut off. A run
-    that reaches its end takes the stamps off, so the next one reads its input afresh. ``stop_after`` names a
+    A marker in the schema's folder says how many tables the run with this input and ``as_of`` has finished. A run
+    that starts again needs nothing else, not even the catalog: it takes up the stored tables and builds the rest.
+    A run that reaches its end removes the marker, so the next one reads its input afresh. ``stop_after`` names a
     table at which to leave the run unfinished.
     """
     spark = warehouse.spark
@@ -40,30 +45,59 @@ def run_loads(data_dir: str, warehouse: Warehouse, as_of: date, stop_after: str
         refresh_market(read_dataset(spark, data_dir, "watchlist"), as_of, source, warehouse)
 
     builders = {STUDENT_TABLE: build_students, MARKET_TABLE: build_market}
-    warehouse.create_schema()
-    for table, build in builders.items():
-        _build_unless_finished(warehouse, table, build, this_run=f"{as_of} {data_dir}")
+    warehouse.recover_tables()
+    progress = f"{warehouse.folder()}/{_PROGRESS}"
+    this_run = hashlib.sha256(f"{as_of} {data_dir}".encode()).hexdigest()[:16]
+    finished = _finished_tables(warehouse, this_run)
+    for number, (table, build) in enumerate(builders.items(), 1):
+        if number <= finished:
+            log.info("%s is already built for this run", table)
+        else:
+            build()
+            set_marker(spark, progress, f"{this_run}-{number}" if number < len(builders) else None)
         if table == stop_after:
-            return warehouse.row_counts()
-    for table in builders:
-        warehouse.unset_property(table, FINISHED_RUN)
+            break
     log.info("schemas in the catalog: %s", warehouse.schemas())
     return warehouse.row_counts()
 
 
-def _build_unless_finished(warehouse: Warehouse, table: str, build: Callable[[], None], this_run: str) -> None:
-    if warehouse.get_property(table, FINISHED_RUN) == this_run:
-        log.info("%s is already built for this run", table)
-        return
-    # Another run's stamp must not vouch for the table if this build is cut off.
-    warehouse.unset_property(table, FINISHED_RUN)
-    build()
-    if warehouse.exists(table):
-        warehouse.set_property(table, FINISHED_RUN, this_run)
+def _finished_tables(warehouse: Warehouse, this_run: str) -> int:
+    for marker in find_markers(warehouse.spark, warehouse.folder(), _PROGRESS).values():
+        run, finished = marker.split("-")
+        if run == this_run:
+            return int(finished)
+        # The other run's marker must not vouch for tables that this one is about to replace.
+        set_marker(warehouse.spark, f"{warehouse.folder()}/{_PROGRESS}", None)
+    return 0
+
+
+def run_everything(data_dir: str, warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Run both loads, store every student report and the dashboard's summaries, and list the schema's tables."""
+    run_loads(data_dir, warehouse, as_of)
+    students = warehouse.read(STUDENT_TABLE)
+    demographics = read_dataset(warehouse.spark, data_dir, "parent_demographics")
+    refresh_summaries(students, demographics, warehouse)
+    warehouse.overwrite_all(
+        {
+            "score_columns": students.select(*LABELS, *SCORES),
+            "higher_education_students": reports.with_levels(students, reports.HIGHER_DEGREES),
+            "female_high_scorers": reports.unprepared_high_scorers(students, ["female"]),
+            "male_high_scorers": reports.unprepared_high_scorers(students, ["male"]),
+            "students_with_parent_salary": reports.with_parent_salary(students, demographics),
+        }
+    )
+    return warehouse.row_counts()
 
 
 def full_run_restart(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rehearse a cluster stop: build the student table, stop, run everything from another session, list the tables."""
-    warehouse = Warehouse.fresh(spark, "full_run")
-    run_loads(data_dir, replace(warehouse, spark=spark.newSession()), as_of, stop_after=STUDENT_TABLE)
-    return run_loads(data_dir, warehouse, as_of)
+    """Rehearse a cluster stop: build the student table, stop, resume from storage alone, and list the tables."""
+    before_stop = Warehouse.fresh(spark, "full_run")
+    run_loads(data_dir, before_stop, as_of, stop_after=STUDENT_TABLE)
+    # To the catalog this schema is new, as it would be to a new application. Only its folder is the same.
+    return run_loads(data_dir, replace(before_stop, schema=f"{before_stop.schema}_restarted"), as_of)
+
+
+def shared_cluster_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Both loads, every report and the dashboard in a schema of the session's user, by DataFrames and SQL alone."""
+    user = re.sub("[^a-z0-9]", "_", spark.sql("SELECT lower(current_user())").first()[0])
+    return run_everything(data_dir, Warehouse.for_job(spark, f"user_{user}", data_dir), as_of)

@@ -18,11 +18,14 @@ from scoretape.sources.prices import PriceSource, RecordedPrices
 def restated_closes(downloads: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """Per ticker and day whose close is not the same in all downloads: its first, latest, lowest and highest close.
 
-    Where one download holds a day twice, the higher close counts as the later one.
+    A download that holds a day twice restates nothing by that: its higher close counts.
     """
     bars = flatten_downloads(downloads, tickers, keep=["download_id", "fetched_at"]).where(F.col("Close").isNotNull())
+    closes = bars.groupBy("Ticker", "Date", "download_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max("Close").alias("Close")
+    )
     version = F.struct("fetched_at", "download_id", "Close")
-    days = bars.groupBy("Ticker", "Date").agg(
+    days = closes.groupBy("Ticker", "Date").agg(
         F.min(version)["Close"].alias("first_close"),
         F.max(version)["Close"].alias("latest_close"),
         F.min("Close").alias("lowest_close"),

@@ -1,17 +1,23 @@
-"""Tickers set against each other: the day's movers, group indices, a benchmark and the closest peer."""
+"""Tickers set against each other: the day's movers, one calendar, group indices, a benchmark and the closest peer."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoretape.functions.dates import DayRange
 from scoretape.functions.numbers import relative_change
+from scoretape.operators.joins import join_dimension
 from scoretape.operators.neighbours import most_correlated
 from scoretape.operators.ranking import top_per_group
 from scoretape.operators.summaries import linear_fit
-from scoretape.plans.market.bars import daily_returns, settled_bars, ticker_history
+from scoretape.plans.market.bars import DEFAULT_AS_OF, daily_returns, settled_bars, ticker_history
 from scoretape.sources.datasets import read_dataset
 
+_SATURDAY = 5
+
 
 def top_movers(feed: DataFrame, places: int = 10) -> DataFrame:
     """Per day, the greatest gains (``up``) and losses (``down``); ties go to the ticker that sorts first."""
@@ -21,6 +27,30 @@ def top_movers(feed: DataFrame, places: int = 10) -> DataFrame:
     return placed.select("trade_date", "direction", "place", "ticker", "daily_return")
 
 
+def align_closes(watchlist: DataFrame, feed: DataFrame, window: DayRange) -> DataFrame:
+    """Per requested ticker and weekday of the window, its last close up to that day and how old that close is.
+
+    Each bar lists the days up to the ticker's next one, so no calendar is joined. A ticker starts with its first
+    bar and goes on after its last.
+    """
+    known = feed.where(F.col("trade_date") < F.lit(window.end))
+    tickers = watchlist.select("ticker").distinct()
+    bars = settled_bars(join_dimension(known, tickers, ["ticker"], "left_semi", spread_by=["bar_id"]))
+    spans = {
+        "first_day": F.greatest("trade_date", F.lit(window.start)),
+        "last_day": F.date_sub(F.coalesce(F.lead("trade_date").over(ticker_history()), F.lit(window.end)), 1),
+    }
+    in_force = bars.withColumns(spans).where(F.col("first_day") <= F.col("last_day"))
+    days = in_force.withColumn("calendar_date", F.explode(F.sequence("first_day", "last_day")))
+    return days.where(F.weekday("calendar_date") < _SATURDAY).select(
+        "ticker",
+        "calendar_date",
+        F.col("trade_date").alias("price_date"),
+        "close_price",
+        F.datediff("calendar_date", "trade_date").alias("age_days"),
+    )
+
+
 def group_indices(watchlist: DataFrame, feed: DataFrame) -> DataFrame:
     """Per market group and day, the members' mean return and an index that compounds it from 100."""
     members = watchlist.where(F.col("market_group").isNotNull()).select("ticker", "market_group").distinct()
@@ -71,6 +101,12 @@ def market_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_movers(read_dataset(spark, data_dir, "market_bars"))
 
 
+def market_aligned_closes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The watchlist on one year-to-date calendar, with the last close carried over holidays and gaps."""
+    watchlist, feed = read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "market_bars")
+    return align_closes(watchlist, feed, DayRange.year_to_date(as_of))
+
+
 def market_group_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist's groups compared by an equal-weight price index."""
     return group_indices(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "market_bars"))

@@ -24,8 +24,8 @@ _RUN_LOG = "as_of date, written boolean, row_count bigint, ticker_count bigint,
 
 
 def bar_history(warehouse: Warehouse) -> VersionedTable:
-    """The table with the newest version of each ticker's day, partitioned by month."""
-    return VersionedTable(warehouse, "bars", BAR_KEY, BAR_VERSION, partition="month")
+    """The table with the newest version of each ticker's day, partitioned by day."""
+    return VersionedTable(warehouse, "bars", BAR_KEY, BAR_VERSION, partition="day")
 
 
 def merge_bars(batch: DataFrame, warehouse: Warehouse) -> int:
@@ -34,7 +34,7 @@ def merge_bars(batch: DataFrame, warehouse: Warehouse) -> int:
     A version without any value replaces nothing.
     """
     history = bar_history(warehouse)
-    history.merge(filled_versions(batch).withColumn("month", F.trunc("trade_date", "month")))
+    history.merge(filled_versions(batch).withColumn("day", F.col("trade_date")))
     row_count = history.read().count()
     log.info("the price history holds %d rows", row_count)
     return row_count

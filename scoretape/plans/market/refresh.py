@@ -16,9 +16,10 @@ from scoretape.operators.partitioning import spread
 from scoretape.operators.reshape import drop_all_missing, wide_to_long
 from scoretape.operators.versions import latest_per_key
 from scoretape.plans.market.bars import DEFAULT_AS_OF
+from scoretape.session import materialize_and_measure
 from scoretape.sources.datasets import read_dataset
-from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.prices import PriceSource, RecordedPrices, bars_received, response_bars
+from scoretape.sources.replayed_prices import ReplayedPrices
 from scoretape.warehouse import EmptyResultError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,16 @@ DOWNLOAD_FIELDS = "Open double, High double, Low double, Close double, Volume bi
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """``table`` is the stored table after the run, and ``skipped_tickers`` the requested ones that gave no bar."""
+    """``table`` is the stored table after the run; with no ``rows_written`` it was left as it was.
+
+    Of the requested tickers, ``fresh_tickers`` got new bars. The ``carried_tickers`` failed and kept their old ones,
+    and the ``skipped_tickers`` gave none.
+    """
 
     rows_written: int
     table: DataFrame
+    fresh_tickers: int
+    carried_tickers: DataFrame
     skipped_tickers: DataFrame
 
 
@@ -58,42 +65,53 @@ def refresh_market(
     """
     window = DayRange.year_to_date(as_of)
     requested = tickers.select("ticker").distinct()
-    return _replace_market(market_rows(source.fetch(requested, window), window), requested, warehouse, table)
+    rows = market_rows(source.fetch(requested, window), window)
+    try:
+        return _report(warehouse.refresh(table, rows), warehouse.read(table), requested, failed=requested.limit(0))
+    except EmptyResultError:
+        return _nothing_written(rows, requested, warehouse, table)
 
 
 def refresh_live(
-    tickers: DataFrame, source: LivePrices, warehouse: Warehouse, today: date | None = None, table: str = MARKET_TABLE
+    tickers: DataFrame, source: PriceSource, warehouse: Warehouse, today: date | None = None, table: str = MARKET_TABLE
 ) -> RefreshReport:
     """Refresh the table up to today from the live API, and store beside it how each ticker's calls went.
 
     A ticker whose every attempt failed keeps the bars of this year that the table already holds, so a bad
-    hour of the API costs a day's prices and not a ticker's history.
+    hour of the API costs a day's prices and not a ticker's history. If no ticker got new bars, nothing is written.
     """
     window = DayRange.year_to_date(today or date.today())
     requested = tickers.select("ticker").distinct()
     responses = source.fetch(requested, window)
     warehouse.overwrite(FETCH_OUTCOMES_TABLE, fetch_outcomes(requested, responses))
-    rows = market_rows(responses, window)
-    if warehouse.exists(table):
-        failed = warehouse.read(FETCH_OUTCOMES_TABLE).where(F.col("outcome") == "failed")
+    failed = warehouse.read(FETCH_OUTCOMES_TABLE).where(F.col("outcome") == "failed").select("ticker")
+    rows, fresh = materialize_and_measure(market_rows(responses, window), {"bars": F.count("*")})
+    if not fresh["bars"]:
+        return _nothing_written(rows, requested, warehouse, table)
+    if not warehouse.ensure_table(table, rows.schema):
         this_year = warehouse.read(table).where(window.contains(F.to_date("Date")))
         rows = rows.unionByName(this_year.join(failed, this_year.Ticker == failed.ticker, "left_semi"))
-    return _replace_market(rows, requested, warehouse, table)
+    return _report(warehouse.refresh(table, rows), warehouse.read(table), requested, failed)
 
 
-def _replace_market(rows: DataFrame, requested: DataFrame, warehouse: Warehouse, table: str) -> RefreshReport:
-    try:
-        rows_written = warehouse.refresh(table, rows)
-    except EmptyResultError:
-        log.warning("no ticker has bars of this year; %s is left as it was", table)
-        return RefreshReport(0, warehouse.read(table) if warehouse.exists(table) else rows.limit(0), requested)
+def _nothing_written(rows: DataFrame, requested: DataFrame, warehouse: Warehouse, table: str) -> RefreshReport:
+    log.warning("no ticker delivered bars of this year; %s is left as it was", table)
+    stored = warehouse.read(table) if warehouse.exists(table) else rows.limit(0)
+    return RefreshReport(0, stored, 0, requested.limit(0), requested)
+
 
-    stored = warehouse.read(table)
-    skipped = requested.join(stored.select(stored.Ticker.alias("ticker")).distinct(), "ticker", "left_anti")
-    skipped_count, example = skipped.agg(F.count("*"), F.min("ticker")).first()
-    if skipped_count:
-        log.warning("%d requested tickers, such as %r, have no bars and were skipped", skipped_count, example)
-    return RefreshReport(rows_written, stored, skipped)
+def _report(rows_written: int, stored: DataFrame, requested: DataFrame, failed: DataFrame) -> RefreshReport:
+    held = stored.select(stored.Ticker.alias("ticker"), F.lit(True).alias("is_held")).distinct()
+    marked = requested.join(held, "ticker", "left").join(failed.withColumn("has_failed", F.lit(True)), "ticker", "left")
+    fate = F.when(F.col("is_held").isNull(), "skipped").when(F.col("has_failed"), "carried").otherwise("fresh")
+    fates = marked.select("ticker", fate.alias("fate"))
+    found = {fate: rest for fate, *rest in fates.groupBy("fate").agg(F.count("*"), F.min("ticker")).collect()}
+    if "carried" in found:
+        log.warning("%d requested tickers, such as %r, failed and keep their old bars", *found["carried"])
+    if "skipped" in found:
+        log.warning("%d requested tickers, such as %r, have no bars and were skipped", *found["skipped"])
+    carried, skipped = (fates.where(F.col("fate") == fate).select("ticker") for fate in ("carried", "skipped"))
+    return RefreshReport(rows_written, stored, found["fresh"][0], carried, skipped)
 
 
 def fetch_outcomes(tickers: DataFrame, responses: DataFrame) -> DataFrame:
@@ -129,6 +147,14 @@ def market_ytd_refresh(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return refresh_market(read_dataset(spark, data_dir, "watchlist"), as_of, source, warehouse).table
 
 
+def market_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live refresh and its retrying client against the recorded calls, up to the day of the last one."""
+    responses = read_dataset(spark, data_dir, "market_responses")
+    today = responses.agg(F.max("fetched_at").cast("date")).first()[0]
+    warehouse = Warehouse.for_job(spark, "live_refresh", data_dir)
+    return refresh_live(read_dataset(spark, data_dir, "watchlist"), ReplayedPrices(responses), warehouse, today).table
+
+
 def market_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price API delivered for each watchlist ticker, so that none is skipped silently."""
     return fetch_outcomes(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "market_responses"))

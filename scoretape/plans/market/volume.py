@@ -50,7 +50,7 @@ def forecast_volumes(feed: DataFrame, held_out_from: date) -> Evaluation:
 
     is_later = F.col("trade_date") >= F.lit(held_out_from)
     examples = days.where(~is_later).withColumns({"label": log_volume - week_mean, "weight": F.lit(1.0)})
-    departure = fit_model(examples, [F.col(name) - week_mean for name in signals])
+    departure = fit_model(examples, [F.col(name) - week_mean for name in signals]).linear
     forecasts = days.where(is_later).withColumn("predicted_log_volume", week_mean + departure)
 
     compared = {"mae": "predicted_log_volume", "mae_previous_day": "previous", "mae_week_mean": "week_mean"}

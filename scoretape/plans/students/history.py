@@ -18,8 +18,8 @@ KEYLESS_TABLE = "results_without_key"
 
 
 def result_history(warehouse: Warehouse) -> VersionedTable:
-    """The table with the newest result per student and exam day, partitioned by exam month."""
-    return VersionedTable(warehouse, "results", SITTING, RESULT_VERSION, partition="month")
+    """The table with the newest result per student and exam day, partitioned by that day."""
+    return VersionedTable(warehouse, "results", SITTING, RESULT_VERSION, partition="day")
 
 
 def merge_results(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> MergeReport:
@@ -30,7 +30,7 @@ def merge_results(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> Me
     """
     has_key = F.col("student_id").isNotNull() & F.col("exam_date").isNotNull()
     keyless = batch.where(~has_key).distinct().withColumn("batch_name", F.lit(batch_name))
-    keyed = batch.where(has_key).withColumn("month", F.trunc("exam_date", "month"))
+    keyed = batch.where(has_key).withColumn("day", F.col("exam_date"))
     report, _ = side_by_side(
         warehouse.spark,
         lambda: result_history(warehouse).merge(keyed),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoretape.functions.dates import start_of_day
 from scoretape.functions.text import tidy_label
 from scoretape.operators.joins import join_dimension
-from scoretape.operators.regression import Evaluation, evaluate, fit_model
+from scoretape.operators.regression import Evaluation, Model, evaluate, fit_model
 from scoretape.plans.students.columns import (
     HIGH_SCORE,
     HIGHEST_SCORE,
@@ -37,17 +37,17 @@ def _split_by_upload(results: DataFrame, held_out_from: date, *columns: str | Co
     return distinct_records(earlier, *columns), results.where(is_later).select("record_id", *columns)
 
 
-def _fit_math(examples: DataFrame) -> Column:
+def _fit_math(examples: DataFrame) -> Model:
     """A linear model of its own for each pattern of known reading and writing scores, so none is imputed."""
     reading, writing = F.col("reading_score"), F.col("writing_score")
-    pattern = F.concat_ws("+", F.when(reading.isNotNull(), "reading"), F.when(writing.isNotNull(), "writing"))
+    pattern = 2 * reading.isNull().cast("int") + writing.isNull().cast("int")
     scores = [
         F.zeroifnull(F.when(other.isNull() == alone, score))
         for score, other in ((reading, writing), (writing, reading))
         for alone in (False, True)
     ]
-    labels = [F.concat_ws(":", pattern, tidy_label(F.col(name))) for name in LABELS]
-    return fit_model(examples, scores, [pattern, *labels], fallback=HIGHEST_SCORE / 2)
+    labels = [F.struct(pattern, tidy_label(F.col(name))) for name in LABELS]
+    return fit_model(examples, [*scores, *(pattern == gap for gap in (1, 2, 3))], labels, fallback=HIGHEST_SCORE / 2)
 
 
 def predict_math_scores(results: DataFrame, held_out_from: date) -> Evaluation:
@@ -56,7 +56,8 @@ def predict_math_scores(results: DataFrame, held_out_from: date) -> Evaluation:
     examples = earlier.groupBy(*LABELS, "reading_score", "writing_score").agg(
         F.avg("math_score").alias("label"), F.count("*").alias("weight")
     )
-    in_range = F.greatest(F.least(_fit_math(materialize(examples)), F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
+    later = _fit_math(materialize(examples)).predict(later, "fitted")
+    in_range = F.greatest(F.least("fitted", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
     predictions = distinct_records(later, F.col("math_score").alias("actual_math"), in_range.alias("predicted_math"))
     miss = F.col("predicted_math") - F.col("actual_math")
     return evaluate("math score model", predictions, {"rmse": F.sqrt(F.avg(miss * miss)), "mae": F.avg(F.abs(miss))})
@@ -74,14 +75,14 @@ def predict_high_scorers(results: DataFrame, held_out_from: date, prior_weight:
     share = F.avg(F.col("high_scorer").cast("int"))
     backgrounds = materialize(earlier.groupBy(*LABELS).agg(share.alias("label"), F.count("*").alias("weight")))
     tidied = [tidy_label(F.col(name)) for name in LABELS]
-    prior = fit_model(backgrounds, categories=tidied, logistic=True, fallback=0.5)
+    model, prior = fit_model(backgrounds, categories=tidied, logistic=True, fallback=0.5), F.col("prior")
     blended = (F.col("weight") * F.col("label") + prior_weight * prior) / (F.col("weight") + prior_weight)
 
     # A struct key lets null labels match each other.
     background = F.struct(*LABELS).alias("background")
-    seen = backgrounds.select(background, blended.alias("blended"))
+    seen, later = backgrounds.select(background, "label", "weight"), model.predict(later, "prior")
     matched = join_dimension(later.select("*", background), seen, ["background"], "left", spread_by=["record_id"])
-    predictions = distinct_records(matched, "high_scorer", F.coalesce("blended", prior).alias("probability"))
+    predictions = distinct_records(matched, "high_scorer", F.coalesce(blended, prior).alias("probability"))
     miss = F.col("probability") - F.col("high_scorer").cast("int")
     return evaluate("high scorer model", predictions, {"brier": F.avg(miss * miss)})
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoretape.functions.numbers import count_true
@@ -10,7 +12,7 @@ from scoretape.functions.text import tidy_label
 from scoretape.operators.joins import join_lookup
 from scoretape.operators.summaries import profile_columns
 from scoretape.plans.students.columns import LABELS, LEVEL, SCORES, distinct_records, is_valid_score
-from scoretape.session import side_by_side
+from scoretape.session import Scratch
 from scoretape.sources.datasets import read_dataset
 from scoretape.warehouse import Warehouse
 
@@ -58,31 +60,32 @@ def find_problems(results: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 def validate_results(results: DataFrame, demographics: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Overwrite the clean table and the quarantine, check that no record went astray, and return both."""
-    judged = find_problems(results, demographics)
+    """Overwrite the clean table and the quarantine, check that no record went astray, and return both.
+
+    The results are read, freed of copies, counted and judged once. The two tables are split from that outcome.
+    """
+    delivered = Observation()
+    records = distinct_records(results, "student_id", *LABELS, *SCORES).observe(delivered, *control_totals())
     is_clean = F.col("problems") == ""
-    warehouse.overwrite_all(
-        {
-            CLEAN_TABLE: judged.where(is_clean).drop("problems").distinct(),
-            QUARANTINE_TABLE: judged.where(~is_clean).distinct(),
-        }
-    )
+    with Scratch(warehouse.spark) as scratch:
+        judged = scratch.store(find_problems(records, demographics))
+        clean, quarantined = judged.where(is_clean).drop("problems"), judged.where(~is_clean)
+        warehouse.overwrite_all({CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantined})
     stored = warehouse.read(CLEAN_TABLE).withColumn("problems", F.lit("")).unionByName(warehouse.read(QUARANTINE_TABLE))
-    require_each_record_once(results, stored)
+    require_each_record_once(delivered.get, stored)
     return stored
 
 
-def require_each_record_once(delivered: DataFrame, stored: DataFrame) -> None:
-    """Fail unless ``stored`` has exactly one row for each ``record_id`` of ``delivered`` and no others.
+def control_totals() -> list[Column]:
+    """The number of ``records`` and a 64-bit ``checksum`` of their ids, which need no shuffle."""
+    return [F.count("*").alias("records"), F.bit_xor(F.xxhash64("record_id")).alias("checksum")]
 
-    The two are compared by their counts and a 64-bit checksum of the ids, so the stored rows need no shuffle.
-    """
-    control = F.count("*").alias("records"), F.bit_xor(F.xxhash64("record_id")).alias("checksum")
-    due, found = side_by_side(
-        stored.sparkSession, distinct_records(delivered).agg(*control).first, stored.agg(*control).first
-    )
+
+def require_each_record_once(due: Mapping[str, int | None], stored: DataFrame) -> None:
+    """Fail unless ``stored`` has the ``control_totals`` that are due: those of the distinct delivered records."""
+    found = stored.agg(*control_totals()).first().asDict()
     if found != due:
-        raise LostRecordsError(f"the {found.records} stored rows are not the {due.records} delivered records")
+        raise LostRecordsError(f"the {found['records']} stored rows are not the {due['records']} delivered records")
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

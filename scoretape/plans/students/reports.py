@@ -31,6 +31,12 @@ def unprepared_high_scorers(results: DataFrame, genders: Sequence[str], above: i
     )
 
 
+def with_parent_salary(results: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The math and reading score of each result whose level the lookup has, with that level's city and salary."""
+    placed = join_lookup(results, demographics, LEVEL)
+    return placed.select(LEVEL, "city", "avg_salary_pln", "math_score", "reading_score")
+
+
 def score_totals(results: DataFrame, *keys: str, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
     """Per group, ``row_count`` and each subject's ``<subject>_sum`` and ``<subject>_count``.
 
@@ -112,8 +118,7 @@ def high_scorers_without_prep(spark: SparkSession, data_dir: str) -> DataFrame:
 def students_with_parent_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's math and reading score beside the city and mean salary of the parents' education level."""
     results = read_dataset(spark, data_dir, "student_results")
-    placed = join_lookup(results, read_dataset(spark, data_dir, "parent_demographics"), LEVEL)
-    return placed.select(LEVEL, "city", "avg_salary_pln", "math_score", "reading_score")
+    return with_parent_salary(results, read_dataset(spark, data_dir, "parent_demographics"))
 
 
 def salary_vs_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from scoretape.functions.names import clean_name, safe_name, underscored
 from scoretape.operators.joins import join_dimension
 from scoretape.plans.students.columns import SCORES
 from scoretape.session import materialize
-from scoretape.sources.uploads import UploadTable, explode_data_lines, header_cells, header_keys, open_uploads
+from scoretape.sources.uploads import Uploads, header_cells, header_keys, open_uploads
 
 
-def clean_headers(files: DataFrame) -> DataFrame:
+def clean_headers(uploads: Uploads) -> DataFrame:
     """Per file and header cell: its raw, clean and safe name, and whether the safe one clashes with another."""
     repeats = repeated_values(F.transform("names", lambda name: F.lower(safe_name(name))))
-    headers = files.select("file_id", header_cells(F.col("file_text")).alias("names")).withColumn("repeats", repeats)
+    headers = uploads.headers().select("file_id", header_cells().alias("names")).withColumn("repeats", repeats)
     cells = headers.select("file_id", "repeats", F.posexplode("names").alias("position", "raw_name"))
     raw_name = F.col("raw_name")
     return cells.select(
@@ -32,19 +32,20 @@ def clean_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(files: DataFrame) -> DataFrame:
+def infer_column_types(uploads: Uploads) -> DataFrame:
     """Per file and header cell: how many cells below it are filled, and the narrowest type that holds them all."""
-    names = F.posexplode(header_cells(F.col("file_text"))).alias("position", "raw_name")
+    names = F.posexplode(header_cells()).alias("position", "raw_name")
     cells = F.posexplode(split_cells(F.col("line"))).alias("position", "cell")
     found = (
-        explode_data_lines(files.select("file_id", "file_text"))
+        uploads.data_lines()
         .select("file_id", cells)
         .where(F.col("cell") != "")
         .groupBy("file_id", "position")
         .agg(F.count("*").alias("filled_cells"), F.max(narrowest_type(F.col("cell"))).alias("widest"))
     )
     return (
-        files.select("file_id", names)
+        uploads.headers()
+        .select("file_id", names)
         .join(found, ["file_id", "position"], "left")
         .select(
             "file_id",
@@ -56,21 +57,15 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_files(uploads: Uploads) -> DataFrame:
     """Per file: its size, its short and long lines, its unparsable scores, and the earlier upload that it repeats.
 
-    Texts are compared by their SHA-256 digest, so none is shuffled to find its copies.
+    Texts are compared by their digests, so none is shuffled to find its copies.
     """
-    headed = files.withColumn("names", header_keys(F.col("file_text")))
-    described = headed.select(
-        "file_id",
-        "school_id",
-        "uploaded_at",
-        F.sha2("file_text", 256).alias("digest"),
-        F.array_size("names").alias("header_cells"),
-    )
+    width = F.array_size(header_keys()).alias("header_cells")
+    described = uploads.headers().select("file_id", "school_id", "uploaded_at", "digest", width)
     counts = ["header_cells", "data_lines", "short_lines", "long_lines", "bad_scores"]
-    audited = materialize(described.join(_line_faults(headed), "file_id", "left").fillna(0, counts))
+    audited = materialize(described.join(_line_faults(uploads), "file_id", "left").fillna(0, counts))
 
     originals = (
         audited.where(F.col("data_lines") > 0)
@@ -84,10 +79,10 @@ def audit_files(files: DataFrame) -> DataFrame:
     return matched.select("file_id", "school_id", *counts, copy_of)
 
 
-def _line_faults(headed: DataFrame) -> DataFrame:
-    score_positions = F.array_compact(F.transform("names", lambda name, at: F.when(name.isin(*SCORES), at)))
-    layouts = headed.select("file_id", F.size("names").alias("width"), score_positions.alias("scored"), "file_text")
-    lines = explode_data_lines(layouts).withColumn("cells", split_cells(F.col("line")))
+def _line_faults(uploads: Uploads) -> DataFrame:
+    score_positions = F.array_compact(F.transform(header_keys(), lambda name, at: F.when(name.isin(*SCORES), at)))
+    lines = uploads.data_lines(width=F.size(header_keys()), scored=score_positions)
+    lines = lines.withColumn("cells", split_cells(F.col("line")))
     scores = F.transform("scored", lambda at: F.get("cells", at))
     bad_scores = F.filter(scores, lambda cell: (cell != "") & typed_cell(cell, IntegerType()).isNull())
     faults = lines.select(
@@ -101,10 +96,10 @@ def _line_faults(headed: DataFrame) -> DataFrame:
     )
 
 
-def list_json_fields(files: DataFrame) -> DataFrame:
+def list_json_fields(uploads: Uploads) -> DataFrame:
     """Per top-level key and kind of value: in how many valid lines and in how many files it occurs."""
     line = F.col("line")
-    members = UploadTable(files).lines().where(is_json_object(line)).select("file_id", F.inline(tagged_members(line)))
+    members = uploads.lines().where(is_json_object(line)).select("file_id", F.inline(tagged_members(line)))
     per_file = members.groupBy("file_id", "key", value_kind(F.col("value")).alias("kind")).count()
     name = member_name(F.col("key"))
     return per_file.groupBy(name.alias("field_name"), "kind", underscored(name).alias("clean_name")).agg(
@@ -114,19 +109,19 @@ def list_json_fields(files: DataFrame) -> DataFrame:
 
 def csv_header_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded column name mapped to one that a table accepts, with the names that then collide."""
-    return clean_headers(open_uploads(spark, data_dir, "student_csv_files").files)
+    return clean_headers(open_uploads(spark, data_dir, "student_csv_files"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV upload's column types, to see which files would load with an unexpected schema."""
-    return infer_column_types(open_uploads(spark, data_dir, "student_csv_files").files)
+    return infer_column_types(open_uploads(spark, data_dir, "student_csv_files"))
 
 
 def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to tell each sender about a CSV upload: ragged lines, unparsable scores, or a repeated file."""
-    return audit_files(open_uploads(spark, data_dir, "student_csv_files").files)
+    return audit_files(open_uploads(spark, data_dir, "student_csv_files"))
 
 
 def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that the JSON uploads really have: every key, the kinds of value it holds, and how often."""
-    return list_json_fields(open_uploads(spark, data_dir, "student_json_files").files)
+    return list_json_fields(open_uploads(spark, data_dir, "student_json_files"))

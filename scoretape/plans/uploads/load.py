@@ -1,4 +1,4 @@
-"""Loading uploaded exam results into managed tables. Every run replaces what the last one stored."""
+"""Loading uploaded exam results into managed tables. A run that fails or finds nothing leaves the old rows."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType, VariantType
 
-from scoretape.functions.arrays import repeated_values
+from scoretape.functions.arrays import bind, repeated_values
 from scoretape.functions.csv_text import filled_cell, split_cells, typed_cell
 from scoretape.functions.json_text import json_integer, json_object_fields
 from scoretape.functions.names import clean_column_names
@@ -18,11 +20,11 @@ from scoretape.functions.numbers import count_true
 from scoretape.operators.joins import require_unique
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA
 from scoretape.plans.students.reports import rank_regions
-from scoretape.session import cached, side_by_side
+from scoretape.session import Scratch, side_by_side
 from scoretape.sources.datasets import SCHEMAS
 from scoretape.sources.literals import literal_rows
-from scoretape.sources.uploads import Uploads, explode_data_lines, header_keys, open_uploads
-from scoretape.warehouse import Warehouse
+from scoretape.sources.uploads import Uploads, header_keys, open_uploads
+from scoretape.warehouse import EmptyResultError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +47,7 @@ POLISH_DEMOGRAPHICS = (
 
 @dataclass(frozen=True)
 class CsvLoadReport:
-    """What a CSV load took in, and what it could not."""
+    """What a CSV load took in, and what it could not. With no ``loaded_rows``, the table was left as it was."""
 
     loaded_rows: int
     rejected_files: int
@@ -57,6 +59,17 @@ def typed_student_columns() -> list[Column]:
     return [typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in STUDENT_SCHEMA]
 
 
+def reload_table(warehouse: Warehouse, table: str, rows: DataFrame, allow_changed_columns: bool = False) -> int:
+    """Replace a table's rows and return their number. With none, the old ones stay; a missing table is made empty."""
+    try:
+        return warehouse.refresh(table, rows, allow_changed_columns)
+    except EmptyResultError:
+        log.warning("the files hold no rows to load; %s is left as it was", table)
+        if not warehouse.exists(table):
+            warehouse.ensure_table(table, rows.schema)
+        return 0
+
+
 def load_csv(uploads: Uploads, warehouse: Warehouse, audit: Warehouse | None = None) -> CsvLoadReport:
     """Overwrite the student table with the CSV files that have exactly the expected header.
 
@@ -70,13 +83,14 @@ def load_csv(uploads: Uploads, warehouse: Warehouse, audit: Warehouse | None = N
     students = scan.cells.select(*typed, unparsable.alias("unparsable"))
     students = students.observe(observed, F.sum("unparsable").alias("cells")).drop("unparsable")
 
+    warehouse.create_schema()
     loaded_rows, rejected_files = side_by_side(
         warehouse.spark,
-        lambda: warehouse.overwrite(STUDENT_TABLE, students),
+        lambda: reload_table(warehouse, STUDENT_TABLE, students),
         lambda: audit.overwrite(REJECTED_FILES_TABLE, scan.rejected) if audit else scan.rejected.count(),
     )
     warehouse.require_listed(STUDENT_TABLE)
-    report = CsvLoadReport(loaded_rows, rejected_files, observed.get["cells"] or 0)
+    report = CsvLoadReport(loaded_rows, rejected_files, observed.get["cells"] if loaded_rows else 0)
     if audit:
         summary = "loaded_rows bigint, rejected_files bigint, unparsable_cells bigint"
         audit.overwrite(LOAD_SUMMARY_TABLE, literal_rows(audit.spark, [astuple(report)], summary))
@@ -84,23 +98,54 @@ def load_csv(uploads: Uploads, warehouse: Warehouse, audit: Warehouse | None = N
     return report
 
 
-def load_csv_by_name(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def reload_in_turn(runs: Sequence[Uploads], warehouse: Warehouse) -> DataFrame:
+    """Load each set of uploads in order, going on after one that fails, and describe the stored table after each.
+
+    ``reason`` says why a run replaced nothing.
+    """
+    warehouse.ensure_table(STUDENT_TABLE, STUDENT_SCHEMA)
+    outcomes = []
+    for run_no, uploads in enumerate(runs, 1):
+        try:
+            report = load_csv(uploads, warehouse)
+            reason = None if report.loaded_rows else f"no rows to load; {report.rejected_files} files were rejected"
+        except (PySparkException, Py4JJavaError) as error:
+            reason = f"broke off: {str(error).splitlines()[0]}"
+        if reason:
+            log.warning("run %d replaced nothing: %s", run_no, reason)
+        stored = warehouse.read(STUDENT_TABLE).agg(F.count("*"), F.sum("math_score")).first()
+        outcomes.append((run_no, reason is None, *stored, reason))
+    described = "run_no int, replaced boolean, row_count bigint, math_total bigint, reason string"
+    return literal_rows(warehouse.spark, outcomes, described)
+
+
+def _store_with_leftovers(warehouse: Warehouse, students: DataFrame, table: str, others: DataFrame) -> dict[str, int]:
+    warehouse.create_schema()
+    written = side_by_side(
+        warehouse.spark,
+        lambda: reload_table(warehouse, STUDENT_TABLE, students),
+        lambda: warehouse.overwrite(table, others),
+    )
+    return dict(zip((STUDENT_TABLE, table), written))
+
+
+def load_csv_by_name(uploads: Uploads, warehouse: Warehouse) -> dict[str, int]:
     """Overwrite the student table with CSV files of any layout, matching their columns by name.
 
     A file in which two names match each other is rejected whole and recorded with those names. Positions are
     looked up once per file, so all layouts are read in one scan. Returns the rows written per table.
     """
-    names = F.col("names")
-    judged = files.withColumn("names", header_keys(F.col("file_text")))
-    judged = judged.withColumn("colliding_names", repeated_values(names))
-
-    positions = F.array(*(F.array_position(names, name).cast("int") - 1 for name in STUDENT_SCHEMA.names))
-    accepted = judged.where(F.size("colliding_names") == 0).select("file_id", positions.alias("positions"), "file_text")
-    lines = explode_data_lines(accepted).withColumn("cells", split_cells(F.col("line")))
+    colliding = repeated_values(header_keys())
+    declared = F.lit(STUDENT_SCHEMA.names)
+    positions = bind(header_keys(), lambda keys: F.transform(declared, lambda name: F.array_position(keys, name) - 1))
+    lines = uploads.data_lines(F.size(colliding) == 0, positions=positions.cast("array<int>"))
     cells = {name: filled_cell(F.col("cells"), F.col("positions")[at]) for at, name in enumerate(STUDENT_SCHEMA.names)}
-    students = lines.withColumns(cells).select("file_id", *typed_student_columns())
-    rejected = judged.where(F.size("colliding_names") > 0).select("file_id", "file_name", "colliding_names")
-    return warehouse.overwrite_all({STUDENT_TABLE: students, COLLIDING_FILES_TABLE: rejected})
+    students = lines.withColumn("cells", split_cells(F.col("line"))).withColumns(cells)
+    judged = uploads.headers().select("file_id", "file_name", colliding.alias("colliding_names"))
+    rejected = judged.where(F.size("colliding_names") > 0)
+    return _store_with_leftovers(
+        warehouse, students.select("file_id", *typed_student_columns()), COLLIDING_FILES_TABLE, rejected
+    )
 
 
 def load_json(uploads: Uploads, warehouse: Warehouse) -> dict[str, int]:
@@ -119,10 +164,11 @@ def load_json(uploads: Uploads, warehouse: Warehouse) -> dict[str, int]:
     parsed = uploads.lines().withColumn("record", json_object_fields(F.col("line"), as_uploaded))
     flat = parsed.withColumn("line", F.when(F.col("record").isNull(), F.col("line"))).select("*", "record.*")
     typed = {name: json_integer(F.col(name), data_type) for name, data_type in integers.items()}
-    with cached(clean_column_names(flat.drop("record")).withColumns(typed)) as judged:
+    with Scratch(warehouse.spark) as scratch:
+        judged = scratch.store(clean_column_names(flat.drop("record")).withColumns(typed))
         students = judged.where(F.col("line").isNull()).select(STUDENT_SCHEMA.names)
         bad_lines = judged.where(F.col("line").isNotNull()).drop(*STUDENT_SCHEMA.names)
-        return warehouse.overwrite_all({STUDENT_TABLE: students, BAD_LINES_TABLE: bad_lines})
+        return _store_with_leftovers(warehouse, students, BAD_LINES_TABLE, bad_lines)
 
 
 def report_from_uploads(input_dir: str, warehouse: Warehouse, demographics: Sequence[tuple]) -> DataFrame:
@@ -154,7 +200,7 @@ def students_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append CSV uploads with reordered, missing or extra columns into one table, and return it."""
     warehouse = Warehouse.for_job(spark, "csv_by_name", data_dir)
-    load_csv_by_name(open_uploads(spark, data_dir, "student_csv_files").files, warehouse)
+    load_csv_by_name(open_uploads(spark, data_dir, "student_csv_files"), warehouse)
     return warehouse.read(STUDENT_TABLE)
 
 

@@ -3,27 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoretape.functions.csv_text import CSV_OPTIONS
 from scoretape.functions.json_text import STRICT_JSON
-from scoretape.functions.names import clean_column_names
+from scoretape.functions.names import clean_column_names, quoted
+from scoretape.session import scoped_settings
+
+_ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_FORMS = {"date": _ISO_DAY + r"\z", "timestamp_ntz": _ISO_DAY + r"[T ][0-9]{2}(:[0-9]{2}){2}(\.[0-9]{1,6})?\z"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """Read CSV files that share a header. Without a schema, types are inferred at the cost of a second pass.
 
     A file whose header differs, or a line that does not fit, fails the job rather than loading wrong values.
-    ``options`` are those of Spark's CSV reader.
+    ``options`` are those of Spark's CSV reader. Times that name no zone are not given the session's.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS).options(**options)
-    return clean_column_names(reader.csv(path, schema=schema, inferSchema=schema is None), safe=True)
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"').options(**options)
+    if schema is None:
+        with scoped_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+            schema = reader.csv(path, inferSchema=True).schema
+    return clean_column_names(reader.csv(path, schema=schema), safe=True)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
-    """Read JSON-lines files. Without a schema, keys and types are inferred at the cost of a second pass.
+    """Read JSON-lines files. Without a schema, keys and types are inferred at the cost of two more passes.
 
     A line that does not fit fails the job. ``options`` are those of Spark's JSON reader.
     """
     reader = spark.read.options(mode="FAILFAST", **STRICT_JSON).options(**options)
-    return clean_column_names(reader.json(path, schema=schema), safe=True)
+    rows = clean_column_names(reader.json(path, schema=schema), safe=True)
+    return _with_dates_typed(rows) if schema is None else rows
+
+
+def _with_dates_typed(rows: DataFrame) -> DataFrame:
+    """JSON has no dates, so a text column that holds only ISO days, or only ISO times without zone, is converted."""
+    tried = [(name, kind) for name, held in rows.dtypes if held == "string" for kind in _ISO_FORMS]
+    if not tried:
+        return rows
+    texts = {name: F.col(quoted(name)) for name, _ in tried}
+    fitting = [texts[name].rlike(_ISO_FORMS[kind]) & texts[name].try_cast(kind).isNotNull() for name, kind in tried]
+    always = [F.bool_and(F.when(texts[name].isNotNull(), fits)) for (name, _), fits in zip(tried, fitting)]
+    found = zip(tried, rows.agg(*always).first())
+    return rows.withColumns({name: texts[name].cast(kind) for (name, kind), fits in found if fits})

@@ -85,10 +85,11 @@ class PatientClient:
             time.sleep(max(0.0, self._next_call_at - time.monotonic()))
             self._next_call_at = time.monotonic() + self.pause
             reply = self.send(url, self.timeout)
-            yield reply
             if not reply.is_worth_retrying():
                 self._failed_in_a_row = 0
+                yield reply
                 return
+            yield reply
             backoff = self.first_backoff * 2**attempt * random.uniform(1.0, 1.5)
             wait = min(max(backoff, reply.retry_after), self.longest_wait)
             self._next_call_at = max(self._next_call_at, time.monotonic() + wait)

@@ -1,30 +1,40 @@
 """Uploaded text files, either held as rows of a table or lying in a folder.
 
-Both kinds of source answer the same questions, so every job works on either. Lines and rejections name their
-file by ``file_id`` in a table and by ``file_path`` in a folder.
+Both kinds of source answer the same questions with the same parser, so every job works on either. In a folder, a
+file's ``file_name`` is its path, its ``file_id`` a hash of that, and its last change the time of upload.
 """
 
 from __future__ import annotations
 
+import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
+from functools import cached_property
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoretape.functions.arrays import bind
-from scoretape.functions.csv_text import CSV_OPTIONS, as_text, declared_cells, split_cells
+from scoretape.functions.csv_text import filled_cell, split_cells
 from scoretape.functions.names import match_key
-from scoretape.functions.text import after_first_filled_line, first_filled_line, is_filled, split_lines
+from scoretape.functions.text import first_filled_line, is_filled, split_lines
 from scoretape.operators.joins import join_dimension
 from scoretape.operators.partitioning import spread
 from scoretape.session import materialize
 from scoretape.sources.datasets import FILES_PER_BATCH, read_dataset
+from scoretape.sources.literals import literal_rows
+
+log = logging.getLogger(__name__)
 
 LINES_PER_BLOCK = 2_000
 
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_LISTED = "file_path string, file_size bigint, file_modification_time timestamp, is_hidden boolean"
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -34,134 +44,201 @@ class CsvScan:
     rejected: DataFrame
 
 
-class Uploads(Protocol):
-    """A set of uploaded files, read whole, line by line or as CSV."""
+class Uploads(ABC):
+    """A set of uploaded files. Blank lines are skipped, and the first line left in a file is its header."""
 
-    @property
-    def files(self) -> DataFrame:
-        """One row per file with its whole text, in the columns of the ``student_csv_files`` dataset."""
+    @abstractmethod
+    def headers(self) -> DataFrame:
+        """One row per file: ``file_id``, ``school_id``, ``file_name``, ``uploaded_at``, its ``header`` or null, a
+        ``digest`` of its content, and ``is_hidden`` if its name keeps Spark from reading it.
+        """
 
+    @abstractmethod
     def lines(self) -> DataFrame:
-        """Every non-blank ``line`` with the file that it came from."""
+        """Every ``line``, headers too, with its ``file_id`` and, in a folder, its ``file_name``."""
+
+    @abstractmethod
+    def data_lines(self, wanted: Column | bool = True, **per_file: Column) -> DataFrame:
+        """``file_id``, ``line_no`` from 1 and ``line`` for the lines below the header of each ``wanted`` file.
+
+        ``wanted`` and the further columns ``per_file`` are expressions over ``headers``, worked out once per file.
+        """
+
+    def rejected(self, reason: Column) -> DataFrame:
+        """The files for which ``reason``, an expression over ``headers``, is not null."""
+        judged = self.headers().select("file_id", "file_name", "header", reason.alias("reason"))
+        return judged.where(F.col("reason").isNotNull())
 
     def read_csv(self, schema: StructType) -> CsvScan:
         """Read the files whose header names exactly the declared columns, in order, and reject the others."""
+        declared = F.lit([name.lower() for name in schema.names])
+        reason = F.coalesce(unreadable_reason(), F.when(header_keys() != declared, "unexpected_header"))
+        lines = self.data_lines(reason.isNull()).select("file_id", split_cells(F.col("line")).alias("cells"))
+        cells = (filled_cell(F.col("cells"), F.lit(at)).alias(name) for at, name in enumerate(schema.names))
+        return CsvScan(lines.select("file_id", *cells), self.rejected(reason))
 
 
 @dataclass(frozen=True)
-class UploadTable:
+class UploadTable(Uploads):
     """Files held as rows with ``file_id``, ``file_name`` and ``file_text``."""
 
     files: DataFrame
 
+    def headers(self) -> DataFrame:
+        return self._described().drop("file_text")
+
     def lines(self) -> DataFrame:
-        return explode_lines(self.files.select("file_id", "file_text"))
+        return _explode_lines(self.files.select("file_id", "file_text")).drop("line_no")
 
-    def read_csv(self, schema: StructType) -> CsvScan:
-        header = first_filled_line(F.col("file_text"))
-        judged = self.files.withColumns({"header": header, "reason": _rejection_reason(header, schema)})
-        accepted = judged.where(F.col("reason").isNull()).select("file_id", "file_text")
-        cells = declared_cells(F.col("line"), schema).alias("cells")
-        return CsvScan(
-            cells=explode_data_lines(accepted).select("file_id", cells).select("file_id", "cells.*"),
-            rejected=judged.where(F.col("reason").isNotNull()).select("file_id", "file_name", "header", "reason"),
+    def data_lines(self, wanted: Column | bool = True, **per_file: Column) -> DataFrame:
+        chosen = self._described().where(F.lit(wanted)).withColumns(per_file)
+        return _explode_lines(chosen.select("file_id", *per_file, "file_text")).where(F.col("line_no") > 0)
+
+    def _described(self) -> DataFrame:
+        text = F.col("file_text")
+        return self.files.withColumns(
+            {"header": first_filled_line(text), "digest": F.sha2(text, 256), "is_hidden": F.lit(False)}
         )
 
 
 @dataclass(frozen=True)
-class UploadFolder:
-    """Files in a folder and its subfolders. Large files are split among tasks; Spark skips files of no bytes."""
+class UploadFolder(Uploads):
+    """Real files, read by line so that a large one is split among tasks.
 
-    spark: SparkSession
-    path: str
+    ``listing`` has a row per file, and ``scan`` a row per line with the file's ``_metadata``.
+    """
 
-    @property
-    def files(self) -> DataFrame:
-        return _as_file_rows(self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
+    listing: DataFrame
+    scan: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> UploadFolder:
+        """The files in a folder and its subfolders."""
+        readable = _listed(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
+        listing = readable.union(literal_rows(spark, _passed_over(path), _LISTED))
+        return cls(listing, spark.read.text(path, **_TEXT_OPTIONS).select("_metadata", "value"))
+
+    @classmethod
+    def of_batch(cls, scan: DataFrame) -> UploadFolder:
+        """The files of one batch of ``stream_upload_folder``."""
+        return cls(_listed(scan).distinct(), scan)
+
+    def headers(self) -> DataFrame:
+        numbered = self._numbered_lines
+        checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
+        header = F.max(F.when(F.col("line_no") == 0, F.col("line")))
+        contents = numbered.groupBy("file_id").agg(header.alias("header"), F.array(*checksums).alias("checksums"))
+        files = self.listing.withColumn("file_id", F.xxhash64("file_path")).join(contents, "file_id", "left")
+        return files.select(
+            "file_id",
+            F.lit(None).cast("bigint").alias("school_id"),
+            F.col("file_path").alias("file_name"),
+            F.col("file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+            "header",
+            F.struct("file_size", "checksums").cast("string").alias("digest"),
+            "is_hidden",
+        )
 
     def lines(self) -> DataFrame:
-        return self._all_lines().where(is_filled(F.col("line"))).drop("file_block_start")
-
-    def read_csv(self, schema: StructType) -> CsvScan:
-        judged = materialize(self._headers().withColumn("reason", _rejection_reason(F.col("header"), schema)))
-        accepted = judged.where(F.col("reason").isNull()).select("file_path")
-
-        reader = self.spark.read.schema(as_text(schema)).options(header=True, recursiveFileLookup=True, **CSV_OPTIONS)
-        cells = reader.csv(self.path).select("_metadata.file_path", "_metadata.file_block_start", "*")
-        cells = join_dimension(cells, accepted, ["file_path"], "left_semi", spread_by=["file_block_start"])
-        return CsvScan(cells.drop("file_block_start"), judged.where(F.col("reason").isNotNull()))
-
-    def _headers(self) -> DataFrame:
-        """Each file's ``header``. Like Spark's CSV reader, this looks for it in the file's first split."""
-        first_filled = F.min_by("line", F.when(is_filled(F.col("line")), F.col("position")))
-        beginnings = self._all_lines().where(F.col("file_block_start") == 0)
-        numbered = beginnings.withColumn("position", F.monotonically_increasing_id())
-        return numbered.groupBy("file_path").agg(first_filled.alias("header"))
+        return self._filled_lines().drop("block")
+
+    def data_lines(self, wanted: Column | bool = True, **per_file: Column) -> DataFrame:
+        chosen = materialize(self.headers().where(F.lit(wanted)).withColumns(per_file).select("file_id", *per_file))
+        return join_dimension(self._numbered_lines.where("line_no > 0"), chosen, ["file_id"], spread_by=["line_no"])
+
+    def _filled_lines(self) -> DataFrame:
+        lines = self.scan.select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
+            .otherwise(F.col("value"))
+            .alias("line"),
+        )
+        return lines.where(is_filled(F.col("line")))
 
-    def _all_lines(self) -> DataFrame:
-        text = self.spark.read.text(self.path, recursiveFileLookup=True)
-        return text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
+    @cached_property
+    def _numbered_lines(self) -> DataFrame:
+        """The files are read once. Each task counts its own lines, and each block's start is joined back to them."""
+        counted = self._filled_lines().drop("file_name").withColumn("position", F.monotonically_increasing_id())
+        lines = materialize(counted)
+        blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.min("position").alias("first"))
+        before = F.sum("size").over(Window.partitionBy("file_id").orderBy("block")) - F.col("size")
+        shifts = materialize(blocks.select("file_id", "block", (before - F.col("first")).alias("shift")))
+        shifted = join_dimension(lines, shifts, ["file_id", "block"], spread_by=["position"])
+        return shifted.select("file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
 def open_uploads(spark: SparkSession, input_dir: str, dataset: str) -> Uploads:
     """The uploads in a folder: the Parquet dataset of that name if it holds one, otherwise its own files."""
     try:
-        return UploadTable(read_dataset(spark, input_dir, dataset))
+        files = read_dataset(spark, input_dir, dataset)
+        # A remote session looks for the path only when it is asked for the columns.
+        return UploadTable(files.select(files.columns))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    return UploadFolder(spark, input_dir)
+    return UploadFolder.at(spark, input_dir)
 
 
 def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The text files that arrive in a folder, as a stream of rows for ``UploadTable``."""
+    """The lines of the files that arrive in a folder, as a stream of batches for ``UploadFolder.of_batch``."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
-    return _as_file_rows(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+    return reader.text(folder, **_TEXT_OPTIONS).select("_metadata", "value")
 
 
-def header_cells(file_text: Column) -> Column:
-    """The cells of a file's first non-blank line, or null if it has none."""
-    return bind(first_filled_line(file_text), split_cells)
+def unreadable_reason() -> Column:
+    """Over ``Uploads.headers``: why a file has no header to go by, or null if it has one."""
+    return F.when(F.col("is_hidden"), "hidden_name").when(F.col("header").isNull(), "no_header")
 
 
-def header_keys(file_text: Column) -> Column:
+def header_cells() -> Column:
+    """Over ``Uploads.headers``: the header's cells, or null if there is none."""
+    return bind(F.col("header"), split_cells)
+
+
+def header_keys() -> Column:
     """The header's cells in the form in which they are compared with declared columns."""
-    return bind(match_key(first_filled_line(file_text)), split_cells)
+    return bind(match_key(F.col("header")), split_cells)
 
 
-def explode_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by one row per non-blank ``line``.
+def _explode_lines(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` by one row per non-blank ``line``, with its ``line_no`` from 0.
 
     Lines travel in blocks, so that one very long file can be parsed by many tasks.
     """
     kept = [name for name in files.columns if name != "file_text"]
-    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_BLOCK))
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("lines"), F.lit(1)), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    split = files.select(*kept, split_lines(F.col("file_text")).alias("lines"))
+    split = files.select(*kept, F.filter(split_lines(F.col("file_text")), is_filled).alias("lines"))
     in_blocks = split.select(*kept, F.posexplode(blocks).alias("block_no", "block"))
-    lines = spread(in_blocks, "file_id", "block_no", scan=files).select(*kept, F.explode("block").alias("line"))
-    return lines.where(is_filled(F.col("line")))
-
+    lines = spread(in_blocks, "file_id", "block_no", scan=files).select("*", F.posexplode("block").alias("at", "line"))
+    line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("at")
+    return lines.select(*kept, line_no.alias("line_no"), "line")
 
-def explode_data_lines(files: DataFrame) -> DataFrame:
-    """Like ``explode_lines``, without each file's header."""
-    return explode_lines(files.withColumn("file_text", after_first_filled_line(F.col("file_text"))))
 
+def _listed(scan: DataFrame) -> DataFrame:
+    described = (F.col("_metadata")[name].alias(name) for name in ("file_path", "file_size", "file_modification_time"))
+    return scan.select(*described, F.lit(False).alias("is_hidden"))
 
-def _as_file_rows(whole_texts: DataFrame) -> DataFrame:
-    """A file's path gives its id and name, and its last change the time of upload. Its sender is not known."""
-    return whole_texts.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(None).cast("bigint").alias("school_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-        F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "").alias("file_text"),
-    )
 
+def _passed_over(path: str) -> list[tuple]:
+    """The files that Spark's readers pass over in silence: those of no bytes, and those with a hidden name.
 
-def _rejection_reason(header: Column, schema: StructType) -> Column:
-    declared = F.lit([name.lower() for name in schema.names])
-    return bind(
-        match_key(header),
-        lambda key: F.when(key.isNull(), "no_header").when(split_cells(key) != declared, "unexpected_header"),
-    )
+    The checksums and success flags that Hadoop writes beside data are no uploads.
+    """
+    try:
+        is_local = urlsplit(path).scheme in ("", "file")
+        system, root = (fs.LocalFileSystem(), path.removeprefix("file:")) if is_local else fs.FileSystem.from_uri(path)
+        top = system.get_file_info(root)
+        found = [top] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
+    except (OSError, ValueError) as error:
+        log.warning("empty and hidden files in %s cannot be listed, and go unrecorded: %s", path, error)
+        return []
+    passed_over = []
+    for file in found:
+        is_hidden = any(part.startswith(("_", ".")) for part in file.path.removeprefix(top.path).split("/"))
+        is_bookkeeping = file.base_name == "_SUCCESS" or file.extension == "crc"
+        if file.is_file and (is_hidden or file.size == 0) and not is_bookkeeping:
+            passed_over.append((file.path, file.size, file.mtime, is_hidden))
+    return passed_over

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoretape.functions.dates import start_of_hour
 from scoretape.functions.numbers import is_finite_positive, relative_change
+from scoretape.operators.joins import broadcast_if_small, row_bytes
 from scoretape.operators.ranking import top_per_group
 from scoretape.operators.versions import latest_per_key
 from scoretape.plans.market.bars import BAR_KEY, BAR_VERSION
+from scoretape.session import Scratch
 from scoretape.sources.datasets import read_dataset
 from scoretape.sources.http_client import OK, TOO_MANY_REQUESTS
 from scoretape.sources.prices import bars_received
@@ -21,36 +23,45 @@ from scoretape.warehouse import Warehouse
 QUOTES_TABLE = "latest_quotes"
 HEALTH_TABLE = "api_health"
 
-_BOARD_BUCKETS = 8
+_BOARD_SLOTS = 32
 _QUOTE = ("trade_date", "close_price", *BAR_VERSION)
 
 
-def follow_latest_quotes(feed: DataFrame, runner: StreamRunner) -> StreamingQuery:
+def follow_latest_quotes(feed: DataFrame, runner: StreamRunner, slots: int = _BOARD_SLOTS) -> StreamingQuery:
     """Keep a stored board of each ticker's latest close and its change from the close before.
 
     A ticker's row remembers the versions of its last two days, which is all that a new, late or revised bar can
-    affect. The board is thus its own state, and merging a batch twice changes nothing. Only the hash buckets
-    that hold a ticker of the batch are rewritten.
+    affect. Each batch writes the rows of its own tickers to one of ``slots`` partitions, taken in turn, and the
+    newest row of a ticker counts. It also takes over the rows that still count in the next slot, on average a small
+    share of the board. No batch therefore overwrites a row that is needed, whenever it is cut off or repeated.
     """
     closes = feed.where(is_finite_positive(F.col("close_price"))).select("ticker", *_QUOTE)
 
-    def upsert(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        touched = [row[0] for row in batch.select(_bucket()).distinct().collect()]
-        board = warehouse.read(QUOTES_TABLE).where(F.col("bucket").isin(touched))
-        remembered = board.select("ticker", F.inline("last_days"))
-        warehouse.replace_partitions(QUOTES_TABLE, _board_rows(batch.unionByName(remembered)), "bucket")
+    def stamped(closes: DataFrame, batch_id: int) -> DataFrame:
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % slots)}
+        return _board_rows(closes).withColumns(stamps)
 
-    runner.warehouse.ensure_table(QUOTES_TABLE, _board_rows(closes).schema, "bucket")
+    def upsert(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+        earlier = warehouse.read(QUOTES_TABLE).where(F.col("slot") != batch_id % slots)
+        expires = F.col("slot") == (batch_id + 1) % slots
+        changed = batch.select("ticker", F.lit(True).alias("is_changed"))
+        named = changed.union(earlier.where(expires).select("ticker", F.lit(False)))
+        concerned = named.groupBy("ticker").agg(F.bool_or("is_changed").alias("is_changed"))
+        with Scratch(warehouse.spark) as scratch:
+            concerned, found = scratch.store_and_measure(concerned, {"size": F.sum(row_bytes(concerned.columns))})
+            versions = earlier.join(broadcast_if_small(concerned, found["size"] or 0), "ticker")
+            current = latest_per_key(versions, ["ticker"], ["batch_id"]).where(F.col("is_changed") | expires)
+            remembered = current.select("ticker", F.inline("last_days"))
+            warehouse.replace_partitions(QUOTES_TABLE, stamped(batch.unionByName(remembered), batch_id), "slot")
+
+    runner.warehouse.ensure_table(QUOTES_TABLE, stamped(closes, 0).schema, "slot")
     return runner.start(QUOTES_TABLE, closes, upsert)
 
 
 def quote_board(warehouse: Warehouse) -> DataFrame:
-    """The board that ``follow_latest_quotes`` has stored so far."""
-    return warehouse.read(QUOTES_TABLE).drop("last_days", "bucket")
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("ticker"), _BOARD_BUCKETS).alias("bucket")
+    """The board that ``follow_latest_quotes`` has stored so far, one row per ticker."""
+    stored = warehouse.read(QUOTES_TABLE).drop("last_days", "slot")
+    return latest_per_key(stored, ["ticker"], ["batch_id"]).drop("batch_id")
 
 
 def _board_rows(closes: DataFrame) -> DataFrame:
@@ -62,7 +73,6 @@ def _board_rows(closes: DataFrame) -> DataFrame:
         previous.alias("previous_close"),
         relative_change(latest, previous).alias("daily_change"),
         F.sort_array(F.collect_list(F.struct(*_QUOTE))).alias("last_days"),
-        _bucket(),
     )
 
 

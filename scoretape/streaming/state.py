@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from scoretape.streaming.runner import SHUFFLE_PARTITIONS
 from scoretape.warehouse import Warehouse
 
+# Each state partition is a store that is saved in every batch, so Spark's default of 200 suits few streams.
+_FEW_STORES = "16"
+
 
 def large_state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for state that grows with the data: kept on disk, with only its changes saved per batch."""
@@ -19,7 +22,7 @@ def large_state_settings(spark: SparkSession) -> dict[str, str]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)),
+        SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS, _FEW_STORES),
     }
 
 

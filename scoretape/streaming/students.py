@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from scoretape.plans.students.columns import LATE_AFTER_DAYS, LEVEL, STUDENT_SCH
 from scoretape.plans.students.reports import compare_regions, score_totals
 from scoretape.plans.uploads.load import typed_student_columns
 from scoretape.session import side_by_side
-from scoretape.sources.datasets import read_dataset
+from scoretape.sources.datasets import SCHEMAS, read_dataset
 from scoretape.sources.literals import literal_rows
-from scoretape.sources.uploads import UploadTable
+from scoretape.sources.uploads import Uploads, UploadTable
 from scoretape.streaming.replay import replay
 from scoretape.streaming.runner import StreamRunner
 from scoretape.streaming.state import add_to_running_totals, first_sightings, large_state_settings
@@ -28,14 +29,16 @@ WEEKLY_TABLE = "weekly_exam_summary"
 WEEKLY_TOTALS_TABLE = "weekly_exam_totals"
 
 
-def ingest_csv_uploads(files: DataFrame, runner: StreamRunner) -> StreamingQuery:
+def ingest_csv_uploads(
+    files: DataFrame, runner: StreamRunner, as_uploads: Callable[[DataFrame], Uploads] = UploadTable
+) -> StreamingQuery:
     """Append each arriving CSV file's students to a table exactly once, and record the rejected files.
 
     Each batch owns one partition of both tables, so a replayed batch replaces its own rows.
     """
 
-    def contents(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        scan = UploadTable(batch).read_csv(STUDENT_SCHEMA)
+    def contents(uploads: Uploads, batch_id: int) -> dict[str, DataFrame]:
+        scan = uploads.read_csv(STUDENT_SCHEMA)
         owner = F.lit(batch_id).cast("bigint").alias("batch_id")
         return {
             INGESTED_TABLE: scan.cells.select("file_id", *typed_student_columns(), owner),
@@ -43,10 +46,11 @@ def ingest_csv_uploads(files: DataFrame, runner: StreamRunner) -> StreamingQuery
         }
 
     def append(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        tables = contents(batch, batch_id).items()
+        tables = contents(as_uploads(batch), batch_id).items()
         side_by_side(warehouse.spark, *(partial(warehouse.replace_partitions, *table, "batch_id") for table in tables))
 
-    for table, rows in contents(literal_rows(files.sparkSession, [], files.schema), 0).items():
+    no_files = UploadTable(literal_rows(files.sparkSession, [], SCHEMAS["student_csv_files"]))
+    for table, rows in contents(no_files, 0).items():
         runner.warehouse.ensure_table(table, rows.schema, "batch_id")
     return runner.start(INGESTED_TABLE, files, append)
 

@@ -1,8 +1,14 @@
-"""Managed tables of one catalog schema, written so that any job can be run again."""
+"""Managed tables of one catalog schema, written so that a job that fails leaves the old rows and can be run again.
+
+Plain file formats have no transactions, so such a table has two folders, ``<table>.files/a`` and ``b``, and uses
+them in turn: new rows go to the spare one, and the table is pointed at it once they are complete. A marker in the
+folder records this for catalogs that forget their tables when the application ends.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
@@ -10,18 +16,20 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoretape.functions.names import quoted
-from scoretape.session import materialize, new_work_path, side_by_side
+from scoretape.markers import find_markers, list_files, set_marker
+from scoretape.session import Scratch, new_work_path, side_by_side
 from scoretape.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
 _PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+_ALTERNATES = "scoretape.alternates_folders"
+_COMPLETE = "_complete"
 
 
 class EmptyResultError(ValueError):
@@ -38,7 +46,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The schema that a job writes to.
+    """The schema that a job writes to. Each table may have one writer at a time.
 
     ``schema`` is ``name`` or ``catalog.name``. ``location`` only matters when the schema has to be created.
     ``table_format`` is any table provider that the cluster has.
@@ -69,7 +77,8 @@ class Warehouse:
 
     def create_schema(self) -> None:
         """Create the schema unless it exists."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.quoted_schema} {_location_clause(self.location)}")
+        place = f"LOCATION {_text(self.location)}" if self.location else ""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.quoted_schema} {place}")
 
     def folder(self) -> str:
         """Where the catalog keeps the schema's tables."""
@@ -104,38 +113,17 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def get_property(self, table: str, key: str) -> str | None:
-        """A table property, or None if the table or the property is missing."""
-        if not self.exists(table):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()).get(key)
-
-    def set_property(self, table: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
-
-    def unset_property(self, table: str, key: str) -> None:
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} UNSET TBLPROPERTIES IF EXISTS ({_text(key)})")
-
-    def overwrite(self, table: str, rows: DataFrame) -> int:
+    def overwrite(self, table: str, rows: DataFrame, allow_changed_columns: bool = False) -> int:
         """Replace all rows of a table, creating it if need be, and return how many were written.
 
-        Rows with other columns than the table's are refused, and the table stays as it was.
+        The rows are computed once, and may read the table. Until they are complete, and if they fail or have other
+        columns than the table without that being allowed, the table stays as it was.
         """
-        self.ensure_table(table, rows.schema)
-        return self._write(table, rows, _overwrite_whole_table)
-
-    def refresh(self, table: str, rows: DataFrame) -> int:
-        """Like ``overwrite``, for a table that must not be lost to a source that fails or delivers nothing.
+        return self._replace(table, rows, allow_changed_columns, allow_empty=True)
 
-        Plain file formats clear a table before they write to it, so the rows that replace a stored table are
-        computed into the shared folder first. They may therefore read that table.
-        """
-        if self.exists(table):
-            rows = materialize(rows)
-        if rows.isEmpty():
-            raise EmptyResultError(f"refusing to overwrite {self.schema}.{table} with no rows")
-        return self.overwrite(table, rows)
+    def refresh(self, table: str, rows: DataFrame, allow_changed_columns: bool = False) -> int:
+        """Like ``overwrite``, for a table that must not be lost to a source that delivers nothing."""
+        return self._replace(table, rows, allow_changed_columns, allow_empty=False)
 
     def overwrite_all(self, contents: Mapping[str, DataFrame]) -> dict[str, int]:
         """Overwrite several independent tables side by side, and return their row counts."""
@@ -143,30 +131,52 @@ class Warehouse:
         writes = [partial(self.overwrite, table, rows) for table, rows in contents.items()]
         return dict(zip(contents, side_by_side(self.spark, *writes)))
 
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add rows, which have the table's columns in its order, and return how many."""
+        return self._counted(table, rows, lambda rows: rows.write.insertInto(self.qualified(table)))
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> int:
-        """Replace the partitions that ``rows`` fall into and keep the others. ``rows`` may read the table."""
+        """Replace the partitions that ``rows`` fall into and keep the others.
+
+        A stop at the very end can leave one of these partitions empty, so the caller must be able to repeat the
+        write. For rows that come from the partitions themselves, use ``rewrite_partitions``.
+        """
         rows = rows.select(*(quoted(name) for name in rows.columns if name != partition_by), partition_by)
         self.ensure_table(table, rows.schema, partition_by)
-        is_plain = self.table_format.lower() in _PLAIN_FILE_FORMATS
-        return self._write(table, rows, _overwrite_partition_folders if is_plain else _overwrite_provider_partitions)
+        return self._counted(table, rows, partial(self._swap_partitions, table))
 
-    def ensure_table(self, table: str, columns: StructType, partition_by: str | None = None) -> bool:
-        """Make sure that the table exists with these columns. Returns whether it is new and empty.
+    def rewrite_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace partitions with rows, in the table's column order, of which they may hold the only copy.
 
-        A table is registered before its first rows are written, so a write that is cut off leaves no
-        unregistered folder in the way of the next run.
+        The rows are first set down beside the table, so that ``finish_rewrite`` can go on after a stop.
         """
-        if self.exists(table):
-            self._require_columns(table, self.spark.table(self.qualified(table)).schema, columns)
-            return False
-        self.create_schema()
-        try:
-            self._create_table(table, columns, partition_by, folder=None)
-            return True
-        except SparkRuntimeException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-        self._register_again(table, columns, partition_by)
+        if not self._is_plain():
+            self._swap_partitions(table, rows)
+            return
+        pending = f"{self._files(table)}/pending"
+        rows.write.parquet(pending, mode="overwrite")
+        set_marker(self.spark, f"{pending}/{_COMPLETE}", "1")
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: str) -> bool:
+        """Complete a ``rewrite_partitions`` whose rows have been set down, and return whether there was one."""
+        pending = f"{self._files(table)}/pending"
+        is_open = self._is_plain() and bool(find_markers(self.spark, self._files(table), f"pending/{_COMPLETE}"))
+        if is_open:
+            self._swap_partitions(table, self.spark.read.schema(self.read(table).schema).parquet(pending))
+            set_marker(self.spark, f"{pending}/{_COMPLETE}", None)
+        return is_open
+
+    def ensure_table(self, table: str, columns: StructType, partition_by: str | None = None) -> bool:
+        """Make sure that the table exists with these columns. Returns whether it is new and empty."""
+        if not self.exists(table):
+            self.create_schema()
+            if partition_by:
+                return self._register_partitioned(table, columns, partition_by)
+            if not self._recover(table):
+                self._register(table, columns)
+                return True
+        self._require_columns(table, self.spark.table(self.qualified(table)).schema, columns)
         return False
 
     def recover_tables(self) -> None:
@@ -175,70 +185,129 @@ class Warehouse:
         Partitioned ones are taken up by the next job that writes to them, as only it knows the partition's type.
         """
         self.create_schema()
-        try:
-            files = self.spark.read.format("binaryFile").load(f"{self.folder()}/*/part-*").inputFiles()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            files = []
-        found = {file.split("/")[-2] for file in files if file.endswith(f".{self.table_format}")}
-        for table in found - set(self.tables()):
-            self.spark.catalog.createTable(self.qualified(table), f"{self.folder()}/{table}", self.table_format)
-
-    def _register_again(self, table: str, columns: StructType, partition_by: str | None) -> None:
-        """Take up a table that an in-memory catalog forgot when its application ended."""
-        folder = f"{self.folder()}/{table.lower()}"
-        try:
-            found = self.spark.read.format(self.table_format).load(folder).schema
+        marked = find_markers(self.spark, self.folder(), f"*.files/[ab]/{_COMPLETE}")
+        stored = {folder.split("/")[-3].removesuffix(".files") for folder in marked}
+        for table in stored - set(self.tables()):
+            self._recover(table)
+
+    def _replace(self, table: str, rows: DataFrame, allow_changed_columns: bool, allow_empty: bool) -> int:
+        self.create_schema()
+        exists = self.exists(table) or self._recover(table)
+        stored_columns = self.spark.table(self.qualified(table)).schema if exists else rows.schema
+        if not allow_changed_columns:
+            self._require_columns(table, stored_columns, rows.schema)
+        keeps_columns = exists and _same_columns(stored_columns, rows.schema)
+        described = self._describe(table) if exists and self._is_plain() else {}
+        if self._is_plain() and (not exists or _ALTERNATES in described.get("table_properties", {})):
+            return self._switch_folders(table, rows, described.get("location"), keeps_columns, allow_empty)
+        return self._overwrite_in_place(table, rows, keeps_columns, allow_empty)
+
+    def _switch_folders(
+        self, table: str, rows: DataFrame, location: str | None, keeps_columns: bool, allow_empty: bool
+    ) -> int:
+        letters = "ab" if location and location.endswith(".files/a") else "ba"
+        in_use, spare = (f"{self._files(table)}/{letter}" for letter in letters)
+        earlier = self._versions(table) if location else {}
+        row_count = self._counted(table, rows, lambda rows: rows.write.save(spare, self.table_format, "overwrite"))
+        self._require_rows(table, row_count or allow_empty)
+        set_marker(self.spark, f"{spare}/{_COMPLETE}", str(max(earlier.values(), default=0) + 1))
+        if location and not keeps_columns:
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self._register(table, rows.schema, spare)
+        if earlier:
+            # Without its marker, the old folder cannot bring back a table that is dropped later.
+            set_marker(self.spark, f"{in_use}/{_COMPLETE}", None)
+        return row_count
+
+    def _overwrite_in_place(self, table: str, rows: DataFrame, keeps_columns: bool, allow_empty: bool) -> int:
+        """For providers that replace rows in one step themselves, and for tables that others made and placed."""
+        with Scratch(self.spark) as scratch:
+            staged, found = scratch.store_and_measure(rows, {"rows": F.count("*")})
+            self._require_rows(table, found["rows"] or allow_empty)
+            if keeps_columns:
+                staged.write.insertInto(self.qualified(table), overwrite=True)
+            else:
+                staged.write.saveAsTable(self.qualified(table), self.table_format, "overwrite")
+            return found["rows"]
+
+    def _require_rows(self, table: str, enough: int | bool) -> None:
+        if not enough:
+            raise EmptyResultError(f"refusing to overwrite {self.schema}.{table} with no rows")
+
+    def _is_plain(self) -> bool:
+        return self.table_format.lower() in _PLAIN_FILE_FORMATS
+
+    def _files(self, table: str) -> str:
+        return f"{self.folder()}/{table.lower()}.files"
+
+    def _describe(self, table: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
+
+    def _versions(self, table: str) -> dict[str, int]:
+        """The table's folders that hold complete rows, with their serial numbers. Only a stop mid-switch leaves two."""
+        found = find_markers(self.spark, self._files(table), f"[ab]/{_COMPLETE}") if self._is_plain() else {}
+        return {folder.removesuffix(f"/{_COMPLETE}"): int(number) for folder, number in found.items()}
+
+    def _recover(self, table: str) -> bool:
+        """Register an unpartitioned table with its latest complete rows, if it has any."""
+        versions = self._versions(table)
+        if versions:
+            folder = max(versions, key=versions.get)
+            self._register(table, self.spark.read.load(folder, self.table_format).schema, folder)
+        return bool(versions)
+
+    def _register_partitioned(self, table: str, columns: StructType, partition_by: str) -> bool:
+        """Register a partitioned table with the partitions that it has in storage. Returns whether there are none."""
+        folder = f"{self._files(table)}/partitions" if self._is_plain() else None
+        has_rows = bool(folder and list_files(self.spark, self._files(table), "partitions"))
+        if has_rows:
             # Folder names do not record a partition column's type.
+            found = self.spark.read.load(folder, self.table_format).schema
             typed = [columns[field.name] if field.name == partition_by else field for field in found]
             self._require_columns(table, StructType(typed), columns)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-        self._create_table(table, columns, partition_by, folder)
-        if partition_by:
+        self._register(table, columns, folder, partition_by)
+        if has_rows:
             self.spark.catalog.recoverPartitions(self.qualified(table))
+        return not has_rows
 
-    def _create_table(self, table: str, columns: StructType, partition_by: str | None, folder: str | None) -> None:
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    def _register(
+        self, table: str, columns: StructType, folder: str | None = None, partition_by: str | None = None
+    ) -> None:
+        """The folder is set in a second step, because a table that is created with one is not managed."""
+        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else f"TBLPROPERTIES ({_ALTERNATES} = true)"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns.toNullable().toDDL()}) "
-            f"USING {self.table_format} {layout} {_location_clause(folder)}"
+            f"USING {self.table_format} {layout}"
         )
+        if folder:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_text(folder)}")
 
     def _require_columns(self, table: str, stored: StructType, offered: StructType) -> None:
-        if stored.simpleString().lower() != offered.simpleString().lower():
+        if not _same_columns(stored, offered):
             raise ColumnMismatchError(
                 f"{self.schema}.{table} holds {stored.simpleString()}, not {offered.simpleString()}"
             )
 
-    def _write(self, table: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> int:
+    def _swap_partitions(self, table: str, rows: DataFrame) -> None:
+        if self._is_plain():
+            # The mode is given in SQL because ``insertInto`` ignores it as an option, and would clear the whole table.
+            target = f"{self.qualified(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
+            rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        else:
+            rows.writeTo(self.qualified(table)).overwritePartitions()
+
+    def _counted(self, table: str, rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
         written = Observation()
-        write(rows.observe(written, F.count("*").alias("rows")), self.qualified(table))
+        write(rows.observe(written, F.count("*").alias("rows")))
         row_count = written.get["rows"]
-        log.info("wrote %d rows to %s.%s", row_count, self.schema, table)
+        log.info("wrote %d rows for %s.%s", row_count, self.schema, table)
         return row_count
 
 
-def _overwrite_whole_table(rows: DataFrame, table: str) -> None:
-    rows.write.insertInto(table, overwrite=True)
-
-
-def _overwrite_partition_folders(rows: DataFrame, table: str) -> None:
-    """The mode is given in SQL because ``insertInto`` ignores it as an option, and would clear the whole table."""
-    statement = f"INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}"
-    rows.sparkSession.sql(statement, rows=rows)
-
-
-def _overwrite_provider_partitions(rows: DataFrame, table: str) -> None:
-    rows.writeTo(table).overwritePartitions()
+def _same_columns(stored: StructType, offered: StructType) -> bool:
+    return stored.simpleString().lower() == offered.simpleString().lower()
 
 
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
-
-
-def _location_clause(location: str | None) -> str:
-    return f"LOCATION {_text(location)}" if location else ""

@@ -44,6 +44,15 @@ def test_import_takes_declared_columns(command, warehouse, tmp_path):
     assert warehouse.read("scores").dtypes == [("math_score", "int")]
 
 
+def test_import_takes_reader_options_ragged_lines_and_changed_columns(command, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("math score;note\n7;a")
+    command("import", "csv", tmp_path, "scores", "--option", "sep=;")
+    assert rows(warehouse.read("scores")) == [(7, "a")]
+    (tmp_path / "b.csv").write_text("math score;note\n5000000000")
+    command("import", "csv", tmp_path, "scores", "--option", "sep=;", "--tolerant", "--allow-changed-columns")
+    assert rows(warehouse.read("scores").select("math_score", "_line_shape")) == [(7, "full"), (5_000_000_000, "short")]
+
+
 def test_uploads_feed_the_dashboard(command, warehouse, tmp_path):
     (tmp_path / "a.csv").write_text(UPLOAD)
     command("load-students", "csv", tmp_path)

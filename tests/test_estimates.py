@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from scoretape.operators.neighbours import PeerSearch, most_correlated
+from scoretape.operators.neighbours import PeerSearch, StalledSearchError, most_correlated
 from scoretape.plans.market import comparison, volume
 from scoretape.plans.students import models, rankings, statistics
 from scoretape.plans.students.columns import LABELS, LEVEL, SCORES
@@ -113,6 +113,15 @@ def test_peer_search_copes_with_weak_pairs_and_a_crowd_of_copies(spark):
     assert_good_peers(rows(most_correlated(long_form(spark, series), "key", "day", "value", 60, search)), series)
 
 
+def test_the_audit_only_measures_and_a_search_that_stalls_says_so(spark):
+    series = long_form(spark, pd.DataFrame(np.random.default_rng(3).normal(size=(60, 150))).add_prefix("series "))
+    found = rows(most_correlated(series, "key", "day", "value", 60, PeerSearch(recall=0)))
+    correlations = series.toPandas().pivot(index="day", columns="key", values="value").corr()
+    assert any(correlation < correlations[key].drop(key).max() - 0.01 for key, _, correlation in found)
+    with pytest.raises(StalledSearchError, match="recall stays at 0.00"):
+        most_correlated(series, "key", "day", "value", 60, PeerSearch(slack=-1))
+
+
 def test_a_lone_series_has_no_peer_and_opposites_have_each_other(spark):
     series = pd.DataFrame({"up": [1.0, 2.0, 3.0], "flat": [0.1, 0.1, 0.1]})
     assert rows(most_correlated(long_form(spark, series), "key", "day", "value", 3)) == []

@@ -12,13 +12,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from scoretape.functions.dates import DayRange
+from scoretape.plans.market import refresh
 from scoretape.plans.market.refresh import FETCH_OUTCOMES_TABLE, MARKET_TABLE, refresh_live, refresh_market
 from scoretape.sources import http_client
 from scoretape.sources.client_prices import client_prices
 from scoretape.sources.http_client import ApiDownError, PatientClient, Reply, http_get
 from scoretape.sources.live_prices import LivePrices
 from scoretape.sources.prices import RecordedPrices
-from tests.helpers import dataset, rows
+from scoretape.sources.replayed_prices import ReplayedPrices
+from tests.helpers import dataset, rows, run_sql
 
 PAYLOAD = json.dumps([{"Date": "2024-01-02T00:00:00+09:00", "Close": 1.5, "Adj Close": 1.25, "Volume": 10}])
 AS_OF = date(2024, 2, 1)
@@ -90,6 +92,49 @@ def test_a_ticker_whose_calls_all_fail_keeps_its_stored_bars(spark, warehouse):
     assert refreshed_closes({"A": next_year, "B": Reply(503)}, date(2025, 2, 1)) == [("A", 1.5)]
 
 
+@pytest.mark.parametrize("status", [503, 401])
+def test_an_outage_writes_nothing_and_says_so(spark, warehouse, caplog, status):
+    def refreshed(replies):
+        client = PatientClient(first_backoff=0, attempts=2, send=lambda url, timeout: replies[url])
+        report = refresh_live(watchlist(spark, *replies), LivePrices("{ticker}", 1000, client=client), warehouse, AS_OF)
+        return report.rows_written, report.fresh_tickers, rows(report.carried_tickers), rows(report.skipped_tickers)
+
+    good, bad = Reply(200, PAYLOAD), Reply(status)
+    assert refreshed({"A": good, "B": good}) == (2, 2, [], [])
+    assert refreshed({"A": good, "B": bad, "C": bad}) == (2, 1, [("B",)], [("C",)])
+    assert "failed and keep their old bars" in caplog.text
+    files = warehouse.read(MARKET_TABLE).inputFiles()
+    assert refreshed({"A": bad, "B": bad}) == (0, 0, [], [("A",), ("B",)])
+    assert warehouse.read(MARKET_TABLE).inputFiles() == files and "is left as it was" in caplog.text
+
+
+def test_the_client_gets_recorded_answers_only_as_long_as_it_keeps_trying(spark, warehouse):
+    statuses = {"PATIENT": [429, None, 200], "LATE": [503, 503, 503, 200], "GONE": [404], "TWICE": [200, 500, 200]}
+    calls = [
+        {"ticker": ticker, "fetched_at": datetime(2024, 1, 3, at), "http_status": status, "payload": PAYLOAD}
+        for ticker, own in statuses.items()
+        for at, status in enumerate(own)
+    ]
+    responses = dataset(spark, "market_responses", [call | {"response_id": -at} for at, call in enumerate(calls)])
+    source = ReplayedPrices(responses, PatientClient(first_backoff=0, attempts=3))
+    report = refresh_live(watchlist(spark, *statuses, "NEW"), source, warehouse, AS_OF)
+    assert rows(report.skipped_tickers) == [("GONE",), ("LATE",), ("NEW",)]
+    assert rows(warehouse.read(FETCH_OUTCOMES_TABLE).select("ticker", "calls", "outcome")) == [
+        ("GONE", 1, "failed"),
+        ("LATE", 3, "failed"),
+        ("NEW", 0, "never_called"),
+        ("PATIENT", 3, "delivered"),
+        ("TWICE", 3, "delivered"),
+    ]
+
+
+def test_the_live_refresh_of_the_sample_gets_all_that_was_recorded(spark, data_dirs):
+    [today] = run_sql(data_dirs["sf0.01"], "SELECT max(fetched_at)::DATE FROM market_responses")[0].to_pylist()
+    live = refresh.market_live_refresh(spark, data_dirs["sf0.01"])
+    assert rows(live) == rows(refresh.market_ytd_refresh(spark, data_dirs["sf0.01"], today))
+    assert refresh.market_live_refresh(spark, data_dirs["empty"]).collect() == []
+
+
 def test_a_python_client_serves_as_the_source_whatever_its_column_labels(spark, warehouse):
     def download(ticker, start, end):
         if ticker == "DOWN":

@@ -4,13 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoretape import Warehouse
 from scoretape.functions.names import NameClashError, clean_column_names
 from scoretape.operators.effects import shrunken_group_effects
-from scoretape.operators.joins import DuplicateKeyError, JoinLimits, join_dimension, join_lookup
+from scoretape.operators.joins import DimensionJoin, DuplicateKeyError, JoinLimits, join_dimension, join_lookup
+from scoretape.operators.regression import fit_model
 from scoretape.operators.reshape import append_by_name, drop_all_missing
 from scoretape.operators.smoothing import with_exponential_averages
 from scoretape.operators.versions import MergeReport, VersionedTable
-from scoretape.session import scoped_settings
+from scoretape.session import Scratch, scoped_settings
 from scoretape.sources.literals import literal_rows
 from tests.helpers import plan_text, rows
 
@@ -62,6 +64,15 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, dimension):
     assert max(task_sizes) < 0.25 * sum(task_sizes)
 
 
+def test_every_one_of_very_many_hot_keys_is_split(spark):
+    uses = spark.range(96_000).selectExpr("id", "int(id % 12000) AS key")
+    join = DimensionJoin.plan(uses, ["key"], 1, JoinLimits(broadcast_bytes=0, rows_per_part=1))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join(uses, spark.range(12_000).toDF("key")).select("key", F.spark_partition_id().alias("task"))
+        tasks = joined.toPandas().groupby("key").task
+    assert list(tasks.size()) == [8] * 12_000 and (tasks.nunique() > 1).mean() > 0.99
+
+
 def test_a_small_lookup_is_broadcast_and_a_repeating_one_refused(skewed, dimension):
     assert "BroadcastHashJoin" in plan_text(join_lookup(skewed, dimension, "key"))
     with pytest.raises(DuplicateKeyError, match="key 7"):
@@ -91,6 +102,40 @@ def test_a_merge_rewrites_only_changed_partitions_and_a_replay_none(spark, versi
     assert rows(versioned.read()) == [(0, 2, None), (1, 1, "b"), (2, 5, "c"), (3, 1, "d")]
 
 
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_history(spark, warehouse, monkeypatch):
+    def days(keys, version):
+        return keys.selectExpr("id AS key", f"{version} AS version", "pmod(id, 20) AS day")
+
+    def spy(scratch, stored):
+        plans.append(plan_text(stored))
+        return store(scratch, stored)
+
+    history, plans, store = VersionedTable(warehouse, "history", ["key"], ["version"], "day"), [], Scratch.store
+    history.merge(days(spark.range(200_000), 1))
+    before = set(history.read().inputFiles())
+    monkeypatch.setattr(Scratch, "store", spy)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert history.merge(days(spark.range(-9, 1), 2)) == MergeReport(inserted=9, replaced=1)
+    [comparison] = [plan for plan in plans if ".history" in plan]
+    assert "BroadcastHashJoin" in comparison and "Exchange hashpartitioning" not in comparison
+    assert {file.split("/")[-2] for file in before - set(history.read().inputFiles())} == {"day=0"}
+    assert history.read().count() == 200_009
+
+
+def test_a_merge_that_stops_while_swapping_partitions_loses_no_row(spark, versioned, monkeypatch):
+    def empty_the_partition_and_stop(warehouse, table, rows):
+        spark.sql(f"TRUNCATE TABLE {warehouse.qualified(table)} PARTITION (part = 0)")
+        raise KeyboardInterrupt
+
+    versioned.merge(versions(spark, [(0, 1, "a"), (3, 1, "b"), (1, 1, "c")]))
+    batch = versions(spark, [(0, 2, "new"), (2, 1, "d")])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "_swap_partitions", empty_the_partition_and_stop)
+        versioned.merge(batch)
+    assert rows(versioned.read()) == [(0, 2, "new"), (1, 1, "c"), (3, 1, "b")]
+    assert versioned.merge(batch) == MergeReport(inserted=1, replaced=0)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_merging_does_not_depend_on_how_batches_are_cut(spark, versioned, seed):
     entries = [(key, version, f"{key}.{version}") for key in range(12) for version in range(key % 4 + 1)] * 2
@@ -115,8 +160,7 @@ def test_exponential_averages_carry_across_arrow_batches(spark, batch_size):
     assert smoothed == [pytest.approx(row) for row in expected]
 
 
-@pytest.mark.parametrize("direct_limit", [512, 0], ids=["solved outright", "refined on the cluster"])
-def test_group_effects_equal_a_dense_ridge_fit(spark, direct_limit):
+def test_group_effects_equal_a_dense_ridge_fit(spark):
     chance = np.random.default_rng(5)
     groups = np.minimum(chance.integers(0, 18, 900), 11)
     categories = np.minimum((groups + chance.integers(0, 5, 900)) // 3, 4)
@@ -128,6 +172,16 @@ def test_group_effects_equal_a_dense_ridge_fit(spark, direct_limit):
     expected = np.linalg.solve(design.T @ design + np.diag([10.0] * 12 + [0.0] * 5), design.T @ values)[:12]
 
     frame = literal_rows(spark, observations, "school int, level string, score int")
-    fitted = shrunken_group_effects(frame, "school", "level", "score", 10.0, direct_limit).orderBy("school").collect()
+    fitted = shrunken_group_effects(frame, "school", "level", "score", 10.0).orderBy("school").collect()
     assert [row.effect for row in fitted] == pytest.approx(expected, abs=1e-8)
     assert fitted[0].overall_mean == pytest.approx(values.mean())
+
+
+def test_each_of_thousands_of_category_values_gets_its_own_effect(spark):
+    value = F.nullif(F.floor(F.col("id") / 2), F.lit(0)).cast("string").alias("value")
+    label = (F.floor(F.col("id") / 2) % 41 + 3 * (F.col("id") % 2)).alias("label")
+    examples = spark.range(10_000).select(value, (F.col("id") % 2).alias("x"), label, F.lit(1_000).alias("weight"))
+    model = fit_model(examples, [F.col("x")], [F.col("value")])
+    assert model.predict(examples, "fitted").agg(F.max(F.abs(F.col("fitted") - F.col("label")))).first()[0] < 0.1
+    unseen = literal_rows(spark, [("unseen", 0)], "value string, x bigint")
+    assert model.predict(unseen, "fitted").first().fitted == pytest.approx(20, abs=0.1)

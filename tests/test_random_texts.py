@@ -30,7 +30,7 @@ def chance(request):
 
 def as_uploads(spark, lines, header=()):
     texts = ["\n".join([*header, *lines[start::7]]) for start in range(7)]
-    return dataset(spark, "student_csv_files", as_files(texts))
+    return UploadTable(dataset(spark, "student_csv_files", as_files(texts)))
 
 
 def counted(frame):
@@ -63,7 +63,7 @@ def test_both_csv_loaders_read_cells_as_the_csv_module_does(spark, warehouse, ch
     lines = [random_csv_line(chance) for _ in range(5_000)]
     expected = Counter(csv_student(line) for line in lines if line.strip(" "))
     files = as_uploads(spark, lines, [HEADER])
-    assert counted(UploadTable(files).read_csv(STUDENT_SCHEMA).cells.select(load.typed_student_columns())) == expected
+    assert counted(files.read_csv(STUDENT_SCHEMA).cells.select(load.typed_student_columns())) == expected
     load.load_csv_by_name(files, warehouse)
     assert counted(warehouse.read(load.STUDENT_TABLE).drop("file_id")) == expected
 
@@ -92,7 +92,7 @@ def json_lines(chance):
 
 
 def test_json_lines_are_loaded_as_the_json_module_reads_them(spark, warehouse, json_lines):
-    load.load_json(UploadTable(as_uploads(spark, json_lines)), warehouse)
+    load.load_json(as_uploads(spark, json_lines), warehouse)
     objects = [parsed(line, dict) for line in json_lines]
     malformed = Counter((line,) for line, value in zip(json_lines, objects) if value is None)
     assert counted(warehouse.read(load.BAD_LINES_TABLE).select("line")) == malformed

@@ -1,16 +1,20 @@
 """What jobs leave in their tables, and what happens when they run again or are cut off."""
 
+import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import scoretape
 from scoretape.functions.text import tidy_label
 from scoretape.plans import full_run
 from scoretape.plans.market import history as market_history
 from scoretape.plans.students import dashboard, history, quality
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA
+from scoretape.plans.uploads.load import students_csv_load
 from scoretape.sources.datasets import read_dataset
 from tests.helpers import rows
 
@@ -50,8 +54,10 @@ def test_validation_keeps_problems_out_of_the_clean_table(results, demographics,
 @pytest.mark.parametrize("stored_ids", [[1], [1, 1], [1, 2, 2], [1, 2, 3], [1, 3], [1, 2, 3, 3]])
 def test_a_lost_doubled_or_invented_record_is_noticed(spark, stored_ids):
     delivered, stored = (spark.tvf.explode(F.lit(ids)).toDF("record_id") for ids in ([1, 1, 2], stored_ids))
+    due = delivered.distinct().agg(*quality.control_totals()).first().asDict()
+    quality.require_each_record_once(due, delivered.distinct())
     with pytest.raises(quality.LostRecordsError):
-        quality.require_each_record_once(delivered, stored)
+        quality.require_each_record_once(due, stored)
 
 
 def test_tidying_twice_changes_nothing(results):
@@ -83,7 +89,9 @@ def test_a_restarted_run_skips_the_finished_table_and_builds_the_rest(spark, dat
     assert warehouse.tables() == ["students"]
     student_files = warehouse.read("students").inputFiles()
 
-    listing = rows(full_run.run_loads(data_dirs["sf0.001"], replace(warehouse, spark=spark.newSession()), AS_OF))
+    # The catalog does not know this schema, just as that of a new application would not know the old one.
+    warehouse = replace(warehouse, spark=spark.newSession(), schema=f"{warehouse.schema}_forgotten")
+    listing = rows(full_run.run_loads(data_dirs["sf0.001"], warehouse, AS_OF))
     assert [table for table, _ in listing] == ["global_market_data", "students"]
     assert warehouse.read("students").inputFiles() == student_files
 
@@ -114,3 +122,18 @@ def test_a_run_that_reached_its_end_does_not_make_the_next_one_skip(data_dirs, w
     student_files = warehouse.read("students").inputFiles()
     assert rows(full_run.run_loads(data_dirs["awkward"], warehouse, AS_OF)) == listing
     assert warehouse.read("students").inputFiles() != student_files
+
+
+def test_a_shared_cluster_run_stores_both_loads_and_every_report(spark, data_dirs):
+    listing = dict(rows(full_run.shared_cluster_run(spark, data_dirs["sf0.001"])))
+    students = students_csv_load(spark, data_dirs["sf0.001"]).toPandas()
+    assert len(listing) == 11 and all(listing.values())
+    assert listing["students"] == listing["score_columns"] == len(students)
+    assert listing["education_counts"] == students[LEVEL].nunique(dropna=False)
+    unprepared = students.query("math_score > 80 and test_preparation_course == 'none'").gender.value_counts()
+    assert (listing["female_high_scorers"], listing["male_high_scorers"]) == (unprepared["female"], unprepared["male"])
+
+
+def test_the_library_needs_nothing_that_a_shared_cluster_withholds():
+    for file in Path(scoretape.__file__).parent.rglob("*.py"):
+        assert not re.search(r"\.(sparkContext|rdd|newSession|_j[a-z]+|_sc)\b", file.read_text("utf-8")), file

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from math import inf
 from statistics import fmean
 
@@ -101,6 +101,34 @@ def test_quote_board_shows_late_and_revised_closes(warehouse, deliver):
     assert rows(market.quote_board(warehouse)) == expected
 
 
+def test_a_batch_writes_only_its_own_tickers_and_a_broken_write_loses_none(spark, warehouse, tmp_path, monkeypatch):
+    def work_off():
+        feed = stream_dataset(spark, str(tmp_path), "market_bars")
+        market.follow_latest_quotes(feed, StreamRunner(warehouse), slots=3).awaitTermination()
+
+    def land(day, tickers):
+        bar = {"bar_id": day, "trade_date": date(2024, 1, day), "close_price": day, "fetched_at": datetime(2024, 2, 1)}
+        pq.write_table(arrow_dataset("market_bars", [bar | {"ticker": str(t)} for t in tickers]), tmp_path / str(day))
+
+    def empty_the_slot_and_stop(warehouse, table, rows):
+        spark.sql(f"TRUNCATE TABLE {warehouse.qualified(table)} PARTITION (slot = 0)")
+        raise ConnectionError("made-up cluster stop")
+
+    for day, tickers in ((1, range(5_000)), (2, range(50))):
+        land(day, tickers)
+        work_off()
+    assert rows(warehouse.read(market.QUOTES_TABLE).groupBy("batch_id").count()) == [(0, 5_000), (1, 50)]
+    land(3, range(20))
+    work_off()
+    land(4, range(10))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up cluster stop"):
+        patch.setattr(Warehouse, "_swap_partitions", empty_the_slot_and_stop)
+        work_off()
+    work_off()
+    closes = market.quote_board(warehouse).groupBy("close_price", "previous_close").count()
+    assert set(rows(closes)) == {(1, None, 4_950), (2, 1, 30), (3, 2, 10), (4, 3, 10)}
+
+
 def test_streamed_api_health_equals_the_batch_counts(spark, data_dirs, warehouse, deliver):
     deliver("market_responses", market.follow_api_health)
     health = rows(warehouse.read(market.HEALTH_TABLE))

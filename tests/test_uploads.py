@@ -1,14 +1,18 @@
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoretape import Warehouse
+from scoretape.functions.csv_text import Dialect
 from scoretape.operators.joins import DuplicateKeyError
 from scoretape.plans.file_import import import_files
-from scoretape.plans.uploads import inspection, load
+from scoretape.plans.uploads import inspection, load, tolerant
 from scoretape.session import scoped_settings
 from scoretape.sources.files import read_csv, read_json
 from scoretape.sources.uploads import UploadFolder, UploadTable
+from scoretape.warehouse import ColumnMismatchError
 from tests.awkward import HEADER, as_files
 from tests.helpers import dataset, rows, run_sql, write_datasets
 
@@ -47,7 +51,7 @@ def test_csv_load_records_what_it_could_not_take_and_can_be_repeated(spark, ware
 
 
 def test_a_folder_of_files_gives_the_same_report(spark, warehouse, tmp_path):
-    report = load.load_csv(UploadFolder(spark, write_files(tmp_path, CSV_TEXTS)), warehouse)
+    report = load.load_csv(UploadFolder.at(spark, write_files(tmp_path, CSV_TEXTS)), warehouse)
     assert report == load.CsvLoadReport(loaded_rows=2, rejected_files=3, unparsable_cells=2)
     assert warehouse.tables() == [load.STUDENT_TABLE]
 
@@ -74,7 +78,7 @@ def test_a_folder_is_inspected_like_the_table_that_holds_its_files(spark, tmp_pa
 
 
 def test_files_with_colliding_names_are_recorded_with_the_names(spark, warehouse):
-    written = load.load_csv_by_name(uploaded(spark, CSV_TEXTS), warehouse)
+    written = load.load_csv_by_name(UploadTable(uploaded(spark, CSV_TEXTS)), warehouse)
     assert written == {load.STUDENT_TABLE: 3, load.COLLIDING_FILES_TABLE: 1}
     [rejected] = warehouse.read(load.COLLIDING_FILES_TABLE).collect()
     assert (rejected.file_id, rejected.colliding_names) == (3, ["gender", "math_score"])
@@ -83,6 +87,7 @@ def test_files_with_colliding_names_are_recorded_with_the_names(spark, warehouse
 def test_lines_that_are_no_json_object_are_quarantined_with_their_text(spark, warehouse):
     # These broken lines are made up for the test.
     broken = ["17", "[]", '{"math score": 1', '{"math score": NaN}', '{"math score": 1,}', '{"math score": 1} x']
+    broken.append('{"student id":1},{"end of text":"!"}] junk')
     load.load_json(UploadTable(uploaded(spark, ["\n".join([*broken, " ", '{"math score": 5}'])])), warehouse)
     assert rows(warehouse.read(load.BAD_LINES_TABLE)) == [(0, line) for line in sorted(broken)]
     assert rows(warehouse.read(load.STUDENT_TABLE).select("math_score")) == [(5,)]
@@ -118,3 +123,61 @@ def test_importing_a_malformed_file_leaves_the_table_as_it_was(warehouse, tmp_pa
     with pytest.raises(Exception, match="bad.csv"):
         import_files(str(tmp_path / "bad.csv"), "csv", warehouse, "scores")
     assert rows(warehouse.read("scores")) == [(7,)]
+
+
+def test_every_file_of_a_folder_is_loaded_or_rejected(spark, warehouse, tmp_path):
+    files = {"good.csv": CSV_TEXTS[0], "empty.csv": "", "_hidden.csv": CSV_TEXTS[0], "_SUCCESS": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert load.load_csv(UploadFolder.at(spark, str(tmp_path)), warehouse, audit=warehouse).loaded_rows == 2
+    rejected = {Path(row.file_name).name: row.reason for row in warehouse.read(load.REJECTED_FILES_TABLE).collect()}
+    assert rejected == {"empty.csv": "no_header", "_hidden.csv": "hidden_name"}
+    assert inspection.csv_upload_audit(spark, str(tmp_path)).count() == 3
+
+
+def test_a_line_s_cells_do_not_depend_on_its_length_or_where_it_lies(spark, tmp_path):
+    lines = ['1,a""b,"open,x,y,1,2,3', '2,"a""b" c,"\0",\r,y,1,2,3']
+    texts = ["\n".join([HEADER, *(line + ",surplus" * cells for line in lines)]) for cells in (0, 30_000)]
+    sources = UploadTable(uploaded(spark, texts)), UploadFolder.at(spark, write_files(tmp_path, texts))
+    from_table, from_folder = (rows(source.read_csv(load.STUDENT_SCHEMA).cells.drop("file_id")) for source in sources)
+    assert from_table == from_folder and len(from_table) == 4 and from_table[::2] == from_table[1::2]
+
+
+def test_a_load_that_breaks_off_or_finds_nothing_leaves_the_old_rows(spark, warehouse):
+    files = uploaded(spark, [CSV_TEXTS[0]] * 20).repartition(4)
+    faulty = F.when(F.col("file_id") == 19, F.raise_error("made-up fault")).otherwise(F.col("file_text"))
+    runs = [files.where("file_id = 0"), files.withColumn("file_text", faulty), uploaded(spark, CSV_TEXTS[1:]), files]
+    outcomes = rows(load.reload_in_turn(list(map(UploadTable, runs)), warehouse))
+    assert [outcome[1:3] for outcome in outcomes] == [(True, 2), (False, 2), (False, 2), (True, 40)]
+    assert outcomes[1][4].startswith("broke off") and outcomes[2][4] == "no rows to load; 3 files were rejected"
+
+
+def test_a_tolerant_import_worked_out_by_hand(warehouse, tmp_path):
+    folder = write_files(tmp_path, ["A b;_line_no\n1;'x;y'\n\n2\n", "c;a B\r\n1.5;3;surplus", "a;A\n1;2", "a;\n1", ""])
+    report = tolerant.import_tolerantly(folder, warehouse, "imported", Dialect(sep=";", quote="'"))
+    assert report == tolerant.ImportReport(loaded_rows=3, short_lines=1, long_lines=1, rejected_files=3)
+    stored = warehouse.read("imported").drop("__file_id", "__file_name")
+    assert stored.dtypes[2:] == [("_line_no", "string"), ("a_b", "int"), ("c", "double")]
+    assert rows(stored) == [(1, "full", "x;y", 1, None), (1, "long", None, 3, 1.5), (2, "short", None, 2, None)]
+    reasons = rows(warehouse.read("imported_rejected_files").select("reason"))
+    assert reasons == [("empty_name",), ("no_header",), ("repeated_name",)]
+    with pytest.raises(ColumnMismatchError):
+        tolerant.import_tolerantly(folder, warehouse, "imported")
+
+
+def test_lines_of_a_file_that_is_split_among_tasks_keep_their_numbers(spark, tmp_path):
+    folder = write_files(tmp_path, ["\n" * 9_000 + "number\n" + "".join(f"{at}\n \n" for at in range(1, 5_001))])
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        uploads = UploadFolder.at(spark, folder)
+        assert uploads.lines().select(F.spark_partition_id()).distinct().count() > 5
+        assert rows(uploads.data_lines().select("line_no", "line")) == [(at, str(at)) for at in range(1, 5_001)]
+
+
+def test_days_and_times_are_inferred_whatever_the_session_s_zone(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("at,day,id,note\n2024-03-31T02:30:00.000001,2024-01-02,5000000000,2024-13-45\n")
+    (tmp_path / "a.json").write_text(
+        '{"at": "2024-03-31T02:30:00.000001", "day": "2024-01-02", "id": 5000000000, "note": "2024-13-45"}'
+    )
+    expected = [(datetime(2024, 3, 31, 2, 30, 0, 1), date(2024, 1, 2), 5_000_000_000, "2024-13-45")]
+    with scoped_settings(spark, {"spark.sql.session.timeZone": "Europe/Warsaw"}):
+        assert rows(read_csv(spark, f"{tmp_path}/a.csv")) == rows(read_json(spark, f"{tmp_path}/a.json")) == expected

@@ -32,14 +32,48 @@ def test_refused_overwrites_leave_the_table_alone(spark, warehouse):
     assert rows(warehouse.read("numbers")) == [(0,), (1,)]
 
 
-def test_a_refresh_that_fails_keeps_the_table_and_one_that_reads_it_works(spark, warehouse):
-    warehouse.refresh("numbers", spark.range(3))
+@pytest.mark.parametrize("write", [Warehouse.overwrite, Warehouse.refresh])
+@pytest.mark.parametrize("made_elsewhere", [False, True])
+def test_a_write_that_fails_keeps_the_table_and_one_that_reads_it_works(spark, warehouse, write, made_elsewhere):
+    warehouse.create_schema()
+    if made_elsewhere:
+        spark.range(1).write.saveAsTable(warehouse.qualified("numbers"))
+    write(warehouse, "numbers", spark.range(3))
     with pytest.raises(Exception, match="made-up fault"):
-        warehouse.refresh("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up fault").isNull()))
-    assert warehouse.refresh("numbers", warehouse.read("numbers").where("id > 0")) == 2
+        write(warehouse, "numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up fault").isNull()))
+    assert rows(warehouse.read("numbers")) == [(0,), (1,), (2,)]
+    assert write(warehouse, "numbers", warehouse.read("numbers").where("id > 0")) == 2
     assert rows(warehouse.read("numbers")) == [(1,), (2,)]
 
 
+def test_a_refresh_computes_its_rows_once(spark, warehouse, tmp_path):
+    def leave_a_trace(batches):
+        (tmp_path / str(len(list(tmp_path.iterdir())))).touch()
+        yield from batches
+
+    for runs in (1, 2):
+        warehouse.refresh("numbers", spark.range(0, 3, 1, 1).mapInArrow(leave_a_trace, "id long"))
+        assert len(list(tmp_path.iterdir())) == runs
+
+
+def test_columns_change_only_when_that_is_allowed(spark, warehouse):
+    warehouse.overwrite("numbers", spark.range(1).selectExpr("int(id) AS id"))
+    warehouse.refresh("numbers", spark.range(2**40, 2**40 + 1), allow_changed_columns=True)
+    assert rows(warehouse.read("numbers")) == [(2**40,)]
+
+
+def test_a_new_catalog_finds_only_what_was_published_and_not_dropped(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.overwrite_all({"kept": spark.range(size), "dropped": spark.range(size)})
+    with pytest.raises(EmptyResultError):
+        warehouse.refresh("kept", spark.range(0))
+    spark.sql(f"DROP TABLE {warehouse.qualified('dropped')}")
+    restarted = replace(warehouse, schema=f"{warehouse.schema}_restarted")
+    restarted.recover_tables()
+    assert rows(restarted.row_counts()) == [("kept", 3)]
+    assert spark.catalog.getTable(restarted.qualified("kept")).tableType == "MANAGED"
+
+
 def test_replacing_partitions_keeps_the_others_and_may_read_the_table(spark, warehouse):
     warehouse.replace_partitions("numbers", spark.range(4).withColumn("part", F.col("id") % 2), "part")
     odd = warehouse.read("numbers").where("part = 1")
@@ -73,13 +107,6 @@ def test_schema_may_name_its_catalog_and_tables_their_format(spark, warehouse):
     assert all(file.endswith(".orc") for file in qualified.read("numbers").inputFiles())
 
 
-def test_properties_keep_any_text(spark, warehouse):
-    assert warehouse.get_property("numbers", "note") is None
-    warehouse.overwrite("numbers", spark.range(1))
-    warehouse.set_property("numbers", "note", "it's a \\ note")
-    assert warehouse.get_property("numbers", "note") == "it's a \\ note"
-
-
 def test_tables_that_the_catalog_forgot_are_taken_up_again(spark, warehouse):
     warehouse.overwrite("whole", spark.range(5))
     warehouse.replace_partitions("parted", spark.range(2).withColumn("part", F.col("id")), "part")
