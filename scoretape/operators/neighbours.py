@@ -31,7 +31,7 @@ from scoretape.sources.literals import literal_rows
 log = logging.getLogger(__name__)
 
 _MATCH = "id string, peer string, correlation double"
-_ROUNDS_WITHOUT_GAIN = 3
+_PASSES_WITHOUT_GAIN = 3
 _MOST_CELLS_PER_DIGIT = 512
 _LARGEST_BYTE = 127
 
@@ -116,14 +116,14 @@ def _best_possible(vectors: DataFrame, audited: pa.Table) -> DataFrame:
 
 
 def _search_until_accurate(vectors: DataFrame, series_count: int, audited: pa.Table, search: PeerSearch) -> DataFrame:
-    """Add tables in rounds of equal size. The audited hits must rise, and cannot do so for ever, so the loop ends."""
+    """Add as many tables in every pass. The audited hits must rise, and cannot do so for ever, so the loop ends."""
     cell_count = math.ceil(series_count / min(search.cell_size, 4 * math.sqrt(series_count)))
     # Two series that correlate at 0.5 share a cell in about one table of the cube root of the cell count.
     tables = range(math.ceil(3 * math.cbrt(cell_count)))
     centre = np.stack(audited["vector"].to_numpy()).mean(axis=0)
     best_possible = F.broadcast(materialize(_best_possible(vectors, audited)))
     found, hits = None, []
-    while len(hits) <= _ROUNDS_WITHOUT_GAIN or hits[-1] > hits[-1 - _ROUNDS_WITHOUT_GAIN]:
+    while len(hits) <= _PASSES_WITHOUT_GAIN or hits[-1] > hits[-1 - _PASSES_WITHOUT_GAIN]:
         matches = _match_within_cells(_hash_into_cells(vectors, centre, cell_count, tables), search.cell_size)
         judged = _best(matches if found is None else matches.unionByName(found)).join(best_possible, "id", "left")
         is_good = F.col("correlation") >= F.col("best") - search.slack

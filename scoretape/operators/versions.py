@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.operators.joins import broadcast_if_small, row_bytes
-from scoretape.session import Scratch
+from scoretape.session import Scratch, shuffle_partitions
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -101,5 +101,5 @@ class VersionedTable:
         return self.warehouse.read(self.name).where(F.col(self.partition).isin(partitions))
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Adaptive execution splits a partition that is large."""
-        return rows.hint("rebalance", F.col(self.partition))
+        """Ranges of equal size gather a small partition into one file, and split a large one over several tasks."""
+        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), self.partition, *self.keys)

@@ -46,7 +46,8 @@ def test_spellings(spark):
 def test_upload_delays(spark):
     # Delays of 0, 2, 14 and 24 days, the last delivered twice. The 90th percentile lies at 14 + 0.7 * 10.
     uploads = [{"record_id": day, "uploaded_at": datetime(2024, 1, day, 23)} for day in (1, 3, 15, 25, 25)]
-    assert rows(follow_up.upload_delays(results(spark, *uploads, {"exam_date": None}))) == [(1, 4, 1, 8, approx(21), 24)]
+    found = follow_up.upload_delays(results(spark, *uploads, {"exam_date": None}))
+    assert rows(found) == [(1, 4, 1, 8, approx(21), 24)]
 
 
 def test_corrections(spark):
@@ -69,7 +70,8 @@ def test_resit_progress(spark):
 def test_only_a_later_download_restates_a_close(spark):
     closes = [(1, 2, 10.0), (1, 2, 9.0), (1, 3, 5.0), (2, 3, 4.0), (3, 3, 4.5), (1, 4, 7.0), (2, 4, nan), (3, 4, 7.0)]
     downloads = [
-        {"download_id": -at, "fetched_at": datetime(2024, 2, at), "bar_time": datetime(2024, 1, day), "zorva_close": close}
+        {"download_id": -at, "fetched_at": datetime(2024, 2, at), "bar_time": datetime(2024, 1, day)}
+        | {"zorva_close": close}
         for at, day, close in closes
     ]
     found = agreement.restated_closes(dataset(spark, "market_wide", downloads), ["ZORVA"])
@@ -79,7 +81,8 @@ def test_only_a_later_download_restates_a_close(spark):
 def test_reconciliation(spark):
     payload = '[{"Date":"2024-01-02","Close":1},{"Date":"2024-01-03","Close":2},{"Date":"2024-01-04","Close":3}]'
     call = {"response_id": 1, "ticker": "A", "fetched_at": datetime(2024, 1, 9), "http_status": 200, "payload": payload}
-    source, bars = RecordedPrices(dataset(spark, "market_responses", [call])), feed(spark, {"A": {2: 1, 3: 9, 5: 1, 8: 1}})
+    source = RecordedPrices(dataset(spark, "market_responses", [call]))
+    bars = feed(spark, {"A": {2: 1, 3: 9, 5: 1, 8: 1}})
     found = agreement.reconcile_closes(watchlist(spark, "A", "B"), source, bars, january(31))
     assert rows(found) == [("A", 1, 1, 1, 2), ("B", 0, 0, 0, 0)]
 
