@@ -9,9 +9,11 @@ per block. Decoding joins every id to its piece of text.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import math
 import os
+import platform
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -20,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,10 +39,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _WORD = r"(?U)\s*+\S++|\s++"
 
 _BLOCK = "block long, doc_ids array<long>, lengths binary, slots binary, words binary, n_distinct long"
-_WORDS_PER_PART = 500_000
+_WORDS_PER_PART = 2_000_000
 _WORDS_AT_ONCE = 2**17
 _ENCODED_AT_ONCE = 2**12
 _MOST_BUCKETS = 100_000
+# Handing a row to Python costs far more than joining an id, so the decoder joins several ids in each row.
+_IDS_PER_ROW = 8
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_JSON = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXXXX"}
 
@@ -118,24 +122,41 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     others = encoded.drop("ids", "text").schema
     # Only a document's first piece carries its other columns. As one flat value they cost the rest next to nothing.
     packed = F.to_json(F.struct(*map(quoted, others.names)), _EXACT_JSON).alias("opening")
-    tokens = encoded.select(packed, "ids").select("opening", F.posexplode_outer("ids").alias("position", "id"))
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("opening")).alias("opening")
+    lanes = [f"id_{lane}" for lane in range(_IDS_PER_ROW)]
+
+    def ids_from(start: Column) -> Column:
+        return F.struct(*(F.get("ids", start + step).alias(lane) for step, lane in enumerate(lanes)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    grouped = encoded.select(packed, F.transform(starts, ids_from).alias("groups"))
+    rows = grouped.select("opening", F.posexplode("groups").alias("position", "group"))
+    rows = rows.select(F.when(F.col("position") == 0, F.col("opening")).alias("opening"), "group.*")
     # A broadcast join streams its rows in order, so the pieces need neither a shuffle nor a sort.
-    spelled = tokens.join(pieces, "id", "left").select(opening, "piece")
+    for lane in lanes:
+        rows = rows.join(pieces.toDF(lane, f"piece_{lane}"), lane, "left")
+    piece = F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes))
+    spelled = rows.select("opening", piece.alias("piece"))
     texts = spelled.mapInArrow(_join_pieces, "opening string, text string")
     return with_input_columns(texts.withColumn(INPUT_ROW, F.from_json("opening", others, _EXACT_JSON)), ["text"])
 
 
-def _mapped(rows: DataFrame, schema: str, step: Callable[..., Iterator[pa.RecordBatch]], *settings: object) -> DataFrame:
-    """``mapInArrow`` that hands its memory back at the end, as Arrow would keep it while the worker lies idle."""
+def _mapped(rows: DataFrame, schema: str, step: Callable[..., Iterator], *settings: object) -> DataFrame:
+    """``mapInArrow`` that hands its memory back at the end, so that idle workers hold little."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(batches, *settings)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Arrow's allocator and glibc's both keep what has been freed until they are asked for it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block per batch. Its words are listed most frequent first, which makes the slots small numbers."""
     for batch in batches:
@@ -205,7 +226,7 @@ def _place_ids(batches: Iterator[pa.RecordBatch], parts: int, with_bytes: bool)
     """Put the ids of each block's words at the positions of those words, a few documents at a time."""
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
         ids_by_slot = _ids_by_slot(block, parts)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         slots, bounds = unpack_numbers(block["slots"].as_py()), offsets_of(unpack_numbers(block["lengths"].as_py()))
         firsts = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_AT_ONCE, prepend=-1))
         for first, past in pairwise([*firsts, len(bounds) - 1]):
@@ -229,7 +250,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         openings = pc.indices_nonzero(batch["opening"].is_valid()).to_numpy()
-        runs = pa.ListArray.from_arrays([0, *openings.tolist(), len(batch)], batch["piece"].fill_null(b""))
+        runs = pa.ListArray.from_arrays([0, *openings.tolist(), len(batch)], batch["piece"])
         continued, *opened = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
         if texts:
             texts[-1] += continued
@@ -238,6 +259,6 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, texts, size = [], [], 0
         rows.append(batch["opening"].take(openings))
         texts += map(bytearray, opened)
-        size += len(batch)
+        size += len(batch) * _IDS_PER_ROW
     if texts:
         yield finished()
