@@ -140,8 +140,8 @@ class DualTreeSearch:
         largest = self._query_tree.norms.max() * self._tree.norms.max()
         self._slack = _SLACK * largest
         # Doubles multiply much faster, and exactly as long as no sum can pass 2 ** 53.
-        exact_as_doubles = largest < 2**52
-        self._queries, self._data = (self._query_tree.points, self._tree.points) if exact_as_doubles else (queries, data)
+        as_doubles = self._query_tree.points, self._tree.points
+        self._queries, self._data = as_doubles if largest < 2**52 else (queries, data)
         self.scores = np.full((len(queries), k), _NO_SCORE)
         self.rows = np.zeros((len(queries), k), np.int64)
         self.n_scored = 0
