@@ -6,6 +6,9 @@ No step lists the pairs of a bucket. Documents with equal sets are searched for
 compared with the bucket's first member, which settles most buckets. In those that still hold several classes,
 members that share too little with other classes are ruled out by counting, and the rest meet in tiles of bounded
 size that return only the links that join classes.
+
+Hot buckets, sets and shingles are pre-aggregated. Each aggregate is stored before it is joined back, because only
+then can Spark split the hot key's side of that join over many tasks.
 """
 
 from __future__ import annotations
@@ -96,11 +99,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         of_sets = _relabel(originals.select("fingerprint", F.col("doc_id").alias("component")), classes)
         found = sketches.where(searched).join(scratch.store(of_sets), "fingerprint")
         alone = sketches.where(~searched).withColumn("component", F.col("doc_id"))
-        result = found.unionByName(alone).select("doc_id", "n_shingles", "component")
-        result = _join_classes_of_one_id(scratch.store(result), scratch).withColumnRenamed("component", "component_id")
-        kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-        result = result.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
-        return new_scratch(docs.sparkSession).store(result)
+        result = _stored_classes(found.unionByName(alone))
+        return _with_one_class_per_id(result, scratch)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -178,7 +178,7 @@ def _classes(texts: DataFrame, originals: DataFrame, similarity: Similarity, scr
     classes = connected_components(_links_to_pivots(members, sets, similarity), scratch)
     # A bucket of two has been compared in full.
     labelled = _relabel(members.where("n > 2").select("bucket", "doc_id", F.col("doc_id").alias("component")), classes)
-    suspects = _in_mixed_buckets(labelled, scratch).drop("circle")
+    suspects = scratch.store(_in_mixed_buckets(labelled, scratch).drop("circle"))
     contenders = _in_mixed_buckets(suspects.join(_well_covered(suspects, sets, similarity, scratch), "doc_id"), scratch)
     merged = connected_components(_links_in_tiles(contenders, sets, similarity, scratch), scratch)
     return _relabel(classes, merged).unionByName(merged).distinct()
@@ -201,7 +201,7 @@ def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that hold several classes, with the smallest of these classes as their ``circle``."""
     members = scratch.store(members)
     extremes = members.groupBy("bucket").agg(F.min("component").alias("circle"), F.max("component").alias("last"))
-    return scratch.store(members.join(scratch.store(extremes.where("circle < last").drop("last")), "bucket"))
+    return members.join(scratch.store(extremes.where("circle < last").drop("last")), "bucket")
 
 
 def _well_covered(suspects: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -264,10 +264,18 @@ def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"one": one, "other": other})
 
 
-def _join_classes_of_one_id(classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _stored_classes(rows: DataFrame) -> DataFrame:
+    kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
+    result = rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept)
+    return new_scratch(rows.sparkSession).store(result)
+
+
+def _with_one_class_per_id(result: DataFrame, scratch: Scratch) -> DataFrame:
     """Unite the classes of rows that have the same id but different texts."""
-    ends = classes.groupBy("doc_id").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    torn, found = scratch.store_and_measure(ends.where("first < last"), {"ids": F.count("*")})
-    if not found["ids"]:
-        return classes
-    return _relabel(classes, connected_components(classes.join(torn, "doc_id").select("component", "first"), scratch))
+    rows = result.withColumnRenamed("component_id", "component")
+    ends = rows.groupBy("doc_id").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    torn = ends.where("first < last")
+    if not torn.count():
+        return result
+    links = rows.join(scratch.store(torn), "doc_id").select("component", "first")
+    return _stored_classes(_relabel(rows, connected_components(links, scratch)))
