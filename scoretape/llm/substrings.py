@@ -31,6 +31,7 @@ _GEAR[list(WHITE_SPACE)] = _GEAR[ord(" ")]
 
 _DOCUMENT = ["doc_id", "version"]
 _RUN = "digest long, digest_tail int, doc_id long, version int, start int, end int, is_known_repeat boolean"
+_RUN_FIELDS = np.dtype({"names": _RUN.split()[::2], "formats": ["i8", "i4", "i8", "i4", "i4", "i4", "?"]})
 
 
 def remove_repeated_passages(docs: DataFrame, passage_words: int = 51) -> DataFrame:
@@ -67,7 +68,7 @@ def _cleaned(docs: DataFrame, passage_words: int) -> DataFrame:
         F.hash(text_or_empty()).alias("version"),
     ]
     runs = _runs(spread(docs.select(*identity, text_or_empty().alias("text"))), passage_words - _LOST_AT_EDGES)
-    # A digest reaches the shuffle from one document of each group of texts, however many of them have the passage.
+    # Tasks have settled their own repeats, so a digest's window holds about one document per task at most.
     is_later = F.rank().over(Window.partitionBy("digest", "digest_tail").orderBy(*_DOCUMENT)) > 1
     spans = _merged_spans(runs.withColumn("is_later", is_later).where("is_later OR is_known_repeat"))
     spans, found = new_scratch(docs.sparkSession).store_and_measure(spans, {"size": F.sum(row_bytes(spans.columns))})
@@ -106,44 +107,50 @@ def chunk_bounds(words: Words) -> np.ndarray:
 
 def _runs(texts: DataFrame, run_words: int) -> DataFrame:
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        originals = np.empty(0, _RUN_FIELDS)
         for batch in batches:
             for rows, group in in_groups(batch["text"]):
                 ids, versions = (batch[name][rows].to_numpy() for name in _DOCUMENT)
-                yield _runs_of_chunks(Words.of(group), ids, versions, run_words)
+                runs = _runs_of_chunks(Words.of(group), ids, versions, run_words)
+                originals = _settle_repeats(runs, originals)
+                yield pa.record_batch({name: runs[name] for name in runs.dtype.names})
 
     return texts.mapInArrow(chunk, _RUN)
 
 
-def _runs_of_chunks(words: Words, ids: np.ndarray, versions: np.ndarray, run_words: int) -> pa.RecordBatch:
+def _runs_of_chunks(words: Words, ids: np.ndarray, versions: np.ndarray, run_words: int) -> np.ndarray:
     """From each chunk on, the shortest run of chunks with ``run_words`` words: a 96-bit digest and where it lies."""
     bounds = chunk_bounds(words)
     owners = words.owners()[bounds[:-1]]
     first = np.flatnonzero(bounds[:-1] + run_words <= words.bounds[owners + 1])
     past, owners = np.searchsorted(bounds, bounds[first] + run_words), owners[first]
-    digests, tails = _chained(_chunk_digests(words, bounds), first, past)
-
+    runs = np.zeros(len(first), _RUN_FIELDS)
+    runs["digest"], runs["digest_tail"] = _chained(_chunk_digests(words, bounds), first, past)
+    runs["doc_id"], runs["version"] = ids[owners], versions[owners]
     # A run takes the white space after its last word with it.
-    starts = words.starts[bounds[first]] - words.text_starts[owners]
     next_words = np.append(words.starts, len(words.data))[bounds[past]]
-    ends = np.minimum(next_words, words.text_starts[owners + 1] - GAP) - words.text_starts[owners]
-
-    # Repeats within these texts are settled here. They get digests of their own, so that they load no single task.
-    places = np.unique(np.column_stack([ids, versions]), axis=0, return_inverse=True)[1].ravel()[owners]
-    codes = pa.array(digests).dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(codes), len(ids))
-    np.minimum.at(earliest, codes, places)
-    is_repeat = places > earliest[codes]
-    digests[is_repeat] += mix(mix(ids.astype(np.uint64)) + versions.astype(np.uint64))[owners[is_repeat]]
-    columns = {
-        "digest": digests.view(np.int64),
-        "digest_tail": (tails >> 32).astype(np.int32),
-        "doc_id": ids[owners],
-        "version": versions[owners],
-        "start": starts.astype(np.int32),
-        "end": ends.astype(np.int32),
-        "is_known_repeat": is_repeat,
-    }
-    return pa.record_batch(columns)
+    runs["start"] = words.starts[bounds[first]] - words.text_starts[owners]
+    runs["end"] = np.minimum(next_words, words.text_starts[owners + 1] - GAP) - words.text_starts[owners]
+    return runs
+
+
+def _settle_repeats(runs: np.ndarray, originals: np.ndarray) -> np.ndarray:
+    """Mark the runs that repeat an earlier document's, among themselves or the task's ``originals``.
+
+    They get digests of their own, so that they load no single task. Returns the originals of these repeats, to be
+    passed to the next call: a common passage is thus shuffled under its digest about once per task.
+    """
+    known = np.concatenate([runs, originals])
+    codes = pa.array(known["digest"]).dictionary_encode().indices.to_numpy()
+    shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    shared = shared[np.lexsort((known["version"][shared], known["doc_id"][shared], codes[shared]))]
+    earliest = shared[np.searchsorted(codes[shared], codes[shared])]
+    is_repeat = (shared < len(runs)) & (known[_DOCUMENT][shared] != known[_DOCUMENT][earliest])
+    repeats = shared[is_repeat]
+    ids, versions = (runs[name][repeats].astype(np.uint64) for name in _DOCUMENT)
+    runs["digest"][repeats] += mix(mix(ids) + versions).view(np.int64)
+    runs["is_known_repeat"][repeats] = True
+    return known[np.unique(earliest[is_repeat])]
 
 
 def _chunk_digests(words: Words, bounds: np.ndarray) -> np.ndarray:

@@ -50,6 +50,13 @@ def test_the_sample_corpus_loses_its_repeats_and_nothing_else(spark, data_dirs):
     assert_only_and_all_repeats_are_gone(texts, queries.documents_without_repeats(spark, data_dirs["sf0.001"]))
 
 
+def test_a_task_shuffles_a_common_passage_under_its_digest_only_once(spark):
+    # Six megabytes, which the task works through in several groups.
+    texts = documents(spark, [f"{prose(1, 60)} {'x' * 20_000}{at}" for at in range(300)])
+    runs = substrings._runs(texts.selectExpr("*", "0 AS version").coalesce(1), 29).toPandas()
+    assert runs.digest.is_unique and runs.is_known_repeat.mean() > 0.7
+
+
 def test_the_hash_is_the_rolling_gear_hash():
     data, state, expected = random.Random(1).randbytes(200), 0, []
     for byte in data:
