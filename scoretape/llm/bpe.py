@@ -9,12 +9,10 @@ per block. Decoding joins every id to its piece of text.
 
 from __future__ import annotations
 
-import ctypes
 import json
 import math
 import os
-import platform
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -29,6 +27,7 @@ from tokenizers import Tokenizer
 from scoretape.functions.names import quoted
 from scoretape.llm.packing import pack_lists, pack_numbers, pack_strings, unpack_lists, unpack_numbers, unpack_strings
 from scoretape.llm.tables import INPUT_ROW, new_scratch, text_or_empty, with_input_columns
+from scoretape.llm.tasks import map_batches, release_memory
 from scoretape.llm.words import hash_spans, mix, offsets_of
 from scoretape.operators.partitioning import spread
 from scoretape.session import shuffle_partitions
@@ -39,6 +38,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _WORD = r"(?U)\s*+\S++|\s++"
 
 _BLOCK = "block long, doc_ids array<long>, lengths binary, slots binary, words binary, n_distinct long"
+# Where words are longer than this, as in scripts without spaces, bytes decide when a block is full.
+_BYTES_PER_WORD = 12
 _WORDS_PER_PART = 2_000_000
 _WORDS_AT_ONCE = 2**17
 _ENCODED_AT_ONCE = 2**12
@@ -89,7 +90,9 @@ class Vocabulary:
         return pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values(), pa.binary())})
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, with_bytes: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, with_bytes: bool = False, block_words: int = 5_000_000
+) -> DataFrame:
     """``doc_id`` and ``ids`` for every row of ``docs``: what the tokenizer gives for the whole text, nothing added.
 
     ``with_bytes`` adds ``id_bytes``, the ids as little-endian unsigned 32-bit numbers, as token files hold them.
@@ -99,17 +102,17 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, with_bytes: bool =
     texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
     split = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", words)
-    blocks = _mapped(split, _BLOCK, _to_blocks)
+    blocks = map_batches(split, _BLOCK, _to_blocks, block_words)
     blocks = new_scratch(spark).store_bucketed(blocks, "block", min(shuffle_partitions(spark), _MOST_BUCKETS))
     n_blocks, n_listed = blocks.agg(F.count("*"), F.sum("n_distinct")).first()
     parts = max(1, min(n_blocks, shuffle_partitions(spark)), math.ceil((n_listed or 0) / _WORDS_PER_PART))
 
-    asked = _mapped(blocks.select("block", "words"), "block long, part int, words binary", _deal_words, parts)
+    asked = map_batches(blocks.select("block", "words"), "block long, part int, words binary", _deal_words, parts)
     in_parts = asked.repartitionById(parts, "part")
-    answered = _mapped(in_parts, "block long, part int, ids binary", _look_up_words, vocabulary)
+    answered = map_batches(in_parts, "block long, part int, ids binary", _look_up_words, vocabulary)
     answers = answered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("answers"))
     columns = "doc_id long, ids array<int>" + (", id_bytes binary" if with_bytes else "")
-    return _mapped(blocks.join(answers.hint("merge"), "block", "left"), columns, _place_ids, parts, with_bytes)
+    return map_batches(blocks.join(answers.hint("merge"), "block", "left"), columns, _place_ids, parts, with_bytes)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -136,42 +139,35 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         rows = rows.join(pieces.toDF(lane, f"piece_{lane}"), lane, "left")
     piece = F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes))
     spelled = rows.select("opening", piece.alias("piece"))
-    texts = spelled.mapInArrow(_join_pieces, "opening string, text string")
+    texts = map_batches(spelled, "opening string, text string", _join_pieces)
     return with_input_columns(texts.withColumn(INPUT_ROW, F.from_json("opening", others, _EXACT_JSON)), ["text"])
 
 
-def _mapped(rows: DataFrame, schema: str, step: Callable[..., Iterator], *settings: object) -> DataFrame:
-    """``mapInArrow`` that hands its memory back at the end, so that idle workers hold little."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(batches, *settings)
-        _release_memory()
-
-    return rows.mapInArrow(run, schema)
-
-
-def _release_memory() -> None:
-    """Arrow's allocator and glibc's both keep what has been freed until they are asked for it."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block per batch. Its words are listed most frequent first, which makes the slots small numbers."""
-    for batch in batches:
-        coded = batch["words"].flatten().dictionary_encode()
-        by_use = np.argsort(-pc.value_counts(coded.indices).field("counts").to_numpy(), kind="stable")
-        slots = pa.array(np.argsort(by_use), pa.uint32()).take(coded.indices)
-        columns = {
-            "block": batch["row"][:1],
-            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-            "lengths": [pack_numbers(batch["words"].value_lengths().to_numpy())],
-            "slots": [pack_numbers(slots.to_numpy())],
-            "words": [pack_strings(coded.dictionary.take(by_use))],
-            "n_distinct": [len(by_use)],
-        }
-        yield pa.record_batch(columns)
+def _to_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
+    """Gather batches into blocks of about ``block_words``, keeping nothing that holds on to a batch's texts."""
+    batches = iter(batches)
+    for first in batches:
+        ids, lengths, coded, size = [], [], [], 0
+        for batch in chain([first], batches):
+            ids += batch["doc_id"].to_pylist()
+            lengths.append(batch["words"].value_lengths())
+            coded.append(batch["words"].flatten().dictionary_encode())
+            size += len(batch) + max(len(coded[-1]), batch.nbytes // _BYTES_PER_WORD)
+            if size >= block_words:
+                break
+        documents = {"doc_ids": pa.array([ids], pa.list_(pa.int64())), "lengths": [pack_numbers(np.hstack(lengths))]}
+        yield pa.record_batch({"block": first["row"][:1]} | documents | _listed(coded))
+
+
+def _listed(coded: list[pa.DictionaryArray]) -> dict[str, list]:
+    """A block's words are listed most frequent first, which makes the slots small numbers."""
+    merged = pa.chunked_array(coded).unify_dictionaries()
+    places = pa.chunked_array([chunk.indices for chunk in merged.chunks])
+    uses = pc.value_counts(places).sort("descending", by="counts")
+    by_use = uses.field("values").to_numpy()
+    slots = pa.array(np.argsort(by_use), pa.uint32()).take(places).to_numpy()
+    words = merged.chunk(0).dictionary.take(by_use)
+    return {"slots": [pack_numbers(slots)], "words": [pack_strings(words)], "n_distinct": [len(words)]}
 
 
 def _part_of(words: pa.Array, parts: int) -> np.ndarray:
@@ -226,7 +222,7 @@ def _place_ids(batches: Iterator[pa.RecordBatch], parts: int, with_bytes: bool)
     """Put the ids of each block's words at the positions of those words, a few documents at a time."""
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
         ids_by_slot = _ids_by_slot(block, parts)
-        _release_memory()
+        release_memory()
         slots, bounds = unpack_numbers(block["slots"].as_py()), offsets_of(unpack_numbers(block["lengths"].as_py()))
         firsts = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_AT_ONCE, prepend=-1))
         for first, past in pairwise([*firsts, len(bounds) - 1]):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoretape.llm.tables import text_or_empty
+from scoretape.llm.tasks import map_batches
 from scoretape.llm.words import offsets_of
 
 _ESCAPE = "\\"
@@ -95,7 +96,7 @@ def format_conversations(
             yield batch.drop_columns("turns").append_column("text", text).append_column("loss_spans", spans)
 
     numbered = parts.select("conv_id", F.struct("turn_block", "piece").alias("part"), "turns")
-    return numbered.mapInArrow(format_batches, _FORMATTED)
+    return map_batches(numbered, _FORMATTED, format_batches)
 
 
 def assemble(conversations: pa.ListArray, template: ChatTemplate) -> tuple[pa.Array, pa.Array]:

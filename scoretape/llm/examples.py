@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.llm.tables import text_or_empty
+from scoretape.llm.tasks import map_texts
 from scoretape.llm.words import in_groups, shingle_hashes
 from scoretape.operators.partitioning import spread
 from scoretape.session import Scratch
@@ -30,7 +31,7 @@ def sample_examples(
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     labelled = spread(labelled.where(F.octet_length("text") <= max_bytes), scan=docs)
 
-    families = labelled.withColumn("family", F.arrow_udf(_family, "long")("text")).groupBy("family", "label")
+    families = labelled.withColumn("family", map_texts(docs.sparkSession, "long", _family)).groupBy("family", "label")
     firsts = families.agg(F.min(F.struct("priority", "text")).alias("first")).select("label", "first.*")
     examples = scratch.store(firsts.withColumn("size", F.octet_length("text")))
 

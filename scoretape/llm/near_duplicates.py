@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from scoretape.llm.components import connected_components
 from scoretape.llm.tables import new_scratch, text_or_empty
+from scoretape.llm.tasks import map_batches
 from scoretape.llm.words import in_groups, mix, offsets_of, ranges, shingle_hashes
 from scoretape.operators.joins import broadcast_if_small, row_bytes
 from scoretape.operators.partitioning import spread
@@ -142,7 +143,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, buckets array<long>")
+    return map_batches(texts, "doc_id long, n_shingles long, fingerprint binary, buckets array<long>", sketch)
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,7 +153,7 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 sets = _as_lists(_distinct_shingles(group, similarity))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "shingles": sets})
 
-    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>")
+    return map_batches(texts, "doc_id long, shingles array<long>", shingle)
 
 
 def _distinct_shingles(texts: list[bytes], similarity: Similarity) -> list[np.ndarray]:

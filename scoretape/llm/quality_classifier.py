@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scoretape.llm.examples import sample_examples
 from scoretape.llm.tables import new_scratch, text_or_empty
+from scoretape.llm.tasks import map_texts
 from scoretape.llm.words import WHITE_SPACE, Words, hash_spans, in_groups, mix, offsets_of, ranges
 from scoretape.operators.partitioning import spread
 
@@ -119,7 +120,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         gaps = [Features.of(group, len(margins)).means(margins, len(group)) for _, group in in_groups(texts)]
         return pa.array((1 + np.tanh(np.concatenate([[], *gaps]) / 2)) / 2)
 
-    return spread(docs).withColumn("score", F.arrow_udf(score, "double")(text_or_empty()))
+    return spread(docs).withColumn("score", map_texts(docs.sparkSession, "double", score))
 
 
 def _character_grams(words: Words, chosen: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:

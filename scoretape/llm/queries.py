@@ -23,6 +23,7 @@ from scoretape.llm.search import quantize, top_inner_products
 from scoretape.llm.sharding import write_shards
 from scoretape.llm.substrings import remove_repeated_passages
 from scoretape.llm.tables import read_table
+from scoretape.llm.tasks import map_batches
 from scoretape.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from scoretape.session import new_work_path
 
@@ -69,7 +70,7 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     formatted = format_conversations(turns, template, **part_sizes)
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, _DIGESTS)
+    return map_batches(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _DIGESTS, digest)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

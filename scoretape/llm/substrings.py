@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoretape.llm.tables import INPUT_ROW, input_row, new_scratch, text_or_empty, with_input_columns
+from scoretape.llm.tasks import map_batches
 from scoretape.llm.words import GAP, WHITE_SPACE, Words, in_groups, mix
 from scoretape.operators.joins import broadcast_if_small, row_bytes
 from scoretape.operators.partitioning import spread
@@ -115,7 +116,7 @@ def _runs(texts: DataFrame, run_words: int) -> DataFrame:
                 originals = _settle_repeats(runs, originals)
                 yield pa.record_batch({name: runs[name] for name in runs.dtype.names})
 
-    return texts.mapInArrow(chunk, _RUN)
+    return map_batches(texts, _RUN, chunk)
 
 
 def _runs_of_chunks(words: Words, ids: np.ndarray, versions: np.ndarray, run_words: int) -> np.ndarray:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from scoretape.llm.examples import sample_examples
 from scoretape.llm.tables import INPUT_ROW, input_row, new_scratch, text_or_empty, with_input_columns
+from scoretape.llm.tasks import map_batches, map_texts
 from scoretape.llm.words import Words, first_bytes, in_groups, mix, offsets_of
 from scoretape.operators.partitioning import spread
 from scoretape.session import Scratch
@@ -130,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         verdicts = [verdict for _, group in in_groups(texts) for verdict in model.judge(group)]
         return pa.array(verdicts, pa.struct({"score": pa.float64(), "passages": pa.list_(passage)}))
 
-    verdict = F.arrow_udf(judge, f"score double, passages array<{_PASSAGE}>")(text_or_empty())
+    verdict = map_texts(docs.sparkSession, f"score double, passages array<{_PASSAGE}>", judge)
     scored = spread(docs).select(input_row(), verdict.alias("verdict"))
     return with_input_columns(scored.select(INPUT_ROW, F.inline(F.array("verdict"))), ["score", "passages"])
 
@@ -214,7 +215,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit_lexicon(examples: DataFrame, prior_tokens: float, scratch: Scratch) -> Lexicon | None:
     sums = {name: F.sum(name).alias(name) for name in _COUNTS}
-    counted = examples.mapInArrow(_count_words, ", ".join(f"{name} long" for name in (*_LEVELS, *_COUNTS)))
+    counted = map_batches(examples, ", ".join(f"{name} long" for name in (*_LEVELS, *_COUNTS)), _count_words)
     terms, totals = scratch.store_and_measure(counted.groupBy(*_LEVELS).agg(*sums.values()), sums)
     if not (totals["toxic"] and totals["clean"]):
         return None
@@ -255,7 +256,7 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> ToxicityModel:
                 columns = [batch["label"][rows], tokens.counts(), pa.array(peaks, pa.list_(pa.float64()))]
                 yield pa.record_batch(columns, ["label", "n_tokens", "peaks"])
 
-    scanned = sorted(examples.mapInArrow(scan, "label int, n_tokens long, peaks array<double>").collect())
+    scanned = sorted(map_batches(examples, "label int, n_tokens long, peaks array<double>", scan).collect())
     clean = [example for example in scanned if example.label == 0]
     # One imagined segment keeps the fit defined. Independent tokens give a decay of 1, and dependence only lowers it.
     excesses = [1.0, *(peak - _LEAST_LOG_ODDS for example in clean for peak in example.peaks)]

@@ -31,12 +31,13 @@ def tokenizer():
 
 def test_garbled_texts_get_the_library_s_ids_and_decode_to_themselves(spark, vocabulary, tokenizer):
     # Made up for the test: every kind of white space beside letters, digits, contractions and a special token.
-    spaces = [sign for sign in map(chr, range(0x3001)) if sign.isspace()] + ["᠎", "​", "﻿"]
-    pieces = [*spaces, *" " * 20, *"\n" * 5, *"ab1.ż😀字\0'", "'s", "'ll", "the", "<|endoftext|>", "<|", "\U0001e4d0"] * 2
+    spaces = [sign for sign in map(chr, range(0x3001)) if sign.isspace()] + ["\u180e", "\u200b", "\ufeff"]
+    others = [*"ab1.ż😀字\0'\U0001e4d0", "'s", "'ll", "the", "<|endoftext|>", "<|"]
+    pieces = [*spaces, *" " * 20, *"\n" * 5, *others * 3]
     chance = random.Random(1)
     texts = [*ODD_TEXTS, prose(1, 150_000), *("".join(chance.choices(pieces, k=at % 30)) for at in range(3_000))]
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
-        encoded = encode_documents(documents(spark, texts), vocabulary)
+        encoded = encode_documents(documents(spark, texts), vocabulary, block_words=1_000)
         found = rows(decode_documents(encoded.withColumn("own_ids", F.col("ids")), vocabulary))
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert found == [(at, ids[at], text or "") for at, text in enumerate(texts)]

@@ -10,7 +10,6 @@ from scoretape.llm.chat import ChatTemplate, format_conversations
 from scoretape.llm.queries import conversation_digests
 from scoretape.session import scoped_settings
 from scoretape.sources.literals import literal_rows
-from tests.helpers import rows
 from tests.llm.corpus import sha256, with_clashing_columns
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
@@ -34,7 +33,8 @@ def test_hostile_turns_are_read_back_exactly(spark, part_sizes):
     def number(most):
         return chance.choice([None, *range(-2, most)])
 
-    turns = [(number(150), number(12), chance.choice(["assistant", "user", garbled()]), garbled()) for _ in range(1_500)]
+    roles = [chance.choice(["assistant", "user", garbled()]) for _ in range(1_500)]
+    turns = [(number(150), number(12), role, garbled()) for role in roles]
     turns += [*turns[:50], (7, 3, "assistant", "ż<s>" * 700_000)]
     said = defaultdict(list)
     for conv_id, turn, role, text in turns:

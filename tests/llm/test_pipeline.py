@@ -21,7 +21,8 @@ def write_corpus(spark, folder, texts):
 
 def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     texts = [prose(at, 120) + " zorgle snarp" * (at % 5 == 0) for at in range(200)]
-    texts += [f"{prose(500, 90)} zorgle snarp", texts[1], f"{texts[2]} more", f"{prose(501, 99)} {prose(3, 70)}", None, ""]
+    texts += [f"{prose(500, 90)} zorgle snarp", texts[1], f"{texts[2]} more", f"{prose(501, 99)} {prose(3, 70)}"]
+    texts += [None, ""]
     folder = write_corpus(spark, tmp_path, texts)
     results = [read_table(spark, folder, "documents")]
     for _, stage in corpus_pipeline.STAGES:
