@@ -30,14 +30,10 @@ _SCORES_AT_ONCE = 2**21
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component.
-
-    The result is null if the vector is null, has a null or non-finite component, or is so long that its products
-    would not fit into 64 bits.
-    """
+    """``floor(scale * x)`` of each component; null if any of these is null, not finite or beyond 64 bits."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    # A null component makes the sum null, and Spark ranks NaN above every number.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < float(2**62)
+    # Spark ranks NaN above every number.
+    fits = F.forall(scaled, lambda x: F.abs(x) < float(2**63))
     return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
 
 
@@ -49,7 +45,8 @@ def top_inner_products(
     Both sides have ``vec_id`` and an integer ``vector``, as ``quantize`` makes them. A query never matches rows
     with its own id. Rows with a null id or vector take no part, and shorter vectors are filled up with zeros. Each
     repeated data row is a match of its own, and queries with one id are one query, with the greatest of their
-    vectors. Other columns are ignored. A task holds about ``query_block`` and ``data_block`` vectors.
+    vectors. Scores saturate at 64 bits, and other columns are ignored. A task holds about ``query_block`` and
+    ``data_block`` vectors.
     """
     if min(k, query_block, data_block) < 1:
         raise ValueError("k and the block sizes must be at least 1")
@@ -135,13 +132,8 @@ class DualTreeSearch:
     """
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int) -> None:
-        self._query_ids, self._ids = query_ids, ids
+        self._query_ids, self._queries, self._ids, self._data = query_ids, queries, ids, data
         self._query_tree, self._tree = CoverTree(queries, _QUERY_LEAF), CoverTree(data, _DATA_LEAF)
-        largest = self._query_tree.norms.max() * self._tree.norms.max()
-        self._slack = _SLACK * largest
-        # Doubles multiply much faster, and exactly as long as no sum can pass 2 ** 53.
-        as_doubles = self._query_tree.points, self._tree.points
-        self._queries, self._data = as_doubles if largest < 2**52 else (queries, data)
         self.scores = np.full((len(queries), k), _NO_SCORE)
         self.rows = np.zeros((len(queries), k), np.int64)
         self.n_scored = 0
@@ -176,14 +168,22 @@ class DualTreeSearch:
         query, reach = self._query_tree.centre[node], self._query_tree.radius[node]
         centres, radii = self._tree.centre[others], self._tree.radius[others]
         between_centres = self._tree.points[centres] @ self._query_tree.points[query]
-        spreads = reach * self._tree.norms[centres] + (self._query_tree.norms[query] + reach) * radii
-        return between_centres + spreads + self._slack
+        longest_query, norms = self._query_tree.norms[query] + reach, self._tree.norms[centres]
+        bounds = between_centres + reach * norms + longest_query * radii
+        return np.maximum(bounds + _SLACK * longest_query * (norms + radii), _NO_SCORE)
+
+    def _exact_scores(self, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """In the fastest kind of number that cannot round or overflow for these vectors."""
+        largest = self._query_tree.norms[group].max() * self._tree.norms[rows].max()
+        kind = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+        scores = self._queries[group].astype(kind) @ self._data[rows].astype(kind).T
+        return (scores.clip(_NO_SCORE + 1, ~_NO_SCORE) if kind is object else scores).astype(np.int64)
 
     def _offer(self, group: np.ndarray, candidates: np.ndarray) -> None:
         """Score data rows against a group of queries, and merge those that are good enough into their results."""
         k = self.scores.shape[1]
         for rows in np.array_split(candidates, math.ceil(len(group) * len(candidates) / _SCORES_AT_ONCE)):
-            scores = (self._queries[group] @ self._data[rows].T).astype(np.int64)
+            scores = self._exact_scores(group, rows)
             scores[self._query_ids[group, None] == self._ids[rows]] = _NO_SCORE
             self.n_scored += scores.size
             queries, places = np.nonzero(scores >= self.scores[group, -1:])

@@ -33,12 +33,13 @@ def brute_force(asked, entries, k):
         clustered(900).tolist(),
         np.random.default_rng(2).integers(-1, 2, (600, 3)).tolist() + [[1, 1, 1]] * 300,
         (np.random.default_rng(3).integers(-2, 3, (300, 3)) + 2**30).tolist(),
+        [[2**50, 1], *clustered(200, 2).tolist()],
         [[], [0], [3], [-1, 5], [2, 2, 2]],
         [[], [], [], []],
         [[7]],
         [],
     ],
-    ids=["clusters", "ties and copies", "beyond doubles", "ragged", "no dimensions", "alone", "empty"],
+    ids=["clusters", "ties and copies", "beyond doubles", "one giant", "ragged", "no dimensions", "alone", "empty"],
 )
 def test_matches_equal_those_of_scoring_all_pairs(spark, vectors):
     entries = list(enumerate(vectors))
@@ -52,6 +53,11 @@ def test_repeated_rows_are_matches_of_their_own(spark):
     assert rows(top_inner_products(data.where("vec_id = 1"), data, 5)) == [(1, 1, 2, 5), (1, 2, 2, 5), (1, 3, 3, 4)]
 
 
+def test_scores_beyond_64_bits_saturate():
+    vectors, ids = np.array([[2**40], [-(2**40)], [2**41], [1]]), np.arange(4)
+    assert DualTreeSearch(ids[:1], vectors[:1], ids, vectors, k=3).scores.tolist() == [[2**63 - 1, 2**40, 1 - 2**63]]
+
+
 def test_the_tree_nests_covers_and_separates():
     tree = CoverTree(clustered(2_000), leaf=8)
     for node in np.flatnonzero(tree.n_children):
