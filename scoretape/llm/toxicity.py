@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoretape.functions.numbers import total
 from scoretape.llm.examples import sample_examples
-from scoretape.llm.tables import INPUT_ROW, input_row, new_scratch, text_or_empty, with_input_columns
+from scoretape.llm.tables import INPUT_ROW, input_row, new_scratch, with_input_columns
 from scoretape.llm.tasks import map_batches, map_texts
 from scoretape.llm.words import Words, first_bytes, in_groups, mix, offsets_of
 from scoretape.operators.partitioning import spread
@@ -34,13 +35,18 @@ _WIDE_SEPARATORS = {re.compile(rb"\xc2[\x80-\xbf]"): b"  ", re.compile(rb"\xe2[\
 _STEM_BYTES = {"long_stem": 6, "short_stem": 4}
 _LEVELS = ("word", *_STEM_BYTES)
 
-# A term stands out if it leans this far to one side, and if the Bayesian information criterion allows it a score.
+# A term stands out if it leans this far to one side, if the G-test gives that a chance of 1 in 10,000, and if the
+# Bayesian information criterion, which is the stricter in large samples, allows it a score.
 _LEAST_LOG_ODDS = 1.5
+_LEAST_G = 15.1
 _LEAST_DRIFT = 0.005
 
 # Significance rests on witnesses, not uses: a text gives a word one, and a stem one for each of a few different words.
 _WITNESSES_PER_STEM = 3
 
+# Log-odds of independent tokens have a decay of 1, and dependence only lowers it. That counts as this many segments.
+_DECAY_PRIOR = 10
+
 _KINDS = ("toxic", "clean")
 _COUNTS = (*_KINDS, *(f"{kind}_{level}_witnesses" for level in _LEVELS for kind in _KINDS))
 _PASSAGE = "struct<start: long, end: long, log_odds: double, p_value: double>"
@@ -115,8 +121,8 @@ def fit_toxicity(
     """
     with new_scratch(docs.sparkSession) as scratch:
         examples = spread(sample_examples(docs, labels, max_examples, max_bytes, scratch).drop("priority"))
-        lexicon = _fit_lexicon(examples, prior_tokens, scratch)
-        return ToxicityModel() if lexicon is None else _calibrate(examples, lexicon)
+        lexicons = _fit_lexicons(examples, prior_tokens, scratch)
+        return _calibrate(examples, *lexicons) if lexicons else ToxicityModel()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -213,55 +219,75 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*(keys[is_new_word] for keys in levels), *counts], [*_LEVELS, *_COUNTS])
 
 
-def _fit_lexicon(examples: DataFrame, prior_tokens: float, scratch: Scratch) -> Lexicon | None:
+def _fit_lexicons(examples: DataFrame, prior_tokens: float, scratch: Scratch) -> list[Lexicon]:
+    """The lexicon, and the one that a clean example would meet had it been left out: with one clean use fewer."""
     sums = {name: F.sum(name).alias(name) for name in _COUNTS}
     counted = map_batches(examples, ", ".join(f"{name} long" for name in (*_LEVELS, *_COUNTS)), _count_words)
     terms, totals = scratch.store_and_measure(counted.groupBy(*_LEVELS).agg(*sums.values()), sums)
     if not (totals["toxic"] and totals["clean"]):
-        return None
+        return []
     n_tokens = totals["toxic"] + totals["clean"]
     prior = prior_tokens / n_tokens
 
     def odds(toxic, clean):
         return (toxic / totals["toxic"] + prior) / (clean / totals["clean"] + prior)
 
-    log_odds, known = F.log(odds(*map(F.col, _KINDS))), []
+    def own_score(level: str, left_out: int) -> Column:
+        """Null unless the term stands out."""
+        counts = {name: F.greatest(F.col(name) - left_out * name.startswith("clean"), F.lit(0)) for name in _COUNTS}
+        log_odds = F.log(odds(counts["toxic"], counts["clean"]))
+        witnesses = [f"{kind}_{level}_witnesses" for kind in _KINDS]
+        evidence = _g_statistic([counts[name] for name in witnesses], [totals[name] for name in witnesses])
+        is_significant = evidence >= max(_LEAST_G, math.log(n_tokens))
+        return F.when((F.abs(log_odds) >= _LEAST_LOG_ODDS) & is_significant, log_odds)
+
+    known = []
     for depth, level in enumerate(_LEVELS):
         if depth:
             terms = terms.groupBy(*_LEVELS[depth:]).agg(*sums.values())
-        stands_out = (F.abs(log_odds) >= _LEAST_LOG_ODDS) & (_g_statistic(level, totals) >= math.log(n_tokens))
-        known.append(sorted(terms.where(stands_out).select(level, log_odds, *_KINDS).collect()))
-        terms = terms.where(~stands_out)
-    others = (totals[kind] - sum(term[kind] for table in known for term in table) for kind in _KINDS)
-    tables = tuple(dict(term[:2] for term in table) for table in known)
-    return Lexicon(tables, default=min(math.log(odds(*others)), -_LEAST_DRIFT))
+        scores = F.array(own_score(level, 0), own_score(level, 1))
+        scored = terms.select(F.col(level).alias("key"), scores.alias("scores"), *_KINDS)
+        known.append(scored.where(F.array_max("scores").isNotNull()).collect())
+        terms = terms.where(own_score(level, 0).isNull())
+    scored_terms = [term for table in known for term in table if term.scores[0]]
+    default = math.log(odds(*(totals[kind] - sum(term[kind] for term in scored_terms) for kind in _KINDS)))
+
+    def lexicon(left_out: int) -> Lexicon:
+        tables = ({term.key: term.scores[left_out] for term in table if term.scores[left_out]} for table in known)
+        return Lexicon(tuple(tables), min(default, -_LEAST_DRIFT))
 
+    return [lexicon(0), lexicon(1)]
 
-def _g_statistic(level: str, totals: dict) -> Column:
-    """How badly chance explains the split of a term's witnesses between toxic and clean texts."""
-    counts = [f"{kind}_{level}_witnesses" for kind in _KINDS]
-    share = (F.col(counts[0]) + F.col(counts[1])) / sum(totals[name] for name in counts)
-    parts = [F.coalesce(F.col(name) * F.log(F.col(name) / (share * totals[name])), F.lit(0.0)) for name in counts]
-    return 2 * (parts[0] + parts[1])
 
+def _g_statistic(counts: list[Column], totals: list[int]) -> Column:
+    """How badly chance explains that a term's counts are not in proportion to the totals."""
+    share = total(counts) / sum(totals)
+    ratios = (F.try_divide(count, share * whole) for count, whole in zip(counts, totals))
+    return 2 * total(F.coalesce(count * F.log(ratio), F.lit(0.0)) for count, ratio in zip(counts, ratios))
 
-def _calibrate(examples: DataFrame, lexicon: Lexicon) -> ToxicityModel:
-    """Fit the tail of segment scores on the clean examples, then the logistic curve on all of them."""
+
+def _calibrate(examples: DataFrame, lexicon: Lexicon, as_if_left_out: Lexicon) -> ToxicityModel:
+    """Fit the tail of segment scores on the clean examples, then the logistic curve on all of them.
+
+    By their own words, clean examples have kept terms out of the lexicon that new clean text will run into. They are
+    therefore scanned as if each had been left out.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, group in in_groups(batch["text"]):
-                tokens = _tokens(group)
-                peaks = [[log_odds for _, _, log_odds in found] for found in lexicon.segments(tokens)]
-                columns = [batch["label"][rows], tokens.counts(), pa.array(peaks, pa.list_(pa.float64()))]
-                yield pa.record_batch(columns, ["label", "n_tokens", "peaks"])
+            for label, scorer in enumerate((as_if_left_out, lexicon)):
+                for _, group in in_groups(batch["text"].filter(pc.equal(batch["label"], label))):
+                    tokens = _tokens(group)
+                    peaks = [[log_odds for _, _, log_odds in found] for found in scorer.segments(tokens)]
+                    columns = {"label": np.full(len(group), label, np.int32), "n_tokens": tokens.counts()}
+                    yield pa.record_batch(columns | {"peaks": pa.array(peaks, pa.list_(pa.float64()))})
 
     scanned = sorted(map_batches(examples, "label int, n_tokens long, peaks array<double>", scan).collect())
     clean = [example for example in scanned if example.label == 0]
-    # One imagined segment keeps the fit defined. Independent tokens give a decay of 1, and dependence only lowers it.
-    excesses = [1.0, *(peak - _LEAST_LOG_ODDS for example in clean for peak in example.peaks)]
-    decay = min(1.0, len(excesses) / sum(excesses))
-    rate = len(excesses) * math.exp(decay * _LEAST_LOG_ODDS) / sum(example.n_tokens for example in clean)
+    excesses = [peak - _LEAST_LOG_ODDS for example in clean for peak in example.peaks]
+    decay = min(1.0, (len(excesses) + _DECAY_PRIOR) / (sum(excesses) + _DECAY_PRIOR))
+    # One imagined segment keeps the rate above zero.
+    rate = (len(excesses) + 1) * math.exp(decay * _LEAST_LOG_ODDS) / sum(example.n_tokens for example in clean)
     model = ToxicityModel(lexicon, rate, decay)
     evidence = [sum(model.surprise(peak, n_tokens) for peak in peaks) for _, n_tokens, peaks in scanned]
     intercept, slope = _fit_logistic(np.log1p(evidence), np.array([example.label for example in scanned]))
