@@ -86,12 +86,14 @@ class Scratch:
         self._spark = spark
         self._settings = settings or {}
         self._folder = new_work_path(spark, f"{_INTERMEDIATE}/rows")
+        self._is_used = False
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        _empty_own_folder(self._spark, self._folder)
+        if self._is_used:
+            _empty_own_folder(self._spark, self._folder)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back."""
@@ -119,6 +121,7 @@ class Scratch:
         return stored
 
     def _new_path(self) -> str:
+        self._is_used = True
         return f"{self._folder}/{uuid.uuid4().hex}"
 
 

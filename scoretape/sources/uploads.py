@@ -24,7 +24,7 @@ from scoretape.functions.names import match_key
 from scoretape.functions.text import first_filled_line, is_filled, split_lines
 from scoretape.operators.joins import join_dimension
 from scoretape.operators.partitioning import spread
-from scoretape.session import materialize
+from scoretape.session import Scratch
 from scoretape.sources.datasets import FILES_PER_BATCH, read_dataset
 from scoretape.sources.literals import literal_rows
 
@@ -105,23 +105,25 @@ class UploadTable(Uploads):
 class UploadFolder(Uploads):
     """Real files, read by line so that a large one is split among tasks.
 
-    ``listing`` has a row per file, and ``scan`` a row per line with the file's ``_metadata``.
+    ``listing`` has a row per file, and ``scan`` a row per line with the file's ``_metadata``. Once numbered, the
+    lines are kept in ``scratch``.
     """
 
     listing: DataFrame
     scan: DataFrame
+    scratch: Scratch
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> UploadFolder:
         """The files in a folder and its subfolders."""
         readable = _listed(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
         listing = readable.union(literal_rows(spark, _passed_over(path), _LISTED))
-        return cls(listing, spark.read.text(path, **_TEXT_OPTIONS).select("_metadata", "value"))
+        return cls(listing, spark.read.text(path, **_TEXT_OPTIONS).select("_metadata", "value"), Scratch(spark))
 
     @classmethod
-    def of_batch(cls, scan: DataFrame) -> UploadFolder:
+    def of_batch(cls, scan: DataFrame, scratch: Scratch) -> UploadFolder:
         """The files of one batch of ``stream_upload_folder``."""
-        return cls(_listed(scan).distinct(), scan)
+        return cls(_listed(scan).distinct(), scan, scratch)
 
     def headers(self) -> DataFrame:
         numbered = self._numbered_lines
@@ -143,8 +145,9 @@ class UploadFolder(Uploads):
         return self._filled_lines().drop("block")
 
     def data_lines(self, wanted: Column | bool = True, **per_file: Column) -> DataFrame:
-        chosen = materialize(self.headers().where(F.lit(wanted)).withColumns(per_file).select("file_id", *per_file))
-        return join_dimension(self._numbered_lines.where("line_no > 0"), chosen, ["file_id"], spread_by=["line_no"])
+        chosen = self.headers().where(F.lit(wanted)).withColumns(per_file).select("file_id", *per_file)
+        below_header = self._numbered_lines.where(F.col("line_no") > 0)
+        return join_dimension(below_header, self.scratch.store(chosen), ["file_id"], spread_by=["line_no"])
 
     def _filled_lines(self) -> DataFrame:
         lines = self.scan.select(
@@ -161,10 +164,10 @@ class UploadFolder(Uploads):
     def _numbered_lines(self) -> DataFrame:
         """The files are read once. Each task counts its own lines, and each block's start is joined back to them."""
         counted = self._filled_lines().drop("file_name").withColumn("position", F.monotonically_increasing_id())
-        lines = materialize(counted)
+        lines = self.scratch.store(counted)
         blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.min("position").alias("first"))
         before = F.sum("size").over(Window.partitionBy("file_id").orderBy("block")) - F.col("size")
-        shifts = materialize(blocks.select("file_id", "block", (before - F.col("first")).alias("shift")))
+        shifts = self.scratch.store(blocks.select("file_id", "block", (before - F.col("first")).alias("shift")))
         shifted = join_dimension(lines, shifts, ["file_id", "block"], spread_by=["position"])
         return shifted.select("file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 

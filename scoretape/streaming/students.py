@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from scoretape.operators.joins import join_lookup
 from scoretape.plans.students.columns import LATE_AFTER_DAYS, LEVEL, STUDENT_SCHEMA, upload_delay, valid_score
 from scoretape.plans.students.reports import compare_regions, score_totals
 from scoretape.plans.uploads.load import typed_student_columns
-from scoretape.session import side_by_side
+from scoretape.session import Scratch, side_by_side
 from scoretape.sources.datasets import SCHEMAS, read_dataset
 from scoretape.sources.literals import literal_rows
-from scoretape.sources.uploads import Uploads, UploadTable
+from scoretape.sources.uploads import UploadFolder, Uploads, UploadTable
 from scoretape.streaming.replay import replay
 from scoretape.streaming.runner import StreamRunner
 from scoretape.streaming.state import add_to_running_totals, first_sightings, large_state_settings
@@ -29,12 +28,11 @@ WEEKLY_TABLE = "weekly_exam_summary"
 WEEKLY_TOTALS_TABLE = "weekly_exam_totals"
 
 
-def ingest_csv_uploads(
-    files: DataFrame, runner: StreamRunner, as_uploads: Callable[[DataFrame], Uploads] = UploadTable
-) -> StreamingQuery:
+def ingest_csv_uploads(files: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Append each arriving CSV file's students to a table exactly once, and record the rejected files.
 
-    Each batch owns one partition of both tables, so a replayed batch replaces its own rows.
+    The stream has rows with a ``file_text``, or comes from ``stream_upload_folder``. Each batch owns one partition
+    of both tables, so a replayed batch replaces its own rows.
     """
 
     def contents(uploads: Uploads, batch_id: int) -> dict[str, DataFrame]:
@@ -46,8 +44,11 @@ def ingest_csv_uploads(
         }
 
     def append(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        tables = contents(as_uploads(batch), batch_id).items()
-        side_by_side(warehouse.spark, *(partial(warehouse.replace_partitions, *table, "batch_id") for table in tables))
+        with Scratch(warehouse.spark) as scratch:
+            uploads = UploadTable(batch) if "file_text" in batch.columns else UploadFolder.of_batch(batch, scratch)
+            tables = contents(uploads, batch_id).items()
+            writes = (partial(warehouse.replace_partitions, *table, "batch_id") for table in tables)
+            side_by_side(warehouse.spark, *writes)
 
     no_files = UploadTable(literal_rows(files.sparkSession, [], SCHEMAS["student_csv_files"]))
     for table, rows in contents(no_files, 0).items():
