@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.session import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, links_at_once: int = 500_000) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for each node in the two columns of ``links``.
 
-    In every step a node takes its smallest neighbour as its parent. Links to a parent move on to the grandparent,
-    and all others move to the parents of their ends, until only stars are left. Paths halve in each step and the
-    number of links never grows. A hub's links are pre-aggregated or split as a skewed join, never gathered.
+    Each step first turns every ``links_at_once`` links into stars, within their task. Then a node takes its smallest
+    neighbour as its parent. Links to a parent move on to the grandparent, and all others move to the parents of
+    their ends, until only stars are left. Paths halve in each step and the number of links never grows. A hub's
+    links are pre-aggregated or split as a skewed join, never gathered.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((0, 2), np.int64)
+        for batch in batches:
+            held = np.concatenate([held, np.column_stack([batch["high"], batch["low"]])])
+            while len(held) > links_at_once:
+                yield _as_stars(held[:links_at_once])
+                held = held[links_at_once:]
+        yield _as_stars(held)
+
     edges = _ordered(links, *map(F.col, links.columns))
     node, neighbour = F.col("node"), F.col("neighbour")
     while True:
-        edges = scratch.store(edges)
+        edges, found = scratch.store_and_measure(edges, {"links": F.count("*")})
+        if not found["links"]:
+            return edges.toDF("node", "component")
+        tasks = math.ceil(found["links"] / links_at_once)
+        edges = scratch.store(edges.coalesce(tasks).mapInArrow(contract, "high long, low long"))
         both_ways = edges.toDF("node", "neighbour").union(edges.select("low", "high"))
         nodes = both_ways.groupBy("node").agg(F.least(node, F.min(neighbour)).alias("parent"), F.count("*").alias("n"))
         off_star = F.count_if((F.col("parent") < node) & (F.col("n") > 1))
@@ -27,9 +47,22 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             return parents.toDF("node", "component")
         ends = edges.join(parents.toDF("high", "high_parent"), "high").join(parents.toDF("low", "low_parent"), "low")
         moved_high = F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent"))
-        edges = _ordered(ends, moved_high, F.col("low_parent"))
+        edges = _ordered(ends, moved_high, F.col("low_parent")).distinct()
 
 
 def _ordered(links: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
-    return links.where(one != other).select(*ends).distinct()
+    return links.where(one != other).select(*ends)
+
+
+def _as_stars(links: np.ndarray) -> pa.RecordBatch:
+    """Links from each node straight to the smallest one that these links let it reach."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        ends = roots[ends]
+    is_leaf = nodes[roots] != nodes
+    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots][is_leaf]})

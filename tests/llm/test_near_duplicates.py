@@ -89,11 +89,12 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert np.mean(minhash.signature(shingles[:2_700]) == minhash.signature(shingles[300:])) == pytest.approx(0.8, 0.04)
 
 
-def test_components_of_paths_hubs_and_random_links(spark):
+@pytest.mark.parametrize("links_at_once", [20, 10_000])
+def test_components_of_paths_hubs_and_random_links(spark, links_at_once):
     chance = random.Random(2)
     path = chance.sample(range(-50, 50), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(700, 900)), (5, 5)]
     links += [tuple(chance.sample(range(100, 400), 2)) for _ in range(150)]
     with new_scratch(spark) as scratch:
-        found = rows(connected_components(literal_rows(spark, links * 2, "a bigint, b bigint"), scratch))
+        found = rows(connected_components(literal_rows(spark, links * 2, "a bigint, b bigint"), scratch, links_at_once))
     assert dict(found) == smallest_reachable({node for link in links for node in link}, links)
