@@ -50,7 +50,7 @@ def run_loads(data_dir: str, warehouse: Warehouse, as_of: date, stop_after: str
     this_run = hashlib.sha256(f"{as_of} {data_dir}".encode()).hexdigest()[:16]
     finished = _finished_tables(warehouse, this_run)
     for number, (table, build) in enumerate(builders.items(), 1):
-        if number <= finished:
+        if number <= finished and warehouse.exists(table):
             log.info("%s is already built for this run", table)
         else:
             build()

@@ -28,14 +28,14 @@ def bar_history(warehouse: Warehouse) -> VersionedTable:
     return VersionedTable(warehouse, "bars", BAR_KEY, BAR_VERSION, partition="day")
 
 
-def merge_bars(batch: DataFrame, warehouse: Warehouse) -> int:
+def merge_bars(batch: DataFrame, warehouse: Warehouse, rows_before: int | None = None) -> int:
     """Merge new, late and revised bars into the history, and return its row count afterwards.
 
-    A version without any value replaces nothing.
+    A version without any value replaces nothing. Given ``rows_before``, the history need not be counted.
     """
     history = bar_history(warehouse)
-    history.merge(filled_versions(batch).withColumn("day", F.col("trade_date")))
-    row_count = history.read().count()
+    report = history.merge(filled_versions(batch).withColumn("day", F.col("trade_date")))
+    row_count = history.read().count() if rows_before is None else rows_before + report.inserted
     log.info("the price history holds %d rows", row_count)
     return row_count
 
@@ -97,9 +97,9 @@ def market_upsert(
     feed = read_dataset(spark, data_dir, "market_bars")
     reached = [F.lit(True), *(F.col("fetched_at") >= start_of_day(cut) for cut in cuts), F.lit(False)]
     batches = [feed.where(this_cut & ~next_cut) for this_cut, next_cut in pairwise(reached)]
-    warehouse = Warehouse.fresh(spark, "bar_history")
+    warehouse, row_count = Warehouse.fresh(spark, "bar_history"), 0
     for batch in (*batches, batches[1]):
-        merge_bars(batch, warehouse)
+        row_count = merge_bars(batch, warehouse, row_count)
     return bar_history(warehouse).read()
 
 

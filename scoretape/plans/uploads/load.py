@@ -66,7 +66,7 @@ def reload_table(warehouse: Warehouse, table: str, rows: DataFrame, allow_change
     except EmptyResultError:
         log.warning("the files hold no rows to load; %s is left as it was", table)
         if not warehouse.exists(table):
-            warehouse.ensure_table(table, rows.schema)
+            warehouse.overwrite(table, literal_rows(warehouse.spark, [], rows.schema))
         return 0
 
 

@@ -77,6 +77,7 @@ def test_merging_bars_reports_the_size_of_the_history(spark, data_dirs, warehous
     feed = read_dataset(spark, data_dirs["awkward"], "market_bars")
     batches = [feed.where(F.col("ticker") == ticker) for ticker in ("FLAT", "ALONE", "FLAT")]
     assert [market_history.merge_bars(batch, warehouse) for batch in batches] == [95, 96, 96]
+    assert market_history.merge_bars(feed, warehouse, rows_before=96) == warehouse.read("bars").count()
 
 
 def test_a_restarted_run_skips_the_finished_table_and_builds_the_rest(spark, data_dirs, warehouse, monkeypatch):
