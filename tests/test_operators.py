@@ -73,6 +73,18 @@ def test_every_one_of_very_many_hot_keys_is_split(spark):
     assert list(tasks.size()) == [8] * 12_000 and (tasks.nunique() > 1).mean() > 0.99
 
 
+def test_a_stream_is_salted_for_a_lookup_too_large_to_broadcast(spark, skewed, dimension, tmp_path):
+    skewed.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(skewed.schema).parquet(f"{tmp_path}/in")
+    joined = join_lookup(stream, dimension, "key", limits=NO_BROADCAST)
+    writer = joined.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert rows(found.drop("task")) == rows(skewed.join(dimension, "key"))
+    assert found.where("key = 0").select("task").distinct().count() > 4
+
+
 def test_a_small_lookup_is_broadcast_and_a_repeating_one_refused(skewed, dimension):
     assert "BroadcastHashJoin" in plan_text(join_lookup(skewed, dimension, "key"))
     with pytest.raises(DuplicateKeyError, match="key 7"):
