@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from scoretape.warehouse import Warehouse
 
 # Each state partition is a store that is saved in every batch, so Spark's default of 200 suits few streams.
 _FEW_STORES = "16"
+_ARROW_BATCHES_AT_ONCE = 50
 
 
 def large_state_settings(spark: SparkSession) -> dict[str, str]:
@@ -27,15 +30,17 @@ def large_state_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, for a stream in ``update`` mode.
+    """Each distinct row of flat columns once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies before the
-    shuffle; a row is new if the first and the last batch that held it are the same. Spark saves each batch's
-    timestamp, so a replayed batch gives the same answer.
+    ``dropDuplicates`` alone would send every copy of a row to one task, so each task first merges its own copies.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+    columns = stream.columns
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _ARROW_BATCHES_AT_ONCE):
+            yield from pa.Table.from_batches(some).group_by(columns, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema.toNullable()).dropDuplicates()
 
 
 def add_to_running_totals(

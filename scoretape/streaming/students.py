@@ -93,7 +93,7 @@ def follow_exam_weeks(
 
     runner.warehouse.ensure_table(WEEKLY_TABLE, _week_summary(_week_totals(records)).schema)
     settings = large_state_settings(results.sparkSession)
-    return runner.start(WEEKLY_TABLE, first_sightings(records), update, "update", settings)
+    return runner.start(WEEKLY_TABLE, first_sightings(records), update, "append", settings)
 
 
 def _week_totals(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from math import inf
 from statistics import fmean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from scoretape.plans.uploads.load import students_csv_load
 from scoretape.sources.datasets import read_dataset, stream_dataset
 from scoretape.streaming import market, students
 from scoretape.streaming.runner import StreamRunner
+from scoretape.streaming.state import first_sightings
 from tests import awkward
 from tests.helpers import arrow_dataset, rows
 
@@ -88,6 +90,21 @@ def test_weekly_summary_counts_each_record_once(warehouse, deliver):
     assert rows(warehouse.read(students.WEEKLY_TABLE)) == expected
 
 
+def test_a_row_is_new_only_once_and_its_copies_are_merged_before_the_shuffle(spark, warehouse, tmp_path):
+    def work_off(name, ids):
+        pq.write_table(pa.table({"id": ids}), tmp_path / name)
+        stream = first_sightings(spark.readStream.schema("id bigint").parquet(str(tmp_path)))
+        query = StreamRunner(warehouse).start("sightings", stream, lambda batch, *_: sighted.append(rows(batch)))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"]
+
+    sighted = []
+    warehouse.create_schema()
+    assert work_off("first", [1, None] * 100_000) == 0
+    assert work_off("second", [1, None, 2] * 100_000) == 2
+    assert sighted == [[(None,), (1,)], [(2,)]]
+
+
 def test_quote_board_shows_late_and_revised_closes(warehouse, deliver):
     closes = defaultdict(dict)
     for bar in sorted(RECORDS["market_bars"], key=lambda bar: (bar["trade_date"], bar["fetched_at"], bar["bar_id"])):
