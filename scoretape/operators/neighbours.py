@@ -31,7 +31,8 @@ from scoretape.sources.literals import literal_rows
 log = logging.getLogger(__name__)
 
 _MATCH = "id string, peer string, correlation double"
-_PASSES_WITHOUT_GAIN = 3
+# The search has stalled once this many times the usual number of tables bring no gain.
+_PATIENCE = 3
 _MOST_CELLS_PER_DIGIT = 512
 _LARGEST_BYTE = 127
 
@@ -45,13 +46,14 @@ class PeerSearch:
     """The search ends once ``recall`` of the ``audit_size`` audited series have a peer within ``slack`` of their best.
 
     Cells hold about four times the root of the number of series, or ``cell_size`` if that is less. A cell of over
-    twice ``cell_size`` is split.
+    twice ``cell_size`` is split. At most ``tables_per_pass`` copies of each series are shuffled between two audits.
     """
 
     slack: float = 0.1
     recall: float = 0.95
     audit_size: int = 512
     cell_size: int = 1024
+    tables_per_pass: int = 8
 
 
 def most_correlated(
@@ -119,11 +121,13 @@ def _search_until_accurate(vectors: DataFrame, series_count: int, audited: pa.Ta
     """Add as many tables in every pass. The audited hits must rise, and cannot do so for ever, so the loop ends."""
     cell_count = math.ceil(series_count / min(search.cell_size, 4 * math.sqrt(series_count)))
     # Two series that correlate at 0.5 share a cell in about one table of the cube root of the cell count.
-    tables = range(math.ceil(3 * math.cbrt(cell_count)))
+    usually_enough = math.ceil(3 * math.cbrt(cell_count))
+    tables = range(min(usually_enough, search.tables_per_pass))
+    passes_without_gain = math.ceil(_PATIENCE * usually_enough / len(tables))
     centre = np.stack(audited["vector"].to_numpy()).mean(axis=0)
     best_possible = F.broadcast(materialize(_best_possible(vectors, audited)))
     found, hits = None, []
-    while len(hits) <= _PASSES_WITHOUT_GAIN or hits[-1] > hits[-1 - _PASSES_WITHOUT_GAIN]:
+    while len(hits) <= passes_without_gain or hits[-1] > hits[-1 - passes_without_gain]:
         matches = _match_within_cells(_hash_into_cells(vectors, centre, cell_count, tables), search.cell_size)
         judged = _best(matches if found is None else matches.unionByName(found)).join(best_possible, "id", "left")
         is_good = F.col("correlation") >= F.col("best") - search.slack

@@ -113,6 +113,15 @@ def test_peer_search_copes_with_weak_pairs_and_a_crowd_of_copies(spark):
     assert_good_peers(rows(most_correlated(long_form(spark, series), "key", "day", "value", 60, search)), series)
 
 
+def test_close_peers_are_found_after_one_small_pass(spark, caplog):
+    chance = np.random.default_rng(5)
+    sectors = np.repeat(chance.normal(size=(60, 40)), 20, axis=1) + chance.normal(size=(60, 800)) / 4
+    series, search = pd.DataFrame(sectors).add_prefix("series "), PeerSearch(cell_size=25, tables_per_pass=2)
+    with caplog.at_level("INFO", "scoretape.operators.neighbours"):
+        assert_good_peers(rows(most_correlated(long_form(spark, series), "key", "day", "value", 60, search)), series)
+    assert [message.split()[0] for message in caplog.messages] == ["2"]
+
+
 def test_the_audit_only_measures_and_a_search_that_stalls_says_so(spark):
     series = long_form(spark, pd.DataFrame(np.random.default_rng(3).normal(size=(60, 150))).add_prefix("series "))
     found = rows(most_correlated(series, "key", "day", "value", 60, PeerSearch(recall=0)))
