@@ -1,13 +1,20 @@
 """Exact top-k inner-product search with a cover tree on each side.
 
 The traversal follows Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014). Spark deals queries and data
-into random blocks, so that no vector, however often repeated, fills one task. Each pair of blocks is searched in
-one task, and a window merges the best matches of every query.
+into random blocks, so that no vector, however often repeated, fills one task. Each block's tree is built once and
+travels as one compact row. A task holds a data tree while query trees stream past it, and a window merges the best
+matches of every query.
 """
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
+from functools import cached_property
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoretape.llm.tables import new_scratch
+from scoretape.llm.tasks import map_batches
 from scoretape.llm.words import ranges
+from scoretape.session import shuffle_partitions
 
 # From one level to the next, covering radii shrink by this factor at least. Distances in many dimensions differ so
 # little that the textbook factor of 2 would leave every point a child of the root.
@@ -50,103 +59,109 @@ def top_inner_products(
     """
     if min(k, query_block, data_block) < 1:
         raise ValueError("k and the block sizes must be at least 1")
-    scratch = new_scratch(data.sparkSession)
-
-    def usable(rows: DataFrame) -> DataFrame:
-        # Filtering behind a generator keeps a computed vector from being computed a second time for the filter.
-        columns = F.struct("vec_id", "vector").cast("struct<vec_id: long, vector: array<long>>")
-        return rows.select(F.inline(F.array(columns))).dropna()
-
-    def in_blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-        # The draw is stored with the row, so a task that runs again deals it to the same block.
-        drawn = rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
-        stored, found = scratch.store_and_measure(drawn, {"rows": F.count("*")})
-        return stored, max(1, math.ceil(found["rows"] / size))
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        own_block = F.pmod("draw", F.lit(own_blocks))
-        placed = rows.withColumns({own: own_block, "is_query": F.lit(own == "query_block")}).drop("draw")
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1).cast("long"))))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k)
-
-    one_per_id = usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    queries, n_query_blocks = in_blocks(one_per_id, query_block)
-    data, n_data_blocks = in_blocks(usable(data), data_block)
-    tiles = dealt(queries, "query_block", n_query_blocks, "data_block", n_data_blocks).unionByName(
-        dealt(data, "data_block", n_data_blocks, "query_block", n_query_blocks)
-    )
-    matches = tiles.groupBy("query_block", "data_block").applyInArrow(search, "query_id long, vec_id long, score long")
+    one_per_id = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    query_trees, n_query_blocks = _trees(one_per_id, query_block, _QUERY_LEAF)
+    data_trees, n_data_blocks = _trees(_usable(data), data_block, _DATA_LEAF)
+
+    # A lane is a data tree with the query trees that pass it. Data trees are copied only if tasks would stay idle.
+    tasks, block = shuffle_partitions(data.sparkSession), F.col("block")
+    copies = min(n_query_blocks, math.ceil(tasks / n_data_blocks))
+    n_lanes = n_data_blocks * copies
+    own_lanes = F.sequence(block * copies, (block + 1) * copies - 1)
+    passed_lanes = F.sequence(block % copies, F.lit(n_lanes - 1), F.lit(copies))
+    held = data_trees.select(F.explode(own_lanes).alias("lane"), F.lit(False).alias("is_query"), "tree")
+    passing = query_trees.select(F.explode(passed_lanes), F.lit(True), "tree")
+    lanes = held.union(passing).repartitionById(min(tasks, n_lanes), "lane").sortWithinPartitions("lane", "is_query")
+
+    matches = map_batches(lanes, "query_id long, vec_id long, score long", _search_lanes, k)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+@dataclass(frozen=True)
 class CoverTree:
     """Node ``n`` covers its ``members`` within ``radius[n]`` of the point ``centre[n]``. Node 0 is the root.
 
     The ``n_children[n]`` nodes from ``first_child[n]`` on divide its members. The first has its parent's centre,
-    and their centres lie further apart than they reach. A node of at most ``leaf`` points, or of equal points, has
-    these as its children.
+    and their centres lie further apart than they reach. In ``order``, the members of every node lie side by side.
     """
 
-    def __init__(self, vectors: np.ndarray, leaf: int) -> None:
-        self.points = vectors.astype(np.float64)
-        self.norms = np.linalg.norm(self.points, axis=1)
-        self.members = [np.arange(len(vectors))]
-        centres, radii, first_children, n_children = [0], [], [], []
-        for centre, members in zip(centres, self.members):
-            radius, children = self._divide(centre, members, leaf) if len(members) > 1 else (0.0, [])
-            radii.append(radius)
-            first_children.append(len(centres))
-            n_children.append(len(children))
-            for child_centre, child_members in children:
-                centres.append(child_centre)
-                self.members.append(child_members)
-        self.centre, self.radius = np.array(centres), np.array(radii)
-        self.first_child, self.n_children = np.array(first_children), np.array(n_children)
+    ids: np.ndarray
+    vectors: np.ndarray
+    order: np.ndarray
+    centre: np.ndarray
+    first_member: np.ndarray
+    n_members: np.ndarray
+    radius: np.ndarray
+    first_child: np.ndarray
+    n_children: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf: int) -> CoverTree:
+        """A node of at most ``leaf`` points, or of equal points, has these as its children."""
+        points, order = vectors.astype(np.float64), np.arange(len(vectors))
+        nodes, divisions = [(0, 0, len(vectors))], []
+        for centre, first, size in nodes:
+            radius, children = _divide(points, centre, order[first : first + size], leaf) if size > 1 else (0.0, [])
+            divisions.append((radius, len(nodes), len(children)))
+            for child_centre, members in children:
+                nodes.append((child_centre, first, len(members)))
+                order[first : first + len(members)] = members
+                first += len(members)
+        return cls(ids, vectors, order, *map(np.array, chain(zip(*nodes), zip(*divisions))))
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> CoverTree:
+        with np.load(io.BytesIO(packed)) as arrays:
+            return cls(*(array.astype(np.result_type(array, np.int64)) for array in arrays.values()))
+
+    def to_bytes(self) -> bytes:
+        packed = io.BytesIO()
+        np.savez(packed, *(_narrowed(getattr(self, field.name)) for field in fields(self)))
+        return packed.getvalue()
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        return self.vectors.astype(np.float64)
+
+    @cached_property
+    def norms(self) -> np.ndarray:
+        return np.linalg.norm(self.points, axis=1)
+
+    def members(self, node: int) -> np.ndarray:
+        return self.order[self.first_member[node] :][: self.n_members[node]]
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.n_children[nodes])
 
-    def _divide(self, centre: int, members: np.ndarray, leaf: int) -> tuple[float, list[tuple[int, np.ndarray]]]:
-        """A node's radius and children: the furthest point becomes a centre until all lie near enough to one."""
-        offsets = self.points[members] - self.points[centre]
-        squares = np.einsum("ij,ij->i", offsets, offsets)
-        radius = math.sqrt(squares.max())
-        if len(members) <= leaf or radius == 0:
-            return radius, [(point, np.array([point])) for point in [centre, *members[members != centre].tolist()]]
-        centres, nearest, distances = [centre], np.zeros(len(members), int), squares.copy()
-        while distances[furthest := distances.argmax()] > (radius / _SHRINK) ** 2:
-            to_new = squares + squares[furthest] - 2 * (offsets @ offsets[furthest])
-            nearest[to_new < distances] = len(centres)
-            np.minimum(distances, to_new, out=distances)
-            centres.append(members[furthest])
-        groups = np.split(members[np.argsort(nearest, kind="stable")], np.cumsum(np.bincount(nearest))[:-1])
-        return radius, list(zip(centres, groups))
-
 
 class DualTreeSearch:
     """The ``k`` best ``scores`` of each query and the data rows that have them, best first; ``n_scored`` pairs were
     looked at. Data rows must be sorted by id, so that the earlier row wins a tie.
     """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int) -> None:
-        self._query_ids, self._queries, self._ids, self._data = query_ids, queries, ids, data
-        self._query_tree, self._tree = CoverTree(queries, _QUERY_LEAF), CoverTree(data, _DATA_LEAF)
-        self.scores = np.full((len(queries), k), _NO_SCORE)
-        self.rows = np.zeros((len(queries), k), np.int64)
+    def __init__(self, query_tree: CoverTree, tree: CoverTree, k: int) -> None:
+        self._query_tree, self._tree = query_tree, tree
+        # Dimensions that only one side has meet zeros.
+        self._width = min(query_tree.vectors.shape[1], tree.vectors.shape[1])
+        self.scores = np.full((len(query_tree.ids), k), _NO_SCORE)
+        self.rows = np.zeros_like(self.scores)
         self.n_scored = 0
         self._traverse()
 
+    def matches(self) -> pa.RecordBatch:
+        filled = np.nonzero(self.scores > _NO_SCORE)
+        ids = {"query_id": self._query_tree.ids[filled[0]], "vec_id": self._tree.ids[self.rows[filled]]}
+        return pa.record_batch(ids | {"score": self.scores[filled]})
+
     def _traverse(self) -> None:
         """Take each query node with the data nodes that may still matter to it; their centres are already scored."""
         query_tree, tree, root = self._query_tree, self._tree, np.array([0])
-        self._offer(query_tree.members[0], tree.centre[root])
+        self._offer(query_tree.members(0), tree.centre[root])
         waiting = [(0, root)]
         while waiting:
             node, others = waiting.pop()
-            group = query_tree.members[node]
+            group = query_tree.members(node)
             others = others[tree.n_children[others] > 0]
             bounds = self._bounds(node, others)
             promising = bounds >= self.scores[group, -1].min()
@@ -167,7 +182,7 @@ class DualTreeSearch:
         """The highest score that any query of one node can have with any point of each data node."""
         query, reach = self._query_tree.centre[node], self._query_tree.radius[node]
         centres, radii = self._tree.centre[others], self._tree.radius[others]
-        between_centres = self._tree.points[centres] @ self._query_tree.points[query]
+        between_centres = self._tree.points[centres, : self._width] @ self._query_tree.points[query, : self._width]
         longest_query, norms = self._query_tree.norms[query] + reach, self._tree.norms[centres]
         bounds = between_centres + reach * norms + longest_query * radii
         return np.maximum(bounds + _SLACK * longest_query * (norms + radii), _NO_SCORE)
@@ -176,7 +191,8 @@ class DualTreeSearch:
         """In the fastest kind of number that cannot round or overflow for these vectors."""
         largest = self._query_tree.norms[group].max() * self._tree.norms[rows].max()
         kind = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
-        scores = self._queries[group].astype(kind) @ self._data[rows].astype(kind).T
+        queries, data = self._query_tree.vectors[group, : self._width], self._tree.vectors[rows, : self._width]
+        scores = queries.astype(kind) @ data.astype(kind).T
         return (scores.clip(_NO_SCORE + 1, ~_NO_SCORE) if kind is object else scores).astype(np.int64)
 
     def _offer(self, group: np.ndarray, candidates: np.ndarray) -> None:
@@ -184,7 +200,7 @@ class DualTreeSearch:
         k = self.scores.shape[1]
         for rows in np.array_split(candidates, math.ceil(len(group) * len(candidates) / _SCORES_AT_ONCE)):
             scores = self._exact_scores(group, rows)
-            scores[self._query_ids[group, None] == self._ids[rows]] = _NO_SCORE
+            scores[self._query_tree.ids[group, None] == self._tree.ids[rows]] = _NO_SCORE
             self.n_scored += scores.size
             queries, places = np.nonzero(scores >= self.scores[group, -1:])
             owners = np.concatenate([np.repeat(np.arange(len(group)), k), queries])
@@ -195,15 +211,65 @@ class DualTreeSearch:
             self.scores[group], self.rows[group] = all_scores[best], all_rows[best]
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    tile = tile.sort_by("vec_id")
-    is_query, ids, lists = tile["is_query"].to_numpy(), tile["vec_id"].to_numpy(), tile["vector"].combine_chunks()
-    if is_query.all() or not is_query.any():
-        return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": ids[:0]})
+def _usable(rows: DataFrame) -> DataFrame:
+    # Filtering behind a generator keeps a computed vector from being computed a second time for the filter.
+    columns = F.struct("vec_id", "vector").cast("struct<vec_id: long, vector: array<long>>")
+    return rows.select(F.inline(F.array(columns))).dropna()
+
+
+def _trees(rows: DataFrame, size: int, leaf: int) -> tuple[DataFrame, int]:
+    """The packed ``tree`` of each ``block`` of about ``size`` rows, and the number of blocks, empty ones included."""
+
+    def index(members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        tree = CoverTree.build(members["vec_id"].to_numpy(), _as_matrix(members["vector"].combine_chunks()), leaf)
+        return pa.table({"block": members["block"][:1], "tree": [tree.to_bytes()]})
+
+    # The draw is stored with the row, so a task that runs again deals it to the same block.
+    drawn = rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    stored, found = new_scratch(rows.sparkSession).store_and_measure(drawn, {"rows": F.count("*")})
+    n_blocks = max(1, math.ceil(found["rows"] / size))
+    dealt = stored.select(F.pmod("draw", F.lit(n_blocks)).cast("int").alias("block"), "vec_id", "vector")
+    return dealt.groupBy("block").applyInArrow(index, "block int, tree binary"), n_blocks
+
+
+def _search_lanes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for _, lane in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("lane")):
+        first = next(lane)
+        if not first["is_query"]:
+            tree = CoverTree.from_bytes(first["tree"])
+            for queries in lane:
+                yield DualTreeSearch(CoverTree.from_bytes(queries["tree"]), tree, k).matches()
+
+
+def _divide(
+    points: np.ndarray, centre: int, members: np.ndarray, leaf: int
+) -> tuple[float, list[tuple[int, np.ndarray]]]:
+    """A node's radius and children: the furthest point becomes a centre until all lie near enough to one."""
+    offsets = points[members] - points[centre]
+    squares = np.einsum("ij,ij->i", offsets, offsets)
+    radius = math.sqrt(squares.max())
+    if len(members) <= leaf or radius == 0:
+        return radius, [(point, np.array([point])) for point in [centre, *members[members != centre].tolist()]]
+    centres, nearest, distances = [centre], np.zeros(len(members), int), squares.copy()
+    while distances[furthest := distances.argmax()] > (radius / _SHRINK) ** 2:
+        to_new = squares + squares[furthest] - 2 * (offsets @ offsets[furthest])
+        nearest[to_new < distances] = len(centres)
+        np.minimum(distances, to_new, out=distances)
+        centres.append(members[furthest])
+    groups = np.split(members[np.argsort(nearest, kind="stable")], np.cumsum(np.bincount(nearest))[:-1])
+    return radius, list(zip(centres, groups))
+
+
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
     lengths = lists.value_lengths().to_numpy()
-    vectors = np.zeros((len(tile), lengths.max()), np.int64)
+    vectors = np.zeros((len(lists), lengths.max()), np.int64)
     vectors[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().fill_null(0).to_numpy()
-    found = DualTreeSearch(ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query], k)
-    filled = np.nonzero(found.scores > _NO_SCORE)
-    matches = {"query_id": ids[is_query][filled[0]], "vec_id": ids[~is_query][found.rows[filled]]}
-    return pa.table(matches | {"score": found.scores[filled]})
+    return vectors
+
+
+def _narrowed(array: np.ndarray) -> np.ndarray:
+    """Integers in the smallest signed type that holds them all."""
+    if array.dtype.kind != "i":
+        return array
+    return array.astype(np.min_scalar_type(min(array.min(initial=0), ~array.max(initial=0))))

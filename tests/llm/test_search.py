@@ -1,3 +1,4 @@
+from dataclasses import astuple
 from math import inf, nan
 
 import numpy as np
@@ -19,6 +20,12 @@ def clustered(size, dimensions=6):
     return centres[chance.integers(0, 20, size)] + chance.integers(-4, 5, (size, dimensions))
 
 
+def search_among_themselves(vectors, n_queries, k):
+    ids = np.arange(len(vectors))
+    query_tree = CoverTree.build(ids[:n_queries], vectors[:n_queries], leaf=64)
+    return DualTreeSearch(query_tree, CoverTree.build(ids, vectors, leaf=32), k)
+
+
 def brute_force(asked, entries, k):
     found = []
     for query_id, query in asked:
@@ -54,16 +61,34 @@ def test_repeated_rows_are_matches_of_their_own(spark):
 
 
 def test_scores_beyond_64_bits_saturate():
-    vectors, ids = np.array([[2**40], [-(2**40)], [2**41], [1]]), np.arange(4)
-    assert DualTreeSearch(ids[:1], vectors[:1], ids, vectors, k=3).scores.tolist() == [[2**63 - 1, 2**40, 1 - 2**63]]
+    vectors = np.array([[2**40], [-(2**40)], [2**41], [1]])
+    assert search_among_themselves(vectors, 1, k=3).scores.tolist() == [[2**63 - 1, 2**40, 1 - 2**63]]
+
+
+@pytest.mark.parametrize(("query_block", "data_block"), [(1, 1), (2, 25), (100, 3), (3, 100)])
+def test_every_query_meets_every_row_once_however_blocks_are_cut(spark, query_block, data_block):
+    entries = [(at, vector[: at % 7]) for at, vector in enumerate(clustered(50).tolist())]
+    data = literal_rows(spark, entries, VECTOR)
+    assert rows(top_inner_products(data, data, 60, query_block, data_block)) == brute_force(entries, entries, 60)
+
+
+@pytest.mark.parametrize("extreme", [127, 128, -128, -129, 2**31, 2**63 - 1, -(2**63)])
+def test_a_packed_tree_comes_back_unchanged(extreme):
+    tree = CoverTree.build(np.array([extreme, 0, 1]), np.array([[extreme, 0], [1, 2], [3, 4]]), leaf=2)
+    np.testing.assert_equal(astuple(CoverTree.from_bytes(tree.to_bytes())), astuple(tree))
+
+
+def test_a_packed_tree_is_far_smaller_than_its_vectors():
+    vectors = clustered(2_000, dimensions=64)
+    assert len(CoverTree.build(np.arange(2_000), vectors, leaf=32).to_bytes()) < vectors.nbytes / 3
 
 
 def test_the_tree_nests_covers_and_separates():
-    tree = CoverTree(clustered(2_000), leaf=8)
+    tree = CoverTree.build(np.arange(2_000), clustered(2_000), leaf=8)
     for node in np.flatnonzero(tree.n_children):
-        children, members = tree.children(np.array([node])), tree.members[node]
+        children, members = tree.children(np.array([node])), tree.members(node)
         assert tree.centre[children[0]] == tree.centre[node]
-        assert sorted(np.concatenate([tree.members[child] for child in children])) == sorted(members)
+        assert sorted(np.concatenate([tree.members(child) for child in children])) == sorted(members)
         assert np.linalg.norm(tree.points[members] - tree.points[tree.centre[node]], axis=1).max() == tree.radius[node]
         if len(members) > 8:
             centres = tree.points[tree.centre[children]]
@@ -72,8 +97,8 @@ def test_the_tree_nests_covers_and_separates():
 
 
 def test_most_pairs_of_clustered_vectors_are_pruned():
-    vectors, ids = clustered(10_000), np.arange(10_000)
-    search = DualTreeSearch(ids[:2_000], vectors[:2_000], ids, vectors, k=5)
+    vectors = clustered(10_000)
+    search = search_among_themselves(vectors, 2_000, k=5)
     scores = vectors[:2_000] @ vectors.T
     np.fill_diagonal(scores, -(2**62))
     assert np.array_equal(search.scores, -np.sort(np.partition(-scores, 5)[:, :5]))
