@@ -133,12 +133,12 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
     grouped = encoded.select(packed, F.transform(starts, ids_from).alias("groups"))
     rows = grouped.select("opening", F.posexplode("groups").alias("position", "group"))
-    rows = rows.select(F.when(F.col("position") == 0, F.col("opening")).alias("opening"), "group.*")
+    rows = rows.select(F.when(F.col("position") == 0, F.col("opening")).alias("opening"), "position", "group.*")
     # A broadcast join streams its rows in order, so the pieces need neither a shuffle nor a sort.
     for lane in lanes:
         rows = rows.join(pieces.toDF(lane, f"piece_{lane}"), lane, "left")
     piece = F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes))
-    spelled = rows.select("opening", piece.alias("piece"))
+    spelled = rows.select("opening", "position", piece.alias("piece"))
     texts = map_batches(spelled, "opening string, text string", _join_pieces)
     return with_input_columns(texts.withColumn(INPUT_ROW, F.from_json("opening", others, _EXACT_JSON)), ["text"])
 
@@ -236,6 +236,17 @@ def _place_ids(batches: Iterator[pa.RecordBatch], parts: int, with_bytes: bool)
             yield pa.record_batch(columns)
 
 
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark does not promise the order of a join's rows, so a plan that changes it must fail, not garble texts."""
+    last = -1
+    for batch in batches:
+        positions = np.append(last, batch["position"])
+        if np.any((positions[1:] > 0) & (np.diff(positions) != 1)):
+            raise RuntimeError("the pieces of a document arrived out of order; decoding needs broadcast joins")
+        last = positions[-1]
+        yield batch
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the pieces from each row that opens a document up to the next, wherever the batches end."""
     rows, texts, size = [], [], 0
@@ -244,7 +255,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
         return pa.record_batch({"opening": pa.concat_arrays(rows), "text": decoded})
 
-    for batch in batches:
+    for batch in _in_order(batches):
         openings = pc.indices_nonzero(batch["opening"].is_valid()).to_numpy()
         runs = pa.ListArray.from_arrays([0, *openings.tolist(), len(batch)], batch["piece"])
         continued, *opened = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()

@@ -56,6 +56,12 @@ def test_any_ids_decode_as_the_library_decodes_them(spark, vocabulary, tokenizer
     assert "BroadcastHashJoin" in plan_text(decoded) and "Exchange hash" not in plan_text(decoded)
 
 
+@pytest.mark.parametrize("positions", [[[1]], [[0, 2]], [[0, 1], [1]], [[0, 1, 0], [2]]])
+def test_pieces_out_of_order_are_refused(positions):
+    with pytest.raises(RuntimeError, match="out of order"):
+        list(bpe._in_order(pa.record_batch({"position": some}) for some in positions))
+
+
 def test_a_word_is_encoded_once_however_many_blocks_ask_for_it(vocabulary, monkeypatch):
     encoded, encode_words = [], bpe._encode_words
 
