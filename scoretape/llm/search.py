@@ -128,8 +128,9 @@ class CoverTree:
     def norms(self) -> np.ndarray:
         return np.linalg.norm(self.points, axis=1)
 
-    def members(self, node: int) -> np.ndarray:
-        return self.order[self.first_member[node] :][: self.n_members[node]]
+    def members(self, nodes: np.ndarray | int) -> np.ndarray:
+        nodes = np.atleast_1d(nodes)
+        return self.order[ranges(self.first_member[nodes], self.n_members[nodes])]
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.n_children[nodes])
@@ -158,42 +159,59 @@ class DualTreeSearch:
         """Take each query node with the data nodes that may still matter to it; their centres are already scored."""
         query_tree, tree, root = self._query_tree, self._tree, np.array([0])
         self._offer(query_tree.members(0), tree.centre[root])
-        waiting = [(0, root)]
+        waiting = [(0, root[tree.n_children[root] > 0])]
         while waiting:
             node, others = waiting.pop()
-            group = query_tree.members(node)
-            others = others[tree.n_children[others] > 0]
-            bounds = self._bounds(node, others)
-            promising = bounds >= self.scores[group, -1].min()
-            others, bounds = others[promising], bounds[promising]
-            if not len(others):
-                continue
-            # A small group opens its most promising nodes first, as what it finds there may prune the rest.
-            is_leaf = len(group) <= _QUERY_LEAF
-            opens = bounds >= np.median(bounds) if is_leaf else tree.radius[others] >= query_tree.radius[node]
-            if opens.any():
-                opened = others[opens]
-                self._offer(group, tree.centre[ranges(tree.first_child[opened] + 1, tree.n_children[opened] - 1)])
-                waiting.append((node, np.concatenate([others[~opens], tree.children(opened)])))
-            else:
-                waiting += [(child, others) for child in query_tree.children(np.array([node]))]
-
-    def _bounds(self, node: int, others: np.ndarray) -> np.ndarray:
-        """The highest score that any query of one node can have with any point of each data node."""
-        query, reach = self._query_tree.centre[node], self._query_tree.radius[node]
+            group, reach = query_tree.members(node), query_tree.radius[node]
+            [bounds] = self._bounds(query_tree.centre[[node]], reach, others)
+            others = others[bounds >= self.scores[group, -1].min()]
+            is_wider = tree.radius[others] >= reach
+            if len(group) <= _QUERY_LEAF:
+                self._finish(group, others)
+            elif is_wider.any():
+                waiting.append((node, self._open(group, others, is_wider)))
+            elif len(others):
+                children = query_tree.children(np.array([node]))
+                is_small = query_tree.n_members[children] <= _QUERY_LEAF
+                waiting += [(child, others) for child in children[~is_small]]
+                # In many dimensions most children are tiny, so siblings share the cost of fetching data nodes.
+                siblings = query_tree.members(children[is_small])
+                for start in range(0, len(siblings), _QUERY_LEAF):
+                    self._finish(siblings[start : start + _QUERY_LEAF], others)
+
+    def _finish(self, group: np.ndarray, others: np.ndarray) -> None:
+        """Descend the data tree for a few queries, each a node of no radius. The most promising nodes open first."""
+        while len(others):
+            margins = (self._bounds(group, 0.0, others) - self.scores[group, -1:]).max(axis=0)
+            others, margins = others[margins >= 0], margins[margins >= 0]
+            if len(others):
+                others = self._open(group, others, margins >= np.median(margins))
+
+    def _open(self, group: np.ndarray, others: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Score the new centres below the chosen data nodes, and return the nodes that still hide unscored points."""
+        tree, opened = self._tree, others[opens]
+        self._offer(group, tree.centre[ranges(tree.first_child[opened] + 1, tree.n_children[opened] - 1)])
+        children = tree.children(opened)
+        return np.concatenate([others[~opens], children[tree.n_children[children] > 0]])
+
+    def _bounds(self, queries: np.ndarray, reach: float, others: np.ndarray) -> np.ndarray:
+        """The highest score that a point within ``reach`` of each query can have with any point of each data node."""
         centres, radii = self._tree.centre[others], self._tree.radius[others]
-        between_centres = self._tree.points[centres, : self._width] @ self._query_tree.points[query, : self._width]
-        longest_query, norms = self._query_tree.norms[query] + reach, self._tree.norms[centres]
-        bounds = between_centres + reach * norms + longest_query * radii
-        return np.maximum(bounds + _SLACK * longest_query * (norms + radii), _NO_SCORE)
+        longest, norms = self._query_tree.norms[queries, None] + reach, self._tree.norms[centres]
+        leeway = reach * norms + longest * (radii + _SLACK * (norms + radii))
+        return np.maximum(self._products(queries, centres) + leeway, _NO_SCORE)
+
+    def _products(self, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return self._query_tree.points[group, : self._width] @ self._tree.points[rows, : self._width].T
 
     def _exact_scores(self, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """In the fastest kind of number that cannot round or overflow for these vectors."""
         largest = self._query_tree.norms[group].max() * self._tree.norms[rows].max()
-        kind = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+        if largest < 2**52:
+            return self._products(group, rows).astype(np.int64)
+        kind = np.int64 if largest < 2**62 else object
         queries, data = self._query_tree.vectors[group, : self._width], self._tree.vectors[rows, : self._width]
-        scores = queries.astype(kind) @ data.astype(kind).T
-        return (scores.clip(_NO_SCORE + 1, ~_NO_SCORE) if kind is object else scores).astype(np.int64)
+        return (queries.astype(kind) @ data.astype(kind).T).clip(_NO_SCORE + 1, ~_NO_SCORE).astype(np.int64)
 
     def _offer(self, group: np.ndarray, candidates: np.ndarray) -> None:
         """Score data rows against a group of queries, and merge those that are good enough into their results."""

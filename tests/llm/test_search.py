@@ -105,6 +105,16 @@ def test_most_pairs_of_clustered_vectors_are_pruned():
     assert search.n_scored < 0.2 * scores.size
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_pruning_loses_no_match_whatever_the_shape_and_scale(seed):
+    chance = np.random.default_rng(seed)
+    size, dimensions, reach = chance.integers(7, 900), chance.choice([1, 2, 5, 64]), chance.choice([1, 9, 2**20])
+    vectors = chance.integers(-reach, reach + 1, (size, dimensions)) * chance.integers(0, 4, (size, 1)) + seed % 3
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -(2**62))
+    assert np.array_equal(search_among_themselves(vectors, size, k=5).rows, np.argsort(-scores, kind="stable")[:, :5])
+
+
 def test_quantising_rounds_down_and_shuts_out_unusable_vectors(spark):
     vectors = [[0.5, -0.001, 0.0039], [], None, [1.0, None], [nan], [-inf], [1e30]]
     embeddings = literal_rows(spark, enumerate(vectors), "doc_id int, embedding array<float>")
