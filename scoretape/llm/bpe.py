@@ -172,9 +172,12 @@ def _listed(coded: list[pa.DictionaryArray]) -> dict[str, list]:
 
 def _part_of(words: pa.Array, parts: int) -> np.ndarray:
     """The part of the word table that holds each of these freshly unpacked words."""
-    lengths = pc.binary_length(words).to_numpy()
-    hashes = hash_spans(words.buffers()[2].to_pybytes() + bytes(8), offsets_of(lengths)[:-1], lengths)
-    return (mix(hashes) % parts).astype(np.int32)
+    data, lengths = b"".join([words.buffers()[2], bytes(8)]), pc.binary_length(words).to_numpy()
+    starts, homes = offsets_of(lengths)[:-1], np.empty(len(words), np.int32)
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        some = slice(first, first + _WORDS_AT_ONCE)
+        homes[some] = mix(hash_spans(data, starts[some], lengths[some])) % parts
+    return homes
 
 
 def _deal_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -211,29 +214,36 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
         yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
-def _ids_by_slot(block: pa.StructScalar, parts: int) -> pa.ListArray:
-    """The answers of all parts, put back into the order of the block's list of words."""
+def _answer_of_slot(block: pa.StructScalar, parts: int) -> np.ndarray:
+    """Where each word of the block's list stands among the answers, which come part by part."""
     dealt_order = np.argsort(_part_of(unpack_strings(block["words"].as_py()), parts), kind="stable")
-    answers = [unpack_lists(answer["ids"]) for answer in block["answers"].as_py() or []]
-    return pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks().take(np.argsort(dealt_order))
+    return np.argsort(dealt_order).astype(np.int32)
 
 
 def _place_ids(batches: Iterator[pa.RecordBatch], parts: int, with_bytes: bool) -> Iterator[pa.RecordBatch]:
-    """Put the ids of each block's words at the positions of those words, a few documents at a time."""
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
-        ids_by_slot = _ids_by_slot(block, parts)
+        yield from _place_in_block(block, parts, with_bytes)
         release_memory()
-        slots, bounds = unpack_numbers(block["slots"].as_py()), offsets_of(unpack_numbers(block["lengths"].as_py()))
-        firsts = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_AT_ONCE, prepend=-1))
-        for first, past in pairwise([*firsts, len(bounds) - 1]):
-            placed = ids_by_slot.take(slots[bounds[first] : bounds[past]])
-            offsets = placed.offsets.to_numpy()[bounds[first : past + 1] - bounds[first]]
-            ids = pa.ListArray.from_arrays(offsets, placed.values)
-            columns = {"doc_id": block["doc_ids"].values[first:past], "ids": ids}
-            if with_bytes:
-                buffers = [None, pa.py_buffer(offsets * 4), pa.py_buffer(placed.values.to_numpy().astype("<u4"))]
-                columns["id_bytes"] = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-            yield pa.record_batch(columns)
+
+
+def _place_in_block(block: pa.StructScalar, parts: int, with_bytes: bool) -> Iterator[pa.RecordBatch]:
+    """Put the ids of a block's words at the positions of those words, a few documents at a time."""
+    answer_of_slot = _answer_of_slot(block, parts)
+    release_memory()
+    answers = (unpack_lists(answer["ids"].as_py()) for answer in block["answers"].values or [])
+    answers = pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks()
+    release_memory()
+    slots, bounds = unpack_numbers(block["slots"].as_buffer()), offsets_of(unpack_numbers(block["lengths"].as_py()))
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_AT_ONCE, prepend=-1))
+    for first, past in pairwise([*firsts, len(bounds) - 1]):
+        placed = answers.take(answer_of_slot[slots[bounds[first] : bounds[past]]])
+        offsets = placed.offsets.to_numpy()[bounds[first : past + 1] - bounds[first]]
+        ids = pa.ListArray.from_arrays(offsets, placed.values)
+        columns = {"doc_id": block["doc_ids"].values[first:past], "ids": ids}
+        if with_bytes:
+            buffers = [None, pa.py_buffer(offsets * 4), pa.py_buffer(placed.values.to_numpy().astype("<u4"))]
+            columns["id_bytes"] = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+        yield pa.record_batch(columns)
 
 
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,9 +17,12 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
 
 
-def unpack_numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.column_stack(planes).view("<u4").ravel()
+def unpack_numbers(packed: bytes | pa.Buffer) -> np.ndarray:
+    digits = np.empty((zstandard.frame_content_size(packed) // 4, 4), np.uint8)
+    with zstandard.ZstdDecompressor().stream_reader(packed) as planes:
+        for plane in digits.T:
+            plane[:] = np.frombuffer(planes.read(len(plane)), np.uint8)
+    return digits.view("<u4").ravel()
 
 
 def pack_strings(strings: pa.Array) -> bytes:
