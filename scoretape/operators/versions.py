@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoretape.operators.joins import broadcast_if_small, row_bytes
-from scoretape.session import Scratch, shuffle_partitions
+from scoretape.session import Scratch, shuffle_partitions, side_by_side
 from scoretape.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,7 +41,8 @@ class VersionedTable:
     """A stored table that holds the newest version of each key.
 
     ``partition`` names a column of the batches that is never null. It must follow from the key, so that all versions
-    of a key meet in one partition, and must have few values, as days or hash buckets have.
+    of a key meet in one partition, and must have few values, as days or hash buckets have. If it only repeats the key
+    column ``partition_from``, batches leave it out, and it is added once their versions are reduced.
     """
 
     warehouse: Warehouse
@@ -47,33 +50,56 @@ class VersionedTable:
     keys: Sequence[str]
     version: Sequence[str]
     partition: str
+    partition_from: str | None = None
 
     def read(self) -> DataFrame:
         self.warehouse.finish_rewrite(self.name)
         return self.warehouse.read(self.name).drop(self.partition)
 
-    def merge(self, batch: DataFrame) -> MergeReport:
+    def merge(self, batch: DataFrame, quarantine: Callable[[DataFrame], None] | None = None) -> MergeReport:
         """Append new keys, and rewrite only the partitions in which an older version is replaced.
 
         As long as the batch's keys fit a broadcast, stored rows are compared where they lie. The outcome does not
         depend on how batches are cut or ordered. A replayed batch leaves the table's files untouched, and a merge
         that breaks off loses no stored row and can be repeated.
+
+        Given ``quarantine``, rows with a null in their key are not merged but handed to it, without their copies.
         """
-        batch = batch.select(*batch.drop(self.partition).columns, self.partition)
-        offered = latest_per_key(batch, self.keys, self.version)
-        is_new = self.warehouse.ensure_table(self.name, batch.schema, self.partition)
-        if not self.warehouse.finish_rewrite(self.name) and is_new:
-            return MergeReport(self.warehouse.append(self.name, self._by_partition(offered)), replaced=0)
-        with Scratch(self.warehouse.spark) as scratch:
-            report = self._merge_newest(offered, scratch)
+        spark = self.warehouse.spark
+        is_keyless = reduce(or_, (F.col(key).isNull() for key in self.keys)) if quarantine else F.lit(False)
+        is_new = self.warehouse.ensure_table(self.name, self._with_partition(batch).schema, self.partition)
+        with Scratch(spark) as scratch:
+            if not self.warehouse.finish_rewrite(self.name) and is_new:
+                # A first batch is compared with nothing, so it goes to the table without being set down.
+                keyless = batch.where(is_keyless).distinct()
+                write = partial(self._load, batch.where(~is_keyless))
+            else:
+                offered, of_batch, keyless = self._set_down(batch, is_keyless, scratch)
+                write = partial(self._merge_newest, offered, of_batch, scratch)
+            report = side_by_side(spark, write, partial(quarantine, keyless))[0] if quarantine else write()
         log.info("merged into %s: %s", self.name, report)
         return report
 
-    def _merge_newest(self, offered: DataFrame, scratch: Scratch) -> MergeReport:
+    def _load(self, batch: DataFrame) -> MergeReport:
+        newest = self._with_partition(latest_per_key(batch, self.keys, self.version))
+        return MergeReport(self.warehouse.append(self.name, self._by_partition(newest)), replaced=0)
+
+    def _set_down(self, batch: DataFrame, is_keyless: Column, scratch: Scratch) -> tuple[DataFrame, dict, DataFrame]:
+        """From one pass over the batch: the newest row of each key, their measures, and the distinct keyless rows."""
+        # A keyless row is grouped by all its columns, so only its copies fall away and null is no hot key.
+        batch = batch.withColumn("_whole_row", F.when(is_keyless, F.struct(*batch.columns)))
+        newest = latest_per_key(batch, [*self.keys, "_whole_row"], self.version).drop("_whole_row")
+        flagged, has_key = self._with_partition(newest).withColumn("_has_key", ~is_keyless), F.col("_has_key")
+        measures = {
+            "rows": F.count_if(has_key),
+            "partitions": F.collect_set(F.when(has_key, F.col(self.partition))),
+            "key_bytes": F.sum(F.when(has_key, row_bytes([*self.keys, *self.version]))),
+        }
+        stored, of_batch = scratch.store_and_measure(flagged, measures, split_by=["_has_key"])
+        return stored.where(has_key).drop("_has_key"), of_batch, stored.where(~has_key).select(newest.columns)
+
+    def _merge_newest(self, offered: DataFrame, of_batch: dict, scratch: Scratch) -> MergeReport:
         keys, partition, is_replaced = list(self.keys), F.col(self.partition), F.col("_is_replaced")
-        key_bytes = F.sum(row_bytes([*keys, *self.version]))
-        measures = {"rows": F.count("*"), "partitions": F.collect_set(partition), "key_bytes": key_bytes}
-        offered, of_batch = scratch.store_and_measure(offered, measures)
 
         def sized(some_keys: DataFrame) -> DataFrame:
             return broadcast_if_small(some_keys, of_batch["key_bytes"] or 0)
@@ -97,6 +123,10 @@ class VersionedTable:
             self.warehouse.append(self.name, self._by_partition(winners.where(~is_rewritten)))
         return report
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        partition = F.col(self.partition_from or self.partition).alias(self.partition)
+        return rows.select(*rows.drop(self.partition).columns, partition)
+
     def _stored(self, partitions: list) -> DataFrame:
         return self.warehouse.read(self.name).where(F.col(self.partition).isin(partitions))
 

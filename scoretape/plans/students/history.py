@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from scoretape.functions.dates import start_of_day
 from scoretape.operators.versions import MergeReport, VersionedTable
 from scoretape.plans.students.columns import RESULT_VERSION, SITTING
-from scoretape.session import side_by_side
 from scoretape.sources.datasets import read_dataset
 from scoretape.warehouse import Warehouse
 
@@ -19,7 +18,7 @@ KEYLESS_TABLE = "results_without_key"
 
 def result_history(warehouse: Warehouse) -> VersionedTable:
     """The table with the newest result per student and exam day, partitioned by that day."""
-    return VersionedTable(warehouse, "results", SITTING, RESULT_VERSION, partition="day")
+    return VersionedTable(warehouse, "results", SITTING, RESULT_VERSION, partition="day", partition_from="exam_date")
 
 
 def merge_results(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> MergeReport:
@@ -28,15 +27,11 @@ def merge_results(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> Me
     Results without a student or an exam day are quarantined under ``batch_name``, so replaying a batch under
     the same name changes neither table.
     """
-    has_key = F.col("student_id").isNotNull() & F.col("exam_date").isNotNull()
-    keyless = batch.where(~has_key).distinct().withColumn("batch_name", F.lit(batch_name))
-    keyed = batch.where(has_key).withColumn("day", F.col("exam_date"))
-    report, _ = side_by_side(
-        warehouse.spark,
-        lambda: result_history(warehouse).merge(keyed),
-        lambda: warehouse.replace_partitions(KEYLESS_TABLE, keyless, "batch_name"),
-    )
-    return report
+
+    def quarantine(keyless: DataFrame) -> None:
+        warehouse.replace_partitions(KEYLESS_TABLE, keyless.withColumn("batch_name", F.lit(batch_name)), "batch_name")
+
+    return result_history(warehouse).merge(batch, quarantine)
 
 
 def students_upsert(

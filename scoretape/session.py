@@ -103,12 +103,30 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_and_measure(
-        self, rows: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ("*",)
+        self,
+        rows: DataFrame,
+        measures: Mapping[str, Column],
+        keep: Sequence[str] = ("*",),
+        split_by: Sequence[str] = (),
     ) -> tuple[DataFrame, dict]:
-        """``store`` the columns ``keep``, and take the aggregates ``measures`` of all columns in the same pass."""
+        """``store`` the columns ``keep``, and take the aggregates ``measures`` of all columns in the same pass.
+
+        ``split_by`` names the flags for ``store_split``.
+        """
         observed = Observation()
         measured = rows.observe(observed, *(measure.alias(name) for name, measure in measures.items()))
-        return self.store(measured.select(*keep)), observed.get
+        kept = measured.select(*keep)
+        stored = self.store_split(kept, split_by) if split_by else self.store(kept)
+        return stored, observed.get
+
+    def store_split(self, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+        """``store`` the rows so that a filter on the boolean columns ``flags`` reads only the rows that pass it."""
+        path = self._new_path()
+        # A task sorts its rows by folder unless it may keep more files open than there are folders.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(2 ** len(flags) + 1)}
+        with scoped_settings(self._spark, {**self._settings, **unsorted}):
+            rows.write.parquet(path, partitionBy=list(flags))
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
         """``store`` the rows so that a join on ``key`` does not shuffle them. Each task should hold few keys."""

@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 import scoretape
 from scoretape.functions.text import tidy_label
+from scoretape.operators.versions import MergeReport
 from scoretape.plans import full_run
 from scoretape.plans.market import history as market_history
 from scoretape.plans.students import dashboard, history, quality
 from scoretape.plans.students.columns import LEVEL, STUDENT_SCHEMA
 from scoretape.plans.uploads.load import students_csv_load
 from scoretape.sources.datasets import read_dataset
-from tests.helpers import rows
+from tests.helpers import dataset, rows
 
 AS_OF = date(2024, 6, 17)
 
@@ -73,6 +74,45 @@ def test_results_without_a_key_are_quarantined_once(results, warehouse):
     assert rows(warehouse.read(history.KEYLESS_TABLE).drop("batch_name")) == rows(keyless)
 
 
+def uploaded(record_id, student_id, exam_date=date(2024, 1, 8), **values):
+    """A result made up for the tests."""
+    key = {"student_id": student_id, "exam_date": exam_date}
+    return {"record_id": record_id, **key, "uploaded_at": datetime(2024, 1, 9), **values}
+
+
+def test_one_pass_over_a_batch_serves_the_history_and_the_quarantine(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(blocks):
+        for block in blocks:
+            rows_read.add(block.num_rows)
+            yield block
+
+    history.merge_results(dataset(spark, "student_results", [uploaded(1, 1)]), "first", warehouse)
+    batch = dataset(spark, "student_results", [uploaded(2, 1), uploaded(3, 2), uploaded(4, None)])
+    assert history.merge_results(batch.mapInArrow(counted, batch.schema), "second", warehouse) == MergeReport(1, 1)
+    assert rows(warehouse.read(history.KEYLESS_TABLE).select("record_id", "batch_name")) == [(4, "second")]
+    assert rows_read.value == 3
+
+
+def test_results_without_a_key_lose_only_their_exact_copies(spark, warehouse):
+    odd = [
+        uploaded(1, None, math_score=5),
+        uploaded(1, None, reading_score=5),
+        uploaded(2, None, gender=""),
+        uploaded(2, None),
+        uploaded(3, 7, None),
+        uploaded(4, 7, None),
+        uploaded(None, None, None, uploaded_at=None),
+    ]
+    batches = {"first": odd * 2, "empty": [], "keyless": odd * 2, "mixed": [*odd, uploaded(5, 7)] * 2}
+    reports = [history.merge_results(dataset(spark, "student_results", batches[n]), n, warehouse) for n in batches]
+    assert reports == [MergeReport(0, 0)] * 3 + [MergeReport(1, 0)]
+    quarantined = warehouse.read(history.KEYLESS_TABLE)
+    assert rows(quarantined.drop("batch_name")) == rows(dataset(spark, "student_results", odd * 3))
+    assert rows(history.result_history(warehouse).read()) == rows(dataset(spark, "student_results", [uploaded(5, 7)]))
+
+
 def test_merging_bars_reports_the_size_of_the_history(spark, data_dirs, warehouse):
     feed = read_dataset(spark, data_dirs["awkward"], "market_bars")
     batches = [feed.where(F.col("ticker") == ticker) for ticker in ("FLAT", "ALONE", "FLAT")]
