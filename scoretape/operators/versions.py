@@ -131,5 +131,8 @@ class VersionedTable:
         return self.warehouse.read(self.name).where(F.col(self.partition).isin(partitions))
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Ranges of equal size gather a small partition into one file, and split a large one over several tasks."""
-        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), self.partition, *self.keys)
+        """Gather each partition's rows; adaptive execution splits a large one over several tasks.
+
+        Unlike dealing by range, this does not compute the rows a second time to sample them.
+        """
+        return rows.hint("rebalance", shuffle_partitions(rows.sparkSession), F.col(self.partition))

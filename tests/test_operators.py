@@ -134,6 +134,37 @@ def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_history(spark, ware
     assert history.read().count() == 200_009
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows that merges hand to the warehouse, in order."""
+    frames = []
+
+    def spy_on(write):
+        def spy(warehouse, table, new_rows):
+            frames.append(new_rows)
+            return write(warehouse, table, new_rows)
+
+        return spy
+
+    for name in ("append", "rewrite_partitions"):
+        monkeypatch.setattr(Warehouse, name, spy_on(getattr(Warehouse, name)))
+    return frames
+
+
+def test_a_merge_does_not_sample_the_rows_that_it_writes(spark, versioned, written):
+    versioned.merge(versions(spark, [(0, 1, "a")]))
+    assert versioned.merge(versions(spark, [(0, 2, "b"), (1, 1, "c")])) == MergeReport(inserted=1, replaced=1)
+    assert len(written) == 3 and not any("rangepartitioning" in plan_text(frame) for frame in written)
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, versioned):
+    in_miniature = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb"}
+    with scoped_settings(spark, in_miniature | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        versioned.merge(spark.range(40_000).selectExpr("id AS key", "1 AS version", "int(id < 10) AS part"))
+    file_sizes = [row["count"] for row in versioned.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(file_sizes) == 40_000 and max(file_sizes) < 10_000
+
+
 def test_a_merge_that_stops_while_swapping_partitions_loses_no_row(spark, versioned, monkeypatch):
     def empty_the_partition_and_stop(warehouse, table, rows):
         spark.sql(f"TRUNCATE TABLE {warehouse.qualified(table)} PARTITION (part = 0)")
