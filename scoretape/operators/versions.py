@@ -85,44 +85,61 @@ class VersionedTable:
         return MergeReport(self.warehouse.append(self.name, self._by_partition(newest)), replaced=0)
 
     def _set_down(self, batch: DataFrame, is_keyless: Column, scratch: Scratch) -> tuple[DataFrame, dict, DataFrame]:
-        """From one pass over the batch: the newest row of each key, their measures, and the distinct keyless rows."""
+        """From one pass over the batch: the newest row of each key, their measures, and the distinct keyless rows.
+
+        The newest rows have the flag ``_may_be_stored``, and a filter on it reads none of the others.
+        """
         # A keyless row is grouped by all its columns, so only its copies fall away and null is no hot key.
         batch = batch.withColumn("_whole_row", F.when(is_keyless, F.struct(*batch.columns)))
         newest = latest_per_key(batch, [*self.keys, "_whole_row"], self.version).drop("_whole_row")
-        flagged, has_key = self._with_partition(newest).withColumn("_has_key", ~is_keyless), F.col("_has_key")
+        flags = {"_has_key": ~is_keyless, "_may_be_stored": ~is_keyless & self._may_be_stored()}
+        has_key, may_be_stored = map(F.col, flags)
         measures = {
             "rows": F.count_if(has_key),
-            "partitions": F.collect_set(F.when(has_key, F.col(self.partition))),
-            "key_bytes": F.sum(F.when(has_key, row_bytes([*self.keys, *self.version]))),
+            "partitions": F.collect_set(F.when(may_be_stored, F.col(self.partition))),
+            "key_bytes": F.sum(F.when(may_be_stored, row_bytes([*self.keys, *self.version]))),
         }
-        stored, of_batch = scratch.store_and_measure(flagged, measures, split_by=["_has_key"])
+        flagged = self._with_partition(newest).withColumns(flags)
+        stored, of_batch = scratch.store_and_measure(flagged, measures, split_by=list(flags))
         return stored.where(has_key).drop("_has_key"), of_batch, stored.where(~has_key).select(newest.columns)
 
     def _merge_newest(self, offered: DataFrame, of_batch: dict, scratch: Scratch) -> MergeReport:
         keys, partition, is_replaced = list(self.keys), F.col(self.partition), F.col("_is_replaced")
+        contenders = offered.where("_may_be_stored")
 
         def sized(some_keys: DataFrame) -> DataFrame:
             return broadcast_if_small(some_keys, of_batch["key_bytes"] or 0)
 
         version = F.struct(*self.version)
-        met = self._stored(of_batch["partitions"]).join(sized(offered.select(*keys, version.alias("_offered"))), keys)
+        offered_versions = sized(contenders.select(*keys, version.alias("_offered")))
+        met = self._stored(of_batch["partitions"]).join(offered_versions, keys)
         met = met.select(*keys, partition, (F.col("_offered") > version).alias("_is_replaced"))
         changed = F.collect_set(F.when(is_replaced, partition))
         measures = {"rows": F.count("*"), "replaced": F.count_if(is_replaced), "partitions": changed}
         met, of_met = scratch.store_and_measure(met, measures)
 
+        def winners(rows: DataFrame) -> DataFrame:
+            columns = rows.drop("_may_be_stored").columns
+            if of_met["rows"] > of_met["replaced"]:
+                rows = rows.join(sized(met.where(~is_replaced).select(keys)), keys, "left_anti")
+            return self._by_partition(rows.select(columns))
+
         report = MergeReport(of_batch["rows"] - of_met["rows"], of_met["replaced"])
-        winners = offered.join(sized(met.where(~is_replaced).select(keys)), keys, "left_anti").select(offered.columns)
         is_rewritten = partition.isin(of_met["partitions"])
         if report.replaced:
             replaced_keys = sized(met.where(is_replaced).select(keys))
             kept = self._stored(of_met["partitions"]).join(replaced_keys, keys, "left_anti")
-            rewritten = self._by_partition(winners.where(is_rewritten)).unionByName(kept)
+            rewritten = winners(contenders.where(is_rewritten)).unionByName(kept)
             self.warehouse.rewrite_partitions(self.name, rewritten)
         if report.inserted:
-            self.warehouse.append(self.name, self._by_partition(winners.where(~is_rewritten)))
+            self.warehouse.append(self.name, winners(offered.where(~is_rewritten)))
         return report
 
+    def _may_be_stored(self) -> Column:
+        """False for a row of a partition that the table does not have yet, whose key is thus new."""
+        known, partition = self.warehouse.partitions(self.name, self.partition), F.col(self.partition)
+        return F.lit(True) if known is None else F.coalesce(partition.isin(known), F.lit(False))
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         partition = F.col(self.partition_from or self.partition).alias(self.partition)
         return rows.select(*rows.drop(self.partition).columns, partition)

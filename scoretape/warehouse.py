@@ -113,6 +113,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def partitions(self, table: str, partition_by: str) -> list | None:
+        """The values for which the table has a partition, or None if the catalog does not keep track of them."""
+        if not self._is_plain() or self._describe(table).get("partition_provider") != "Catalog":
+            return None
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        names = literal_rows(self.spark, ([unquote(row[0].partition("=")[2])] for row in folders), "name string")
+        column_type = self.spark.table(self.qualified(table)).select(quoted(partition_by)).schema[0].dataType
+        return [row[0] for row in names.select(F.col("name").try_cast(column_type)).collect()]
+
     def overwrite(self, table: str, rows: DataFrame, allow_changed_columns: bool = False) -> int:
         """Replace all rows of a table, creating it if need be, and return how many were written.
 

@@ -1,4 +1,5 @@
 import random
+from datetime import date
 
 import numpy as np
 import pytest
@@ -165,6 +166,36 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, versioned):
     assert sum(file_sizes) == 40_000 and max(file_sizes) < 10_000
 
 
+def test_rows_of_new_partitions_are_not_compared(spark, versioned, monkeypatch):
+    def spy(keys, size):
+        joined.update(rows(keys.select("key")))
+        return keys
+
+    joined = set()
+    versioned.merge(versions(spark, [(0, 1, "a")]))
+    monkeypatch.setattr("scoretape.operators.versions.broadcast_if_small", spy)
+    assert versioned.merge(versions(spark, [(key, 2, "b") for key in range(5)])) == MergeReport(4, 1)
+    assert joined == {(0,), (3,)}
+    assert rows(versioned.read()) == [(key, 2, "b") for key in range(5)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "parts", "is_listed"),
+    [("string", ["a/b=c", "1+1 %41", "zż"], True), ("date", [date(1600, 1, 2)], True), ("int", [-1, 1], False)],
+)
+def test_a_replay_finds_its_rows_in_any_partition(spark, versioned, monkeypatch, kind, parts, is_listed):
+    if not is_listed:
+        monkeypatch.setattr(Warehouse, "_describe", lambda warehouse, table: {})
+    batch = literal_rows(spark, enumerate(parts), f"key int, part {kind}").withColumn("version", F.lit(1))
+    assert [versioned.merge(batch) for _ in range(2)] == [MergeReport(len(parts), 0), MergeReport(0, 0)]
+
+
+def test_without_a_quarantine_a_null_key_matches_no_stored_row(spark, versioned):
+    versioned.merge(versions(spark, [(None, 1, "a"), (None, 2, "b"), (0, None, "c")]))
+    assert versioned.merge(versions(spark, [(None, 3, None), (0, None, "d"), (1, None, "")])) == MergeReport(2, 0)
+    assert rows(versioned.read()) == [(None, 2, "b"), (None, 3, None), (0, None, "c"), (1, None, "")]
+
+
 def test_a_merge_that_stops_while_swapping_partitions_loses_no_row(spark, versioned, monkeypatch):
     def empty_the_partition_and_stop(warehouse, table, rows):
         spark.sql(f"TRUNCATE TABLE {warehouse.qualified(table)} PARTITION (part = 0)")
