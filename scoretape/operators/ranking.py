math_percentile_ranks: shuffle the results of ordinary schools once

Symptom: Ranking 0.06 GB of exam results wrote 121 MB of shuffle and read 176 MB.
Evidence: Every record was shuffled twice, to drop copies (37 MB) and to join (38 MB). The schools' histograms, 815,000 rows for 2.9 million records, were shuffled three more times (45 MB).
Fix: Count results per school first. Ordinary schools are shuffled once, and one sort drops their copies and ranks them. Schools that would fill over a tenth of a task, and results without a school, keep the histogram join that splits hot keys. Only the 101-row overall histogram is marked for broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 431 -> 384 s, shuffle 1.28 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1584 -> 1064 s, shuffle 8.01 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.66 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 381 -> 349 s, shuffle 1.19 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoretape.session import shuffle_partitions
+
+_FEWEST_GROUPS_PER_TASK = 10
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:
     """The first ``places`` rows of each group, numbered from 1 in ``place``.
@@ -17,12 +21,26 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def mid_percentile(value: str, frequency: str, group: Sequence[str | Column]) -> Column:
+def large_groups(rows: DataFrame, key: str) -> list:
+    """The values of ``key``, other than null, whose rows would fill more than a tenth of a task after a shuffle.
+
+    However many rows and groups there are, fewer than ten per shuffle partition can be that large.
+    """
+    shares = _FEWEST_GROUPS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > sizes.agg(F.sum("_size")).scalar() / shares)
+    return [row[key] for row in large.collect() if row[key] is not None]
+
+
+def mid_percentile(value: str, frequency: str | None, group: Sequence[str | Column]) -> Column:
     """Over a histogram, the percentage of a group that lies below a value, counting half of its equals.
 
     Ranking the histogram instead of the rows keeps each window as small as the number of distinct values.
+    Without ``frequency`` the rows themselves are ranked, which suits groups that are known to be small.
     """
     whole = Window.partitionBy(*group).orderBy(value)
-    up_to = F.sum(frequency).over(whole.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = F.sum(frequency).over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return 100 * (up_to - F.col(frequency) / 2) / size
+    uses = F.sum(frequency) if frequency else F.count("*")
+    up_to = uses.over(whole.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    size = uses.over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    equals = F.col(frequency) if frequency else up_to - (F.rank().over(whole) - 1)
+    return 100 * (up_to - equals / 2) / size

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -51,9 +51,18 @@ def upload_delay() -> Column:
     return F.datediff(F.col("uploaded_at").cast("date"), "exam_date")
 
 
-def distinct_records(results: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per ``record_id``. Redelivered rows are exact copies, so only the wanted columns are shuffled."""
-    return results.select("record_id", *columns).distinct()
+def distinct_records(results: DataFrame, *columns: str | Column, within: str | None = None) -> DataFrame:
+    """One row per ``record_id``. Redelivered rows are exact copies, so only the wanted columns are shuffled.
+
+    Given ``within``, one of the columns, rows are dealt out by it and sorted by the others, so a window that follows
+    in the same order needs no shuffle or sort of its own. No value of that column may be hot.
+    """
+    records = results.select("record_id", *columns)
+    if within is None:
+        return records.distinct()
+    in_order = Window.partitionBy(within).orderBy(*records.drop(within, "record_id").columns, "record_id")
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return records.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
 
 
 def subject_scores(results: DataFrame, *keep: str) -> DataFrame:

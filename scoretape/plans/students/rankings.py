@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoretape.functions.numbers import count_true, total
 from scoretape.operators.clustering import settle_clusters
 from scoretape.operators.effects import shrunken_group_effects
-from scoretape.operators.ranking import mid_percentile, top_per_group
+from scoretape.operators.ranking import large_groups, mid_percentile, top_per_group
 from scoretape.plans.students.columns import LEVEL, SCORES, distinct_records, has_valid_scores, is_valid_score
 from scoretape.session import materialize
 from scoretape.sources.datasets import read_dataset
@@ -32,14 +32,28 @@ def best_students(results: DataFrame, places: int = 10) -> DataFrame:
 def percentile_ranks(results: DataFrame, score: str) -> DataFrame:
     """Each record with a valid ``score``, and its percentile among all records and within its school.
 
-    Percentiles are worked out on histograms of at most 101 scores and joined back, so no school, however
-    large, is sorted in one task. The join deals a school out by score, and adaptive execution splits a score that
-    is still hot. The overall histogram's 101 rows bound its broadcast.
+    A school of ordinary size is shuffled once, and loses its copies and is ranked where it lands. Large schools and
+    results without a school are ranked on histograms instead, so no school, however large, is sorted in one task.
+    The overall histogram's 101 rows bound its broadcast.
     """
-    records = distinct_records(results.where(is_valid_score(score)), "school_id", score)
-    per_school = records.groupBy("school_id", score).agg(F.count("*").alias("uses"))
-    overall = per_school.groupBy(score).agg(F.sum("uses").alias("uses"))
+    valid, school = results.where(is_valid_score(score)), F.col("school_id")
+    is_large = school.isNull() | school.isin(large_groups(valid, "school_id"))
+    ordinary = distinct_records(valid.where(~is_large), "school_id", score, within="school_id")
+    large = distinct_records(valid.where(is_large), "school_id", score)
+    per_school = large.groupBy("school_id", score).agg(F.count("*").alias("uses"))
+    counted = per_school.select(score, "uses").union(ordinary.select(score, F.lit(1)))
+    overall = counted.groupBy(score).agg(F.sum("uses").alias("uses"))
     overall = overall.select(score, mid_percentile(score, "uses", []).alias("overall_percentile"))
+    ranked = ordinary.withColumn("school_percentile", mid_percentile(score, None, ["school_id"]))
+    ranked = ranked.unionByName(_rank_on_histograms(large, per_school, score)).join(F.broadcast(overall), score)
+    return ranked.select(*ordinary.columns, "overall_percentile", "school_percentile")
+
+
+def _rank_on_histograms(records: DataFrame, per_school: DataFrame, score: str) -> DataFrame:
+    """Add ``school_percentile``, worked out on each school's histogram of at most 101 scores and joined back.
+
+    The join deals a school out by score, and adaptive execution splits a score that is still hot.
+    """
     within_school = per_school.select(
         F.col("school_id").alias("cell_school"),
         F.col(score).alias("cell_score"),
@@ -47,8 +61,8 @@ def percentile_ranks(results: DataFrame, score: str) -> DataFrame:
     )
     # A null-safe match adds no filter to the histogram's side, so both sides share one shuffle of the results.
     same_cell = F.col("school_id").eqNullSafe(F.col("cell_school")) & (F.col(score) == F.col("cell_score"))
-    ranked = records.join(within_school.hint("shuffle_hash"), same_cell, "left").join(F.broadcast(overall), score)
-    return ranked.select(*records.columns, "overall_percentile", "school_percentile")
+    ranked = records.join(within_school.hint("shuffle_hash"), same_cell, "left")
+    return ranked.select(*records.columns, "school_percentile")
 
 
 def adjust_school_means(results: DataFrame, score: str, shrinkage: float = 10.0) -> DataFrame:

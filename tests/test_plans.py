@@ -9,7 +9,8 @@ from scoretape.plans.market import comparison, refresh, trends
 from scoretape.plans.students import rankings, reports
 from scoretape.plans.uploads import inspection
 from scoretape.session import scoped_settings
-from tests.helpers import plan_text
+from scoretape.sources.literals import literal_rows
+from tests.helpers import plan_text, rows
 
 
 @pytest.fixture
@@ -64,6 +65,33 @@ def test_parsing_stays_in_the_jvm(plan_of, job):
     assert not re.search("Python|Arrow|Pandas", plan_of(job))
 
 
+def test_results_of_ordinary_schools_are_shuffled_once(spark):
+    results = spark.range(20_000).selectExpr("id AS record_id", "id % 1000 AS school_id", "id % 101 AS math_score")
+    ranked = rankings.percentile_ranks(results, "math_score")
+    assert len(ranked.collect()) == 20_000
+    shuffles = set(re.findall(r"Exchange hashpartitioning\((\w+).*plan_id=(\d+)", plan_text(ranked)))
+    assert sorted(key for key, _ in shuffles) == ["math_score", "school_id"]
+
+
+def test_odd_results_are_ranked_alike_in_ordinary_and_large_schools(spark):
+    def percentile(score, scores):
+        return 100 * (sum(other < score for other in scores) + scores.count(score) / 2) / len(scores)
+
+    odd = [(1, 50), (1, 50), (1, 60), (2, 50), (None, 0), (None, 0), (None, 100), (3, None), (4, -1), (5, 101)]
+    results = [(record, school, score) for school in (1, 2, None) for record, score in odd]
+    results += [(record, 2, record % 101) for record in range(10, 1_000)]
+    valid = {result for result in results if result[2] in range(101)}
+    overall = [score for _, _, score in valid]
+    by_school = {school: [score for _, other, score in valid if other == school] for school in (1, 2)}
+    expected = {
+        (record, school, score, percentile(score, overall), school and percentile(score, by_school[school]))
+        for record, school, score in valid
+    }
+    frame = literal_rows(spark, results, "record_id bigint, school_id bigint, math_score int")
+    ranked = rows(rankings.percentile_ranks(frame, "math_score"))
+    assert len(ranked) == len(expected) and set(ranked) == expected
+
+
 def test_a_school_with_a_third_of_all_results_on_one_score_is_ranked_in_parts(spark):
     is_hot = F.col("id") % 3 == 0
     results = spark.range(90_000).select(
